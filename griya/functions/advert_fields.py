@@ -1,10 +1,26 @@
-"""Typed listing columns from a raw advert, whose fields may be numbers, texts or objects."""
+"""Typed listing columns from a raw advert, whose fields may be numbers, texts or objects.
+
+An ``advert`` here is a struct with a variant at each path that the reader needs; see
+``griya.functions.json_values.shape_of``.
+"""
 
 from griya.functions import json_values as js
 from griya.functions.sql import first_label, let, literal
 from griya.functions.text import contains_any, regex, strip
 from griya.market import Portal
 
+# Where an advert keeps what each group of columns is read from.
+LINK_PATHS = ("slug", "url")
+PRICE_PATHS = ("price",)
+AREA_PATHS = ("attributes.landSize", "attributes.buildingSize")
+PIN_PATHS = ("locationPin", "coordinate")
+COUNT_PATHS = tuple(f"attributes.{key}" for key in ("bedrooms", "bathrooms", "floors", "tier", "carports", "garages"))
+FURNISHING_PATHS = ("attributes.furnishing", "attributes.furnished")
+TEXT_PATHS = ("title", "shortDescription", "overview", "attributes.residentialFacilities", "attributes.roomFacilities")
+ADDRESS_PATHS = ("location.text", "locations", "address")
+JUDGED_PATHS = (*LINK_PATHS, *PRICE_PATHS, *AREA_PATHS)
+ALL_PATHS = (*JUDGED_PATHS, *PIN_PATHS, *COUNT_PATHS, *FURNISHING_PATHS, *TEXT_PATHS, *ADDRESS_PATHS)
+
 # Indonesian words for a thousand million and for a million rupiah.
 BILLION_WORDS = ("miliar", "milyar", "m")
 MILLION_WORDS = ("juta", "jt")
@@ -52,21 +68,19 @@ def price(advert: str, source: str) -> str:
     """
     spelling = f"""get(filter(regexp_extract_all({source}, {_PRICE_TOKEN}),
                               token -> try_cast(token AS double) = try_cast(display AS double)), 0)"""
-    as_written = f"""CASE WHEN {js.is_string("display")} OR {js.is_integer("display")}
-                          THEN cast(display AS string)
-                          WHEN {js.is_number("display")}
-                          THEN coalesce({spelling}, cast(display AS string)) END"""
-    display = js.filled(f"coalesce({js.field(advert, 'price.display')}, {js.field(advert, 'price')})")
-    offer_wins = f"""({js.is_number("offer")} OR cast(offer AS string) RLIKE {_DIGITS_ONLY})
-                     AND try_cast(offer AS double) >= 1"""
-    displayed = rupiah(let("display", display, as_written))
-    chosen = f"if({offer_wins}, try_cast(offer AS bigint), {displayed})"
-    return let("offer", js.field(advert, "price.offer"), chosen)
+    as_written = f"""CASE WHEN {js.is_string("display")} THEN cast(display AS string)
+        WHEN {js.is_number("display")} AND try_cast(display AS double) <> 0
+        THEN coalesce(if({js.is_integer("display")}, NULL, {spelling}), cast(display AS string)) END"""
+    displayed = rupiah(let("display", f"coalesce(tag.display, {advert}.price)", as_written))
+    offer_wins = f"""({js.is_number("tag.offer")} OR cast(tag.offer AS string) RLIKE {_DIGITS_ONLY})
+                     AND try_cast(tag.offer AS double) >= 1"""
+    chosen = f"if({offer_wins}, try_cast(tag.offer AS bigint), {displayed})"
+    return let("tag", js.fields(f"{advert}.price", "offer", "display"), chosen)
 
 
 def _unwrapped(value: str, keys: tuple[str, str] = ("value", "formattedValue")) -> str:
     """What a ``{value, formattedValue}`` object stands for; any other value stands for itself."""
-    return js.either(*(js.field(value, key) for key in keys), value)
+    return let("wrapper", js.fields(value, *keys), js.either(*(f"wrapper.{key}" for key in keys), value))
 
 
 def measure(value: str) -> str:
@@ -80,58 +94,59 @@ def measure(value: str) -> str:
 def count(value: str) -> str:
     """An int: a bare integer as it is, anything else by its first digits, without sign or fraction."""
     in_text = "regexp_extract(cast(scalar AS string), '[0-9]+', 0)"
-    unsigned = f"""CASE WHEN {js.is_string("scalar")} THEN try_cast({in_text} AS int)
-                        WHEN {js.is_number("scalar")}
-                        THEN try_cast(abs(try_cast(scalar AS double)) AS int) END"""
-    is_bare_integer = f"{js.field_count('given')} IS NULL AND {js.is_integer('given')}"
-    otherwise = let("scalar", _unwrapped("given"), unsigned)
-    return let("given", value, f"if({is_bare_integer}, try_cast(given AS int), {otherwise})")
+    number = f"""CASE WHEN {js.is_string("scalar")} THEN try_cast({in_text} AS int)
+                      WHEN {js.is_integer("scalar")} AND NOT {js.is_object("given")} THEN try_cast(scalar AS int)
+                      WHEN {js.is_number("scalar")} THEN try_cast(abs(try_cast(scalar AS double)) AS int) END"""
+    return let("given", value, let("scalar", _unwrapped("given"), number))
 
 
-def _attribute(advert: str, *keys: str) -> str:
-    return js.either(*(js.field(advert, f"attributes.{key}") for key in keys))
+def areas(advert: str) -> dict[str, str]:
+    """The land area and the building area."""
+    return {
+        "luas_tanah": measure(f"{advert}.attributes.landSize"),
+        "luas_bangunan": measure(f"{advert}.attributes.buildingSize"),
+    }
 
 
-def _coordinate(advert: str, *keys: str) -> str:
-    pin = js.either(js.field(advert, "locationPin"), js.field(advert, "coordinate"))
-    return let("pin", pin, js.either(*(js.field("pin", key) for key in keys)))
+def coordinates(advert: str) -> dict[str, str]:
+    """The map pin."""
 
+    def coordinate(*keys: str) -> str:
+        pin = js.fields(js.either(f"{advert}.locationPin", f"{advert}.coordinate"), *keys)
+        return measure(let("pin", pin, js.either(*(f"pin.{key}" for key in keys))))
 
-def measures(advert: str) -> dict[str, str]:
-    """Both areas and the map pin."""
-    return {
-        "luas_tanah": measure(_attribute(advert, "landSize")),
-        "luas_bangunan": measure(_attribute(advert, "buildingSize")),
-        "latitude": measure(_coordinate(advert, "latitude", "lat")),
-        "longitude": measure(_coordinate(advert, "longitude", "lon", "lng")),
-    }
+    return {"latitude": coordinate("latitude", "lat"), "longitude": coordinate("longitude", "lon", "lng")}
 
 
 def counts(advert: str) -> dict[str, str]:
     """Bedrooms, bathrooms, floors and parking places."""
+    attributes = f"{advert}.attributes"
     return {
-        "kamar_tidur": count(_attribute(advert, "bedrooms")),
-        "kamar_mandi": count(_attribute(advert, "bathrooms")),
-        "lantai": count(_attribute(advert, "floors", "tier")),
-        "carport": count(_attribute(advert, "carports", "garages")),
+        "kamar_tidur": count(f"{attributes}.bedrooms"),
+        "kamar_mandi": count(f"{attributes}.bathrooms"),
+        "lantai": count(js.either(f"{attributes}.floors", f"{attributes}.tier")),
+        "carport": count(js.either(f"{attributes}.carports", f"{attributes}.garages")),
     }
 
 
-def _text_or_blank(value: str, path: str) -> str:
-    return f"coalesce({js.string(js.field(value, path))}, '')"
+def _text_or_blank(value: str) -> str:
+    return f"coalesce({js.string(value)}, '')"
 
 
 def descriptive_text(advert: str) -> str:
     """Title, description, overview and facility fields as one lower-cased text."""
-    overview = js.field(advert, "overview")
-    both_texts = f"concat({_text_or_blank('facility', 'value')}, ' ', {_text_or_blank('facility', 'formattedValue')})"
-    facility = f"if({js.field_count('facility')} IS NULL, {js.string('facility')}, {both_texts})"
+
+    def facilities(value: str) -> str:
+        both = f"concat({_text_or_blank('wrapper.value')}, ' ', {_text_or_blank('wrapper.formattedValue')})"
+        return let("wrapper", js.fields(value, "value", "formattedValue"), f"if(wrapper IS NULL, {js.string(value)}, {both})")
+
+    overview = f"coalesce({js.elements(f'{advert}.overview')}, array({advert}.overview))"
     parts = [
-        _text_or_blank(advert, "title"),
-        _text_or_blank(advert, "shortDescription"),
-        f"transform(coalesce({js.elements(overview)}, array({overview})), entry -> {js.string('entry')})",
-        let("facility", js.field(advert, "attributes.residentialFacilities"), facility),
-        let("facility", js.field(advert, "attributes.roomFacilities"), facility),
+        _text_or_blank(f"{advert}.title"),
+        _text_or_blank(f"{advert}.shortDescription"),
+        f"transform({overview}, entry -> {js.string('entry')})",
+        facilities(f"{advert}.attributes.residentialFacilities"),
+        facilities(f"{advert}.attributes.roomFacilities"),
     ]
     return f"lower(concat_ws(' ', {', '.join(parts)}))"
 
@@ -143,13 +158,12 @@ def facility_flags(text: str) -> dict[str, str]:
 
 def address_candidates(advert: str, portal: Portal) -> dict[str, str]:
     """The places from which an address can be taken, best first; each is null where it has none."""
-    entries = js.elements(js.field(advert, "locations"))
-    names = f"transform({entries}, place -> {js.first_text(js.field('place', 'name'))})"
-    joined = f"array_join(array_distinct({names}), ', ')"
+    places = js.elements(f"{advert}.locations", js.shape_of(["name"]))
+    joined = f"array_join(array_distinct(transform({places}, place -> {js.first_text('place.name')})), ', ')"
     return {
-        "text": js.first_text(js.field(advert, "location.text")),
+        "text": js.first_text(f"{advert}.location.text"),
         "locations": let("joined", joined, "if(joined <> '', joined, NULL)"),
-        "address": js.first_text(js.field(advert, "address")),
+        "address": js.first_text(f"{advert}.address"),
         "default": literal(portal.default_address),
     }
 
@@ -161,18 +175,19 @@ def address(advert: str, portal: Portal) -> str:
 
 def title(advert: str) -> str:
     """The trimmed title; empty if there is none."""
-    return strip(_text_or_blank(advert, "title"))
+    return strip(_text_or_blank(f"{advert}.title"))
 
 
 def furnishing(advert: str) -> str:
     """The furnishing label as advertised, trimmed. Here the formatted text beats the raw value."""
-    label = js.first_text(_unwrapped("given", ("formattedValue", "value")))
-    return strip(let("given", _attribute(advert, "furnishing", "furnished"), label))
+    given = js.either(f"{advert}.attributes.furnishing", f"{advert}.attributes.furnished")
+    label = let("scalar", _unwrapped("given", ("formattedValue", "value")), js.first_text("scalar"))
+    return strip(let("given", given, label))
 
 
 def url(advert: str, portal: Portal) -> str:
     """The advert's absolute URL, or null."""
-    link = js.first_text(js.field(advert, "slug"), js.field(advert, "url"))
+    link = js.first_text(f"{advert}.slug", f"{advert}.url")
     return let("link", link, f"if(startswith(link, 'http'), link, concat({literal(portal.base_url)}, link))")
 
 

@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 
 from griya.functions.sql import constant, literal, lookup, struct
-from griya.functions.text import WORD_CHARACTER, alternatives, regex
+from griya.functions.text import WORD_END, WORD_START, alternatives, regex
 from griya.market import City
 
 EARTH_RADIUS_KM = 6371.0
@@ -54,7 +54,7 @@ def labelled_district(address: str, city: City) -> str:
     spellings = city.spellings
     part_names = [name for name in spellings if name == name.strip() and not set(name) & set(",;")]
     as_part = regex(rf"(?:^|[,;])\s*+(?:{DISTRICT_PREFIX})?+({alternatives(part_names)})\s*+(?:[,;]|\z)")
-    prefixed = regex(f"(?<!{WORD_CHARACTER}){DISTRICT_PREFIX}(?=({alternatives(spellings)})(?!{WORD_CHARACTER}))")
+    prefixed = regex(f"{WORD_START}{DISTRICT_PREFIX}(?=({alternatives(spellings)}){WORD_END})")
     in_gazetteer_order = constant(list(spellings), "array<string>")
     best_prefixed = f"get(array_intersect({in_gazetteer_order}, regexp_extract_all({address}, {prefixed})), 0)"
     return f"""coalesce(

@@ -1,34 +1,52 @@
-"""Reading schemaless JSON, held as Spark variants, without ever failing a row."""
+"""Reading schemaless JSON, held as Spark variants, without ever failing a row.
 
-from griya.functions.sql import array, let, literal
+Most of these expressions mention their argument more than once, so pass a column or a struct field.
+"""
+
+from collections.abc import Iterable
+
+from griya.functions.sql import let
 
 _END_MARK = "end of input"
 
 
-def parse_json(text: str) -> str:
-    """The JSON value that makes up all of ``text``, or null.
+def parse_json(text: str, shape: str) -> str:
+    """The JSON value that makes up all of ``text``, cast to ``shape``; null if there is none.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text inside a
     list, with a mark behind it, shows whether anything was left over.
     """
     wrapped = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
     complete = f"try_variant_get(wrapped, '$[1]', 'string') = '{_END_MARK}'"
-    return let("wrapped", wrapped, f"if({complete}, try_variant_get(wrapped, '$[0]'), NULL)")
+    return let("wrapped", wrapped, f"if({complete}, try_variant_get(wrapped, '$[0]', '{shape}'), NULL)")
+
+
+def shape_of(paths: Iterable[str]) -> str:
+    """The nested struct type that has a variant at each dotted path.
+
+    One cast to it picks out all those fields, with null for the missing ones. That is many times
+    faster than a ``variant_get`` per field.
+    """
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        key, *rest = path.split(".", 1)
+        below.setdefault(key, []).extend(rest)
+    return "struct<" + ", ".join(f"{key}: {shape_of(rest) if rest else 'variant'}" for key, rest in below.items()) + ">"
 
 
-def field(value: str, path: str) -> str:
-    """The value at a dotted ``path``; null if it is missing or ``value`` is no object."""
-    return f"try_variant_get({value}, {literal(f'$.{path}')})"
+def fields(value: str, *keys: str) -> str:
+    """A struct of some of an object's fields; null if ``value`` is no object."""
+    return f"try_cast({value} AS {shape_of(keys)})"
 
 
-def elements(value: str) -> str:
+def elements(value: str, shape: str = "variant") -> str:
     """The entries of a list; null for any other value."""
-    return f"try_cast({value} AS array<variant>)"
+    return f"try_cast({value} AS array<{shape}>)"
 
 
-def field_count(value: str) -> str:
-    """The number of fields of an object; null for any other value."""
-    return f"array_size(map_keys(try_cast({value} AS map<string, boolean>)))"
+def is_object(value: str) -> str:
+    """True for a JSON object, and false for anything else."""
+    return f"{fields(value)} IS NOT NULL"
 
 
 def is_string(value: str) -> str:
@@ -57,15 +75,13 @@ def first_text(*values: str) -> str:
     return f"coalesce({', '.join(texts)})"
 
 
-def filled(value: str) -> str:
-    """``value``, or null if it is empty: missing, null, false, 0, "", [] or {}."""
-    has_content = f"""coalesce(
-        {field_count("item")} > 0,
-        array_size({elements("item")}) > 0,
-        if({is_string("item")}, cast(item AS string) <> '', try_cast(item AS boolean)))"""
-    return let("item", value, f"if({has_content}, item, NULL)")
+def is_filled(value: str) -> str:
+    """True unless ``value`` is empty: missing, null, false, 0, "", [] or {}."""
+    return f"""CASE WHEN {is_object(value)} THEN size(try_cast({value} AS map<string, struct<>>)) > 0
+        WHEN {is_string(value)} THEN cast({value} AS string) <> ''
+        ELSE coalesce(array_size({elements(value)}) > 0, try_cast({value} AS boolean)) END"""
 
 
 def either(*values: str) -> str:
     """The first of ``values`` that is not empty, or else the last one as it is."""
-    return f"coalesce({', '.join([*map(filled, values[:-1]), values[-1]])})"
+    return f"CASE {' '.join(f'WHEN {is_filled(value)} THEN {value}' for value in values[:-1])} ELSE {values[-1]} END"

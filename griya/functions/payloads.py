@@ -8,7 +8,7 @@ from griya.functions.text import regex
 
 # The page format: the script call that carries one payload chunk, how an advert object opens, the
 # rest of a house's slug, and the longest object that is read.
-CHUNK_PATTERN = r'self\.__next_f\.push\(\[1,\s*"([^\n]*?)"\]\)'
+CHUNK_PATTERN = r'self\.__next_f\.push\(\[1,\s*"((?d).*?)"\]\)'
 ADVERT_OPENING = '{"slug":"/properti/'
 HOUSE_SLUG_PATTERN = r'[^"]*hos[0-9]+[^"]*"'
 MAX_ADVERT_LENGTH = 35_000
@@ -22,7 +22,7 @@ def raw_chunks(html: str) -> str:
 def unescaped(chunk: str) -> str:
     """The text for which a chunk stands; null if it is not the body of a JSON string."""
     as_json = f"""concat('"', {chunk}, '"')"""
-    return f"cast({parse_json(as_json)} AS string)"
+    return parse_json(as_json, "string")
 
 
 def payload(html: str) -> str:

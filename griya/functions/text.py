@@ -14,6 +14,10 @@ WHITE_SPACE = (
 # Words are runs of letters, digits and underscores. Java's own word class also takes in combining
 # marks and joiners, which would glue a word to the emoji in front of it.
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
+WORD_END = f"(?!{WORD_CHARACTER})"
+
+# Java looks behind by whole code points only if the pattern holds one beyond 16 bits, such as this letter.
+WORD_START = f"(?<![{WORD_CHARACTER}\N{MATHEMATICAL BOLD CAPITAL A}])"
 
 
 def regex(pattern: str) -> str:
@@ -28,7 +32,7 @@ def alternatives(words: Iterable[str]) -> str:
 
 def whole(pattern: str) -> str:
     """``pattern`` between word boundaries."""
-    return f"(?<!{WORD_CHARACTER})(?:{pattern})(?!{WORD_CHARACTER})"
+    return f"{WORD_START}(?:{pattern}){WORD_END}"
 
 
 def strip(text: str) -> str:

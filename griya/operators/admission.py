@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from griya.functions.sql import literal
 from griya.functions.text import strip
 from griya.market import CrawlDefaults, Portal
-from griya.operators.frames import derive, first_per_key, look_up, project, summarize
+from griya.operators.frames import derive, first_per_key, look_up, project, stack, summarize
 from griya.operators.quotas import open_regions, quota
 from griya.operators.ranking import number_rows
 from griya.sources.scratch import materialize
@@ -45,15 +45,27 @@ def admit_new(listings: DataFrame, stored: DataFrame, states: DataFrame, order:
     return admit(candidates, order).drop("room", "region_rank")
 
 
-def quota_sample(listings: DataFrame, portal: Portal, target: int = CrawlDefaults.target_rows) -> DataFrame:
-    """Up to ``target`` distinct adverts, balanced over the search regions and taken by ``row_id``."""
+def quota_sample(
+    listings: DataFrame, portal: Portal, target: int = CrawlDefaults.target_rows, walk_rows: int = WALK_ROWS
+) -> DataFrame:
+    """Up to ``target`` distinct adverts, balanced over the search regions and taken by ``row_id``.
+
+    While a region has room, each URL that it meets ends up in the sample, through it or through
+    another. So no region looks beyond its first ``target`` distinct URLs, and for a sample of
+    ordinary size a top-k per region leaves few enough candidates to walk.
+    """
     regions = portal.regions
-    rooms = " ".join(f"WHEN {literal(name)} THEN {quota(str(target), i, len(regions))}" for i, name in enumerate(regions))
     sightings = project(listings, "row_id", "wilayah_scraping", url_listing=strip("url_listing"))
-    usable = sightings.where(f"wilayah_scraping IN ({', '.join(map(literal, regions))}) AND url_listing <> ''")
-    firsts = summarize(usable, ["url_listing", "wilayah_scraping"], row_id="min(row_id)")
-    candidates = derive(firsts, snapshot_id="0L", room=f"CASE wilayah_scraping {rooms} END")
-    return admit(candidates, ["row_id"]).select("row_id", "url_listing", "wilayah_scraping", "region_rank")
+    firsts = summarize(sightings.where("url_listing <> ''"), ["url_listing", "wilayah_scraping"], row_id="min(row_id)")
+    by_region = [
+        derive(firsts.where(f"wilayah_scraping = {literal(name)}"), snapshot_id="0L", room=quota(str(target), i, len(regions)))
+        for i, name in enumerate(regions[:target])
+    ]
+    if target * len(regions) <= walk_rows:
+        sample = _walk(stack(rows.orderBy("row_id").limit(target) for rows in by_region), ["row_id"])
+    else:
+        sample = admit(stack(by_region), ["row_id"], walk_rows)
+    return sample.select("row_id", "url_listing", "wilayah_scraping", "region_rank")
 
 
 def admit(candidates: DataFrame, order: Sequence[str], walk_rows: int = WALK_ROWS) -> DataFrame:

@@ -1,15 +1,15 @@
-"""From raw advert objects to typed listings."""
+"""From raw advert objects, as JSON text in a ``payload`` column, to typed listing columns."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.functions import advert_fields as fields
-from griya.functions.json_values import parse_json
+from griya.functions.json_values import parse_json, shape_of
 from griya.functions.sql import first_label, let, literal, struct
 from griya.market import Portal
 from griya.operators.frames import derive, keep_where
-from griya.schema import FACILITIES, REQUIRED_COLUMNS
+from griya.schema import REQUIRED_COLUMNS
 
 _JUDGED_BY = ("url_listing", "harga", "luas_tanah", "luas_bangunan")
 
@@ -19,53 +19,54 @@ def accept_repeated_json_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_adverts(objects: DataFrame) -> DataFrame:
-    """Add ``advert``, the parsed ``payload``; it is null where that is not valid JSON."""
+def _read(objects: DataFrame, paths: Sequence[str], /, **columns: str) -> DataFrame:
+    """Add ``columns`` that read ``_advert``: the payload's given paths, all missing if it is no JSON object."""
     accept_repeated_json_keys(objects.sparkSession)
-    return derive(objects, advert=parse_json("payload"))
+    return derive(derive(objects, _advert=parse_json("payload", shape_of(paths))), **columns).drop("_advert")
 
 
-def with_price(adverts: DataFrame) -> DataFrame:
+def with_price(objects: DataFrame) -> DataFrame:
     """Add ``harga``, the asking price in whole rupiah."""
-    return derive(adverts, harga=fields.price("advert", "payload"))
+    return _read(objects, fields.PRICE_PATHS, harga=fields.price("_advert", "payload"))
 
 
-def with_measures(adverts: DataFrame) -> DataFrame:
+def with_measures(objects: DataFrame) -> DataFrame:
     """Add both areas and the map pin."""
-    return derive(adverts, **fields.measures("advert"))
+    return _read(objects, fields.AREA_PATHS + fields.PIN_PATHS, **fields.areas("_advert"), **fields.coordinates("_advert"))
 
 
-def with_counts(adverts: DataFrame) -> DataFrame:
+def with_counts(objects: DataFrame) -> DataFrame:
     """Add the numbers of bedrooms, bathrooms, floors and parking places."""
-    return derive(adverts, **fields.counts("advert"))
+    return _read(objects, fields.COUNT_PATHS, **fields.counts("_advert"))
 
 
-def with_facilities(adverts: DataFrame) -> DataFrame:
+def with_facilities(objects: DataFrame) -> DataFrame:
     """Add the security and garden flags."""
-    described = derive(adverts, _text=fields.descriptive_text("advert"))
+    described = _read(objects, fields.TEXT_PATHS, _text=fields.descriptive_text("_advert"))
     return derive(described, **fields.facility_flags("_text")).drop("_text")
 
 
-def with_address(adverts: DataFrame, portal: Portal) -> DataFrame:
+def with_address(objects: DataFrame, portal: Portal) -> DataFrame:
     """Add ``alamat_teks`` and ``address_origin``, which says from which field it came."""
-    candidates = fields.address_candidates("advert", portal)
+    candidates = fields.address_candidates("_advert", portal)
     return derive(
-        derive(adverts, _places=struct(**candidates)),
+        _read(objects, fields.ADDRESS_PATHS, _places=struct(**candidates)),
         alamat_teks=f"coalesce({', '.join(f'_places.{origin}' for origin in candidates)})",
         address_origin=first_label({origin: f"_places.{origin} IS NOT NULL" for origin in candidates}),
     ).drop("_places")
 
 
-def with_rejection(adverts: DataFrame, portal: Portal) -> DataFrame:
-    """Add ``reason``, the first ground for refusing an advert; null if it is acceptable."""
-    reason = fields.rejection(fields.url("advert", portal), "harga", "luas_tanah", "luas_bangunan")
-    return derive(with_measures(with_price(adverts)), reason=reason)
+def with_rejection(objects: DataFrame, portal: Portal) -> DataFrame:
+    """Add URL, price and areas, and ``reason``: the first of them that refuses the advert, or null."""
+    link, price = fields.url("_advert", portal), fields.price("_advert", "payload")
+    judged = _read(objects, fields.JUDGED_PATHS, url_listing=link, harga=price, **fields.areas("_advert"))
+    return derive(judged, reason=fields.rejection(*_JUDGED_BY))
 
 
-def listing_of(advert: str, source: str, portal: Portal, columns: Sequence[str] = REQUIRED_COLUMNS) -> str:
-    """An expression for a struct of listing columns; null if the advert is refused.
+def listing_of(advert: str, source: str, portal: Portal) -> str:
+    """An expression for the struct of the 16 listing columns; null if the advert is refused.
 
-    It holds the wanted ``columns`` and the four by which an advert is judged; no others are read.
+    ``advert`` is a struct with all paths, and ``source`` the JSON text from which it was parsed.
     """
     readers = {
         "judul_listing": fields.title(advert),
@@ -74,19 +75,17 @@ def listing_of(advert: str, source: str, portal: Portal, columns: Sequence[str]
         "alamat_teks": fields.address(advert, portal),
         "url_listing": fields.url(advert, portal),
         "sumber_data": literal(portal.source_tag),
-        **fields.measures(advert),
+        **fields.areas(advert),
+        **fields.coordinates(advert),
         **fields.counts(advert),
         **fields.facility_flags("description"),
     }
-    flat = struct(**{name: readers[name] for name in (*columns, *_JUDGED_BY)})
-    if set(FACILITIES) & set(columns):
-        flat = let("description", fields.descriptive_text(advert), flat)
+    flat = let("description", fields.descriptive_text(advert), struct(**{c: readers[c] for c in REQUIRED_COLUMNS}))
     reason = fields.rejection(*(f"flat.{name}" for name in _JUDGED_BY))
     return let("flat", flat, f"if({reason} IS NULL, flat, NULL)")
 
 
-def flatten(adverts: DataFrame, portal: Portal, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """The acceptable adverts, with listing ``columns`` in place of their JSON."""
-    flat = derive(adverts, _listing=listing_of("advert", "payload", portal, columns))
-    accepted = keep_where(flat, "_listing IS NOT NULL")
-    return accepted.selectExpr("* EXCEPT (advert, payload, _listing)", *(f"_listing.{name}" for name in columns))
+def flatten(objects: DataFrame, portal: Portal) -> DataFrame:
+    """The acceptable adverts, with the 16 listing columns in place of their payload."""
+    flat = _read(objects, fields.ALL_PATHS, _listing=listing_of("_advert", "payload", portal))
+    return keep_where(flat, "_listing IS NOT NULL").selectExpr("* EXCEPT (payload, _listing)", "_listing.*")

@@ -22,7 +22,7 @@ def from_bodies(files: DataFrame) -> DataFrame:
     keys = [name for name in files.columns if name != "body"]
     split = project(files, *keys, records=csv_text.records("body"))
     laid_out = derive(split, layout=_layout("get(records, 0)"))
-    numbered = laid_out.selectExpr(*keys, "layout", "posexplode(records) AS (record_no, record)")
+    numbered = laid_out.selectExpr(*keys, "layout", "posexplode_outer(records) AS (record_no, record)")
     return derive(numbered.where("record_no > 0"), record_no="bigint(record_no)")
 
 

@@ -40,15 +40,6 @@ def keep_where(rows: DataFrame, condition: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share an input of very few splits among all cores before costly row work.
-
-    An input that is large enough to occupy the cluster by itself is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
     """The first row of each key in the given order, with further ``aggregates`` over its rows.
 

@@ -8,12 +8,14 @@ import re
 
 from pyspark.sql import DataFrame
 
+from griya.functions import json_values as js
 from griya.functions import payloads
-from griya.functions.sql import first_label, literal, lookup
+from griya.functions.advert_fields import ALL_PATHS
+from griya.functions.sql import first_label, let, literal, lookup
 from griya.functions.text import contains_any, lowered
 from griya.market import CrawlDefaults, Portal
 from griya.operators.adverts import accept_repeated_json_keys, listing_of
-from griya.operators.frames import derive, keep_where, look_up, project, summarize
+from griya.operators.frames import derive, look_up, project, summarize
 from griya.operators.ranking import BLOCK_ROWS, number_rows, running_total
 
 # How the portal shows that it has shut the collector out: HTTP statuses and words in the title.
@@ -75,11 +77,18 @@ def reassemble_payloads(pages: DataFrame) -> DataFrame:
 
 
 def explode_adverts(pages: DataFrame) -> DataFrame:
-    """One row per advert object in each distinct page, with its ``position`` counted from 1."""
+    """One row per advert object in each distinct page, with its ``position`` from 1, slug, title and JSON."""
     accept_repeated_json_keys(pages.sparkSession)
     joined = project(pages, "fetch_id", payload=payloads.payload("html")).distinct()
     found = joined.selectExpr("fetch_id", f"posexplode({payloads.embedded_adverts('payload')}) AS (place, object)")
-    return project(found, "fetch_id", position="place + 1", advert="object.advert")
+    return project(
+        derive(found, heading=js.fields("object.advert", "slug", "title")),
+        "fetch_id",
+        position="place + 1",
+        slug=js.string("heading.slug"),
+        title=js.string("heading.title"),
+        listing_json="string(object.advert)",
+    )
 
 
 def with_listings(pages: DataFrame, portal: Portal) -> DataFrame:
@@ -89,19 +98,23 @@ def with_listings(pages: DataFrame, portal: Portal) -> DataFrame:
     """
     accept_repeated_json_keys(pages.sparkSession)
     payload = payloads.payload("if(verdict = 'usable', html, NULL)")
+    listing = let("advert", js.fields("object.advert", *ALL_PATHS), listing_of("advert", "object.source", portal))
     return derive(
         derive(pages, _objects=payloads.embedded_adverts(payload)),
         raw_listings="size(_objects)",
-        listings=f"transform(_objects, object -> {listing_of('object.advert', 'object.source', portal)})",
+        listings=f"transform(_objects, object -> {listing})",
     ).drop("_objects", "html")
 
 
 def explode_listings(pages: DataFrame, *carried: str) -> DataFrame:
-    """One row per accepted listing of pages from ``with_listings``, labelled with the region searched."""
+    """One row per accepted listing of pages from ``with_listings``, labelled with the region searched.
+
+    From a plain ``posexplode`` the optimizer would infer a filter that reads each page all over again.
+    """
     found = pages.selectExpr(
-        "fetch_id", "snapshot_id", "search_region", *carried, "posexplode(listings) AS (place, listing)"
+        "fetch_id", "snapshot_id", "search_region", *carried, "posexplode_outer(listings) AS (place, listing)"
     )
-    return keep_where(found, "listing IS NOT NULL").selectExpr(
+    return found.where("listing IS NOT NULL").selectExpr(
         "fetch_id", "place + 1 AS position", "snapshot_id", "listing.*", "search_region AS wilayah_scraping", *carried
     )
 

@@ -53,7 +53,7 @@ def running_total(
     cut_table = constant(
         [{f"k{i}": value for i, value in enumerate(cut)} for cut in cuts], f"array<{keys.dtypes[0][1]}>"
     )
-    blocked = derive(rows, _block=_block_of(key, cut_table, len(cuts)))
+    blocked = _with_block(rows, key, cut_table, len(cuts))
 
     def in_group_of_cut(cut_no: str) -> str:
         return " AND ".join([f"{term} = get({cut_table}, {cut_no}).k{i}" for i, term in enumerate(by)] or ["true"])
@@ -80,11 +80,15 @@ def _sample_cuts(keys: DataFrame, row_count: int, block_rows: int) -> list[tuple
     return sample[step::step]
 
 
-def _block_of(key: str, cut_table: str, cut_count: int) -> str:
-    """The number of cuts at or below ``key``, by binary search."""
-    strides = constant([1 << bit for bit in reversed(range(cut_count.bit_length()))], "array<int>")
-    step = f"if(get({cut_table}, passed + stride - 1) <= {key}, passed + stride, passed)"
-    return f"aggregate({strides}, 0, (passed, stride) -> {step})"
+def _with_block(rows: DataFrame, key: str, cut_table: str, cut_count: int) -> DataFrame:
+    """Add ``_block``, the number of cuts at or below ``key``; for several cuts, by an unrolled binary search."""
+    if cut_count <= 1:
+        return derive(rows, _block=f"size(filter({cut_table}, cut -> cut <= {key}))")
+    searching = derive(rows, _sort_key=key, _block="0")
+    for stride in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
+        passes_cut = f"get({cut_table}, _block + {stride - 1}) <= _sort_key"
+        searching = derive(searching, _block=f"_block + if({passes_cut}, {stride}, 0)")
+    return searching.drop("_sort_key")
 
 
 def _carried_totals(cut_groups: list[tuple], tails: dict[int, int]) -> list[int]:

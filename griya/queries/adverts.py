@@ -3,46 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.operators import admission, adverts
-from griya.operators.frames import spread
+from griya.operators.frames import keep_where
 from griya.queries.inputs import scratch_workspace
 from griya.schema import COORDINATES, COUNTS, FACILITIES
 from griya.sources.scratch import materialize
-from griya.sources.tables import read_table
+from griya.sources.tables import read_table, spread
 from griya.surabaya import PORTAL
 
 
-def _adverts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adverts.parse_adverts(spread(read_table(spark, data_dir, "listing_objects")))
+def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "listing_objects"))
 
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's price in whole rupiah, from its offer or from Indonesian price text."""
-    return adverts.with_price(_adverts(spark, data_dir)).select("object_id", "harga")
+    return adverts.with_price(_objects(spark, data_dir)).select("object_id", "harga")
 
 
 def extract_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's areas and map pin as doubles."""
-    return adverts.with_measures(_adverts(spark, data_dir)).select("object_id", "luas_tanah", "luas_bangunan", *COORDINATES)
+    return adverts.with_measures(_objects(spark, data_dir)).select("object_id", "luas_tanah", "luas_bangunan", *COORDINATES)
 
 
 def extract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's bedrooms, bathrooms, floors and parking places as integers."""
-    return adverts.with_counts(_adverts(spark, data_dir)).select("object_id", *COUNTS)
+    return adverts.with_counts(_objects(spark, data_dir)).select("object_id", *COUNTS)
 
 
 def flag_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each advert's texts mention security or a garden."""
-    return adverts.with_facilities(_adverts(spark, data_dir)).select("object_id", *FACILITIES)
+    return adverts.with_facilities(_objects(spark, data_dir)).select("object_id", *FACILITIES)
 
 
 def assemble_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One address text per advert, and the field from which it was taken."""
-    return adverts.with_address(_adverts(spark, data_dir), PORTAL).select("object_id", "alamat_teks", "address_origin")
+    return adverts.with_address(_objects(spark, data_dir), PORTAL).select("object_id", "alamat_teks", "address_origin")
 
 
 def route_rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each advert is accepted and, if not, why; refused ones are quarantined with their payload."""
-    judged = adverts.with_rejection(_adverts(spark, data_dir), PORTAL)
+    judged = adverts.with_rejection(_objects(spark, data_dir), PORTAL)
     routed = materialize(judged.selectExpr("object_id", "reason", "if(reason IS NULL, NULL, payload) AS payload"))
     scratch_workspace(spark).quarantine.publish({"rejected_adverts": routed.where("reason IS NOT NULL")})
     return routed.selectExpr("object_id", "reason IS NULL AS accepted", "reason")
@@ -50,10 +50,11 @@ def route_rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted adverts as the 16 typed listing columns."""
-    return adverts.flatten(_adverts(spark, data_dir), PORTAL)
+    return adverts.flatten(_objects(spark, data_dir), PORTAL)
 
 
 def anti_join_seen_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted adverts whose URL their snapshot does not hold yet."""
-    incoming = adverts.flatten(_adverts(spark, data_dir), PORTAL, ["url_listing", "harga"])
+    accepted = keep_where(adverts.with_rejection(_objects(spark, data_dir), PORTAL), "reason IS NULL")
+    incoming = accepted.select("object_id", "snapshot_id", "url_listing", "harga")
     return admission.drop_seen(incoming, read_table(spark, data_dir, "portal_listings"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from griya.operators import audit
 from griya.operators.cleaning import clean
-from griya.queries.inputs import both_feeds, cleaned, scratch_workspace
+from griya.queries.inputs import cleaned, feeds_for_cleaning, scratch_workspace
 from griya.sources.tables import read_city
 from griya.sources.workspace import DATA
 
@@ -42,7 +42,7 @@ def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker rows that were read, against those that survive cleaning."""
-    listings = both_feeds(spark, data_dir)
+    listings = feeds_for_cleaning(spark, data_dir)
     return audit.broker_retention(listings, clean(listings, read_city(spark, data_dir), ["sumber_data"]))
 
 
@@ -58,7 +58,7 @@ def rejected_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All audits as rows of section, key path and value, as written to the Data result table."""
-    listings, city = both_feeds(spark, data_dir), read_city(spark, data_dir)
+    listings, city = feeds_for_cleaning(spark, data_dir), read_city(spark, data_dir)
     results = scratch_workspace(spark).results
     results.publish({DATA: audit.long_table(listings, clean(listings, city, audit.AUDITED_COLUMNS), city)})
     return results.read(DATA)

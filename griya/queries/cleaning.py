@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from griya.operators import cleaning, duplicates, normalize, outliers, scope
 from griya.operators.feeds import CHECKED_COLUMNS, arrival_order, merge_feeds
 from griya.operators.ranking import number_rows
-from griya.queries.inputs import both_feeds, scratch_workspace, sources_as_stored
+from griya.queries.inputs import both_feeds, feeds_for_cleaning, scratch_workspace, sources_as_stored
 from griya.schema import COORDINATES, COUNTS, FACILITIES, NUMERIC_COLUMNS, PRICE_AND_AREAS, SOURCE_COLUMNS
 from griya.sources.tables import read_city, read_table
 from griya.surabaya import CITY
@@ -101,7 +101,7 @@ def filter_log_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_dropped_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that cleaning removes, with the stage that removed it, as written to the quarantine."""
-    dropped = cleaning.dropped_rows(both_feeds(spark, data_dir), read_city(spark, data_dir), ["judul_listing"])
+    dropped = cleaning.dropped_rows(feeds_for_cleaning(spark, data_dir), read_city(spark, data_dir), ["judul_listing"])
     quarantine = scratch_workspace(spark).quarantine
     quarantine.publish({"dropped_listings": dropped})
     return quarantine.read("dropped_listings")

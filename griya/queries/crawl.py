@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.functions import json_values as js
 from griya.operators import admission, pages, quotas
-from griya.operators.frames import keep_where, project, spread
+from griya.operators.frames import keep_where, project
 from griya.plans import collect
 from griya.queries.inputs import scratch_workspace
 from griya.sources.scratch import materialize
-from griya.sources.tables import read_as_stored, read_portal, read_table
+from griya.sources.tables import read_as_stored, read_portal, read_table, spread
 
 
 def _described_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +37,7 @@ def reassemble_page_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_embedded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intact advert object embedded in a page, as JSON, with its slug and title."""
-    return project(
-        pages.explode_adverts(spread(read_table(spark, data_dir, "page_log"))),
-        "fetch_id",
-        "position",
-        slug=js.string(js.field("advert", "slug")),
-        title=js.string(js.field("advert", "title")),
-        listing_json="string(advert)",
-    )
+    return pages.explode_adverts(spread(read_table(spark, data_dir, "page_log")))
 
 
 def extract_page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +74,7 @@ def quota_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection job: resumes each snapshot from the stored pages and returns the listings it appends."""
     return collect.collect(
-        read_table(spark, data_dir, "page_log"),
+        spread(read_table(spark, data_dir, "page_log")),
         read_table(spark, data_dir, "crawl_snapshots"),
         scratch_workspace(spark).root,
         earlier=read_as_stored(spark, data_dir, "portal_listings"),
@@ -92,5 +84,6 @@ def collect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every page and advert per snapshot and region, to explain filled and short quotas."""
-    tables = (read_table(spark, data_dir, name) for name in ("page_log", "crawl_snapshots", "portal_listings"))
-    return collect.plan_collection(*tables, read_portal(spark, data_dir)).yield_report()
+    settings, stored = (read_table(spark, data_dir, name) for name in ("crawl_snapshots", "portal_listings"))
+    page_log = spread(read_table(spark, data_dir, "page_log"))
+    return collect.plan_collection(page_log, settings, stored, read_portal(spark, data_dir)).yield_report()

@@ -10,9 +10,11 @@ from griya.operators.cleaning import clean
 from griya.operators.feeds import merge_feeds
 from griya.session import concurrently
 from griya.sources.scratch import scratch_folder
-from griya.sources.tables import read_as_stored, read_city, read_table
+from griya.sources.tables import read_as_stored, read_city, read_table, spread
 from griya.sources.workspace import Workspace
 
+_SOURCES = ("portal_listings", "broker_listings")
+
 
 def scratch_workspace(spark: SparkSession) -> Workspace:
     """An empty output folder for one run of a query."""
@@ -21,15 +23,20 @@ def scratch_workspace(spark: SparkSession) -> Workspace:
 
 def both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All portal and broker listings in their common form."""
-    return merge_feeds(read_table(spark, data_dir, "portal_listings"), read_table(spark, data_dir, "broker_listings"))
+    return merge_feeds(*(read_table(spark, data_dir, name) for name in _SOURCES))
+
+
+def feeds_for_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as ``both_feeds``, laid out for the costlier row work of the whole cleaning chain."""
+    portal, broker = (read_table(spark, data_dir, name) for name in _SOURCES)
+    return merge_feeds(spread(portal), broker)
 
 
 def sources_as_stored(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The portal and the broker table with the columns that they really have, for jobs that check those."""
-    names = ("portal_listings", "broker_listings")
-    return concurrently(spark, [partial(read_as_stored, spark, data_dir, name) for name in names])
+    return concurrently(spark, [partial(read_as_stored, spark, data_dir, name) for name in _SOURCES])
 
 
 def cleaned(spark: SparkSession, data_dir: str, columns: Sequence[str] = (), city: City | None = None) -> DataFrame:
     """Both feeds after ``griya.operators.cleaning.clean``."""
-    return clean(both_feeds(spark, data_dir), city or read_city(spark, data_dir), columns)
+    return clean(feeds_for_cleaning(spark, data_dir), city or read_city(spark, data_dir), columns)

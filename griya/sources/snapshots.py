@@ -4,6 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from griya.functions.sql import literal
 from griya.schema import LISTING_TYPES, DataError, ddl
 from griya.sources import files
 from griya.sources.tables import small_table
@@ -56,3 +57,10 @@ class SnapshotStore:
         if not self._date_folders():
             return small_table(self.spark, [], ddl(types))
         return self.spark.read.schema(ddl(types)).parquet(self.root).select(*types)
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest snapshot date. The other dates' files are not opened."""
+        newest = max(self._date_folders(), default=None)
+        if newest is None:
+            raise FileNotFoundError(f"{self.root} holds no snapshot; collect listings first.")
+        return self.read().where(f"snapshot_date = {literal(newest.rpartition('=')[2])}")

@@ -24,6 +24,13 @@ class ResultStore(TableStore):
         super().publish(tables, number)
 
 
+class Quarantine(TableStore):
+    """A store for rows that were set aside. They are sparse in their source, so they are packed into few files."""
+
+    def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
+        super().publish({name: rows.hint("rebalance") for name, rows in tables.items()}, number)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """The stores below one output folder."""
@@ -42,9 +49,9 @@ class Workspace:
         return TableStore(self.spark, f"{self.root}/reports")
 
     @property
-    def quarantine(self) -> TableStore:
+    def quarantine(self) -> Quarantine:
         """Rows that a job set aside for review, in one table for each kind."""
-        return TableStore(self.spark, f"{self.root}/quarantine")
+        return Quarantine(self.spark, f"{self.root}/quarantine")
 
     @property
     def current(self) -> TableStore:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from griya import surabaya
 from griya.market import CrawlDefaults, Portal
 from griya.operators import admission, pages, quotas
-from griya.operators.frames import derive, spread, summarize
+from griya.operators.frames import derive, summarize
 from griya.plans.collect import stored_listings
+from griya.sources.tables import spread
 from griya.sources.workspace import Workspace
 from griya.streaming.runner import Stream, append_batches, for_each_batch
 from griya.streaming.state import first_arrivals
