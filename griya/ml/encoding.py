@@ -111,6 +111,13 @@ def mode_filled(column: str, modes: Mapping[str, str]) -> str:
     return f"coalesce({column}, {literal(modes[column])})" if column in modes else "string(NULL)"
 
 
+def _one_hot(category: str, known: Sequence[str]) -> str:
+    """The indicators of a category, cut from a strip of zeros that has a single one in its middle."""
+    width = len(known)
+    strip = constant([0] * (width - 1) + [1] + [0] * width, "array<double>")
+    return f"slice({strip}, {width + 1} - int(array_position({constant(known, 'array<string>')}, {category})), {width})"
+
+
 @dataclass(frozen=True)
 class Encoding:
     """What was learned from one training set. A column that had no values there is left out."""
@@ -136,10 +143,7 @@ class Encoding:
     @property
     def values(self) -> str:
         """An expression for a row of the matrix. A category not seen in training gives all zeros."""
-        indicators = [
-            f"transform({constant(known, 'array<string>')}, seen -> double(seen = {mode_filled(name, self.modes)}))"
-            for name, known in self.categories.items()
-        ]
+        indicators = [_one_hot(mode_filled(name, self.modes), known) for name, known in self.categories.items()]
         numbers = f"cast({array(median_filled(name, self.medians) for name in self.medians)} AS array<double>)"
         return f"concat({', '.join([numbers, *indicators])})"
 

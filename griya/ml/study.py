@@ -22,6 +22,9 @@ from griya.sources.scratch import materialize
 _MIN_PARTITION_ROWS = 20_000
 _MAX_PARTITION_ROWS = 1_000_000
 
+# Fits that run side by side fill the cluster together, so each gets only this fraction of its cores.
+_SHARED_CORES = 0.25
+
 
 class Trial(NamedTuple):
     """A learner with the columns that it may read."""
@@ -61,22 +64,24 @@ class Study:
         split = split_rows(dataset.select(*map(quoted, columns)), folds)
         if split.n_train == 0:
             raise DataError("There are too few listings with a usable price to train on.")
-        laid_out = split.rows.repartition(self._partitions(split.n_train), *ids).sortWithinPartitions(*ids)
+        laid_out = split.rows.repartition(self._partitions(split.n_train, cores_share=1), *ids).sortWithinPartitions(*ids)
         self.split = replace(split, rows=materialize(laid_out))
         self.training_rows = self.split.rows.where("fold IS NOT NULL")
         self.test_rows = self.split.rows.where("fold IS NULL")
+        self._shared_rows = self.training_rows.coalesce(self._partitions(split.n_train, _SHARED_CORES))
         self._encodings: dict[int, Encoding] = {}
         self._errors: dict[tuple[Trial, int], float] = {}
 
-    def _partitions(self, rows: int) -> int:
-        busy = min(math.ceil(rows / _MIN_PARTITION_ROWS), self.spark.sparkContext.defaultParallelism)
-        return max(busy, math.ceil(rows / _MAX_PARTITION_ROWS))
+    def _partitions(self, rows: int, cores_share: float) -> int:
+        cores = cores_share * self.spark.sparkContext.defaultParallelism
+        return math.ceil(max(min(cores, rows / _MIN_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS))
 
     def fit(self, trials: Sequence[Trial]) -> list[PriceModel]:
         """Fit each trial on all training rows."""
         if ALL_ROWS not in self._encodings:
             self._encodings[ALL_ROWS] = learn_encoding(self.training_rows, self.features)
-        return concurrently(self.spark, [partial(self._fit_without, ALL_ROWS, trial) for trial in trials])
+        rows = self.training_rows if len(trials) == 1 else self._shared_rows
+        return concurrently(self.spark, [partial(self._fit_without, rows, ALL_ROWS, trial) for trial in trials])
 
     def fit_on_all_features(self, learner: Learner) -> PriceModel:
         """Fit one learner on all training rows and all of the dataset's features."""
@@ -111,13 +116,13 @@ class Study:
             ).where("fold <> _left_out")
             self._encodings.update(learn_encodings(memberships, self.features, "_left_out", left_out))
 
-    def _fit_without(self, fold: int, trial: Trial) -> PriceModel:
+    def _fit_without(self, rows: DataFrame, fold: int, trial: Trial) -> PriceModel:
         encoding = self._encodings[fold].restricted_to(trial.features)
-        return PriceModel.fit(trial.learner, encoding, self.training_rows.where(f"fold <> {fold}"))
+        return PriceModel.fit(trial.learner, encoding, rows.where(f"fold <> {fold}"))
 
     def _validate(self, trial: Trial, fold: int) -> dict[tuple[Trial, int], float]:
-        model = self._fit_without(fold, trial)
-        matrix = training_matrix(self.training_rows.where(f"fold = {fold}"), model.encoding)
+        model = self._fit_without(self._shared_rows, fold, trial)
+        matrix = training_matrix(self._shared_rows.where(f"fold = {fold}"), model.encoding)
         if isinstance(trial.learner, Boosted):
             curve = model.trees.evaluateEachIteration(matrix, "squared")
             return {(_with_trees(trial, n_trees), fold): error for n_trees, error in enumerate(curve, start=1)}

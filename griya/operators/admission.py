@@ -54,17 +54,17 @@ def quota_sample(
     another. So no region looks beyond its first ``target`` distinct URLs, and for a sample of
     ordinary size a top-k per region leaves few enough candidates to walk.
     """
-    regions = portal.regions
+    rooms = {region: quota(str(target), i, len(portal.regions)) for i, region in enumerate(portal.regions[:target])}
     sightings = project(listings, "row_id", "wilayah_scraping", url_listing=strip("url_listing"))
     firsts = summarize(sightings.where("url_listing <> ''"), ["url_listing", "wilayah_scraping"], row_id="min(row_id)")
-    by_region = [
-        derive(firsts.where(f"wilayah_scraping = {literal(name)}"), snapshot_id="0L", room=quota(str(target), i, len(regions)))
-        for i, name in enumerate(regions[:target])
-    ]
-    if target * len(regions) <= walk_rows:
-        sample = _walk(stack(rows.orderBy("row_id").limit(target) for rows in by_region), ["row_id"])
-    else:
-        sample = admit(stack(by_region), ["row_id"], walk_rows)
+    by_region = [firsts.where(f"wilayah_scraping = {literal(region)}") for region in rooms]
+    walkable = target * len(rooms) <= walk_rows
+    candidates = derive(
+        stack(rows.orderBy("row_id").limit(target) if walkable else rows for rows in by_region),
+        snapshot_id="0L",
+        room=f"CASE wilayah_scraping {' '.join(f'WHEN {literal(name)} THEN {room}' for name, room in rooms.items())} END",
+    )
+    sample = _walk(candidates, ["row_id"]) if walkable else admit(candidates, ["row_id"], walk_rows)
     return sample.select("row_id", "url_listing", "wilayah_scraping", "region_rank")
 
 

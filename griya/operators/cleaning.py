@@ -13,7 +13,7 @@ from griya.market import City
 from griya.operators import duplicates, outliers, scope
 from griya.operators.features import with_features
 from griya.operators.feeds import CHECKED_COLUMNS
-from griya.operators.frames import derive, keep_where, stack
+from griya.operators.frames import derive, keep_where, spread, stack
 from griya.operators.normalize import normalize
 from griya.schema import DATASET_COLUMNS, PRICE_AND_AREAS, id_columns
 from griya.sources.scratch import materialize
@@ -40,7 +40,7 @@ def clean(listings: DataFrame, city: City, columns: Sequence[str] = DATASET_COLU
     stored. The fences are fitted on the rows that pass all earlier stages.
     """
     carried = list(dict.fromkeys([*columns, *PRICE_AND_AREAS, "dropped_at"]))
-    screened = screen(duplicates.with_advert_key(listings), city)
+    screened = screen(duplicates.with_advert_key(spread(listings, *id_columns(listings.columns))), city)
     firsts = materialize(duplicates.first_sightings(screened, carried))
     fences = outliers.fit_fences(firsts.where(IS_FINAL))
     return derive(firsts, dropped_at=f"coalesce(dropped_at, if({fences.excludes()}, 'outlier', NULL))")

@@ -10,6 +10,10 @@ from griya.functions.sql import quoted
 
 LOOKUP_SALTS = 16
 
+# Stored bytes that are worth a task of costly row work, and those that Spark gives a task of its own.
+_WORTH_A_TASK_BYTES = 128 * 1024
+_OWN_TASK_BYTES = 3 * 1024 * 1024
+
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns; all expressions see the values from before this step."""
@@ -40,6 +44,20 @@ def keep_where(rows: DataFrame, condition: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
 
 
+def spread(rows: DataFrame, *ids: str) -> DataFrame:
+    """Share a small input among the cores, by its ids, ahead of costly row work.
+
+    Spark reads a few megabytes in one task, however much work they hold. An input that is large
+    enough to occupy the cluster by itself, or too small to matter, is left as it is.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks, *ids) if tasks > max(1, size // _OWN_TASK_BYTES) else rows
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
     """The first row of each key in the given order, with further ``aggregates`` over its rows.
 

@@ -15,7 +15,7 @@ from griya.functions.sql import first_label, let, literal, lookup
 from griya.functions.text import contains_any, lowered
 from griya.market import CrawlDefaults, Portal
 from griya.operators.adverts import accept_repeated_json_keys, listing_of
-from griya.operators.frames import derive, look_up, project, summarize
+from griya.operators.frames import derive, keep_where, look_up, project, spread, summarize
 from griya.operators.ranking import BLOCK_ROWS, number_rows, running_total
 
 # How the portal shows that it has shut the collector out: HTTP statuses and words in the title.
@@ -65,7 +65,7 @@ def with_crawl_rank(pages: DataFrame) -> DataFrame:
 
 def reassemble_payloads(pages: DataFrame) -> DataFrame:
     """One row per distinct page: its ``payload`` and the numbers of ``chunks`` and ``bad_chunks``."""
-    found = project(pages, "fetch_id", raw=payloads.raw_chunks("html"))
+    found = project(spread(pages, "fetch_id"), "fetch_id", raw=payloads.raw_chunks("html"))
     decoded = derive(found, texts=f"transform(raw, chunk -> {payloads.unescaped('chunk')})")
     return project(
         decoded,
@@ -79,7 +79,7 @@ def reassemble_payloads(pages: DataFrame) -> DataFrame:
 def explode_adverts(pages: DataFrame) -> DataFrame:
     """One row per advert object in each distinct page, with its ``position`` from 1, slug, title and JSON."""
     accept_repeated_json_keys(pages.sparkSession)
-    joined = project(pages, "fetch_id", payload=payloads.payload("html")).distinct()
+    joined = project(spread(pages, "fetch_id"), "fetch_id", payload=payloads.payload("html")).distinct()
     found = joined.selectExpr("fetch_id", f"posexplode({payloads.embedded_adverts('payload')}) AS (place, object)")
     return project(
         derive(found, heading=js.fields("object.advert", "slug", "title")),
@@ -91,23 +91,28 @@ def explode_adverts(pages: DataFrame) -> DataFrame:
     )
 
 
-def with_listings(pages: DataFrame, portal: Portal) -> DataFrame:
-    """Replace the HTML of described pages by ``raw_listings``, a count, and the array ``listings``.
+def read_listings(pages: DataFrame, portal: Portal) -> DataFrame:
+    """The tagged pages, described, with the number of their ``raw_listings`` and the array ``listings``.
 
     A refused advert is a null in the array, so positions stay as on the page. Only usable pages are read.
     """
     accept_repeated_json_keys(pages.sparkSession)
-    payload = payloads.payload("if(verdict = 'usable', html, NULL)")
+    tagged = keep_where(describe(spread(pages, "fetch_id"), portal), "district IS NOT NULL")
+    objects = payloads.embedded_adverts(payloads.payload("if(verdict = 'usable', html, NULL)"))
     listing = let("advert", js.fields("object.advert", *ALL_PATHS), listing_of("advert", "object.source", portal))
-    return derive(
-        derive(pages, _objects=payloads.embedded_adverts(payload)),
-        raw_listings="size(_objects)",
-        listings=f"transform(_objects, object -> {listing})",
-    ).drop("_objects", "html")
+    return project(
+        derive(tagged, objects=objects),
+        "fetch_id",
+        "snapshot_id",
+        *TAGS,
+        "verdict",
+        raw_listings="size(objects)",
+        listings=f"transform(objects, object -> {listing})",
+    )
 
 
 def explode_listings(pages: DataFrame, *carried: str) -> DataFrame:
-    """One row per accepted listing of pages from ``with_listings``, labelled with the region searched.
+    """One row per accepted listing of pages from ``read_listings``, labelled with the region searched.
 
     From a plain ``posexplode`` the optimizer would infer a filter that reads each page all over again.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from griya import surabaya
 from griya.market import CrawlDefaults, Portal
 from griya.operators import admission, pages, quotas
-from griya.operators.frames import keep_where, project, stack, summarize
+from griya.operators.frames import project, stack, summarize
 from griya.schema import LISTING_COLUMNS, DataError
 from griya.sources.scratch import materialize
 from griya.sources.workspace import Workspace
@@ -50,9 +50,7 @@ def plan_collection(
 
     The HTML is read once, where it lies; all later steps work on the extracted listings.
     """
-    tagged = keep_where(pages.describe(page_log, portal), "district IS NOT NULL")
-    extracted = pages.with_listings(tagged, portal).drop("request_url", "final_url", "status", "title")
-    distinct = materialize(extracted.dropDuplicates(["fetch_id"]))
+    distinct = materialize(pages.read_listings(page_log, portal).dropDuplicates(["fetch_id"]))
     states = quotas.snapshot_states(settings, stored, portal, page_log, defaults)
     judged = pages.with_kept(distinct, settings, defaults)
     listings = pages.explode_listings(judged.where("kept"), "page_number", "slot", "region_ord")

@@ -6,6 +6,7 @@ from griya import surabaya
 from griya.market import City
 from griya.ml.model import PriceModel
 from griya.operators.features import with_features
+from griya.operators.frames import spread
 from griya.operators.normalize import normalize
 from griya.schema import LOCATION, id_columns
 
@@ -14,7 +15,8 @@ def price_listings(listings: DataFrame, model: PriceModel, city: City = surabaya
     """Ids, district, distance and ``predicted_harga`` for listings in the form of ``feeds.as_feed``.
 
     Features follow the rules by which the datasets were made, but no row is dropped and the asking
-    price is never read. Nothing is shuffled, so the input may be a stream.
+    price is never read. Each row is priced on its own, so the input may be a stream.
     """
-    priced = model.predict(with_features(normalize(listings, city), city))
-    return priced.select(*id_columns(listings.columns), *LOCATION, "predicted_harga")
+    ids = id_columns(listings.columns)
+    priced = model.predict(with_features(normalize(spread(listings, *ids), city), city))
+    return priced.select(*ids, *LOCATION, "predicted_harga")

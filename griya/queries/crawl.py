@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.operators import admission, pages, quotas
-from griya.operators.frames import keep_where, project
+from griya.operators.frames import project
 from griya.plans import collect
 from griya.queries.inputs import scratch_workspace
 from griya.sources.scratch import materialize
-from griya.sources.tables import read_as_stored, read_portal, read_table, spread
+from griya.sources.tables import read_as_stored, read_portal, read_table
 
 
 def _described_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +15,7 @@ def _described_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages_with_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    portal = read_portal(spark, data_dir)
-    return pages.with_listings(pages.describe(spread(read_table(spark, data_dir, "page_log")), portal), portal)
+    return pages.read_listings(read_table(spark, data_dir, "page_log"), read_portal(spark, data_dir))
 
 
 def tag_pages_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +31,12 @@ def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reassemble_page_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's data payload, joined from its unescaped script chunks."""
-    return pages.reassemble_payloads(spread(read_table(spark, data_dir, "page_log")))
+    return pages.reassemble_payloads(read_table(spark, data_dir, "page_log"))
 
 
 def explode_embedded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intact advert object embedded in a page, as JSON, with its slug and title."""
-    return pages.explode_adverts(spread(read_table(spark, data_dir, "page_log")))
+    return pages.explode_adverts(read_table(spark, data_dir, "page_log"))
 
 
 def extract_page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,7 @@ def extract_page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_exhausted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that a crawl may use: up to its page cap, three misses in a row, or its first block."""
-    tagged = keep_where(_pages_with_listings(spark, data_dir), "district IS NOT NULL")
-    distinct = materialize(tagged.select("fetch_id", "snapshot_id", *pages.TAGS, "verdict", "raw_listings").distinct())
+    distinct = materialize(_pages_with_listings(spark, data_dir).drop("listings").distinct())
     kept = pages.with_kept(distinct, read_table(spark, data_dir, "crawl_snapshots")).where("kept")
     return project(kept, "fetch_id", "snapshot_id", "district", "page_number", "raw_listings", miss="raw_listings = 0")
 
@@ -74,7 +72,7 @@ def quota_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection job: resumes each snapshot from the stored pages and returns the listings it appends."""
     return collect.collect(
-        spread(read_table(spark, data_dir, "page_log")),
+        read_table(spark, data_dir, "page_log"),
         read_table(spark, data_dir, "crawl_snapshots"),
         scratch_workspace(spark).root,
         earlier=read_as_stored(spark, data_dir, "portal_listings"),
@@ -85,5 +83,5 @@ def collect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every page and advert per snapshot and region, to explain filled and short quotas."""
     settings, stored = (read_table(spark, data_dir, name) for name in ("crawl_snapshots", "portal_listings"))
-    page_log = spread(read_table(spark, data_dir, "page_log"))
+    page_log = read_table(spark, data_dir, "page_log")
     return collect.plan_collection(page_log, settings, stored, read_portal(spark, data_dir)).yield_report()

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from griya.operators.duplicates import IDENTIFYING_ATTRIBUTES
 from griya.operators.outliers import fit_fences
 from griya.queries.cleaning import credible_portal_listings
 from griya.queries.models import saved_boosted_model
@@ -37,7 +38,8 @@ def stream_deduplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame
     """The first sighting of each advert among streamed portal listings."""
     columns = ["snapshot_date", "url_listing", "judul_listing", "harga"]
     job = partial(listings.deduplicate, output_dir=scratch_folder(spark, "sightings"), columns=columns)
-    return replay(read_table(spark, data_dir, "portal_listings"), "row_id", job)
+    needed = dict.fromkeys(["row_id", *columns, *IDENTIFYING_ATTRIBUTES])
+    return replay(read_table(spark, data_dir, "portal_listings").select(*needed), "row_id", job)
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,15 +52,6 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan with fewer splits than cores among all cores, ahead of costly row work.
-
-    A table that is large enough to occupy the cluster by itself is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def _district_rows(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
     rows = read_table(spark, data_dir, name).take(MAX_DISTRICTS + 1)
     if len(rows) > MAX_DISTRICTS:

@@ -9,7 +9,6 @@ from griya.market import CrawlDefaults, Portal
 from griya.operators import admission, pages, quotas
 from griya.operators.frames import derive, summarize
 from griya.plans.collect import stored_listings
-from griya.sources.tables import spread
 from griya.sources.workspace import Workspace
 from griya.streaming.runner import Stream, append_batches, for_each_batch
 from griya.streaming.state import first_arrivals
@@ -37,7 +36,7 @@ def ingest_batch(
     in_batch = f"snapshot_id BETWEEN {first} AND {last}"
     stored = stored_listings(workspace, earlier).where(in_batch)
     states = quotas.snapshot_states(settings.where(in_batch), stored, portal, batch, defaults)
-    listings = pages.explode_listings(pages.with_listings(pages.describe(spread(batch), portal), portal))
+    listings = pages.explode_listings(pages.read_listings(batch, portal))
     workspace.snapshots.append(admission.admit_new(listings, stored, states, ["fetch_id", "position"]))
 
 

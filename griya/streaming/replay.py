@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from griya.functions.sql import array, literal
+from griya.operators.frames import spread
 from griya.sources.scratch import scratch_folder
 from griya.streaming.runner import Stream, watch
 
@@ -29,6 +30,6 @@ def replay(table: DataFrame, key: str, job: Callable[[DataFrame], Stream], deliv
     inbox = scratch_folder(table.sparkSession, "inbox")
     stream = job(watch(table.sparkSession, inbox, table.schema))
     for delivery in in_key_order(table, key, deliveries):
-        delivery.write.mode("append").parquet(inbox)
+        spread(delivery, key).write.mode("append").parquet(inbox)
         stream.catch_up()
     return stream.result()
