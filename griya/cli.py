@@ -40,7 +40,7 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         settings = tables.small_table(spark, [], settings_schema)
     added = collect(
-        tables.spread(spark.read.schema(tables.SCHEMAS["page_log"]).parquet(options.pages)),
+        spark.read.schema(tables.SCHEMAS["page_log"]).parquet(options.pages),
         settings,
         options.output,
         earlier=spark.read.parquet(options.stored) if options.stored else None,
@@ -87,7 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser; each command sets ``run`` to the function that carries it out."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", required=True, help="folder of snapshots, datasets, results and model")
-    common.add_argument("--market", help="folder with districts.parquet and search_districts.parquet (default: Surabaya's)")
+    common.add_argument("--market", help="folder with districts and search_districts tables (default: Surabaya)")
     parser = argparse.ArgumentParser(prog="griya", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 

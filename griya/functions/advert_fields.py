@@ -138,7 +138,8 @@ def descriptive_text(advert: str) -> str:
 
     def facilities(value: str) -> str:
         both = f"concat({_text_or_blank('wrapper.value')}, ' ', {_text_or_blank('wrapper.formattedValue')})"
-        return let("wrapper", js.fields(value, "value", "formattedValue"), f"if(wrapper IS NULL, {js.string(value)}, {both})")
+        wrapper = js.fields(value, "value", "formattedValue")
+        return let("wrapper", wrapper, f"if(wrapper IS NULL, {js.string(value)}, {both})")
 
     overview = f"coalesce({js.elements(f'{advert}.overview')}, array({advert}.overview))"
     parts = [

@@ -80,8 +80,9 @@ def learn_modes(rows: DataFrame, columns: Sequence[str], by: str = str(ALL_ROWS)
     if not columns:
         return {}
     counts = _category_counts(rows, columns, by)
+    leaders = summarize(counts, ["training_set", "name"], mode="min(struct(-n, category)).category")
     modes: dict[Hashable, dict[str, str]] = {}
-    for key, name, mode in summarize(counts, ["training_set", "name"], mode="min(struct(-n, category)).category").collect():
+    for key, name, mode in leaders.collect():
         modes.setdefault(key, {})[name] = mode
     return modes
 

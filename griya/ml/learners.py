@@ -15,6 +15,13 @@ PREDICTION = "_prediction"
 # The deepest tree that MLlib grows; it stands in for "unlimited".
 DEEPEST_TREE = 30
 
+# Beyond this depth it is faster to remember each row's node than to ship the trees to every task.
+_SHALLOW_TREE = 10
+
+# A forest grows many nodes at once, so its memory per task is capped; boosting can afford finer bins.
+_SPLIT_STATISTICS_MB = 64
+_BOOSTED_BINS = 128
+
 _COMMON = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION, "seed": SEED}
 
 
@@ -39,12 +46,14 @@ class Forest:
 
     def estimator(self) -> RandomForestRegressor:
         """MLlib has no minimum size for a split, so each leaf must take half of it instead."""
+        depth = min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE)
         return RandomForestRegressor(
             numTrees=self.n_trees,
-            maxDepth=min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE),
+            maxDepth=depth,
             minInstancesPerNode=max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
             featureSubsetStrategy="all",
-            maxMemoryInMB=64,
+            maxMemoryInMB=_SPLIT_STATISTICS_MB,
+            cacheNodeIds=depth > _SHALLOW_TREE,
             **_COMMON,
         )
 
@@ -79,6 +88,7 @@ class Boosted:
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             lossType="squared",
+            maxBins=_BOOSTED_BINS,
             **_COMMON,
         )
 

@@ -61,5 +61,6 @@ class PriceModel:
         """The model last saved to ``folder``. The training data is not needed."""
         version = VersionedFolder(spark, folder).latest_folder()
         description = json.loads(files.read_text(spark, f"{version}/model.json"))
-        learner, trees = _KINDS[description["model"]]
-        return cls(learner(**description["learner"]), Encoding(**description["encoding"]), trees.load(f"{version}/trees"))
+        learner_class, trees_class = _KINDS[description["model"]]
+        trees = trees_class.load(f"{version}/trees")
+        return cls(learner_class(**description["learner"]), Encoding(**description["encoding"]), trees)

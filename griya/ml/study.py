@@ -64,8 +64,8 @@ class Study:
         split = split_rows(dataset.select(*map(quoted, columns)), folds)
         if split.n_train == 0:
             raise DataError("There are too few listings with a usable price to train on.")
-        laid_out = split.rows.repartition(self._partitions(split.n_train, cores_share=1), *ids).sortWithinPartitions(*ids)
-        self.split = replace(split, rows=materialize(laid_out))
+        partitioned = split.rows.repartition(self._partitions(split.n_train, cores_share=1), *ids)
+        self.split = replace(split, rows=materialize(partitioned.sortWithinPartitions(*ids)))
         self.training_rows = self.split.rows.where("fold IS NOT NULL")
         self.test_rows = self.split.rows.where("fold IS NULL")
         self._shared_rows = self.training_rows.coalesce(self._partitions(split.n_train, _SHARED_CORES))

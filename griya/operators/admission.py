@@ -59,11 +59,9 @@ def quota_sample(
     firsts = summarize(sightings.where("url_listing <> ''"), ["url_listing", "wilayah_scraping"], row_id="min(row_id)")
     by_region = [firsts.where(f"wilayah_scraping = {literal(region)}") for region in rooms]
     walkable = target * len(rooms) <= walk_rows
-    candidates = derive(
-        stack(rows.orderBy("row_id").limit(target) if walkable else rows for rows in by_region),
-        snapshot_id="0L",
-        room=f"CASE wilayah_scraping {' '.join(f'WHEN {literal(name)} THEN {room}' for name, room in rooms.items())} END",
-    )
+    reachable = stack(rows.orderBy("row_id").limit(target) if walkable else rows for rows in by_region)
+    room_by_region = " ".join(f"WHEN {literal(region)} THEN {room}" for region, room in rooms.items())
+    candidates = derive(reachable, snapshot_id="0L", room=f"CASE wilayah_scraping {room_by_region} END")
     sample = _walk(candidates, ["row_id"]) if walkable else admit(candidates, ["row_id"], walk_rows)
     return sample.select("row_id", "url_listing", "wilayah_scraping", "region_rank")
 

@@ -32,7 +32,8 @@ def with_price(objects: DataFrame) -> DataFrame:
 
 def with_measures(objects: DataFrame) -> DataFrame:
     """Add both areas and the map pin."""
-    return _read(objects, fields.AREA_PATHS + fields.PIN_PATHS, **fields.areas("_advert"), **fields.coordinates("_advert"))
+    measures = fields.areas("_advert") | fields.coordinates("_advert")
+    return _read(objects, fields.AREA_PATHS + fields.PIN_PATHS, **measures)
 
 
 def with_counts(objects: DataFrame) -> DataFrame:

@@ -54,10 +54,8 @@ def final_rows(staged: DataFrame) -> DataFrame:
 def dropped_rows(listings: DataFrame, city: City, columns: Sequence[str]) -> DataFrame:
     """Every row that cleaning removes, with its stage and, for a repeat, the ids of the row kept."""
     removed = clean(listings, city, columns).where(f"NOT {IS_FINAL}")
-    repeats = duplicates.repeats(duplicates.with_advert_key(listings), columns)
-    return stack(
-        [removed.select(*id_columns(listings.columns), "dropped_at", *columns), derive(repeats, dropped_at="'duplicate'")]
-    )
+    repeats = derive(duplicates.repeats(duplicates.with_advert_key(listings), columns), dropped_at="'duplicate'")
+    return stack([removed.select(*id_columns(listings.columns), "dropped_at", *columns), repeats])
 
 
 def clean_against(listings: DataFrame, city: City, fences: outliers.Fences) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from griya.functions import csv_text
 from griya.functions.sql import constant, let, literal, struct
-from griya.operators.frames import derive, project, summarize
+from griya.operators.frames import derive, look_up, project, summarize
 from griya.operators.ranking import running_total
 from griya.schema import LISTING_COLUMNS, REQUIRED_COLUMNS, SOURCE_COLUMNS, DataError
 from griya.sources.scratch import materialize
@@ -49,7 +49,8 @@ def from_lines(lines: DataFrame) -> DataFrame:
     line_end = literal(r"\r\z")
     records = materialize(summarize(numbered, [*by, "begun"], record=f"regexp_replace({joined}, {line_end}, '')"))
     headers = project(records.where("begun = 1"), *by, layout=_layout(csv_text.without_byte_order_mark("record")))
-    return project(records.where("begun > 1").join(headers, by), *by, "layout", record_no="begun - 1", record="record")
+    headed = look_up(records.where("begun > 1"), headers, by, spread_by="begun")
+    return project(headed, *by, "layout", record_no="begun - 1", record="record")
 
 
 def to_columns(records: DataFrame) -> DataFrame:

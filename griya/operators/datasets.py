@@ -50,7 +50,10 @@ class FeatureGroups:
 def project_pair(listings: DataFrame, groups: FeatureGroups) -> DatasetPair:
     """Both datasets from clean listings. Address, URL and audit columns go into neither."""
     ids = id_columns(listings.columns)
-    return DatasetPair(listings.select(*ids, *groups.baseline_columns), listings.select(*ids, *groups.engineered_columns))
+    return DatasetPair(
+        baseline=listings.select(*ids, *groups.baseline_columns),
+        engineered=listings.select(*ids, *groups.engineered_columns),
+    )
 
 
 def pair_up(datasets: DatasetPair) -> DataFrame:
@@ -66,7 +69,11 @@ def pair_up(datasets: DatasetPair) -> DataFrame:
     baseline, engineered = (project(rows, *ids, **{side: "struct(*)"}) for side, rows in datasets._asdict().items())
     unequal = [f"if(baseline.{quoted(c)} <=> engineered.{quoted(c)}, NULL, {literal(c)})" for c in shared]
     compared = derive(baseline.join(engineered, ids, "full"), unequal=f"concat_ws(',', {', '.join(unequal) or 'NULL'})")
-    problems = {"only_baseline": "engineered IS NULL", "only_engineered": "baseline IS NULL", "differs": "unequal <> ''"}
+    problems = {
+        "only_baseline": "engineered IS NULL",
+        "only_engineered": "baseline IS NULL",
+        "differs": "unequal <> ''",
+    }
     return project(
         compared,
         *ids,

@@ -69,7 +69,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     hashed = derive(rows, _key_hash=f"xxhash64({', '.join(keys)})")
     ordered = ", ".join([*(f"{term} AS _order_{i}" for i, term in enumerate(order)), *carried])
     firsts = summarize(hashed, ["_key_hash", *keys], _first=f"min(struct({ordered}))", **aggregates)
-    return firsts.selectExpr(*(name if name in keys else f"_first.{quoted(name)}" for name in rows.columns), *aggregates)
+    restored = [name if name in keys else f"_first.{quoted(name)}" for name in rows.columns]
+    return firsts.selectExpr(*restored, *aggregates)
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:

@@ -105,6 +105,8 @@ def quality_trend(archive: DataFrame, city: City) -> DataFrame:
     row_counts = summarize(flagged, ["snapshot_date"], n_rows="count(*)", **{c: f"count_if({c})" for c in hits})
     adverts = summarize(sightings(archive), ["url_listing"], dates="sort_array(collect_set(snapshot_date))")
     appearances = adverts.selectExpr("posexplode(dates) AS (earlier_dates, snapshot_date)")
-    url_counts = summarize(appearances, ["snapshot_date"], distinct_urls="count(*)", new_urls="count_if(earlier_dates = 0)")
+    url_counts = summarize(
+        appearances, ["snapshot_date"], distinct_urls="count(*)", new_urls="count_if(earlier_dates = 0)"
+    )
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("n_rows", "distinct_urls", "new_urls", *hits)}
     return summarize(stack([row_counts, url_counts]), ["snapshot_date"], **totals)

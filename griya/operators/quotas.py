@@ -75,5 +75,6 @@ def shortfalls(states: DataFrame) -> DataFrame:
 def open_regions(states: DataFrame) -> DataFrame:
     """The regions of resumable snapshots that still have ``room`` for listings."""
     regions = states.where("verdict = 'ok'").selectExpr("snapshot_id", "snapshot_date", "inline(regions)")
-    unfilled = regions.where("stored_rows < quota")
-    return project(unfilled, "snapshot_id", "snapshot_date", wilayah_scraping="search_region", room="quota - stored_rows")
+    return regions.where("stored_rows < quota").selectExpr(
+        "snapshot_id", "snapshot_date", "search_region AS wilayah_scraping", "quota - stored_rows AS room"
+    )

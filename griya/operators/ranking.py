@@ -15,6 +15,7 @@ from griya.operators.frames import derive, summarize
 
 BLOCK_ROWS = 25_000
 _BLOCKS_PER_PARTITION = 8
+_MAX_BLOCKS = 8_192
 _SAMPLES_PER_BLOCK = 20
 
 
@@ -71,7 +72,7 @@ def _sample_cuts(keys: DataFrame, row_count: int, block_rows: int) -> list[tuple
     """Ascending keys at which new blocks begin. Any cuts give the same result; even ones are faster."""
     spark = keys.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    blocks = min(math.ceil(row_count / block_rows), _BLOCKS_PER_PARTITION * partitions)
+    blocks = min(math.ceil(row_count / block_rows), _BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
     if blocks <= 1:
         return []
     fraction = min(1.0, _SAMPLES_PER_BLOCK * blocks / row_count)

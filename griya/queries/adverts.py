@@ -22,7 +22,8 @@ def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's areas and map pin as doubles."""
-    return adverts.with_measures(_objects(spark, data_dir)).select("object_id", "luas_tanah", "luas_bangunan", *COORDINATES)
+    measured = adverts.with_measures(_objects(spark, data_dir))
+    return measured.select("object_id", "luas_tanah", "luas_bangunan", *COORDINATES)
 
 
 def extract_counts(spark: SparkSession, data_dir: str) -> DataFrame:

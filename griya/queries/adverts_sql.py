@@ -41,7 +41,7 @@ _COUNT = f"""CASE WHEN json_type(raw_@) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(r
 
 
 def flattened(objects: str) -> str:
-    """The ``flattened`` table: ``objects`` with the listing columns of their ``payload`` and any ``reason`` to refuse it."""
+    """The ``flattened`` table: ``objects`` with their listing columns and any ``reason`` to refuse them."""
     amount = f"(?i)([0-9.,]+){SPACE}*(miliar|milyar|m|juta|jt)?"
     return rf"""
 parsed AS MATERIALIZED (
@@ -58,7 +58,8 @@ chosen AS MATERIALIZED (
            {_either("attributes", "floors", "tier")} AS raw_lantai,
            {_either("attributes", "carports", "garages")} AS raw_carport,
            {_either("attributes", "furnishing", "furnished")} AS raw_furnished,
-           if(json_type(price) = 'OBJECT', {_unless_empty("price", "$.display")}, {_unless_empty("price", "$")}) AS shown
+           if(json_type(price) = 'OBJECT', {_unless_empty("price", "$.display")},
+              {_unless_empty("price", "$")}) AS shown
     FROM parsed),
 unwrapped AS MATERIALIZED (
     SELECT *, {each(f"{_stands_for('raw_@')} AS plain_@", (*_MEASURES, *_COUNTS))},
@@ -83,7 +84,8 @@ unwrapped AS MATERIALIZED (
 flattened AS (
     SELECT *, {trimmed(f"coalesce({text_at('advert', '$.title')}, '')")} AS judul_listing,
            CASE WHEN regexp_full_match(offer, '0*[1-9][0-9]*') THEN TRY_CAST(offer AS BIGINT)
-                WHEN regexp_matches(amount, '[0-9]') THEN TRY(trunc(amount::DECIMAL(38, 18) * CASE lower(said['unit'])[1]
+                WHEN regexp_matches(amount, '[0-9]')
+                THEN TRY(trunc(amount::DECIMAL(38, 18) * CASE lower(said['unit'])[1]
                     WHEN 'm' THEN 1000000000 WHEN 'j' THEN 1000000 ELSE 1 END)::BIGINT) END AS harga,
            {each(_MEASURE, _MEASURES)}, {each(_COUNT, _COUNTS)},
            {trimmed(f"nullif({text_at('plain_furnished')}, '')")} AS furnished,
@@ -93,7 +95,8 @@ flattened AS (
                 WHEN {text_at("advert", "$.address")} <> '' THEN 'address' ELSE 'default' END AS address_origin,
            CASE address_origin
                 WHEN 'text' THEN json_extract_string(advert, '$.location.text')
-                WHEN 'locations' THEN array_to_string(list_filter(places, lambda p, i: list_position(places, p) = i), ', ')
+                WHEN 'locations'
+                THEN array_to_string(list_filter(places, lambda p, i: list_position(places, p) = i), ', ')
                 WHEN 'address' THEN json_extract_string(advert, '$.address') ELSE 'Surabaya' END AS alamat_teks,
            coalesce(nullif({text_at("advert", "$.slug")}, ''), nullif({text_at("advert", "$.url")}, '')) AS link,
            if(starts_with(link, 'http'), link, 'https://listings.example' || link) AS url_listing,

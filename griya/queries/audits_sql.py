@@ -19,7 +19,8 @@ FROM (
 
 _NULLIFIED = each(
     """SELECT '@' AS column_name, count(*) AS nullified FROM staged
-    WHERE coalesce(dropped_at, 'outlier') IN ('minimum_bounds', 'outlier') AND list_contains(present, '@') AND @ IS NULL""",
+    WHERE coalesce(dropped_at, 'outlier') IN ('minimum_bounds', 'outlier')
+      AND list_contains(present, '@') AND @ IS NULL""",
     (*NUMBERS, "furnished"),
     _UNION,
 )
@@ -86,7 +87,8 @@ REJECTED_EXAMPLES = f"{CLEANED} {_REJECTED}"
 
 AUDIT_LONG_TABLE = f"""{CLEANED},
 funnel AS ({_FUNNEL}), ranges AS ({_RANGES}), retention AS ({_RETENTION}), examples AS ({_EXAMPLES})
-SELECT 'tahapan' AS section, stage AS key_path, rows_left::DOUBLE AS number_value, NULL::VARCHAR AS text_value FROM funnel
+SELECT 'tahapan' AS section, stage AS key_path, rows_left::DOUBLE AS number_value, NULL::VARCHAR AS text_value
+FROM funnel
 UNION ALL SELECT if(stage_no = 7, 'dihapus_sanity', 'dihapus_iqr_log'), '', rows_removed, NULL
           FROM funnel WHERE stage_no IN (7, 8)
 UNION ALL SELECT 'nilai_invalid_dikosongkan', column_name, nullified, NULL FROM ({_NULLIFIED})

@@ -58,7 +58,8 @@ def nullify_out_of_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nullify_implausible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Room and parking counts, with null for those that do not fit into the stated area."""
-    return normalize.blank_implausible(both_feeds(spark, data_dir)).select(*_IDS, "kamar_tidur", "kamar_mandi", "carport")
+    checked = normalize.blank_implausible(both_feeds(spark, data_dir))
+    return checked.select(*_IDS, "kamar_tidur", "kamar_mandi", "carport")
 
 
 def validate_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

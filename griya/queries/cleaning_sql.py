@@ -63,7 +63,8 @@ sightings AS (
 
 def normalised(rows: str) -> str:
     """A subquery for ``rows`` after normalisation."""
-    return f"(SELECT * REPLACE ({_PLAUSIBLE}, {_PINNED}, {_FURNISHED}) FROM (SELECT * REPLACE ({_IN_DOMAIN}) FROM {rows}))"
+    return f"""(SELECT * REPLACE ({_PLAUSIBLE}, {_PINNED}, {_FURNISHED})
+                FROM (SELECT * REPLACE ({_IN_DOMAIN}) FROM {rows}))"""
 
 
 def fences(population: str) -> str:

@@ -10,6 +10,10 @@ from griya.sources.scratch import materialize
 from griya.sources.tables import read_as_stored, read_portal, read_table
 
 
+def _crawl_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("page_log", "crawl_snapshots", "portal_listings")]
+
+
 def _described_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.describe(read_table(spark, data_dir, "page_log"), read_portal(spark, data_dir))
 
@@ -53,7 +57,7 @@ def trim_exhausted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_resume_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each snapshot, whether its settings and its stored rows allow collection to go on."""
-    settings, stored, page_log = (read_table(spark, data_dir, t) for t in ("crawl_snapshots", "portal_listings", "page_log"))
+    page_log, settings, stored = _crawl_tables(spark, data_dir)
     states = quotas.snapshot_states(settings, stored, read_portal(spark, data_dir), page_log)
     return states.select("snapshot_id", "stored_rows", "unknown_region_rows", "verdict")
 
@@ -82,6 +86,5 @@ def collect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every page and advert per snapshot and region, to explain filled and short quotas."""
-    settings, stored = (read_table(spark, data_dir, name) for name in ("crawl_snapshots", "portal_listings"))
-    page_log = read_table(spark, data_dir, "page_log")
+    page_log, settings, stored = _crawl_tables(spark, data_dir)
     return collect.plan_collection(page_log, settings, stored, read_portal(spark, data_dir)).yield_report()

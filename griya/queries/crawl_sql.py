@@ -10,9 +10,11 @@ fetches AS (
 judged_pages AS (
     SELECT fetch_id, snapshot_id, fetched_at, district, search_region, region_ord, slot,
            if(district IS NULL, NULL, asked.n)::INTEGER AS page_number,
-           CASE WHEN status IN (403, 429) OR regexp_matches(lower(title), 'just a moment|captcha|challenge') THEN 'blocked'
+           CASE WHEN status IN (403, 429)
+                     OR regexp_matches(lower(title), 'just a moment|captcha|challenge') THEN 'blocked'
                 WHEN status IS DISTINCT FROM 200 OR coalesce(final_url, '') NOT LIKE '%/jual/surabaya/%'
-                     OR district IS NULL OR NOT contains(lower(coalesce(title, '')), lower(split_part(district, ' ', 1)))
+                     OR district IS NULL
+                     OR NOT contains(lower(coalesce(title, '')), lower(split_part(district, ' ', 1)))
                 THEN 'mismatched' ELSE 'usable' END AS verdict
     FROM fetches LEFT JOIN search_districts s ON s.slug = if(asked.n <> '', asked.slug, NULL)),
 ranked_pages AS (
@@ -25,8 +27,8 @@ payloads AS (
     SELECT fetch_id, len(found)::INTEGER AS chunks,
            len(list_filter(found, lambda c: NOT json_valid('"' || c || '"')))::INTEGER AS bad_chunks,
            coalesce(array_to_string(list_transform(found, lambda c:
-               CASE WHEN json_valid('"' || c || '"') THEN json_extract_string('"' || c || '"', '$') ELSE c END), ''), '')
-               AS payload
+               CASE WHEN json_valid('"' || c || '"') THEN json_extract_string('"' || c || '"', '$') ELSE c END),
+               ''), '') AS payload
     FROM (SELECT DISTINCT fetch_id,
                  regexp_extract_all(coalesce(html, ''), 'self\.__next_f\.push\(\[1,{SPACE}*"(.*?)"\]\)', 1) AS found
           FROM page_log))"""
@@ -57,7 +59,8 @@ embedded AS (
 
 _KEPT_PAGES = """
 streaks AS (
-    SELECT *, sum(miss::INTEGER) OVER (PARTITION BY snapshot_id, district ORDER BY crawl_rank ROWS 2 PRECEDING) = 3 AS third
+    SELECT *, sum(miss::INTEGER) OVER (
+                  PARTITION BY snapshot_id, district ORDER BY crawl_rank ROWS 2 PRECEDING) = 3 AS third
     FROM (SELECT p.*, if(verdict = 'usable', coalesce(n, 0), 0)::INTEGER AS raw_listings, raw_listings = 0 AS miss
           FROM ranked_pages p
           LEFT JOIN crawl_snapshots USING (snapshot_id)
@@ -108,7 +111,8 @@ passes(pass, arrival, snapshot_id, url_listing, search_region, room) AS (
     QUALIFY sum(is_first) OVER (PARTITION BY snapshot_id, search_region ORDER BY arrival) - is_first < room),
 winners AS (
     SELECT * FROM candidates WHERE arrival IN (
-        SELECT min(arrival) FROM passes WHERE pass = (SELECT count(*) FROM regions) GROUP BY snapshot_id, url_listing))"""
+        SELECT min(arrival) FROM passes WHERE pass = (SELECT count(*) FROM regions)
+        GROUP BY snapshot_id, url_listing))"""
 
 _EXTRACTION = f"{PAGES}, {_PAYLOADS}, {_EMBEDDED}, {flattened('embedded')}"
 
@@ -137,7 +141,8 @@ REASSEMBLE_PAGE_PAYLOADS = f"WITH {_PAYLOADS} SELECT * FROM payloads"
 
 # Everything but listing_json, whose spacing and key order are free.
 EMBEDDED_LISTING_HEADINGS = f"""WITH {_PAYLOADS}, {_EMBEDDED}
-SELECT fetch_id, position, {text_at("payload", "$.slug")} AS slug, {text_at("payload", "$.title")} AS title FROM embedded"""
+SELECT fetch_id, position, {text_at("payload", "$.slug")} AS slug, {text_at("payload", "$.title")} AS title
+FROM embedded"""
 
 EXTRACT_PAGE_LISTINGS = f"""WITH {_EXTRACTION}
 SELECT fetch_id, position, snapshot_id, {ADVERT_COLUMNS}, search_region AS wilayah_scraping

@@ -35,6 +35,6 @@ def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_table_contract(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """For each file: the required columns it lacks, whether it can be resumed, and its record counts."""
-    return csv_records.check_files(read_table(spark, data_dir, "listing_files"))
+    return csv_records.check_files(read_table(spark, data_dir, "listing_files"), strict)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from griya.functions.sql import literal
 from griya.ml import metrics
 from griya.operators.cleaning import final_rows
-from griya.operators.datasets import DatasetPair, FeatureGroups, project_pair
-from griya.operators.frames import project, stack
+from griya.operators.datasets import FeatureGroups, project_pair
+from griya.operators.frames import derive, stack
 from griya.plans import maintain
 from griya.queries.inputs import cleaned, scratch_workspace
 from griya.schema import DATASET_COLUMNS
@@ -56,8 +56,9 @@ def sink_paired_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [name for name in DATASET_COLUMNS if name in used]
     store = scratch_workspace(spark).datasets
     store.publish(project_pair(final_rows(cleaned(spark, data_dir, columns)), STANDARD_GROUPS)._asdict())
-    stored = zip(DatasetPair._fields, read_datasets(spark, store.root))
-    return stack(project(rows, "*", dataset=literal(name)) for name, rows in stored).select("dataset", "feed", "row_id", *columns)
+    stored = read_datasets(spark, store.root)._asdict()
+    stacked = stack(derive(rows, dataset=literal(name)) for name, rows in stored.items())
+    return stacked.select("dataset", "feed", "row_id", *columns)
 
 
 def sink_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ _ENGINEERED = "kecamatan, jarak_ke_pusat_kota, rasio_bangunan_tanah, luas_bangun
 _METRIC_COLUMNS = "run_version, model, scenario, r2, mae_million, rmse_million, mape_pct"
 _NEWEST = "(SELECT max(run_version) FROM prediction_log)"
 
-SINK_APPEND_SNAPSHOT = f"SELECT row_id, snapshot_id, snapshot_date, {ADVERT_COLUMNS}, wilayah_scraping FROM portal_listings"
+SINK_APPEND_SNAPSHOT = f"""
+SELECT row_id, snapshot_id, snapshot_date, {ADVERT_COLUMNS}, wilayah_scraping FROM portal_listings"""
 
 MERGE_CURRENT_LISTINGS = f"""
 SELECT url AS url_listing, first(snapshot_date) OVER history AS first_seen, snapshot_date AS last_seen, row_id,
@@ -22,7 +23,8 @@ QUALIFY lead(row_id) OVER history IS NULL"""
 PROJECT_FEATURE_SETS = f"{CLEANED} SELECT {_SHARED}, {_ENGINEERED}, sumber_data FROM final"
 
 SINK_PAIRED_DATASETS = f"""{CLEANED}
-SELECT 'engineered' AS dataset, {_SHARED}, NULL::DOUBLE AS latitude, NULL::DOUBLE AS longitude, {_ENGINEERED}, sumber_data
+SELECT 'engineered' AS dataset, {_SHARED}, NULL::DOUBLE AS latitude, NULL::DOUBLE AS longitude,
+       {_ENGINEERED}, sumber_data
 FROM final
 UNION ALL
 SELECT 'baseline', {_SHARED}, latitude, longitude, NULL, NULL, NULL, NULL, sumber_data FROM final"""

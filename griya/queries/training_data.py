@@ -12,9 +12,9 @@ from griya.sources.tables import read_as_stored, read_table
 from griya.sources.workspace import read_datasets
 
 
-def check_dataset_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_dataset_alignment(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The houses that only one dataset holds, or on whose shared columns the two differ."""
-    return mismatches(pair_up(read_datasets(spark, data_dir)))
+    return mismatches(pair_up(read_datasets(spark, data_dir)), strict)
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:

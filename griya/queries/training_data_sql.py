@@ -9,7 +9,8 @@ _SHARED = (
 _ENGINEERED_NUMBERS = (*NUMBERS[1:-2], "jarak_ke_pusat_kota", "rasio_bangunan_tanah", "luas_bangunan_per_lantai")
 _CATEGORIES = ("furnished", "kondisi_properti")
 _ENGINEERED_CATEGORIES = (*_CATEGORIES, "kecamatan")
-_PRICED = "priced AS (SELECT *, ln(1 + harga) AS target_log FROM engineered_dataset WHERE harga > 0 AND isfinite(harga))"
+_PRICED = """
+priced AS (SELECT *, ln(1 + harga) AS target_log FROM engineered_dataset WHERE harga > 0 AND isfinite(harga))"""
 
 
 def _median_filled(training: str) -> str:
@@ -45,7 +46,8 @@ indicators AS (
     SELECT name, category, (row_number() OVER (ORDER BY name, category) - 1)::INTEGER AS feature_no
     FROM baseline_dataset UNPIVOT (category FOR name IN ({", ".join(_CATEGORIES)})) GROUP BY name, category)
 SELECT row_id, feature_no, name || '=' || category AS feature, (given = category)::INTEGER AS flag
-FROM (SELECT * FROM ({IMPUTE_MODE}) UNPIVOT (given FOR name IN ({", ".join(_CATEGORIES)}))) JOIN indicators USING (name)"""
+FROM (SELECT * FROM ({IMPUTE_MODE}) UNPIVOT (given FOR name IN ({", ".join(_CATEGORIES)})))
+JOIN indicators USING (name)"""
 
 LOG_TARGET = f"WITH {_PRICED} SELECT row_id, harga, target_log FROM priced"
 

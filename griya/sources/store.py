@@ -7,7 +7,6 @@ a time. Superseded versions stay until their owner clears them away.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -20,7 +19,6 @@ from pyspark.sql.types import StructType
 from griya.session import concurrently
 from griya.sources import files
 
-_VERSION_NAME = re.compile(r"(\d{10})-[0-9a-f]{12}")
 _COMMIT_MARK = "_COMMITTED"
 _SCHEMAS = "_schemas.json"
 
@@ -32,12 +30,17 @@ class VersionedFolder:
     spark: SparkSession
     root: str
 
+    def committed_folder(self, number: int) -> str | None:
+        """Of the attempts to write a version, the folder of the one that was committed."""
+        parent = f"{self.root}/{number:010d}"
+        attempts = (f"{parent}/{name}" for name in files.list_names(self.spark, parent))
+        return next((folder for folder in attempts if files.exists(self.spark, f"{folder}/{_COMMIT_MARK}")), None)
+
     def versions(self) -> Iterator[tuple[int, str]]:
         """The number and folder of each committed version, newest first."""
         for name in reversed(files.list_names(self.spark, self.root)):
-            match = _VERSION_NAME.fullmatch(name)
-            if match and files.exists(self.spark, f"{self.root}/{name}/{_COMMIT_MARK}"):
-                yield int(match[1]), f"{self.root}/{name}"
+            if name.isdecimal() and (folder := self.committed_folder(int(name))):
+                yield int(name), folder
 
     def latest_number(self) -> int:
         """The number of the newest committed version; -1 if there is none."""
@@ -53,7 +56,7 @@ class VersionedFolder:
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """A folder to fill, which is committed if the block ends without an error."""
         number = self.latest_number() + 1 if number is None else number
-        folder = f"{self.root}/{number:010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{number:010d}/{uuid.uuid4().hex[:12]}"
         yield folder
         files.write_text(self.spark, f"{folder}/{_COMMIT_MARK}", "")
 

@@ -50,7 +50,7 @@ class Workspace:
 
     @property
     def quarantine(self) -> Quarantine:
-        """Rows that a job set aside for review, in one table for each kind."""
+        """Rows that a job set aside for inspection, in one table for each kind."""
         return Quarantine(self.spark, f"{self.root}/quarantine")
 
     @property

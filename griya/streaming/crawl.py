@@ -1,7 +1,5 @@
 """Streams of search pages: ingest under quotas, and the health of the crawl."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from griya import surabaya
@@ -76,7 +74,5 @@ def page_health(page_log: DataFrame, output_dir: str, portal: Portal = surabaya.
     """
     judged = pages.describe(page_log, portal).select("fetch_id", "fetched_at", "verdict")
     counts = append_batches(first_arrivals(judged, ["fetch_id"], ["fetched_at"]), output_dir, _count_by_hour)
-    totals = {name: f"sum({name})" for name in ("fetched", *_VERDICTS)}
-    return replace(
-        counts, result=lambda: summarize(counts.result(), ["hour_start"], **totals, first_block_at="min(first_block_at)")
-    )
+    totals = {name: f"sum({name})" for name in ("fetched", *_VERDICTS)} | {"first_block_at": "min(first_block_at)"}
+    return Stream(counts.writer, lambda: summarize(counts.result(), ["hour_start"], **totals))

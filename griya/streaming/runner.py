@@ -38,15 +38,19 @@ def watch(spark: SparkSession, folder: str, schema: StructType | str, files_per_
     return spark.readStream.schema(schema).options(**limits).parquet(folder)
 
 
+def _resumable(rows: DataFrame, output_dir: str) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint")
+
+
 def for_each_batch(rows: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that passes each batch's new or changed rows to ``handle``, which must tolerate a replay."""
-    return rows.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/checkpoint").foreachBatch(handle)
+    return _resumable(rows, output_dir).outputMode("update").foreachBatch(handle)
 
 
 def append_to_files(rows: DataFrame, output_dir: str) -> Stream:
     """Append a stateless stream to a Parquet table."""
     table = f"{output_dir}/{_ROWS}"
-    writer = rows.writeStream.format("parquet").options(path=table, checkpointLocation=f"{output_dir}/checkpoint")
+    writer = _resumable(rows, output_dir).format("parquet").option("path", table)
     return Stream(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
 
 
@@ -57,7 +61,7 @@ def append_batches(
     store = TableStore(rows.sparkSession, f"{output_dir}/batches")
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.latest_number():
+        if store.committed_folder(batch_id) is None:
             store.publish({_ROWS: condense(batch)}, batch_id)
         else:
             # The output is there already, but the state only advances if the batch is computed.

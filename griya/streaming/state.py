@@ -2,10 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from griya.operators.frames import derive, first_per_key
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def prefer_state_on_disk(spark: SparkSession) -> None:
+    """On a cluster, use RocksDB unless a state store was chosen: keys that never expire outgrow any heap."""
+    if not spark.sparkContext.master.startswith("local") and spark.conf.get(STATE_STORE_SETTING, None) is None:
+        for setting, value in STATE_ON_DISK.items():
+            spark.conf.set(setting, value)
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """In update mode, each key's first row in ``order``, emitted by the batch that first has the key.
@@ -14,6 +27,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
     to one task. An aggregate does neither. It also keeps the times of the first and the latest
     batch with the key, which are equal only while the key is new. No key is ever forgotten.
     """
+    prefer_state_on_disk(stream.sparkSession)
     timed = derive(stream, _batch_time="current_timestamp()")
     firsts = first_per_key(timed, keys, order, _since="min(_batch_time)", _until="max(_batch_time)")
     return firsts.where("_since = _until").select(*stream.columns)

@@ -11,26 +11,38 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from griya.schema import LISTING_COLUMNS, NUMERIC_COLUMNS
-
-SEPARATORS = [" ", " ", " ", " ", " ", "  ", "\t", "\n", "\xa0", "\u2003", "\u2028", "\x85", "-", ", ", "_", "²", "❤️", "é", "/"]
-PHRASES = """Rumah|rumah baru|baru renovasi|di renov|butuh direnovasi|on progress renov|brand new|terawat|tidak|belum pernah|
-    kondisi rumah prima|Kost|kos-kosan aktif|eks penginapan|Di Jual|Sewa / Jual|RUKO|hotel|gudang|cocok|ada|dekat|LELANG|
-    sitaan|universitas|Sidoarjo|krian|"asri"|{x}|\\|${env:HOME}|100%|it's|𝐀|one|gate|24|jam|utamanya|CCTV"""
+from griya.schema import LISTING_COLUMNS, LISTING_TYPES, NUMERIC_COLUMNS
+
+SEPARATORS = [*" " * 5, "  ", "\t", "\n", "\xa0", "\N{EM SPACE}", "\N{LINE SEPARATOR}", "\x85", ", ", "❤️", *"-_²é/"]
+PHRASES = [
+    "Rumah", "rumah baru", "baru renovasi", "di renov", "butuh direnovasi", "on progress renov", "brand new", "terawat",
+    "tidak", "belum pernah", "kondisi rumah prima", "Kost", "kos-kosan aktif", "eks penginapan", "Di Jual",
+    "Sewa / Jual", "RUKO", "hotel", "gudang", "cocok", "ada", "dekat", "LELANG", "sitaan", "universitas", "Sidoarjo",
+    "krian", '"asri"', "{x}", "\\", "${env:HOME}", "100%", "it's", "𝐀sita", "one", "gate", "24", "jam", "utamanya",
+]
+ADDRESS_PREFIXES = ["", "", "Kec. ", "kecamatan\xa0", "Kec.", "Jl. ", "dekat kec ", "xkec ", "kec kec ", "\t"]
 NUMBER_TEXTS = [
-    "", " ", "3", "3.0", "+2", "-0", ".5", "5.", "1e2", "1E400", "1e-400", "\xa0120\t", "1,5", "3d", "2f", "0x10", "NaN",
-    "Infinity", "-inf", "1_000", "٣", "1 2", ".", "e5", "--1", "2.5", "-1", "1500000000", "-7.3", "112.7", "7\n",
+    "", " ", "3", "3.0", "+2", "-0", ".5", "5.", "1e2", "1E400", "1e-400", "\xa0120\t", "1,5", "3d", "2f", "0x10",
+    "NaN", "Infinity", "-inf", "1_000", "\N{ARABIC-INDIC DIGIT THREE}", "1 2", ".", "e5", "--1", "2.5", "-1",
+    "1500000000", "-7.3", "112.7", "7\n",
 ]
-DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0, 1e-9, 14.999, 15.0, 1e12, -7.5, -7.1, 112.5, 112.9]
+UNUSABLE_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0]
+DOUBLES = [*UNUSABLE_DOUBLES, 1e-9, 14.999, 15.0, 1e12, -7.5, -7.1, 112.5, 112.9]
 INTEGERS = [None, -1, 0, 1, 2, 6, 7, 60, 2**31 - 1, -(2**31)]
-JSON_SCALARS = [
-    None, True, False, 0, 0.0, 3, -2, 2.5, -0.5, 120, 2**31, 2**40, "", " ", "0", "-2", "3+1", "120,5 m²", "1.200 m2", ".5",
-    "false", "[]", "{}", "n/a", "99999999999", " Semi Furnished\xa0", [], [None], [3], {}, {"other": 1},
+JSON_VALUES = [
+    None, True, False, 0, 0.0, 3, -2, 2.5, -0.5, 120, 2**31, 2**40, "", " ", "0", "-2", "3+1", "120,5 m²", "1.200 m2",
+    ".5", "false", "[]", "{}", "n/a", "99999999999", " Semi Furnished\xa0", [], [None], [3], {}, {"other": 1},
 ]
 PRICES = [
-    "Rp 4,1 Miliar", "Rp 1.250 Juta", "Rp 1.25 M", "1.250,5\xa0JT", "Rp 750.000,00", "Rp. 500 Juta", ",5 m", "5, m", "1,2,3 M",
-    "1.2.3 M", "99999999999 miliar", "0,0000000019 M", "Rp 0", "hubungi", "850000000", "00012", "-5", 850_000_000, -7, 0.5, 1250.75,
+    "Rp 4,1 Miliar", "Rp 1.250 Juta", "Rp 1.25 M", "1.250,5\xa0JT", "Rp 750.000,00", "Rp. 500 Juta", ",5 m", "5, m",
+    "1,2,3 M", "1.2.3 M", "99999999999 miliar", "0,0000000019 M", "Rp 0", "hubungi", "850000000", "00012", "-5",
+    850_000_000, -7, 0.5, 1250.75,
 ]
+BAD_CHUNKS = ['"bad \\x escape"', '"raw\ttab"', '"a","b"', '"line\nfeed"']
+ODD_CELLS = ["NA", " NA", "None", "a\r\n\r\nb", '"']
+SOURCE_NAMES = [*["broker"] * 2, *["portal_raw_z é/[1]*%41"] * 3, "portal_raw_2026", "_stray", "Portal_raw_zz", "a=b"]
+SETTINGS = [(1, 90, None), (2, 5, 3), (3, None, None), (4, 4, 9), (5, 23, 4), (6, 50, 0), (7, 67, None), (10, -3, 1)]
+FIRST_FETCH = datetime.datetime(2026, 1, 5, tzinfo=datetime.UTC)
 
 
 class _Maker:
@@ -39,176 +51,182 @@ class _Maker:
         self.source = source
         self.districts = self.rows("districts")
         self.searches = self.rows("search_districts")
+        self.ids = self.random.sample(range(-(2**62), 2**62, 2**40 + 1), 900)
 
     def rows(self, name: str) -> list[dict]:
         return pq.read_table(self.source / f"{name}.parquet").to_pylist()
 
-    def pick(self, *choices: object) -> object:
+    def pick(self, *choices):
         return self.random.choice(choices)
 
     def chance(self, share: float) -> bool:
         return self.random.random() < share
 
+    def mostly(self, usual, *odd, odd_share: float = 0.1):
+        return self.pick(*odd) if self.chance(odd_share) else usual
+
+    def some(self, values: dict) -> dict:
+        return {key: value for key, value in values.items() if self.chance(0.75)}
+
     def title(self) -> str:
-        phrases = self.random.choices([phrase.strip() for phrase in PHRASES.split("|")], k=self.random.randint(0, 4))
-        return "".join(word + self.pick(*SEPARATORS) for word in " ".join(phrases).split())
+        words = " ".join(self.random.choices(PHRASES, k=self.random.randint(0, 4))).split()
+        return "".join(word + self.pick(*SEPARATORS) for word in words)
 
-    def address(self) -> str:
-        def part() -> str:
-            district = self.pick(*self.districts[:2], self.districts[5], self.districts[17], *self.districts[25:30:4])
-            name = self.pick(district["district"], (district["alt_spelling"] or district["district"]).upper())
-            prefix = self.pick("", "", "Kec. ", "kecamatan\xa0", "Kec.", "Jl. ", "dekat kec ", "xkec ", "kec kec ", "\t")
-            return self.pick(prefix + name + self.pick("", "", " ", " blok A", "an", "\n"), "Kota  Surabaya", "Surabaya")
+    def address_part(self) -> str:
+        district = self.pick(*self.districts)
+        name = self.pick(district["district"], (district["alt_spelling"] or district["district"]).upper())
+        labelled = self.pick(*ADDRESS_PREFIXES) + name + self.pick("", "", " ", " blok A", "an", "\n")
+        return self.pick(labelled, labelled, "Kota  Surabaya", "Surabaya")
 
-        return self.pick(",", ", ", ";", " ").join(part() for _ in range(self.random.randint(0, 3))) + self.pick(*[""] * 9, " Gresik")
+    def address(self) -> str:
+        parts = [self.address_part() for _ in range(self.random.randint(0, 3))]
+        return self.pick(",", ", ", ";", " ").join(parts) + self.mostly("", " Gresik")
 
-    def url(self) -> str | None:
-        link = f"https://listings.example/properti/surabaya/hos{self.random.randint(1, 150)}/"
-        return self.pick(None, "", "\u3000", link, link, f" {link}\xa0", link.upper())
+    def slug(self) -> str:
+        return f"/properti/surabaya/hos{self.random.randint(1, 150)}/"
 
     def listing(self, row: dict, as_text: bool) -> dict:
-        row = dict(row)
-        for name in NUMERIC_COLUMNS:
-            if self.chance(0.07):
-                is_double = name.startswith(("luas", "latitude", "longitude"))
-                row[name] = self.pick(*(NUMBER_TEXTS if as_text else DOUBLES if is_double else INTEGERS))
-        odd = {
-            "judul_listing": self.pick(None, *(self.title() for _ in range(9))),
-            "alamat_teks": self.pick(None, *(self.address() for _ in range(9))),
-            "url_listing": self.url(),
+        link = f"https://listings.example{self.slug()}"
+        texts = {
+            "judul_listing": self.mostly(self.title(), None),
+            "alamat_teks": self.mostly(self.address(), None),
+            "url_listing": self.pick(None, "", "\N{IDEOGRAPHIC SPACE}", link, link, f" {link}\xa0", link.upper()),
             "furnished": self.pick(None, "", " FULLY furnished\xa0", "semi  furnished", "Unfurnished"),
             "sumber_data": self.pick(None, "", "Agen BROKER", "portal"),
-            "kondisi_properti": self.pick(None, "", " Bagus\u2003", "BARU direnovasi", "bagus  sekali", "Baru"),
+            "kondisi_properti": self.pick(None, "", " Bagus ", "BARU direnovasi", "bagus  sekali", "Baru"),
         }
-        return row | {name: value for name, value in odd.items() if name in row and self.chance(0.7)}
+        changed = row | self.some(texts)
+        for name in NUMERIC_COLUMNS:
+            odd = NUMBER_TEXTS if as_text else DOUBLES if LISTING_TYPES[name] == "double" else INTEGERS
+            changed[name] = self.mostly(row[name], *odd, odd_share=0.07)
+        return changed
 
-    def field(self) -> object:
-        scalar = self.pick(*JSON_SCALARS)
-        return self.pick(scalar, {"value": scalar}, {"value": scalar, "formattedValue": self.pick(*JSON_SCALARS)})
+    def portal_listings(self) -> list[dict]:
+        originals, rows = self.rows("portal_listings"), []
+        regions = sorted({search["search_region"] for search in self.searches})
+        for row_id in self.ids:
+            snapshot = self.mostly(8, 1, 2, 3)
+            region = self.pick(*regions, *([None, "zona timur"] if snapshot in (3, 8) else []))
+            keys = {"row_id": row_id, "snapshot_id": snapshot, "wilayah_scraping": region}
+            rows.append(self.listing(self.pick(*originals), as_text=False) | keys)
+        return rows
 
-    def some(self, values: dict) -> dict:
-        return {key: value for key, value in values.items() if self.chance(0.75)}
+    def json_field(self):
+        value, formatted = self.random.choices(JSON_VALUES, k=2)
+        return self.pick(value, {"value": value}, {"value": value, "formattedValue": formatted})
 
-    def advert(self) -> dict:
-        def text() -> object:
-            return self.pick(self.title(), self.title().strip(), self.pick(*JSON_SCALARS))
+    def json_text(self):
+        return self.pick(self.title(), self.title().strip(), self.pick(*JSON_VALUES))
 
-        def pin() -> object:
-            return self.pick(self.field(), self.some({key: self.field() for key in ("latitude", "lat", "longitude", "lon", "lng")}))
+    def json_pin(self):
+        keys = ("latitude", "lat", "longitude", "lon", "lng")
+        return self.pick(self.json_field(), self.some({key: self.json_field() for key in keys}))
 
+    def advert(self) -> dict:
+        text = self.json_text
         keys = ("bedrooms", "bathrooms", "floors", "tier", "carports", "garages", "furnishing", "furnished")
-        attributes = self.some({key: self.field() for key in keys})
-        attributes |= {key: self.pick(90, "120", {"value": 75.5}, self.field()) for key in ("landSize", "buildingSize")}
+        attributes = self.some({key: self.json_field() for key in keys})
+        for key in ("landSize", "buildingSize"):
+            attributes[key] = self.pick(90, "120", {"value": 75.5}, self.json_field())
         for key in ("residentialFacilities", "roomFacilities"):
             attributes[key] = self.pick(text(), self.some({"value": text(), "formattedValue": text()}))
-        price = self.some({"offer": self.pick(*PRICES, *JSON_SCALARS), "display": self.pick(*PRICES)})
+        places = [{"name": "A"}, "B", {"name": text()}, {"name": "a"}, {"name": "A"}]
         optional = {
-            "url": self.pick("http://other.example/1", "x", *JSON_SCALARS),
+            "url": self.pick("http://other.example/1", "x", *JSON_VALUES),
             "title": text(),
             "shortDescription": text(),
             "overview": self.pick(text(), [text(), text()]),
             "location": self.pick({"text": text()}, text()),
-            "locations": self.pick(text(), [{"name": "A"}, "B", {"name": text()}, {"name": "a"}, {"name": "A"}], [{"name": ""}]),
+            "locations": self.pick(text(), places, [{"name": ""}]),
             "address": text(),
-            "locationPin": pin(),
-            "coordinate": pin(),
+            "locationPin": self.json_pin(),
+            "coordinate": self.json_pin(),
         }
-        slug = f"/properti/surabaya/hos{self.random.randint(1, 150)}/"
-        return {"slug": slug, "price": self.pick(price, self.pick(*PRICES), 10**9), "attributes": attributes, **self.some(optional)}
+        price_tag = self.some({"offer": self.pick(*PRICES, *JSON_VALUES), "display": self.pick(*PRICES)})
+        price = self.pick(price_tag, self.pick(*PRICES), 10**9)
+        return {"slug": self.slug(), "price": price, "attributes": attributes, **self.some(optional)}
 
-    def payload(self) -> str | None:
-        text = json.dumps(self.advert() | ({"slug": self.pick(*JSON_SCALARS)} if self.chance(0.2) else {}))
-        return text if self.chance(0.9) else self.pick(None, "", "[]", "7", text[:-9], text + "x", text + "]", f" {text}\n", f"[{text}]")
+    def listing_object(self, object_id: int) -> dict:
+        text = json.dumps(self.advert() | self.mostly({}, {"slug": self.pick(*JSON_VALUES)}, odd_share=0.2))
+        payload = self.mostly(text, None, "", "[]", "7", text[:-9], text + "x", text + "]", f" {text}\n", f"[{text}]")
+        return {"object_id": object_id, "snapshot_id": self.pick(1, 8), "payload": payload}
 
-    def html(self) -> str | None:
+    def html(self) -> str:
         objects = []
         for _ in range(self.pick(0, 0, 2, 4, 6)):
-            advert = self.advert() | ({"similar": [self.advert()], "after": "}"} if self.chance(0.1) else {})
+            advert = self.advert() | self.mostly({}, {"similar": [self.advert()], "after": "}"})
             text = json.dumps(advert, separators=(",", ":"), ensure_ascii=self.chance(0.5))
-            objects.append(text if self.chance(0.9) else self.pick(text[:-1], text.replace(",", ";", 1), text.replace("hos", "aps")))
-        stream = '4:{"listings":[' + ",".join(objects) + "]}\n"
-        cuts = [0, *sorted(self.random.choices(range(len(stream)), k=2)), len(stream)]
-        chunks = [json.dumps(stream[start:end]) for start, end in zip(cuts, cuts[1:])]
-        chunks += [self.pick('"bad \\x escape"', '"raw\ttab"', '"a","b"', '"line\nfeed"')] * self.chance(0.2)
-        page = "".join(f"<script>self.__next_f.push([1,{self.pick('', ' ')}{chunk}])</script>" for chunk in chunks)
-        return page if self.chance(0.95) else None
+            objects.append(self.mostly(text, text[:-1], text.replace(",", ";", 1), text.replace("hos", "aps")))
+        payload = '4:{"listings":[' + ",".join(objects) + "]}\n"
+        cuts = [0, *sorted(self.random.choices(range(len(payload)), k=2)), len(payload)]
+        chunks = [json.dumps(payload[start:end]) for start, end in zip(cuts, cuts[1:])]
+        chunks += self.mostly([], [self.pick(*BAD_CHUNKS)], odd_share=0.2)
+        return "".join(f"<script>self.__next_f.push([1,{self.pick('', ' ')}{chunk}])</script>" for chunk in chunks)
 
     def page(self, fetch_id: int) -> dict:
         search = self.pick(*self.searches[::4])
         url = f"https://listings.example/jual/surabaya/{search['slug']}/rumah/?page={self.random.randint(0, 6)}"
-        usual = {"request_url": url, "final_url": url, "status": 200, "title": f"Rumah {search['district'].upper()}"}
-        odd = {
-            "request_url": self.pick(url + "\n", url + "&x=1", url + "0" * 9, url.upper(), "", url.replace("=", "=00")),
-            "final_url": self.pick(None, url.upper()),
-            "status": self.pick(None, 0, 500, 404, 429),
-            "title": self.pick(None, "", "Beranda", "Just A Moment..."),
+        usual_then_odd = {
+            "request_url": [url, url + "\n", url + "&x=1", url + "0" * 9, url.upper(), "", url.replace("=", "=00")],
+            "final_url": [url, None, url.upper()],
+            "status": [200, None, 0, 500, 404, 429],
+            "title": [f"Rumah {search['district'].upper()}", None, "", "Beranda", "Just A Moment..."],
+            "html": [self.html(), None],
         }
         return {
             "fetch_id": fetch_id,
             "snapshot_id": self.pick(1, 2, 3, 4, 5, 5, 6, 7, 7, 99),
-            "fetched_at": datetime.datetime(2026, 1, 5, tzinfo=datetime.UTC) + datetime.timedelta(minutes=self.random.randint(0, 300)),
-            "html": self.html(),
-            **{name: odd[name] if self.chance(0.03) else value for name, value in usual.items()},
+            "fetched_at": FIRST_FETCH + datetime.timedelta(minutes=self.random.randint(0, 300)),
+            **{name: self.mostly(*values, odd_share=0.03) for name, values in usual_then_odd.items()},
         }
 
     def csv_file(self, file_id: int, listings: list[dict]) -> dict:
-        header = list(LISTING_COLUMNS)
-        if self.chance(0.5):
-            header = self.random.sample([*header, "kondisi_properti", "Harga", "extra, quoted"], 19)
-        text = io.StringIO()
-        line_end = self.pick("\n", "\r\n")
+        reordered = self.random.sample([*LISTING_COLUMNS, "kondisi_properti", "Harga", "extra, quoted"], 19)
+        header, line_end, text = self.pick(LISTING_COLUMNS, reordered), self.pick("\n", "\r\n"), io.StringIO()
         writer = csv.writer(text, lineterminator=line_end, quoting=self.pick(csv.QUOTE_MINIMAL, csv.QUOTE_ALL))
         writer.writerow(header)
         for listing in self.random.sample(listings, self.pick(0, 8, 20)):
-            cells = [listing.get(name) if self.chance(0.95) else self.pick("NA", " NA", "None", "a\r\n\r\nb", '"') for name in header]
-            writer.writerow(cells if self.chance(0.85) else self.pick(cells[:3], [""], [*cells, ""], [*cells, "x"]))
-            text.write(line_end * self.chance(0.1))
-        body = self.pick("", "\ufeff", line_end) + self.pick(text.getvalue(), text.getvalue().removesuffix(line_end))
-        sources = ("broker", "broker", "portal_raw_2026-01-05", *["portal_raw_z é/[1]*%41"] * 3, "_stray", "Portal_raw_zz", "a=b")
-        return {"file_id": file_id, "source_name": self.pick(*sources), "body": body if self.chance(0.95) else ""}
+            cells = [self.mostly(listing.get(name), *ODD_CELLS, odd_share=0.05) for name in header]
+            writer.writerow(self.mostly(cells, cells[:3], [""], [*cells, ""], [*cells, "x"], odd_share=0.15))
+            text.write(self.mostly("", line_end))
+        start = self.pick("", "\N{ZERO WIDTH NO-BREAK SPACE}", line_end)
+        body = start + self.pick(text.getvalue(), text.getvalue().removesuffix(line_end))
+        return {"file_id": file_id, "source_name": self.pick(*SOURCE_NAMES), "body": self.mostly(body, "")}
 
     def dataset(self, name: str) -> list[dict]:
         rows = [row for row in self.rows(name) if self.chance(0.97)]
         for row in rows:
             for key in ("harga", "luas_tanah", "carport", "latitude", "jarak_ke_pusat_kota"):
-                if key in row and self.chance(0.03):
-                    row[key] = self.pick(math.nan, math.inf, 0.0, -5.0)
-            row["furnished"] = self.pick(None, "", "it's ${x}\\", "é") if self.chance(0.05) else row["furnished"]
+                row[key] = self.mostly(row.get(key), *UNUSABLE_DOUBLES[1:], odd_share=0.03)
+            row["furnished"] = self.mostly(row["furnished"], None, "", "it's ${x}\\", "é", odd_share=0.05)
             row["taman"] = None
         return rows
 
+    def prediction_log(self) -> list[dict]:
+        rows = []
+        for number, row in enumerate(self.rows("prediction_log")):
+            damage = {self.pick("harga", "pred_log"): self.pick(*UNUSABLE_DOUBLES, 800.0)}
+            rows.append(row | {"prediction_id": number} | self.mostly({}, damage))
+        lone = rows[0] | {"prediction_id": -1, "model": "lone", "harga": 1e9, "pred_log": 20.0}
+        return [*rows, *rows[:20], lone]
+
     def tables(self) -> dict[str, list[dict]]:
-        ids = self.random.sample(range(-(2**62), 2**62, 2**40 + 1), 900)
-        regions = sorted({search["search_region"] for search in self.searches})
-        portal_rows, broker_rows = self.rows("portal_listings"), self.rows("broker_listings")
-        portal = [
-            self.listing(self.pick(*portal_rows), as_text=False) | {"row_id": row_id, "snapshot_id": self.pick(1, 2, 3, *[8] * 20)}
-            for row_id in ids
-        ]
-        for row in portal:
-            row["wilayah_scraping"] = self.pick(*regions, *([None, "zona timur"] if row["snapshot_id"] in (3, 8) else []))
-        broker = [self.listing(self.pick(*broker_rows), as_text=True) for _ in range(300)]
-        pages = [self.page(fetch_id) for fetch_id in ids[:350]]
-        predictions = [
-            row | {"prediction_id": number} | ({self.pick("harga", "pred_log"): self.pick(*DOUBLES[:7], 800.0)} if self.chance(0.1) else {})
-            for number, row in enumerate(self.rows("prediction_log"))
-        ]
-        predictions.append(predictions[0] | {"prediction_id": -1, "model": "single", "harga": 1e9, "pred_log": 20.0})
-        targets = [(1, 90, None), (2, 5, 3), (3, None, None), (4, 4, 9), (5, 23, 4), (6, 50, 0), (7, 67, None), (10, -3, 1)]
+        broker = [self.listing(row, as_text=True) for row in self.random.choices(self.rows("broker_listings"), k=300)]
+        pages = [self.page(fetch_id) for fetch_id in self.ids[:350]]
         return {
             "districts": self.districts,
             "search_districts": self.searches,
             "run_history": self.rows("run_history"),
-            "portal_listings": portal,
-            "broker_listings": [row | {"row_id": row_id} for row, row_id in zip(broker + broker[:40], ids)],
-            "listing_files": [self.csv_file(file_id, broker) for file_id in ids[:45]],
-            "listing_objects": [{"object_id": i, "snapshot_id": self.pick(1, 8), "payload": self.payload()} for i in ids],
+            "portal_listings": self.portal_listings(),
+            "broker_listings": [row | {"row_id": row_id} for row, row_id in zip(broker + broker[:40], self.ids)],
+            "listing_files": [self.csv_file(file_id, broker) for file_id in self.ids[:45]],
+            "listing_objects": [self.listing_object(object_id) for object_id in self.ids],
             "crawl_snapshots": [
-                {"snapshot_id": snapshot, "snapshot_date": datetime.date(2026, 1, 5), "target_rows": target, "max_pages": cap}
-                for snapshot, target, cap in targets
+                {"snapshot_id": snapshot, "snapshot_date": FIRST_FETCH.date(), "target_rows": target, "max_pages": cap}
+                for snapshot, target, cap in SETTINGS
             ],
             "page_log": pages + pages[:30],
-            "prediction_log": predictions + predictions[:20],
+            "prediction_log": self.prediction_log(),
             "baseline_dataset": self.dataset("baseline_dataset"),
             "engineered_dataset": self.dataset("engineered_dataset"),
         }

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.sources.tables import SCHEMAS, small_table
+from griya.sources.tables import SCHEMAS, read_table, small_table
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -59,6 +59,17 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping[str, object]])
     return small_table(spark, rows, SCHEMAS[name])
 
 
+def tuples(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows given by position."""
+    names = [field.split()[0] for field in schema.split(",")]
+    return small_table(spark, (dict(zip(names, row)) for row in rows), schema)
+
+
+def crawl_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The pages, the snapshot settings and the stored listings of a data folder."""
+    return [read_table(spark, data_dir, name) for name in ("page_log", "crawl_snapshots", "portal_listings")]
+
+
 def column(rows: DataFrame, name: str, by: str = "row_id") -> list:
     """One column's values in the order of another."""
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[by])]

@@ -13,6 +13,10 @@ from tests.support import table
 SCHEMA = "row_id long, snapshot_id long, wilayah_scraping string, url_listing string, room long"
 
 
+def candidate(row_id, snapshot, region, url, room):
+    return {"row_id": row_id, "snapshot_id": snapshot, "wilayah_scraping": region, "url_listing": url, "room": room}
+
+
 def one_at_a_time(candidates):
     seen, taken, ranks = defaultdict(set), Counter(), {}
     for row in sorted(candidates, key=lambda row: row["row_id"]):
@@ -32,10 +36,7 @@ def admitted(spark, candidates, walk_rows):
 @pytest.mark.parametrize("walk_rows", [0, 1_000])
 def test_a_url_passed_over_by_a_full_region_displaces_one_in_the_next(spark, walk_rows):
     arrivals = ["A1", "A2", "B2", "B3", "C3", "C4", "D4", "D5"]
-    candidates = [
-        {"row_id": i, "snapshot_id": 1, "wilayah_scraping": region, "url_listing": url, "room": 1}
-        for i, (region, url) in enumerate(arrivals)
-    ]
+    candidates = [candidate(i, 1, region, url, room=1) for i, (region, url) in enumerate(arrivals)]
     assert [arrivals[i] for i in sorted(admitted(spark, candidates, walk_rows))] == ["A1", "B2", "C3", "D4"]
 
 
@@ -47,8 +48,7 @@ def test_admission_equals_the_sequential_rule(spark, walk_rows):
     for row_id in dice.sample(range(10**6), 3_000):
         snapshot, region = dice.choice([0, dice.randrange(60), dice.randrange(60)]), dice.choice("AABCDE")
         url = dice.choice(["hot", str(dice.randrange(30)), str(dice.randrange(30))])
-        row = {"row_id": row_id, "snapshot_id": snapshot, "wilayah_scraping": region, "url_listing": url}
-        candidates.append(row | {"room": rooms[snapshot, region]})
+        candidates.append(candidate(row_id, snapshot, region, url, rooms[snapshot, region]))
     assert admitted(spark, candidates, walk_rows) == one_at_a_time(candidates)
 
 
@@ -57,10 +57,7 @@ def test_quota_sample_equals_the_sequential_rule(spark, target, walk_rows):
     dice = random.Random(3)
     rooms = {region: len(range(i, target, 5)) for i, region in enumerate(PORTAL.regions)}
     regions = dice.choices(PORTAL.regions, [1, 2, 4, 8, 16], k=600)
-    rows = [
-        {"row_id": i, "snapshot_id": 0, "wilayah_scraping": region, "url_listing": str(dice.randrange(70)), "room": rooms[region]}
-        for i, region in enumerate(regions)
-    ]
+    rows = [candidate(i, 0, region, str(dice.randrange(70)), rooms[region]) for i, region in enumerate(regions)]
     sample = admission.quota_sample(small_table(spark, rows, SCHEMA), PORTAL, target, walk_rows)
     assert dict(sample.select("row_id", "region_rank").collect()) == one_at_a_time(rows)
 

@@ -92,8 +92,8 @@ def test_normalising_twice_changes_nothing(spark, hostile_dir):
 
 
 def test_duplicates_by_url_or_else_by_attributes(feed):
-    changes = [{"url_listing": " a "}, {"url_listing": "a", "harga": "5"}, {}, {"url_listing": " ", "harga": "1e9"}, {"harga": "7"}]
-    keyed = duplicates.with_advert_key(feed(changes))
+    sightings = [(" a ", "100"), ("a", "5"), (None, "100"), (" ", "1e2"), (None, "7")]
+    keyed = duplicates.with_advert_key(feed({"url_listing": url, "harga": price} for url, price in sightings))
     firsts = duplicates.first_sightings(keyed, ["url_listing"]).orderBy("row_id")
     assert [tuple(row) for row in firsts.drop("feed").collect()] == [(1, "a", 2), (3, None, 2), (5, None, 1)]
     assert dict(duplicates.repeats(keyed, []).select("row_id", "kept_row_id").collect()) == {2: 1, 4: 3}

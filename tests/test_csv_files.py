@@ -9,7 +9,7 @@ from griya.operators import csv_records
 from griya.queries.files import restored_deliveries
 from griya.schema import LISTING_COLUMNS, DataError
 from griya.sources import csv_folders
-from tests.support import assert_same_rows, column, table
+from tests.support import assert_same_rows, column, table, tuples
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, csv_folders.WHOLE_FILE_BYTES], ids=["split", "whole"])
@@ -58,6 +58,6 @@ def test_strict_checking_names_the_missing_columns(spark):
 
 def test_an_export_can_be_read_back(spark, tmp_path):
     titles = [' padded, "quoted"\n', "back\\slash", None]
-    rows = table(spark, "broker_listings", [{"harga": str(i), "judul_listing": title} for i, title in enumerate(titles)])
+    rows = tuples(spark, enumerate(titles), "harga long, judul_listing string")
     csv_folders.export(rows, str(tmp_path / "out"))
     assert column(csv_folders.read_records(spark, str(tmp_path / "out")), "judul_listing", "harga") == titles

@@ -15,12 +15,12 @@ from griya.queries import crawl_sql, jobs, jobs_sql
 from griya.schema import DATASET_COLUMNS, DataError
 from griya.sources.tables import read_portal, read_table
 from griya.sources.workspace import RESULT_TABLES, Workspace, read_datasets
-from tests.support import assert_same_rows, column, duckdb_over
+from tests.support import assert_same_rows, column, crawl_tables, duckdb_over
 
 
 @pytest.fixture(scope="module")
 def run_collection(spark, hostile_dir):
-    page_log, settings, stored = (read_table(spark, hostile_dir, t) for t in ("page_log", "crawl_snapshots", "portal_listings"))
+    page_log, settings, stored = crawl_tables(spark, hostile_dir)
 
     def run(workspace, earlier=stored):
         return collect(page_log, settings, workspace.root, earlier, read_portal(spark, hostile_dir))
@@ -65,7 +65,8 @@ def test_stored_listings_with_other_columns_are_not_resumed(spark, hostile_dir,
 
 
 @pytest.mark.parametrize(
-    ("change", "stage"), [({"judul_listing": "'lelang'"}, "setelah_filter_lelang"), ({"harga": "5"}, "setelah_sanity_check")]
+    ("change", "stage"),
+    [({"judul_listing": "'lelang'"}, "setelah_filter_lelang"), ({"harga": "5"}, "setelah_sanity_check")],
 )
 def test_preparation_stops_before_writing_if_nothing_survives(spark, tiny_dir, tmp_path, change, stage):
     portal, broker = (derive(read_table(spark, tiny_dir, t), **change) for t in ("portal_listings", "broker_listings"))

@@ -7,14 +7,12 @@ from dataclasses import replace
 from griya.market import District
 from griya.operators import features
 from griya.surabaya import CITY, PORTAL
-from tests.support import table
+from tests.support import tuples
 
 
 def pinned(spark, places):
-    rows = [
-        {"row_id": i, "alamat_teks": address, "latitude": lat, "longitude": lon} for i, (address, lat, lon) in enumerate(places)
-    ]
-    return table(spark, "portal_listings", rows)
+    rows = ((row_id, *place) for row_id, place in enumerate(places))
+    return tuples(spark, rows, "row_id long, alamat_teks string, latitude double, longitude double")
 
 
 def test_every_default_district_is_searched_once():
@@ -53,7 +51,8 @@ def test_the_grid_finds_what_measuring_every_centroid_finds(spark):
     located = features.with_nearest_district(pinned(spark, [(None, *pin) for pin in pins]), CITY)
     for row in located.select("latitude", "longitude", "kecamatan", "centroid_km").collect():
         distances = [rounded_km(row.latitude, row.longitude, district) for district in CITY.districts]
-        assert (row.kecamatan, row.centroid_km) == (CITY.districts[distances.index(min(distances))].name, min(distances))
+        assert row.centroid_km == min(distances)
+        assert row.kecamatan == CITY.districts[distances.index(min(distances))].name
 
 
 def test_spellings_are_literal_and_the_earlier_of_equal_ones_counts(spark):

@@ -18,8 +18,8 @@ from griya.operators.frames import derive
 from griya.plans.score import price_listings
 from griya.queries import models
 from griya.schema import DataError
-from griya.sources.tables import read_as_stored, read_city, read_table, small_table
-from tests.support import assert_same_rows
+from griya.sources.tables import read_as_stored, read_city, read_table
+from tests.support import assert_same_rows, tuples
 
 LEARNER = Boosted(n_trees=3, max_depth=4)
 
@@ -77,7 +77,9 @@ def test_neither_test_rows_nor_layout_influence_a_model(dataset, study, model):
     assert_same_rows(refitted.predict(dataset), model.predict(dataset))
 
 
-@pytest.mark.parametrize("learner", [LEARNER, Forest(n_trees=2, max_depth=None, min_leaf_rows=40)], ids=["boosted", "forest"])
+@pytest.mark.parametrize(
+    "learner", [LEARNER, Forest(n_trees=2, max_depth=None, min_leaf_rows=40)], ids=["boosted", "forest"]
+)
 def test_a_reloaded_model_prices_like_the_original(spark, study, tmp_path, learner):
     with pytest.raises(FileNotFoundError):
         PriceModel.load(spark, str(tmp_path))
@@ -151,12 +153,13 @@ def test_district_errors_are_those_of_the_test_predictions(spark, small_dir, dat
 
 def test_metrics_on_a_worked_case(spark):
     pairs = [(1e9, 1.1e9), (2e9, 1.8e9), (4e9, 4.4e9), (0.0, 1e9), (1e9, math.inf), (1e9, None)]
-    rows = small_table(spark, [{"harga": a, "predicted_harga": b} for a, b in pairs], "harga double, predicted_harga double")
+    rows = tuples(spark, pairs, "harga double, predicted_harga double")
     assert tuple(metrics.score(rows, []).first()) == (3, 0.955, 233.33, 264.58, 10.0)
 
 
 def test_equal_prices_give_a_model_without_importances(spark):
-    flat = Study(spark.range(20).selectExpr("id AS row_id", "1e9 AS harga", "1.0D AS lantai")).fit_on_all_features(LEARNER)
+    alike = spark.range(20).selectExpr("id AS row_id", "1e9 AS harga", "1.0D AS lantai")
+    flat = Study(alike).fit_on_all_features(LEARNER)
     assert [tuple(row) for row in flat.importances(spark).collect()] == [("lantai", 0.0, 1)]
 
 

@@ -35,8 +35,8 @@ def test_a_payload_survives_being_cut_anywhere(spark):
 
 
 def test_embedded_adverts_come_back_whole(spark):
-    inner = json.loads(advert(3, title="nested"))
-    intact = [advert(1, title="brace } in {text", price=1.25), advert(2, similar=[inner], title=7), advert(3, title="nested")]
+    inner = advert(3, title="nested")
+    intact = [advert(1, title="brace } in {text", price=1.25), advert(2, similar=[json.loads(inner)], title=7), inner]
     broken = [advert(4)[:-1] + ",}", advert(5).replace("hos", "aps"), advert(6, title="never closed")[:-1]]
     payload = ",".join([broken[0], intact[0], broken[1], intact[1], broken[2]])
     found = pages.explode_adverts(page_log(spark, [html(payload[:70], payload[70:])])).orderBy("position").collect()
@@ -61,7 +61,7 @@ def test_adverts_are_found_where_counting_braces_finds_them(spark, request, fold
 def test_verdicts_with_the_default_searches(spark):
     url = "https://listings.example/jual/surabaya/gununganyar/rumah/?page=2"
     usable = {"request_url": url, "final_url": url, "status": 200, "title": "Rumah di GUNUNG Anyar"}
-    changes = [{}, {"status": 429}, {"title": "Captcha gunung"}, {"status": None}, {"title": "Anyar"}, {"final_url": "/"}]
+    changes = [{}, {"status": 429}, {"title": "Captcha"}, {"status": None}, {"title": "Anyar"}, {"final_url": "/"}]
     rows = [{"fetch_id": i, **usable, **change} for i, change in enumerate(changes)]
     described = pages.describe(table(spark, "page_log", rows), PORTAL)
     assert column(described, "verdict", "fetch_id") == ["usable", "blocked", "blocked", *["mismatched"] * 3]

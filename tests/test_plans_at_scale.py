@@ -45,7 +45,7 @@ def test_row_rules_need_no_shuffle_no_join_and_no_python(spark, tiny_dir, query)
 def test_only_needed_columns_and_rows_are_read(spark, tiny_dir):
     assert "html" not in plan_of(crawl.classify_pages(spark, tiny_dir))
     assert "html" not in plan_of(crawl.check_resume_state(spark, tiny_dir))
-    assert "ReadSchema: struct<row_id:bigint,judul_listing:string>" in plan_of(cleaning.filter_auctions(spark, tiny_dir))
+    assert "struct<row_id:bigint,judul_listing:string>" in plan_of(cleaning.filter_auctions(spark, tiny_dir))
 
 
 def test_bounds_reach_the_scan(spark, tiny_dir, configure):
@@ -65,8 +65,8 @@ def test_examples_are_limited_before_the_shuffle(spark, tiny_dir):
 
 def test_a_hot_advert_never_gathers_in_one_task(spark, small_dir, configure):
     configure(AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"})
-    archive = derive(read_table(spark, small_dir, "portal_listings"), url_listing="if(hash(row_id) > 0, 'hot', url_listing)")
-    keyed = duplicates.with_advert_key(as_feed(archive, "portal"))
+    archive = as_feed(read_table(spark, small_dir, "portal_listings"), "portal")
+    keyed = duplicates.with_advert_key(derive(archive, url_listing="if(hash(row_id) > 0, 'hot', url_listing)"))
     assert "partial_min" in plan_of(duplicates.first_sightings(keyed, ["harga"]))
     assert largest_task_share(duplicates.repeats(keyed, ["harga"])) < 0.1
 

@@ -18,7 +18,7 @@ FRACTIONS = (0, 0.25, 0.5, 0.75, 1)
 def test_running_totals_within_uneven_groups(spark, block_rows):
     dice = random.Random(4)
     ids = [-(2**63), 2**63 - 1, *range(2**62, 2**62 + 300), *dice.sample(range(-(10**15), 10**15), 700)]
-    groups = ["hot", "hot", "hot", "", "it's ${x}", "é", "￿", "🏠"]
+    groups = ["hot", "hot", "hot", "", "it's ${x}", "é", "\uffff", "🏠"]
     rows = [{"id": i, "grp": dice.choice([*groups, str(i)]), "weight": dice.randint(0, 3)} for i in ids]
     totals, expected = Counter(), {}
     for row in sorted(rows, key=lambda row: row["id"]):
@@ -32,8 +32,8 @@ def test_running_totals_within_uneven_groups(spark, block_rows):
 def test_numbering_a_whole_table_keeps_every_task_small(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(spark.range(60_000).selectExpr("id * id AS square", "id"), "n", ["square"], block_rows=1_000)
-    per_task = numbered.selectExpr("spark_partition_id() AS task", "n = id + 1 AS correct").groupBy("task", "correct").count()
-    sizes = per_task.collect()
+    checked = numbered.selectExpr("spark_partition_id() AS task", "n = id + 1 AS correct")
+    sizes = checked.groupBy("task", "correct").count().collect()
     assert all(row.correct for row in sizes)
     assert max(row["count"] for row in sizes) < 20_000
 

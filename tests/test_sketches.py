@@ -9,7 +9,7 @@ import pytest
 from griya.functions.text import WHITE_SPACE
 from griya.operators import market_reports
 from griya.queries import cleaning, features, market, training_data
-from griya.schema import UNRECORDED_REGION
+from griya.schema import PRICE_AND_AREAS, UNRECORDED_REGION
 from tests.support import assert_same_rows
 
 
@@ -26,7 +26,7 @@ def data_dir(request):
 
 
 def test_sketched_fences(spark, data_dir):
-    credible = cleaning.credible_portal_listings(spark, data_dir).select("harga", "luas_tanah", "luas_bangunan").toArrow()
+    credible = cleaning.credible_portal_listings(spark, data_dir).select(*PRICE_AND_AREAS).toArrow()
     report = cleaning.approx_log_iqr_fences(spark, data_dir).collect()
     assert [row.column_name for row in report] == credible.column_names
     for row in report:
@@ -76,7 +76,9 @@ def test_sketched_reach(spark, data_dir):
 
 def test_repeats_and_layout_do_not_move_a_reach_estimate(spark):
     archive = spark.range(150_000, numPartitions=1).selectExpr(
-        "date_add(date '2026-01-05', int(id / 50000)) AS snapshot_date", "'east' AS wilayah_scraping", "string(id) AS url_listing"
+        "date_add(date '2026-01-05', int(id / 50000)) AS snapshot_date",
+        "'east' AS wilayah_scraping",
+        "string(id) AS url_listing",
     )
     once = market_reports.estimate_reach(archive).drop("sightings")
     assert_same_rows(market_reports.estimate_reach(archive.union(archive).repartition(7)).drop("sightings"), once)

@@ -12,6 +12,7 @@ from griya.ml.split import split_rows
 from griya.queries import training_data
 from griya.schema import DataError
 from griya.sources.tables import small_table
+from tests.support import tuples
 
 
 def folds_of(dataset, **options):
@@ -37,7 +38,7 @@ def test_sizes_are_exact(spark, count, sizes):
 
 def test_the_split_depends_only_on_the_seed_and_the_usable_ids(spark):
     dataset = houses(spark, 60_000)
-    unusable = small_table(spark, [{"row_id": -1, "harga": 0.0}, {"row_id": -2, "harga": math.nan}], "row_id long, harga double")
+    unusable = tuples(spark, [(-1, 0.0), (-2, math.nan)], "row_id long, harga double")
     rearranged = dataset.selectExpr("row_id", "harga * 2 AS harga").union(unusable).repartition(13)
     folds = folds_of(dataset)
     assert folds_of(rearranged) == folds
@@ -65,7 +66,7 @@ def test_gaps_take_training_values_and_unseen_categories_are_zeros(spark):
     training = small_table(spark, [{"lantai": floors, "furnished": label} for floors, label in values], schema)
     learned = learn_encoding(training, Features.of(training.columns))
     assert learned.names == ["lantai", "furnished=a", "furnished=b"]
-    others = small_table(spark, [{"lantai": math.nan, "carport": 4}, {"lantai": 7, "furnished": "z", "kecamatan": "x"}], schema)
+    others = tuples(spark, [(math.nan, 4, None, None), (7, None, "z", "x")], schema)
     assert [list(row.vector) for row in learned.with_vector(others, "vector").collect()] == [[2.5, 1, 0], [7, 0, 0]]
 
 

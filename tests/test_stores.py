@@ -48,7 +48,8 @@ def test_appends_keep_earlier_rows_under_their_own_dates(spark, tmp_path):
     assert store.read().count() == 0
     store.append(table(spark, "portal_listings", []))
     for row_id, day in enumerate([12, 5, 12]):
-        store.append(table(spark, "portal_listings", [{"row_id": row_id, "snapshot_date": datetime.date(2026, 1, day)}]))
+        listing = {"row_id": row_id, "snapshot_date": datetime.date(2026, 1, day)}
+        store.append(table(spark, "portal_listings", [listing]))
     folders = sorted(path.name for path in Path(store.root).iterdir() if path.is_dir())
     assert folders == ["snapshot_date=2026-01-05", "snapshot_date=2026-01-12"]
     assert column(store.read(), "row_id") == [0, 1, 2]

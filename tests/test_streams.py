@@ -5,9 +5,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from griya.ml.model import PriceModel
 from griya.operators.feeds import as_feed
 from griya.plans.score import price_listings
-from griya.ml.model import PriceModel
 from griya.queries import models, streams, streams_sql
 from griya.sources.snapshots import SnapshotStore
 from griya.sources.store import TableStore
@@ -15,7 +15,8 @@ from griya.sources.tables import read_city, read_portal, read_table
 from griya.streaming import crawl, listings
 from griya.streaming.replay import in_key_order, replay
 from griya.streaming.runner import watch
-from tests.support import assert_same_rows, column, duckdb_over
+from griya.streaming.state import STATE_ON_DISK
+from tests.support import assert_same_rows, column, crawl_tables, duckdb_over
 
 
 def deliver(rows, inbox):
@@ -61,7 +62,11 @@ def test_deliveries_hold_every_row_once_in_key_order(spark, hostile_dir):
     assert sum(parts, []) == column(page_log, "fetch_id", "fetch_id")
 
 
-def test_deduplication_survives_a_stop_and_a_repeated_delivery(spark, hostile_dir, tmp_path, inbox, monkeypatch):
+@pytest.mark.parametrize("state_store", [{}, STATE_ON_DISK], ids=["in_memory", "on_disk"])
+def test_deduplication_survives_a_stop_and_a_repeated_delivery(
+    spark, hostile_dir, tmp_path, inbox, monkeypatch, configure, state_store
+):
+    configure(state_store)
     archive = read_table(spark, hostile_dir, "portal_listings")
     expected = duckdb_over(hostile_dir).sql(streams_sql.STREAM_DEDUPLICATE_LISTINGS).to_arrow_table()
     stream = listings.deduplicate(watch(spark, inbox, archive.schema), str(tmp_path / "out"), expected.column_names[1:])
@@ -71,7 +76,7 @@ def test_deduplication_survives_a_stop_and_a_repeated_delivery(spark, hostile_di
 
 
 def test_ingest_survives_a_stop_and_a_repeated_delivery(spark, hostile_dir, tmp_path, inbox, monkeypatch):
-    page_log, settings, stored = (read_table(spark, hostile_dir, t) for t in ("page_log", "crawl_snapshots", "portal_listings"))
+    page_log, settings, stored = crawl_tables(spark, hostile_dir)
     expected = duckdb_over(hostile_dir).sql(streams_sql.STREAM_INCREMENTAL_INGEST).to_arrow_table()
     pages = watch(spark, inbox, page_log.schema)
     stream = crawl.ingest(pages, settings, str(tmp_path / "out"), stored, read_portal(spark, hostile_dir))
@@ -80,11 +85,13 @@ def test_ingest_survives_a_stop_and_a_repeated_delivery(spark, hostile_dir, tmp_
     assert_same_rows(run_with_a_stop(stream, deliveries, inbox, stop).select(*expected.column_names), expected)
 
 
-def test_page_health_counts_late_and_repeated_pages_once_in_utc(spark, hostile_dir, tmp_path, inbox, monkeypatch, configure):
+def test_late_and_repeated_pages_count_once_in_utc(spark, hostile_dir, tmp_path, inbox, monkeypatch, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     page_log = read_table(spark, hostile_dir, "page_log")
-    stream = crawl.page_health(watch(spark, inbox, page_log.schema, 1), str(tmp_path / "out"), read_portal(spark, hostile_dir))
-    deliveries = [page_log.where("fetched_at > timestamp '2026-01-05 03:00:00Z'"), page_log.where("fetch_id > 0"), page_log]
+    pages = watch(spark, inbox, page_log.schema, files_per_batch=1)
+    stream = crawl.page_health(pages, str(tmp_path / "out"), read_portal(spark, hostile_dir))
+    latest_first = page_log.where("fetched_at > timestamp '2026-01-05 03:00:00Z'")
+    deliveries = [latest_first, page_log.where("fetch_id > 0"), page_log]
     stop = partial(stop_once_after, monkeypatch, TableStore, "publish")
     expected = duckdb_over(hostile_dir).sql(streams_sql.STREAM_PAGE_HEALTH).to_arrow_table()
     assert_same_rows(run_with_a_stop(stream, deliveries, inbox, stop), expected)
@@ -104,7 +111,8 @@ def test_a_stream_can_run_in_the_background(spark, tiny_dir, tmp_path, inbox):
 
 def test_replaying_an_empty_table_gives_an_empty_result(spark, tiny_dir, tmp_path):
     nothing = read_table(spark, tiny_dir, "portal_listings").where("false")
-    assert replay(nothing, "row_id", partial(listings.deduplicate, output_dir=str(tmp_path), columns=["harga"])).count() == 0
+    job = partial(listings.deduplicate, output_dir=str(tmp_path), columns=["harga"])
+    assert replay(nothing, "row_id", job).count() == 0
 
 
 def test_streamed_prices_equal_batch_prices(spark, hostile_dir):
