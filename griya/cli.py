@@ -13,6 +13,7 @@ from griya.ml.model import PriceModel
 from griya.operators import csv_records
 from griya.operators.datasets import DatasetPair
 from griya.operators.feeds import as_feed
+from griya.operators.frames import small_table
 from griya.plans import stages
 from griya.plans.collect import collect
 from griya.plans.score import price_listings
@@ -38,7 +39,7 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.settings:
         settings = spark.read.schema(settings_schema).parquet(options.settings)
     else:
-        settings = tables.small_table(spark, [], settings_schema)
+        settings = small_table(spark, [], settings_schema)
     added = collect(
         spark.read.schema(tables.SCHEMAS["page_log"]).parquet(options.pages),
         settings,
@@ -77,6 +78,8 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace = Workspace(spark, options.output)
+    if not (collected := workspace.snapshots.read()).isEmpty():
+        csv_folders.export(collected, f"{options.to}/snapshots")
     for store, names in ((workspace.datasets, DatasetPair._fields), (workspace.results, RESULT_TABLES)):
         for name in names:
             if (rows := store.read_if_present(name)) is not None:
@@ -119,7 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--to", required=True, help="new folder for the Parquet table of prices")
     command.set_defaults(run=_predict)
 
-    command = commands.add_parser("export", parents=[common], help="copy the datasets and result tables to CSV")
+    command = commands.add_parser("export", parents=[common], help="copy snapshots, datasets and results to CSV")
     command.add_argument("--to", required=True, help="new folder that gets one subfolder per table")
     command.set_defaults(run=_export)
     return parser

@@ -8,8 +8,8 @@ from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from griya.functions.numbers import finite
@@ -112,13 +112,6 @@ def mode_filled(column: str, modes: Mapping[str, str]) -> str:
     return f"coalesce({column}, {literal(modes[column])})" if column in modes else "string(NULL)"
 
 
-def _one_hot(category: str, known: Sequence[str]) -> str:
-    """The indicators of a category, cut from a strip of zeros that has a single one in its middle."""
-    width = len(known)
-    strip = constant([0] * (width - 1) + [1] + [0] * width, "array<double>")
-    return f"slice({strip}, {width + 1} - int(array_position({constant(known, 'array<string>')}, {category})), {width})"
-
-
 @dataclass(frozen=True)
 class Encoding:
     """What was learned from one training set. A column that had no values there is left out."""
@@ -141,20 +134,40 @@ class Encoding:
         indicators = [f"{name}={category}" for name, known in self.categories.items() for category in known]
         return [*self.medians, *indicators]
 
-    @property
-    def values(self) -> str:
-        """An expression for a row of the matrix. A category not seen in training gives all zeros."""
-        indicators = [_one_hot(mode_filled(name, self.modes), known) for name, known in self.categories.items()]
-        numbers = f"cast({array(median_filled(name, self.medians) for name in self.medians)} AS array<double>)"
-        return f"concat({', '.join([numbers, *indicators])})"
-
     def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the matrix row as an MLlib vector."""
-        return rows.withColumn(name, array_to_vector(F.expr(self.values)))
+        """Add the matrix row as a sparse MLlib vector. A category not seen in training gives all zeros."""
+        numbers = {f"_number_{i}": median_filled(column, self.medians) for i, column in enumerate(self.medians)}
+        indices = {f"_index_{column}": self._index(column) for column in self.categories}
+        indicators = [f"_indicators_{column}" for column in self.categories]
+        encoded = project(rows, "*", **numbers)
+        if indices:
+            indexed = encoded.withColumns(indices)
+            encoded = OneHotEncoder(inputCols=list(indices), outputCols=indicators).fit(indexed).transform(indexed)
+        assembled = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=name).transform(encoded)
+        return assembled.drop(*numbers, *indices, *indicators)
+
+    def _index(self, column: str) -> Column:
+        """A category's number. Unseen ones get the last, which the encoder drops; the metadata spares it a scan."""
+        size = len(self.categories[column]) + 1
+        index = F.expr(f"double(pmod({self._position(column)} - 1, {size}))")
+        return index.alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+
+    def _position(self, column: str) -> str:
+        """An expression for a category's place among those seen in training, from 1; 0 if it is not there."""
+        known = constant(self.categories[column], "array<string>")
+        return f"int(array_position({known}, {mode_filled(column, self.modes)}))"
+
+    def _indicators(self, column: str) -> str:
+        """An expression for a category's indicators, cut from a strip of zeros with a single one in its middle."""
+        width = len(self.categories[column])
+        strip = constant([0] * (width - 1) + [1] + [0] * width, "array<double>")
+        return f"slice({strip}, {width + 1} - {self._position(column)}, {width})"
 
     def entries(self, rows: DataFrame, *kept: str) -> DataFrame:
-        """The matrix in long form: the ``kept`` columns, ``feature_no``, ``feature`` and ``feature_value``."""
-        cells = rows.selectExpr(*kept, f"posexplode({self.values}) AS (feature_no, feature_value)")
+        """The same matrix in long form: the ``kept`` columns, ``feature_no``, ``feature`` and ``feature_value``."""
+        numbers = f"cast({array(median_filled(name, self.medians) for name in self.medians)} AS array<double>)"
+        values = ", ".join([numbers, *map(self._indicators, self.categories)])
+        cells = rows.selectExpr(*kept, f"posexplode(concat({values})) AS (feature_no, feature_value)")
         return derive(cells, feature=f"get({constant(self.names, 'array<string>')}, feature_no)")
 
 

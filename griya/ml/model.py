@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from griya.ml.encoding import LOG_TARGET, Encoding
 from griya.ml.learners import LABEL, PREDICTION, VECTOR, Boosted, Forest, Learner
-from griya.operators.frames import derive
+from griya.operators.frames import derive, small_table
 from griya.sources import files
 from griya.sources.store import VersionedFolder
-from griya.sources.tables import small_table
 
 _KINDS = {Forest.name: (Forest, RandomForestRegressionModel), Boosted.name: (Boosted, GBTRegressionModel)}
 
 
-def training_matrix(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Feature vectors and log prices, as the estimators read them."""
-    return encoding.with_vector(rows, VECTOR).selectExpr(VECTOR, f"{LOG_TARGET} AS {LABEL}")
+def training_matrix(rows: DataFrame, encoding: Encoding, *kept: str) -> DataFrame:
+    """The ``kept`` columns with feature vectors and log prices, as the estimators read them."""
+    return encoding.with_vector(rows, VECTOR).selectExpr(*kept, VECTOR, f"{LOG_TARGET} AS {LABEL}")
 
 
 @dataclass(frozen=True)

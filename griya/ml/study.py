@@ -5,6 +5,7 @@ import statistics
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -50,7 +51,7 @@ class FoldErrors(NamedTuple):
 
 
 class Study:
-    """Holds the split rows in a checkpoint, and remembers every encoding and error it has computed.
+    """Holds the split rows in a checkpoint, and remembers every encoding, matrix and error it has computed.
 
     Rows are laid out by their ids, so the sampling inside MLlib, and with it each model, does not
     depend on how the input was stored. Test rows reach nothing but ``test_rows``.
@@ -70,6 +71,7 @@ class Study:
         self.test_rows = self.split.rows.where("fold IS NULL")
         self._shared_rows = self.training_rows.coalesce(self._partitions(split.n_train, _SHARED_CORES))
         self._encodings: dict[int, Encoding] = {}
+        self._matrices: dict[tuple[Features, int], DataFrame] = {}
         self._errors: dict[tuple[Trial, int], float] = {}
 
     def _partitions(self, rows: int, cores_share: float) -> int:
@@ -81,7 +83,9 @@ class Study:
         if ALL_ROWS not in self._encodings:
             self._encodings[ALL_ROWS] = learn_encoding(self.training_rows, self.features)
         rows = self.training_rows if len(trials) == 1 else self._shared_rows
-        return concurrently(self.spark, [partial(self._fit_without, rows, ALL_ROWS, trial) for trial in trials])
+        encoding = self._encodings[ALL_ROWS]
+        fits = [partial(PriceModel.fit, t.learner, encoding.restricted_to(t.features), rows) for t in trials]
+        return concurrently(self.spark, fits)
 
     def fit_on_all_features(self, learner: Learner) -> PriceModel:
         """Fit one learner on all training rows and all of the dataset's features."""
@@ -95,6 +99,7 @@ class Study:
         """
         folds = range(self.split.folds)
         self._learn_fold_encodings()
+        self._encode_folds({trial.features for trial in trials})
         longest: dict[Trial, Trial] = {}
         for trial in sorted(trials, key=lambda trial: trial.learner.n_trees):
             if (trial, 0) not in self._errors:
@@ -116,17 +121,24 @@ class Study:
             ).where("fold <> _left_out")
             self._encodings.update(learn_encodings(memberships, self.features, "_left_out", left_out))
 
-    def _fit_without(self, rows: DataFrame, fold: int, trial: Trial) -> PriceModel:
-        encoding = self._encodings[fold].restricted_to(trial.features)
-        return PriceModel.fit(trial.learner, encoding, rows.where(f"fold <> {fold}"))
+    def _encode_folds(self, feature_sets: set[Features]) -> None:
+        """Store the training rows as encoded without each fold. Every fit reads its matrix several times."""
+
+        def encode(features: Features, fold: int) -> DataFrame:
+            encoding = self._encodings[fold].restricted_to(features)
+            return materialize(training_matrix(self._shared_rows, encoding, "fold"))
+
+        missing = [key for key in product(feature_sets, range(self.split.folds)) if key not in self._matrices]
+        self._matrices.update(zip(missing, concurrently(self.spark, [partial(encode, *key) for key in missing])))
 
     def _validate(self, trial: Trial, fold: int) -> dict[tuple[Trial, int], float]:
-        model = self._fit_without(self._shared_rows, fold, trial)
-        matrix = training_matrix(self._shared_rows.where(f"fold = {fold}"), model.encoding)
+        matrix = self._matrices[trial.features, fold]
+        trees = trial.learner.estimator().fit(matrix.where(f"fold <> {fold}"))
+        left_out = matrix.where(f"fold = {fold}")
         if isinstance(trial.learner, Boosted):
-            curve = model.trees.evaluateEachIteration(matrix, "squared")
+            curve = trees.evaluateEachIteration(left_out, "squared")
             return {(_with_trees(trial, n_trees), fold): error for n_trees, error in enumerate(curve, start=1)}
-        error = model.trees.transform(matrix).selectExpr(f"avg(pow({PREDICTION} - {LABEL}, 2))").first()[0]
+        (error,) = trees.transform(left_out).selectExpr(f"avg(pow({PREDICTION} - {LABEL}, 2))").first()
         return {(trial, fold): error}
 
 

@@ -1,10 +1,13 @@
 """General DataFrame steps that the other operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from griya.functions.sql import quoted
 
@@ -15,6 +18,12 @@ _WORTH_A_TASK_BYTES = 128 * 1024
 _OWN_TASK_BYTES = 3 * 1024 * 1024
 
 
+def small_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
+    """A DataFrame of a few computed rows, such as scores. Columns that a row lacks are null."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields).coalesce(1)
+
+
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns; all expressions see the values from before this step."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
@@ -45,7 +54,7 @@ def keep_where(rows: DataFrame, condition: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *ids: str) -> DataFrame:
-    """Share a small input among the cores, by its ids, ahead of costly row work.
+    """Share a small input among the cores ahead of costly row work: by unique ``ids``, or else in turn.
 
     Spark reads a few megabytes in one task, however much work they hold. An input that is large
     enough to occupy the cluster by itself, or too small to matter, is left as it is.

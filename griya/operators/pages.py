@@ -1,7 +1,7 @@
 """Stored search pages: what each one is, what it holds, and whether a crawl may use it.
 
 A page that was delivered twice has the same ``fetch_id`` and equal values. Copies are removed
-after the HTML has been read, so that the HTML itself is never shuffled.
+after the HTML has been read, so that the HTML of a large archive is never shuffled.
 """
 
 import re
@@ -65,7 +65,7 @@ def with_crawl_rank(pages: DataFrame) -> DataFrame:
 
 def reassemble_payloads(pages: DataFrame) -> DataFrame:
     """One row per distinct page: its ``payload`` and the numbers of ``chunks`` and ``bad_chunks``."""
-    found = project(spread(pages, "fetch_id"), "fetch_id", raw=payloads.raw_chunks("html"))
+    found = project(spread(pages), "fetch_id", raw=payloads.raw_chunks("html"))
     decoded = derive(found, texts=f"transform(raw, chunk -> {payloads.unescaped('chunk')})")
     return project(
         decoded,
@@ -79,7 +79,7 @@ def reassemble_payloads(pages: DataFrame) -> DataFrame:
 def explode_adverts(pages: DataFrame) -> DataFrame:
     """One row per advert object in each distinct page, with its ``position`` from 1, slug, title and JSON."""
     accept_repeated_json_keys(pages.sparkSession)
-    joined = project(spread(pages, "fetch_id"), "fetch_id", payload=payloads.payload("html")).distinct()
+    joined = project(spread(pages), "fetch_id", payload=payloads.payload("html")).distinct()
     found = joined.selectExpr("fetch_id", f"posexplode({payloads.embedded_adverts('payload')}) AS (place, object)")
     return project(
         derive(found, heading=js.fields("object.advert", "slug", "title")),
@@ -97,7 +97,7 @@ def read_listings(pages: DataFrame, portal: Portal) -> DataFrame:
     A refused advert is a null in the array, so positions stay as on the page. Only usable pages are read.
     """
     accept_repeated_json_keys(pages.sparkSession)
-    tagged = keep_where(describe(spread(pages, "fetch_id"), portal), "district IS NOT NULL")
+    tagged = keep_where(describe(spread(pages), portal), "district IS NOT NULL")
     objects = payloads.embedded_adverts(payloads.payload("if(verdict = 'usable', html, NULL)"))
     listing = let("advert", js.fields("object.advert", *ALL_PATHS), listing_of("advert", "object.source", portal))
     return project(

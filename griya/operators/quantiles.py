@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from griya.functions.numbers import is_finite
 from griya.functions.sql import any_of, array, literal
-from griya.operators.frames import derive, summarize
-from griya.sources.tables import small_table
+from griya.operators.frames import derive, small_table, summarize
 
 BUCKETS = 16_384
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.functions.sql import literal
+from griya.operators.frames import small_table
 from griya.schema import LISTING_TYPES, DataError, ddl
 from griya.sources import files
-from griya.sources.tables import small_table
 
 # What identifies a listing that was collected from pages, and one taken over from a table.
 PAGE_KEYS = {"snapshot_id": "bigint", "fetch_id": "bigint", "position": "int"}

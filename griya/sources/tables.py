@@ -1,12 +1,8 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet`` in a data folder."""
 
-from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from griya import surabaya
 from griya.market import City, District, Portal, Search
@@ -69,9 +65,3 @@ def read_portal(spark: SparkSession, data_dir: str, portal: Portal = surabaya.PO
     """``portal`` with the searches of the ``search_districts`` table."""
     rows = _district_rows(spark, data_dir, "search_districts")
     return replace(portal, searches=tuple(Search(**row.asDict()) for row in rows))
-
-
-def small_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
-    """A DataFrame of a few computed rows, such as scores. Columns that a row lacks are null."""
-    fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields).coalesce(1)

@@ -30,6 +30,6 @@ def replay(table: DataFrame, key: str, job: Callable[[DataFrame], Stream], deliv
     inbox = scratch_folder(table.sparkSession, "inbox")
     stream = job(watch(table.sparkSession, inbox, table.schema))
     for delivery in in_key_order(table, key, deliveries):
-        spread(delivery, key).write.mode("append").parquet(inbox)
+        spread(delivery).write.mode("append").parquet(inbox)
         stream.catch_up()
     return stream.result()

@@ -9,7 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.sources.tables import SCHEMAS, read_table, small_table
+from griya.operators.frames import small_table
+from griya.sources.tables import SCHEMAS, read_table
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from griya.operators import admission, quotas
-from griya.sources.tables import small_table
+from griya.operators.frames import small_table
 from griya.surabaya import PORTAL
 from tests.support import table
 

@@ -152,4 +152,5 @@ def test_from_pages_to_prices_on_the_command_line(spark, small_dir, tmp_path, ca
     cli.main(["predict", *common, "--listings", str(broker), "--to", str(tmp_path / "prices")])
     assert 5e8 < spark.read.parquet(str(tmp_path / "prices")).first().predicted_harga < 8e9
     cli.main(["export", *common, "--to", str(tmp_path / "csv")])
-    assert {path.name for path in (tmp_path / "csv").iterdir()} == {"baseline", "engineered", *RESULT_TABLES}
+    exported = {path.name for path in (tmp_path / "csv").iterdir()}
+    assert exported == {"snapshots", "baseline", "engineered", *RESULT_TABLES}

@@ -8,8 +8,8 @@ import pytest
 
 from griya.functions.payloads import MAX_ADVERT_LENGTH
 from griya.operators import pages
+from griya.operators.frames import small_table
 from griya.queries import crawl, crawl_sql
-from griya.sources.tables import small_table
 from griya.surabaya import PORTAL
 from tests.support import assert_same_rows, column, duckdb_over, table
 

@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from griya.operators.frames import small_table
 from griya.operators.quantiles import exact_quantiles, exact_quantiles_by
 from griya.operators.ranking import number_rows, running_total
-from griya.sources.tables import small_table
 
 FRACTIONS = (0, 0.25, 0.5, 0.75, 1)
 

@@ -9,9 +9,10 @@ import pytest
 from griya.ml import encoding
 from griya.ml.encoding import Features, learn_encoding
 from griya.ml.split import split_rows
+from griya.operators.frames import small_table
 from griya.queries import training_data
 from griya.schema import DataError
-from griya.sources.tables import small_table
+from griya.sources.tables import read_as_stored
 from tests.support import tuples
 
 
@@ -67,7 +68,17 @@ def test_gaps_take_training_values_and_unseen_categories_are_zeros(spark):
     learned = learn_encoding(training, Features.of(training.columns))
     assert learned.names == ["lantai", "furnished=a", "furnished=b"]
     others = tuples(spark, [(math.nan, 4, None, None), (7, None, "z", "x")], schema)
-    assert [list(row.vector) for row in learned.with_vector(others, "vector").collect()] == [[2.5, 1, 0], [7, 0, 0]]
+    vectors = learned.with_vector(others, "vector").collect()
+    assert [row.vector.toArray().tolist() for row in vectors] == [[2.5, 1, 0], [7, 0, 0]]
+
+
+def test_models_see_the_matrix_that_the_long_form_shows(spark, hostile_dir):
+    dataset = read_as_stored(spark, hostile_dir, "engineered_dataset")
+    learned = learn_encoding(dataset.orderBy("row_id").limit(30), Features.of(dataset.columns))
+    vectors = learned.with_vector(dataset, "vector").collect()
+    cells = {(row.row_id, number): value for row in vectors for number, value in enumerate(row.vector.toArray())}
+    entries = learned.entries(dataset, "row_id").collect()
+    assert {(row.row_id, row.feature_no): row.feature_value for row in entries} == cells
 
 
 def test_a_runaway_vocabulary_is_refused_but_still_has_a_mode(spark):

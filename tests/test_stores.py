@@ -93,6 +93,14 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark, tmp_pat
     assert scratch.scratch_folder(spark, "probe").startswith(f"file:{tmp_path}/probe-")
 
 
+def test_a_single_machine_without_the_setting_gets_a_temporary_folder(spark):
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    unconfigured = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert [scratch.shared_folder(unconfigured)] == chosen
+    assert Path(chosen[0].removeprefix("file:")).is_dir()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

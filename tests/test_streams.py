@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batch borders, restarts and replays."""
 
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from griya.sources.tables import read_city, read_portal, read_table
 from griya.streaming import crawl, listings
 from griya.streaming.replay import in_key_order, replay
 from griya.streaming.runner import watch
-from griya.streaming.state import STATE_ON_DISK
+from griya.streaming.state import STATE_ON_DISK, STATE_STORE_SETTING, prefer_state_on_disk
 from tests.support import assert_same_rows, column, crawl_tables, duckdb_over
 
 
@@ -97,6 +98,14 @@ def test_late_and_repeated_pages_count_once_in_utc(spark, hostile_dir, tmp_path,
     assert_same_rows(run_with_a_stop(stream, deliveries, inbox, stop), expected)
 
 
+@pytest.mark.parametrize("chosen", [{}, {STATE_STORE_SETTING: "another.Provider"}])
+def test_a_cluster_keeps_state_on_disk_unless_told_otherwise(chosen):
+    settings = dict(chosen)
+    conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
+    prefer_state_on_disk(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn")))
+    assert settings == (chosen or STATE_ON_DISK)
+
+
 def test_a_stream_can_run_in_the_background(spark, tiny_dir, tmp_path, inbox):
     page_log = read_table(spark, tiny_dir, "page_log")
     stream = crawl.page_health(watch(spark, inbox, page_log.schema), str(tmp_path / "out"))
