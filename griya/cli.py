@@ -1,6 +1,7 @@
 """The command line: collect listings, prepare datasets, train models, price houses, export results."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -131,4 +132,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("griya").setLevel(logging.INFO)
     options.run(SparkSession.getActiveSession() or start_session(), options)

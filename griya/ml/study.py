@@ -1,5 +1,6 @@
 """One split of one dataset, on which any number of models are validated, fitted and tested."""
 
+import logging
 import math
 import statistics
 from collections.abc import Sequence
@@ -19,6 +20,8 @@ from griya.schema import DataError, id_columns
 from griya.session import concurrently
 from griya.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Every level of every tree is a pass over all partitions, so each should have real work to do.
 _MIN_PARTITION_ROWS = 20_000
 _MAX_PARTITION_ROWS = 1_000_000
@@ -65,6 +68,7 @@ class Study:
         split = split_rows(dataset.select(*map(quoted, columns)), folds)
         if split.n_train == 0:
             raise DataError("There are too few listings with a usable price to train on.")
+        log.info("Holding out %d rows and training on %d.", split.n_test, split.n_train)
         partitioned = split.rows.repartition(self._partitions(split.n_train, cores_share=1), *ids)
         self.split = replace(split, rows=materialize(partitioned.sortWithinPartitions(*ids)))
         self.training_rows = self.split.rows.where("fold IS NOT NULL")
@@ -106,6 +110,7 @@ class Study:
                 longest[_with_trees(trial, 0) if isinstance(trial.learner, Boosted) else trial] = trial
         slowest_first = sorted(longest.values(), key=lambda trial: not isinstance(trial.learner, Boosted))
         validations = [partial(self._validate, trial, fold) for trial in slowest_first for fold in folds]
+        log.info("Cross-validating %d trials with %d fits.", len(trials), len(validations))
         for errors in concurrently(self.spark, validations):
             self._errors.update(errors)
         return [FoldErrors(tuple(self._errors[trial, fold] for fold in folds)) for trial in trials]

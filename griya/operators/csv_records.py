@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from griya.functions import csv_text
 from griya.functions.sql import constant, let, literal, struct
-from griya.operators.frames import derive, look_up, project, summarize
+from griya.operators.frames import derive, look_up, project, spread, summarize
 from griya.operators.ranking import running_total
 from griya.schema import LISTING_COLUMNS, REQUIRED_COLUMNS, SOURCE_COLUMNS, DataError
 from griya.sources.scratch import materialize
@@ -83,7 +83,7 @@ def check_files(files: DataFrame, strict: bool = False) -> DataFrame:
     In ``strict`` mode a file that lacks a required column stops the job.
     """
     keys = [name for name in files.columns if name != "body"]
-    split = project(files, *keys, records=csv_text.records("body"))
+    split = project(spread(files, *keys), *keys, records=csv_text.records("body"))
     headed = derive(split, header=f"coalesce({csv_text.cells('get(records, 0)')}, array())")
     required = constant(sorted(REQUIRED_COLUMNS), "array<string>")
     report = project(

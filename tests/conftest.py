@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from griya.session import start_session
 from tests.hostile_data import write_hostile_tables
+from tests.planted_data import write_planted_datasets
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +58,10 @@ def hostile_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("hostile")
     write_hostile_tables(Path(tiny_dir), folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("planted")
+    write_planted_datasets(Path(tiny_dir), folder)
+    return str(folder)

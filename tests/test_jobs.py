@@ -6,13 +6,14 @@ from griya import cli
 from griya.ml.budget import TRIAL
 from griya.ml.model import PriceModel
 from griya.ml.split import split_rows
+from griya.operators.feeds import merge_feeds
 from griya.operators.frames import derive
 from griya.plans.collect import collect
-from griya.plans.prepare import prepare
+from griya.plans.prepare import prepare, read_sources
 from griya.plans.stages import run_stage
 from griya.plans.train import train
 from griya.queries import crawl_sql, jobs, jobs_sql
-from griya.schema import DATASET_COLUMNS, DataError
+from griya.schema import DATASET_COLUMNS, LISTING_COLUMNS, DataError
 from griya.sources.tables import read_portal, read_table
 from griya.sources.workspace import RESULT_TABLES, Workspace, read_datasets
 from tests.support import assert_same_rows, column, crawl_tables, duckdb_over
@@ -75,6 +76,15 @@ def test_preparation_stops_before_writing_if_nothing_survives(spark, tiny_dir, t
     assert not list(tmp_path.iterdir())
 
 
+def test_a_column_must_be_in_a_header_of_the_chosen_files(spark, tmp_path):
+    (tmp_path / "broker").mkdir()
+    (tmp_path / "portal_raw_1.csv").write_text(",".join(LISTING_COLUMNS) + "\nRumah\n")
+    assert merge_feeds(*read_sources(spark, str(tmp_path / "out"), str(tmp_path))).count() == 1
+    (tmp_path / "portal_raw_2.csv").write_text(",".join(LISTING_COLUMNS[1:]) + "\n1000\n")
+    with pytest.raises(DataError, match="judul_listing"):
+        run_stage(spark, "preprocessing", str(tmp_path / "out"), deliveries=str(tmp_path))
+
+
 def test_stages_refuse_what_they_cannot_do(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown stage"):
         run_stage(spark, "everything", str(tmp_path))

@@ -25,8 +25,8 @@ LEARNER = Boosted(n_trees=3, max_depth=4)
 
 
 @pytest.fixture(scope="module")
-def dataset(spark, small_dir):
-    return read_as_stored(spark, small_dir, "engineered_dataset")
+def dataset(spark, planted_dir):
+    return read_as_stored(spark, planted_dir, "engineered_dataset")
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +45,8 @@ def training_prices(study):
 
 
 @pytest.fixture(scope="module")
-def boosted_predictions(spark, small_dir):
-    return models.train_boosted_trees(spark, small_dir).toPandas()
+def boosted_predictions(spark, planted_dir):
+    return models.train_boosted_trees(spark, planted_dir).toPandas()
 
 
 def log_error(predictions):
@@ -58,12 +58,18 @@ def test_boosted_trees_beat_the_mean_on_held_out_rows(boosted_predictions, study
     assert log_error(boosted_predictions) < 0.35 * np.log1p(training_prices).var()
 
 
-def test_the_forest_beats_the_mean_within_the_training_range(spark, small_dir, training_prices):
-    predictions = models.train_random_forest(spark, small_dir).toPandas()
+def test_the_forest_beats_the_mean_within_the_training_range(spark, planted_dir, training_prices):
+    predictions = models.train_random_forest(spark, planted_dir).toPandas()
     assert log_error(predictions) < 0.35 * np.log1p(training_prices).var()
     assert predictions.predicted_harga.between(training_prices.min(), training_prices.max()).all()
 
 
+@pytest.mark.parametrize("query", [models.train_boosted_trees, models.train_random_forest])
+def test_both_learners_beat_the_mean_on_the_sample_data(spark, small_dir, query):
+    predictions = query(spark, small_dir).toPandas()
+    assert log_error(predictions) < 0.35 * np.log1p(predictions.harga).var()
+
+
 def test_neither_test_rows_nor_layout_influence_a_model(dataset, study, model):
     is_test = f"row_id IN {tuple(row.row_id for row in study.test_rows.collect())}"
     spoiled = derive(
@@ -116,8 +122,8 @@ def test_cross_validation_equals_refitting_each_fold_from_scratch(study, learner
         assert error == pytest.approx(log_error(refit.predict(study.training_rows.where(f"fold = {fold}")).toPandas()))
 
 
-def test_the_fold_report(spark, small_dir, training_prices):
-    report = models.cross_validate(spark, small_dir).orderBy("fold").collect()
+def test_the_fold_report(spark, planted_dir, training_prices):
+    report = models.cross_validate(spark, planted_dir).orderBy("fold").collect()
     errors = [row.mse_log for row in report]
     assert [row.fold for row in report] == [0, 1, 2, 3, 4]
     assert sum(row.n_valid for row in report) == len(training_prices)
@@ -127,8 +133,8 @@ def test_the_fold_report(spark, small_dir, training_prices):
     assert 0 < statistics.mean(errors) < 0.35 * np.log1p(training_prices).var()
 
 
-def test_importances_are_shares_led_by_size(spark, small_dir, model):
-    ranking = models.feature_importance(spark, small_dir).orderBy("importance_rank").collect()
+def test_importances_are_shares_led_by_size(spark, planted_dir, model):
+    ranking = models.feature_importance(spark, planted_dir).orderBy("importance_rank").collect()
     assert sorted(row.feature for row in ranking) == sorted(model.encoding.names)
     assert ranking == sorted(ranking, key=lambda row: (-row.importance, row.feature))
     assert sum(row.importance for row in ranking) == pytest.approx(1)
@@ -136,10 +142,10 @@ def test_importances_are_shares_led_by_size(spark, small_dir, model):
     assert rank["luas_tanah"] < min(rank["keamanan"], rank["taman"])
 
 
-def test_district_errors_are_those_of_the_test_predictions(spark, small_dir, dataset, boosted_predictions):
+def test_district_errors_are_those_of_the_test_predictions(spark, planted_dir, dataset, boosted_predictions):
     districts = dataset.select("row_id", "kecamatan").toPandas()
     tested = boosted_predictions.merge(districts)
-    report = models.holdout_error_by_district(spark, small_dir).collect()
+    report = models.holdout_error_by_district(spark, planted_dir).collect()
     assert {row.kecamatan: row.n_listings for row in report} == districts.kecamatan.value_counts().to_dict()
     for row in report:
         own = tested[tested.kecamatan == row.kecamatan]
