@@ -3,7 +3,9 @@
 import logging
 import math
 import statistics
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from itertools import product
@@ -54,7 +56,7 @@ class FoldErrors(NamedTuple):
 
 
 class Study:
-    """Holds the split rows in a checkpoint, and remembers every encoding, matrix and error it has computed.
+    """Holds the split rows in a checkpoint, and remembers every encoding and error it has computed.
 
     Rows are laid out by their ids, so the sampling inside MLlib, and with it each model, does not
     depend on how the input was stored. Test rows reach nothing but ``test_rows``.
@@ -75,7 +77,6 @@ class Study:
         self.test_rows = self.split.rows.where("fold IS NULL")
         self._shared_rows = self.training_rows.coalesce(self._partitions(split.n_train, _SHARED_CORES))
         self._encodings: dict[int, Encoding] = {}
-        self._matrices: dict[tuple[Features, int], DataFrame] = {}
         self._errors: dict[tuple[Trial, int], float] = {}
 
     def _partitions(self, rows: int, cores_share: float) -> int:
@@ -101,18 +102,19 @@ class Study:
         The fits run side by side. Boosted trials that differ only in their number of trees share
         the fit of the longest, because a shorter ensemble is a prefix of it.
         """
-        folds = range(self.split.folds)
         self._learn_fold_encodings()
-        self._encode_folds({trial.features for trial in trials})
         longest: dict[Trial, Trial] = {}
         for trial in sorted(trials, key=lambda trial: trial.learner.n_trees):
             if (trial, 0) not in self._errors:
                 longest[_with_trees(trial, 0) if isinstance(trial.learner, Boosted) else trial] = trial
         slowest_first = sorted(longest.values(), key=lambda trial: not isinstance(trial.learner, Boosted))
-        validations = [partial(self._validate, trial, fold) for trial in slowest_first for fold in folds]
-        log.info("Cross-validating %d trials with %d fits.", len(trials), len(validations))
-        for errors in concurrently(self.spark, validations):
-            self._errors.update(errors)
+        folds = range(self.split.folds)
+        fits = list(product(slowest_first, folds))
+        log.info("Cross-validating %d trials with %d fits.", len(trials), len(fits))
+        with self._matrices(fits) as matrices:
+            validations = [partial(_validate, matrices[trial.features, fold], trial, fold) for trial, fold in fits]
+            for errors in concurrently(self.spark, validations):
+                self._errors.update(errors)
         return [FoldErrors(tuple(self._errors[trial, fold] for fold in folds)) for trial in trials]
 
     def _learn_fold_encodings(self) -> None:
@@ -126,25 +128,29 @@ class Study:
             ).where("fold <> _left_out")
             self._encodings.update(learn_encodings(memberships, self.features, "_left_out", left_out))
 
-    def _encode_folds(self, feature_sets: set[Features]) -> None:
-        """Store the training rows as encoded without each fold. Every fit reads its matrix several times."""
-
-        def encode(features: Features, fold: int) -> DataFrame:
-            encoding = self._encodings[fold].restricted_to(features)
-            return materialize(training_matrix(self._shared_rows, encoding, "fold"))
-
-        missing = [key for key in product(feature_sets, range(self.split.folds)) if key not in self._matrices]
-        self._matrices.update(zip(missing, concurrently(self.spark, [partial(encode, *key) for key in missing])))
-
-    def _validate(self, trial: Trial, fold: int) -> dict[tuple[Trial, int], float]:
-        matrix = self._matrices[trial.features, fold]
-        trees = trial.learner.estimator().fit(matrix.where(f"fold <> {fold}"))
-        left_out = matrix.where(f"fold = {fold}")
-        if isinstance(trial.learner, Boosted):
-            curve = trees.evaluateEachIteration(left_out, "squared")
-            return {(_with_trees(trial, n_trees), fold): error for n_trees, error in enumerate(curve, start=1)}
-        (error,) = trees.transform(left_out).selectExpr(f"avg(pow({PREDICTION} - {LABEL}, 2))").first()
-        return {(trial, fold): error}
+    @contextmanager
+    def _matrices(self, fits: Sequence[tuple[Trial, int]]) -> Iterator[dict[tuple[Features, int], DataFrame]]:
+        """The training rows as encoded without each fold; a matrix that several fits read is cached meanwhile."""
+        readers = Counter((trial.features, fold) for trial, fold in fits)
+        encodings = [self._encodings[fold].restricted_to(features) for features, fold in readers]
+        built = concurrently(self.spark, [partial(training_matrix, self._shared_rows, e, "fold") for e in encodings])
+        cached = [matrix.persist() for matrix, count in zip(built, readers.values()) if count > 1]
+        try:
+            yield dict(zip(readers, built))
+        finally:
+            for matrix in cached:
+                matrix.unpersist()
+
+
+def _validate(matrix: DataFrame, trial: Trial, fold: int) -> dict[tuple[Trial, int], float]:
+    """Fit a trial without one fold and score it there; a boosted fit scores all its shorter versions too."""
+    trees = trial.learner.estimator().fit(matrix.where(f"fold <> {fold}"))
+    left_out = matrix.where(f"fold = {fold}")
+    if isinstance(trial.learner, Boosted):
+        curve = trees.evaluateEachIteration(left_out, "squared")
+        return {(_with_trees(trial, n_trees), fold): error for n_trees, error in enumerate(curve, start=1)}
+    (error,) = trees.transform(left_out).selectExpr(f"avg(pow({PREDICTION} - {LABEL}, 2))").first()
+    return {(trial, fold): error}
 
 
 def _with_trees(trial: Trial, n_trees: int) -> Trial:
