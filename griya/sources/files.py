@@ -15,6 +15,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _resolve(spark, folder)

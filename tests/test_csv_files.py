@@ -40,6 +40,21 @@ def test_an_overlong_record_keeps_its_number_and_is_set_aside(spark, tmp_path):
     assert [tuple(row) for row in csv_records.overlong(records).collect()] == [(17, "17.csv", 2, "2,3,")]
 
 
+def test_equally_named_files_in_subfolders_stay_apart(spark, tmp_path):
+    names = ["east/list.csv", "list.csv", "west/2026/list.csv"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("harga\n1\n")
+    for path in (str(tmp_path), f"{tmp_path}/", tmp_path.as_uri()):
+        assert column(csv_folders.read_records(spark, path), "file_name", "file_name") == names
+
+
+def test_a_file_of_another_format_is_refused_not_skipped(spark, tmp_path):
+    (tmp_path / "broker.xlsx").write_bytes(b"PK")
+    with pytest.raises(DataError, match="as CSV"):
+        csv_folders.read_records(spark, str(tmp_path / "broker.xlsx"))
+
+
 def test_the_latest_snapshot_is_chosen_by_name(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no snapshot"):
         csv_folders.latest_snapshot(spark, str(tmp_path))
