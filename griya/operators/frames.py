@@ -92,3 +92,13 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str
     salted = derive(rows, _salt=f"int(pmod(xxhash64({spread_by}), {LOOKUP_SALTS}))")
     copies = table.selectExpr("*", f"explode(sequence(0, {LOOKUP_SALTS - 1})) AS _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def join_uneven(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables of any size, where one key may hold much of ``rows`` but little of ``table``.
+
+    Adaptive execution splits a hot key over many tasks only if both sides are shuffled for the join
+    itself. A further, derived key keeps Spark from reusing the layout of an earlier aggregate.
+    """
+    routed = [derive(side, _route=f"hash({', '.join(on)}) & 1") for side in (rows, table)]
+    return routed[0].join(routed[1], [*on, "_route"], how).drop("_route")

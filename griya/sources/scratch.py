@@ -47,3 +47,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that several passes read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read it back.
+
+    Unlike a checkpoint, the table is compressed, tells the planner its size, and lets each later
+    pass read only the columns and row groups that it needs.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
