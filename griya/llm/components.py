@@ -1,0 +1,66 @@
+"""Connected components of a graph of any size."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from griya.operators.frames import join_uneven, project, stack, summarize
+from griya.sources.scratch import store
+
+EDGES_IN_MEMORY = 1_000_000
+
+
+def smallest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0, the smallest node that each reaches over the given edges."""
+    root = np.arange(node_count)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
+    """Each ``node`` that is linked to another, with the smallest node of its ``component``.
+
+    ``edges`` has two integer columns. Tasks contract the edges that they see into stars, and nodes
+    then move up to their parents' parents, until only disjoint stars are left. A node leaves a task
+    with one edge, so a hub never gathers its neighbours in one place.
+    """
+    links = _contract(edges.toDF("node", "parent").selectExpr("node", "array(parent) AS parents"), edges_in_memory)
+    while True:
+        links = store(_contract(summarize(links, ["node"], parents="collect_set(parent)"), edges_in_memory))
+        ends = stack([links, project(links, node="parent")])
+        unsettled = "min(parent) < max(parent) OR count(parent) BETWEEN 1 AND count(*) - 1"
+        nodes = store(summarize(ends, ["node"], above="min(parent)", unsettled=unsettled))
+        labels = project(nodes, "node", component="coalesce(above, node)")
+        if not nodes.where("unsettled").count():
+            return labels
+        links = project(join_uneven(links, labels.toDF("parent", "above"), ["parent"]), "node", parent="above")
+
+
+def _contract(neighbours: DataFrame, edges_in_memory: int) -> DataFrame:
+    """Replace edges by as few as keep the same nodes connected, as far as each task can tell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            nodes = batch["node"].take(pc.list_parent_indices(batch["parents"]))
+            held.append(np.stack([nodes.to_numpy(), batch["parents"].flatten().to_numpy()], axis=1))
+            if sum(map(len, held)) >= edges_in_memory:
+                yield _stars(np.concatenate(held))
+                held = []
+        if held:
+            yield _stars(np.concatenate(held))
+
+    return neighbours.mapInArrow(run, "node bigint, parent bigint")
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    nodes, numbered = np.unique(edges.astype(np.int64), return_inverse=True)
+    parents = nodes[smallest_reachable(*numbered.reshape(-1, 2).T, len(nodes))]
+    return pa.record_batch({"node": nodes[parents < nodes], "parent": parents[parents < nodes]})
