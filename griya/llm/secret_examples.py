@@ -13,8 +13,11 @@ _ALPHABETS = {
     "a": string.ascii_letters + string.digits,
     "b": string.ascii_letters + string.digits + "+/",
     "d": string.digits,
+    "e": "=",
+    "h": "-",
     "l": string.ascii_lowercase,
     "p": string.ascii_letters + string.digits + "!#$%&*",
+    "s": "!#$%&*_~/|",
     "u": string.ascii_letters + string.digits + "-_",
     "x": "0123456789abcdef",
     "L": string.ascii_uppercase,
@@ -36,7 +39,7 @@ HARMLESS_FORMATS = (
     "<x8>-<x4>-<x4>-<x4>-<x12>", "<d1-3>.<d1-3>.<d1-3>.<d1-3>", "v<d1>.<d1-2>.<d1-2>", "20<d2>-0<d1>-1<d1>", "<d1-18>",
     "+<d1-2> (<d3>) <d3>-<d4>", "<l3-12>.<d1-2>@<l4-7><d1>.example.com", "https://example.org/<l3-8>/<d2-6>", "<x7>",
     "<l3-6><L1><l3-8><L1><l3-8>", "<L3-8>_<L3-8>", "<l3-8>_<l3-8>_<d1>", "<l12-30>", "<L8-24>", "<l2-6><d1-3>", "#<x6>",
-    "<L1><l4-8><d2-4>", "<l3-8>-<l3-8>", "/<l3-5>/<l3-8>/<l3-8>.<l2-3>",
+    "<L1><l4-8><d2-4>", "<l3-8>-<l3-8>", "/<l3-5>/<l3-8>/<l3-8>.<l2-3>", "<e3-20>", "<h3-20>", "<s3-9>",
 )
 
 # In a setting, {} is the place of the value and NAME a name for it.
