@@ -173,7 +173,7 @@ def _search_tiles(members: DataFrame, min_percent: int, groups: int) -> DataFram
     """Per tile and linked class: the rows that it ``links`` to, and the smallest class that it reaches there."""
 
     def search(key: tuple, tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("page")
+        tile = tile.take(np.unique(tile["class_id"].to_numpy(), return_index=True)[1]).sort_by("page")
         ids, pages, copies = (tile[name].to_numpy() for name in ("class_id", "page", "copies"))
         sets = [np.frombuffer(raw, np.int64) for raw in tile["shingles"].to_pylist()]
         queries, indexed = (np.flatnonzero(pages == page.as_py()) for page in key[1:])
