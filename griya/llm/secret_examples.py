@@ -40,6 +40,7 @@ HARMLESS_FORMATS = (
     "+<d1-2> (<d3>) <d3>-<d4>", "<l3-12>.<d1-2>@<l4-7><d1>.example.com", "https://example.org/<l3-8>/<d2-6>", "<x7>",
     "<l3-6><L1><l3-8><L1><l3-8>", "<L3-8>_<L3-8>", "<l3-8>_<l3-8>_<d1>", "<l12-30>", "<L8-24>", "<l2-6><d1-3>", "#<x6>",
     "<L1><l4-8><d2-4>", "<l3-8>-<l3-8>", "/<l3-5>/<l3-8>/<l3-8>.<l2-3>", "<e3-20>", "<h3-20>", "<s3-9>",
+    "<L1><l3-8><L1><l3-8>", "<L1><l3-8><L1><l3-8><L1><l3-8>", "<L1><l3-12>", "<l3-12>", "<l3-8>.<l3-8>(<l1-6>)",
 )
 
 # In a setting, {} is the place of the value and NAME a name for it.
@@ -53,7 +54,7 @@ SECRET_NAMES = (
     "password", "passwd", "pwd", "passphrase", "secret", "token", "api_key", "apikey", "access_key", "private_key",
     "client_secret", "auth_token", "credential", "db_pass",
 )
-HARMLESS_NAMES = ("id", "name", "version", "host", "path", "color", "user", "request_id", "timeout", "title", "date")
+HARMLESS_NAMES = ("id", "name", "version", "host", "path", "user", "request_id", "title", *["<l3-8>", "<l3-8>_<l3-8>"] * 4)
 # Talk of secrets that gives none away.
 HARMLESS_TALK = (
     "the NAME is required", "the NAME is <l3-9>", "reset your NAME <l2-8>", "NAME = None", "NAME: ${<L5-9>}",
@@ -63,15 +64,16 @@ HARMLESS_TALK = (
 
 def plant(passage: str, chance: random.Random) -> tuple[str, tuple[int, int] | None]:
     """``passage`` with one made-up value between two of its words, and the value's span if it is secret."""
-    formats, settings, names, is_secret = chance.choice(
+    formats, settings, names, is_secret = chance.choices(
         [
             (KEY_FORMATS, PLAIN_SETTINGS, HARMLESS_NAMES + SECRET_NAMES, True),
             (KEY_FORMATS + 3 * PASSWORD_FORMATS, SECRET_SETTINGS, SECRET_NAMES, True),
             (HARMLESS_FORMATS, PLAIN_SETTINGS, HARMLESS_NAMES, False),
             (("",), HARMLESS_TALK, SECRET_NAMES, False),
-        ][: chance.choice([3, 4])]
-    )
-    name = chance.choice([str.lower, str.lower, str.upper, str.title])(chance.choice(names))
+        ],
+        weights=[2, 3, 4, 1],
+    )[0]
+    name = chance.choice([str.lower, str.lower, str.upper, str.title])(_fill(chance.choice(names), chance))
     before, _, after = _fill(chance.choice(settings), chance).replace("NAME", name).partition("{}")
     value = _fill(chance.choice(formats), chance)
     words = passage.split(" ")

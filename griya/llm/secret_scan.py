@@ -36,6 +36,7 @@ _PATTERNS = {
 _DOUBTFUL = re.compile(r"(?=[0-9]*[A-Za-z])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{10}")
 _PASSAGE_CHARS = 60
 _EXAMPLES = 4000
+_KNOWN_WORD_COUNT = 20
 
 _FEATURE_BITS = 18
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 9, 12, 13, 16, 20, 24, 32)
@@ -50,11 +51,18 @@ class Span(NamedTuple):
     end: int
 
 
+class Tagger(NamedTuple):
+    """A fitted field, and the sorted hashes of the words that it knows. All other words look alike to it."""
+
+    field: Crf
+    vocabulary: np.ndarray
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """The patterns, together with a fitted tagger."""
 
-    tagger: Crf
+    tagger: Tagger
 
     def scan(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per row: the ``keep`` columns and its ``spans``, by start and then in the order of ``KINDS``.
@@ -96,13 +104,15 @@ def fit_scanner(docs: DataFrame, max_passages: int = 3000, seed: int = 0) -> Sec
     examples, secrets = zip(*(plant(text, chance) for text in islice(cycle([*harmless, ""]), _EXAMPLES)))
 
     texts = Texts(examples)
-    tokens, features = _features(texts)
+    words, counts = np.unique(_tokenize(texts)[2], return_counts=True)
+    vocabulary = words[counts >= _KNOWN_WORD_COUNT]
+    tokens, features = _features(texts, vocabulary)
     tags = np.full(len(tokens.starts), OUTSIDE)
     for origin, secret in zip(texts.bounds, secrets):
         if secret:
             first, end = np.searchsorted(tokens.starts, origin + np.array(secret))
             tags[first], tags[first + 1 : end] = BEGIN, INSIDE
-    return SecretScanner(fit_crf(features, tags, tokens.bounds, 1 << _FEATURE_BITS, seed))
+    return SecretScanner(Tagger(fit_crf(features, tags, tokens.bounds, 1 << _FEATURE_BITS, seed), vocabulary))
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -116,7 +126,7 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
-def _find_spans(tagger: Crf, texts: Texts) -> list[list[Span]]:
+def _find_spans(tagger: Tagger, texts: Texts) -> list[list[Span]]:
     spans = [pattern_spans(text) for text in texts.strings]
     # For each character, how far the pattern spans that begin at or before it reach.
     reach = np.zeros(len(texts.codes), np.int64)
@@ -125,8 +135,8 @@ def _find_spans(tagger: Crf, texts: Texts) -> list[list[Span]]:
             reach[origin + span.start] = max(reach[origin + span.start], origin + span.end)
     reach = np.maximum.accumulate(reach)
 
-    tokens, features = _features(texts)
-    tags = tagger.decode(features, tokens.bounds)
+    tokens, features = _features(texts, tagger.vocabulary)
+    tags = tagger.field.decode(features, tokens.bounds)
     secret = np.flatnonzero(tags != OUTSIDE)
     begins = (tags[secret] == BEGIN) | (np.diff(secret, prepend=-2) > 1) | np.isin(secret, tokens.bounds)
     for first, last in zip(secret[begins], secret[np.roll(begins, -1)]):
@@ -163,19 +173,26 @@ def _shapes(tokens: Tokens, classes: np.ndarray, changes: np.ndarray) -> np.ndar
     return present << 6 | np.searchsorted(_LENGTH_STEPS, lengths, "right") << 2 | switching
 
 
-def _features(texts: Texts) -> tuple[Tokens, np.ndarray]:
-    """Runs of letters and digits, and single signs, with one row of hashed features per template."""
+def _tokenize(texts: Texts) -> tuple[np.ndarray, Tokens, np.ndarray]:
+    """The class of each character, then runs of letters and digits or single signs, and their hashes."""
     classes = texts.map(_char_class, np.uint8)
+    tokens = texts.tokens(classes > _SIGN, classes == _SIGN)
+    return classes, tokens, tokens.hashes(texts.map(lower_code, np.int64))
+
+
+def _features(texts: Texts, vocabulary: np.ndarray) -> tuple[Tokens, np.ndarray]:
+    """The tokens, with one row of hashed features per template."""
+    classes, tokens, word = _tokenize(texts)
+    word *= vocabulary.take(np.searchsorted(vocabulary, word), mode="clip") == word
     case = texts.map(lambda char: char.isalnum() * (1 + char.isupper() + 2 * char.isdigit()), np.uint8)
     changes = (case != np.roll(case, 1)) & (case * np.roll(case, 1) > 0)
-    tokens, runs = texts.tokens(classes > _SIGN, classes == _SIGN), texts.tokens(classes != _SPACE)
+    runs = texts.tokens(classes != _SPACE)
     number = np.arange(len(tokens.starts))
     first, end = tokens.bounds[tokens.text_no], tokens.bounds[tokens.text_no + 1]
 
     def at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
         return values.take(places, mode="clip") * ((first <= places) & (places < end))
 
-    word = tokens.hashes(texts.map(lower_code, np.int64))
     is_sign = classes[tokens.starts] == _SIGN
     glued = (classes[tokens.starts - 1] != _SPACE).astype(np.int64)
     shape = np.where(is_sign, word, _shapes(tokens, classes, changes)) * 2 + glued
@@ -188,6 +205,7 @@ def _features(texts: Texts) -> tuple[Tokens, np.ndarray]:
 
     previous_shape, next_shape = at(shape, number - 1), at(shape, number + 1)
     templates = [
+        (glued, is_sign),
         (shape, is_sign),
         (word, glued),
         (shape, previous_shape),
