@@ -13,6 +13,8 @@ _BYTE_ORDER_MARK = literal("\ufeff")
 _CELL = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = literal(rf"\G(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)")
 _NEXT_CELL = literal(r'\G((?:"[^"]*+")*+[^,]*+),')
+# What a line's text must be for a quoted cell to be open at its end. Only a cell's first quote opens one.
+_OPENS_QUOTE = literal(r'^(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"')
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -25,6 +27,11 @@ def records(body: str) -> str:
     return f"regexp_extract_all({without_byte_order_mark(body)}, {_RECORD})"
 
 
+def ends_in_quote(line: str, starts_in_quote: bool) -> str:
+    """Whether a quoted cell is open at the end of a line."""
+    return f"concat({literal('\"' * starts_in_quote)}, {line}) RLIKE {_OPENS_QUOTE}"
+
+
 def cells(record: str) -> str:
     """The cells of one record, unquoted but untrimmed."""
     unquoted = """if(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""

@@ -1,36 +1,42 @@
 """CSV files as rows: each file is read by its own header, and records keep their numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from griya.functions import csv_text
-from griya.functions.sql import constant, let, literal, struct
+from griya.functions.sql import constant, let, literal, quoted, struct
 from griya.operators.frames import derive, look_up, project, spread, summarize
 from griya.operators.ranking import running_total
 from griya.schema import LISTING_COLUMNS, REQUIRED_COLUMNS, SOURCE_COLUMNS, DataError
-from griya.sources.scratch import materialize
+from griya.sources.scratch import store
+
+# A file up to this size is loaded as one value. No record may be longer, so none outgrows a task.
+MAX_RECORD_BYTES = 32 * 1024 * 1024
 
 
-def _layout(header_record: str) -> str:
-    """A header's width, and the cell in which it puts each source column (-1 for none)."""
-    names = constant(SOURCE_COLUMNS, "array<string>")
+def _layout(header_record: str, columns: Sequence[str]) -> str:
+    """A header's width, and the cell in which it puts each of the ``columns`` (-1 for none)."""
+    names = constant(columns, "array<string>")
     layout = struct(width="size(header)", cell_of=f"transform({names}, name -> int(array_position(header, name)) - 1)")
     return let("header", csv_text.cells(header_record), layout)
 
 
-def from_bodies(files: DataFrame) -> DataFrame:
+def from_bodies(files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """One row per data record of each ``body``, with its ``layout``, ``record_no`` and ``record``."""
     keys = [name for name in files.columns if name != "body"]
     split = project(files, *keys, records=csv_text.records("body"))
-    laid_out = derive(split, layout=_layout("get(records, 0)"))
+    laid_out = derive(split, layout=_layout("get(records, 0)", columns))
     numbered = laid_out.selectExpr(*keys, "layout", "posexplode_outer(records) AS (record_no, record)")
     return derive(numbered.where("record_no > 0"), record_no="bigint(record_no)")
 
 
-def from_lines(lines: DataFrame) -> DataFrame:
-    """The same as ``from_bodies``, from a text scan that splits large files among many tasks.
+def from_lines(
+    lines: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """The same as ``from_bodies``, by the same grammar, from a text scan that splits files among many tasks.
 
-    A line begins a record if the quotes before it in its file are balanced; otherwise it continues
-    a quoted cell. That requires quotes to appear only around cells, or doubled within them.
+    A record above ``max_record_bytes``, which a stray opening quote can cause, stops the job.
     """
     order, by = ["block_start", "line_id"], ["file_path"]
     placed = project(
@@ -39,26 +45,70 @@ def from_lines(lines: DataFrame) -> DataFrame:
         block_start="_metadata.file_block_start",
         line_id="monotonically_increasing_id()",
         line="value",
-        quotes="""octet_length(value) - octet_length(replace(value, '"'))""",
     )
-    counted = running_total(materialize(placed), "quotes_so_far", "quotes", order, by)
-    is_empty = f"{csv_text.without_byte_order_mark('line')} IN ('', '\\r')"
-    marked = derive(counted, begins="(quotes_so_far - quotes) % 2 = 0").where(f"NOT (begins AND {is_empty})")
-    numbered = running_total(materialize(marked), "begun", "int(begins)", order, by)
+    marked = _with_record_starts(store(placed)).where("NOT (begins AND line IN ('', '\\r'))")
+    numbered = running_total(store(marked), "begun", "int(begins)", order, by)
+    sizes = summarize(numbered, [*by, "begun"], size="sum(line_bytes + 1) - 1")
+    if giant := sizes.where(f"size > {max_record_bytes}").first():
+        raise DataError(f"Record {giant.begun - 1} of {giant.file_path} has {giant.size} bytes; is a quote unclosed?")
     joined = f"array_join(array_sort(collect_list(struct({', '.join(order)}, line))).line, '\\n')"
     line_end = literal(r"\r\z")
-    records = materialize(summarize(numbered, [*by, "begun"], record=f"regexp_replace({joined}, {line_end}, '')"))
-    headers = project(records.where("begun = 1"), *by, layout=_layout(csv_text.without_byte_order_mark("record")))
+    records = store(summarize(numbered, [*by, "begun"], record=f"regexp_replace({joined}, {line_end}, '')"))
+    headers = project(records.where("begun = 1"), *by, layout=_layout("record", columns))
     headed = look_up(records.where("begun > 1"), headers, by, spread_by="begun")
     return project(headed, *by, "layout", record_no="begun - 1", record="record")
 
 
-def to_columns(records: DataFrame) -> DataFrame:
-    """Spread records over the source columns, and mark those with too many cells as ``overlong``."""
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``begins`` a record, or continues a quoted cell.
+
+    A line either flips the quoting state, leaves it, or resets it to a value of its own, and so does
+    any run of lines. Runs are folded within each block of a file, and then the blocks are. The last
+    quote of a file cannot be closed, so it never opens a cell.
+    """
+    block = ["file_path", "block_start"]
+    in_block, in_file = "PARTITION BY file_path, block_start ORDER BY line_id", "PARTITION BY file_path ORDER BY block_start"
+    is_first = f"block_start = 0 AND row_number() OVER ({in_block}) = 1"
+    bare = derive(lines, line=f"if({is_first}, {csv_text.without_byte_order_mark('line')}, line)")
+    ends = derive(bare, closed=csv_text.ends_in_quote("line", False), opened=csv_text.ends_in_quote("line", True))
+    steps = derive(ends, flips="int(closed AND NOT opened)", reset="if(closed = opened, int(closed), NULL)")
+    folded = derive(
+        _fold_quoting(steps, in_block),
+        flips_before=f"lag(flips, 1, 0) OVER ({in_block})",
+        reset_before=f"lag(reset) OVER ({in_block})",
+    )
+    blocks = summarize(
+        folded,
+        block,
+        flips="max_by(flips, line_id)",
+        reset="max_by(reset, line_id)",
+        last_quote="""max(if(contains(line, '"'), struct(block_start, line_id), NULL))""",
+    )
+    entries = project(
+        _fold_quoting(blocks, in_file),
+        *block,
+        entry=f"lag(coalesce(reset, flips), 1, 0) OVER ({in_file})",
+        last_quote="max(last_quote) OVER (PARTITION BY file_path)",
+    )
+    in_quote = "coalesce(reset_before, entry + flips_before) % 2 = 1 AND struct(block_start, line_id) <= last_quote"
+    return project(
+        folded.join(entries, block), *lines.columns, line_bytes="octet_length(line)", begins=f"({in_quote}) IS NOT TRUE"
+    )
+
+
+def _fold_quoting(steps: DataFrame, window: str) -> DataFrame:
+    """Replace each step's ``flips`` and ``reset`` by those of all steps up to it."""
+    so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
+    counted = derive(steps, flips=f"sum(flips) {so_far}")
+    return derive(counted, reset=f"pmod(last(reset - flips) IGNORE NULLS {so_far} + flips, 2)")
+
+
+def to_columns(records: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """Spread records over the ``columns`` of their layout, and mark those with too many cells as ``overlong``."""
     keys = [name for name in records.columns if name not in ("layout", "record")]
-    columns = {name: f"get(cells, layout.cell_of[{i}])" for i, name in enumerate(SOURCE_COLUMNS)}
+    cells = {quoted(name): f"get(cells, layout.cell_of[{i}])" for i, name in enumerate(columns)}
     parsed = derive(records, cells=csv_text.values("record"))
-    return project(parsed, *keys, **columns, overlong="size(cells) > layout.width", layout="layout", record="record")
+    return project(parsed, *keys, **cells, overlong="size(cells) > layout.width", layout="layout", record="record")
 
 
 def well_formed(records: DataFrame) -> DataFrame:

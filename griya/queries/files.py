@@ -12,13 +12,20 @@ from griya.sources.scratch import materialize, scratch_folder
 from griya.sources.tables import read_table
 
 
-def restored_deliveries(spark: SparkSession, data_dir: str) -> str:
-    """A scratch folder that holds the archived files as they were delivered."""
+def restored_deliveries(spark: SparkSession, data_dir: str, condition: str = "true") -> str:
+    """A scratch folder that holds the archived files which meet ``condition``, as they were delivered."""
     deliveries = scratch_folder(spark, "deliveries")
-    csv_folders.unpack(read_table(spark, data_dir, "listing_files"), deliveries)
+    csv_folders.unpack(read_table(spark, data_dir, "listing_files").where(condition), deliveries)
     return deliveries
 
 
+def restored_latest(spark: SparkSession, data_dir: str, *other_sources: str) -> str:
+    """Deliveries of just the snapshot whose name sorts last and of ``other_sources``; names alone choose them."""
+    is_snapshot = f"startswith(source_name, {literal(csv_folders.SNAPSHOT_PREFIX)})"
+    (latest,) = read_table(spark, data_dir, "listing_files").where(is_snapshot).selectExpr("max(source_name)").first()
+    return restored_deliveries(spark, data_dir, f"source_name IN ({', '.join(map(literal, [latest, *other_sources]))})")
+
+
 def scan_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of all files as text, each read by its own file's header; overlong ones are quarantined."""
     records = materialize(csv_folders.read_records(spark, restored_deliveries(spark, data_dir)))
@@ -28,7 +35,7 @@ def scan_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the portal snapshot whose name sorts last, numbered in delivery order."""
-    snapshot = csv_folders.latest_snapshot(spark, restored_deliveries(spark, data_dir))
+    snapshot = csv_folders.latest_snapshot(spark, restored_latest(spark, data_dir))
     records = materialize(csv_records.well_formed(csv_folders.read_records(spark, snapshot.path)))
     return number_rows(records, "row_no", ["file_id", "record_no"]).selectExpr(
         "file_id", "record_no", "row_no", f"{literal(snapshot.name)} AS source_name", *SOURCE_COLUMNS

@@ -51,6 +51,11 @@ DATASET_COLUMNS = (
     *RATIOS,
     "sumber_data",
 )
+DATASET_TYPES = (
+    dict.fromkeys(DATASET_COLUMNS, "double")
+    | dict.fromkeys(("judul_listing", "furnished", "kondisi_properti", "kecamatan", "sumber_data"), "string")
+    | dict.fromkeys(FACILITIES, "int")
+)
 
 # Columns that identify a row and give its arrival order: tables have a row_id, CSV records a file
 # and a record number, collected listings a page and a position on it.

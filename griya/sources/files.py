@@ -1,5 +1,7 @@
 """Small file operations on whichever file system Spark is configured for."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,12 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
-    file_system, location = _resolve(spark, path)
-    return file_system.isFile(location)
-
-
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of ``path``."""
     file_system, location = _resolve(spark, path)
@@ -35,6 +31,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def find_hidden(spark: SparkSession, folder: str, ending: str) -> str | None:
+    """A file below ``folder`` that Spark's readers pass over for its leading _ or dot; ``ending`` is a glob."""
+    file_system, location = _resolve(spark, folder)
+    level = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", location.toString())
+    while len(file_system.globStatus(_resolve(spark, f"{level}/*")[1]) or ()):
+        for status in file_system.globStatus(_resolve(spark, f"{level}/[_.]*{ending}")[1]) or ():
+            return status.getPath().toString()
+        level += "/*"
+    return None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. An existing file is an error, never replaced."""
     file_system, location = _resolve(spark, path)

@@ -1,14 +1,15 @@
 """Reading CSV deliveries. The files are made up, and some are malformed on purpose."""
 
 import csv
+import math
 import random
 
 import pytest
 
 from griya.operators import csv_records
-from griya.queries.files import restored_deliveries
+from griya.queries.files import restored_deliveries, restored_latest
 from griya.schema import LISTING_COLUMNS, DataError
-from griya.sources import csv_folders
+from griya.sources import csv_folders, files
 from tests.support import assert_same_rows, column, table, tuples
 
 
@@ -49,12 +50,55 @@ def test_equally_named_files_in_subfolders_stay_apart(spark, tmp_path):
         assert column(csv_folders.read_records(spark, path), "file_name", "file_name") == names
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, csv_folders.WHOLE_FILE_BYTES], ids=["split", "whole"])
+def test_stray_and_unclosed_quotes_lose_no_record(spark, tmp_path, configure, whole_file_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1k"})
+    titles = ["Rumah"] * 2_000
+    titles[9], titles[700] = 'Rumah TV 42" baru', '"Rumah never closed'
+    (tmp_path / "part.csv").write_text("\n".join(["judul_listing,harga", *(f"{t},{i}" for i, t in enumerate(titles))]))
+    records = csv_folders.read_records(spark, str(tmp_path), whole_file_bytes).orderBy("record_no").collect()
+    assert [row.harga for row in records] == [str(i) for i in range(len(titles))]
+    assert records[9].judul_listing == titles[9]
+
+
+def test_arbitrarily_broken_files_are_read_alike_at_any_size(spark, tmp_path, configure):
+    dice = random.Random(9)
+    for number in range(12):
+        body = "".join(dice.choices(['"', '""', ",", "\n", "\r\n", "x", "y"], [1, 1, 2, 4, 1, 4, 4], k=300))
+        (tmp_path / f"{number}.csv").write_text(dice.choice(["", '\ufeff"harga",taman\n']) + body, newline="")
+    whole = csv_folders.read_records(spark, str(tmp_path)).toArrow()
+    configure({"spark.sql.files.maxPartitionBytes": "120", "spark.sql.files.openCostInBytes": "1"})
+    assert_same_rows(csv_folders.read_records(spark, str(tmp_path), whole_file_bytes=0), whole)
+
+
+def test_a_quote_that_swallows_a_file_stops_the_job(spark, tmp_path):
+    (tmp_path / "part.csv").write_text('harga\n"1\n' + "2\n" * 500 + '3"\n')
+    with pytest.raises(DataError, match="Record 1 .* unclosed"):
+        csv_records.from_lines(spark.read.text(str(tmp_path)), max_record_bytes=100)
+
+
+@pytest.mark.parametrize("stranger", ["broker.xlsx", "d.csv.gz", "_c.csv", "east/.c.CSV"])
+def test_a_file_that_would_be_skipped_stops_the_job(spark, tmp_path, stranger):
+    (tmp_path / "east").mkdir()
+    for name in ("a.csv", "east/b.Csv", "_SUCCESS"):
+        (tmp_path / name).write_text("harga\n1\n")
+    assert csv_folders.read_records(spark, str(tmp_path)).count() == 2
+    (tmp_path / stranger).write_bytes(b"PK")
+    with pytest.raises(DataError, match=stranger):
+        csv_folders.read_records(spark, str(tmp_path))
+
+
 def test_a_file_of_another_format_is_refused_not_skipped(spark, tmp_path):
     (tmp_path / "broker.xlsx").write_bytes(b"PK")
     with pytest.raises(DataError, match="as CSV"):
         csv_folders.read_records(spark, str(tmp_path / "broker.xlsx"))
 
 
+def test_only_the_sources_in_use_are_restored(spark, tiny_dir):
+    names = files.list_names(spark, restored_latest(spark, tiny_dir, csv_folders.BROKER_SOURCE))
+    assert names == ["broker", csv_folders.latest_snapshot(spark, restored_deliveries(spark, tiny_dir)).name]
+
+
 def test_the_latest_snapshot_is_chosen_by_name(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no snapshot"):
         csv_folders.latest_snapshot(spark, str(tmp_path))
@@ -76,3 +120,11 @@ def test_an_export_can_be_read_back(spark, tmp_path):
     rows = tuples(spark, enumerate(titles), "harga long, judul_listing string")
     csv_folders.export(rows, str(tmp_path / "out"))
     assert column(csv_folders.read_records(spark, str(tmp_path / "out")), "judul_listing", "harga") == titles
+
+
+def test_an_exported_dataset_comes_back_with_its_columns_and_types(spark, tmp_path):
+    schema = "row_id long, judul_listing string, harga double, taman int, kecamatan string"
+    kept = [(2**63 - 1, ' a\r\n"b",\r\\', 0.1 + 0.2, -1, "#x"), (1, "\r", -math.inf, None, " NA")]
+    csv_folders.export(tuples(spark, [*kept, (2, "", math.nan, 0, "NA")], schema).repartition(2), str(tmp_path / "out"))
+    read_back = csv_folders.read_dataset(spark, str(tmp_path / "out"))
+    assert_same_rows(read_back, tuples(spark, [*kept, (2, None, None, 0, None)], schema))
