@@ -40,7 +40,7 @@ _AMOUNT = regex(rf"([0-9.,]+)\s*(?i:({'|'.join(BILLION_WORDS)})|({'|'.join(MILLI
 _DOTS_ARE_GROUPING = regex(r",|^[0-9]{1,3}(?:\.[0-9]{3})++$")
 _ONE_DECIMAL = regex(r"^(?:[0-9]++\.?[0-9]*+|\.[0-9]++)$")
 _DIGITS_ONLY = regex(r"^[0-9]++\z")
-_PRICE_TOKEN = regex(r'"price"\s*:\s*(-?[0-9][-+.0-9eE]*)')
+_INTEGER_PRICE = regex(r'"(?:price|display)"\s*:\s*(-?[0-9]{19,}+)(?![.eE])')
 _FIRST_DECIMAL = regex(r"[-+]?[0-9]*\.?[0-9]+")
 
 
@@ -60,18 +60,27 @@ def rupiah(text: str) -> str:
     return let("shown", text, result)
 
 
+def _shortest_digits(number: str) -> str:
+    """A double's shortest text up to any exponent, which it has only below 0.0001 and from 1e16."""
+    plain = f"string(try_cast(string({number}) AS decimal(38, 21)))"
+    return f"""if(abs({number}) >= 1e-4D AND abs({number}) < 1e16D,
+        regexp_replace({plain}, '(?<=[0-9])0+$', ''), regexp_replace(string({number}), '([.]0)?E.*', ''))"""
+
+
 def price(advert: str, source: str) -> str:
     """The asking price: a positive offer, or else what the displayed price says.
 
-    A bare number is read as it was written. Parsing forgets how a fractional one was spelt, so
-    that spelling is looked up in ``source``, the advert's JSON text.
+    A bare number is read like text: an integer as written, any other by its double's shortest text.
+    Parsing forgets whether a very long number was an integer, so that is looked up in ``source``,
+    the advert's JSON text.
     """
-    spelling = f"""get(filter(regexp_extract_all({source}, {_PRICE_TOKEN}),
-                              token -> try_cast(token AS double) = try_cast(display AS double)), 0)"""
-    as_written = f"""CASE WHEN {js.is_string("display")} THEN cast(display AS string)
-        WHEN {js.is_number("display")} AND try_cast(display AS double) <> 0
-        THEN coalesce(if({js.is_integer("display")}, NULL, {spelling}), cast(display AS string)) END"""
-    displayed = rupiah(let("display", f"coalesce(tag.display, {advert}.price)", as_written))
+    number = "try_cast(display AS double)"
+    long_integer = f"""get(filter(regexp_extract_all({source}, {_INTEGER_PRICE}),
+                                  token -> try_cast(token AS double) = {number}), 0)"""
+    as_text = f"""CASE WHEN {js.is_string("display")} THEN cast(display AS string)
+        WHEN {js.is_number("display")} AND {number} <> 0 THEN if({js.is_integer("display")},
+            cast(display AS string), coalesce({long_integer}, {_shortest_digits(number)})) END"""
+    displayed = rupiah(let("display", f"coalesce(tag.display, {advert}.price)", as_text))
     offer_wins = f"""({js.is_number("tag.offer")} OR cast(tag.offer AS string) RLIKE {_DIGITS_ONLY})
                      AND try_cast(tag.offer AS double) >= 1"""
     chosen = f"if({offer_wins}, try_cast(tag.offer AS bigint), {displayed})"

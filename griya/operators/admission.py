@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from griya.functions.sql import literal
 from griya.functions.text import strip
 from griya.market import CrawlDefaults, Portal
-from griya.operators.frames import derive, first_per_key, look_up, project, stack, summarize
+from griya.operators.frames import broadcast_if_few, derive, first_per_key, look_up, project, stack, summarize
 from griya.operators.quotas import open_regions, quota
 from griya.operators.ranking import number_rows
 from griya.sources.scratch import materialize
@@ -51,44 +51,58 @@ def quota_sample(
     """Up to ``target`` distinct adverts, balanced over the search regions and taken by ``row_id``.
 
     While a region has room, each URL that it meets ends up in the sample, through it or through
-    another. So no region looks beyond its first ``target`` distinct URLs, and for a sample of
-    ordinary size a top-k per region leaves few enough candidates to walk.
+    another. So no region looks beyond its first ``target`` distinct URLs. These are found within
+    slices of each region first, so that no task sorts a whole one.
     """
     rooms = {region: quota(str(target), i, len(portal.regions)) for i, region in enumerate(portal.regions[:target])}
+    room = f"CASE wilayah_scraping {' '.join(f'WHEN {literal(name)} THEN {size}' for name, size in rooms.items())} END"
     sightings = project(listings, "row_id", "wilayah_scraping", url_listing=strip("url_listing"))
-    firsts = summarize(sightings.where("url_listing <> ''"), ["url_listing", "wilayah_scraping"], row_id="min(row_id)")
-    by_region = [firsts.where(f"wilayah_scraping = {literal(region)}") for region in rooms]
+    wanted = sightings.where(f"url_listing <> '' AND wilayah_scraping IN ({', '.join(map(literal, rooms))})")
+    reachable = summarize(wanted, ["url_listing", "wilayah_scraping"], row_id="min(row_id)")
     walkable = target * len(rooms) <= walk_rows
-    reachable = stack(rows.orderBy("row_id").limit(target) if walkable else rows for rows in by_region)
-    room_by_region = " ".join(f"WHEN {literal(region)} THEN {room}" for region, room in rooms.items())
-    candidates = derive(reachable, snapshot_id="0L", room=f"CASE wilayah_scraping {room_by_region} END")
-    sample = _walk(candidates, ["row_id"]) if walkable else admit(candidates, ["row_id"], walk_rows)
+    slices = listings.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    for within in (f"wilayah_scraping, pmod(xxhash64(row_id), {slices})", "wilayah_scraping") if walkable else ():
+        ranked = derive(reachable, rank=f"row_number() OVER (PARTITION BY {within} ORDER BY row_id)")
+        reachable = ranked.where(f"rank <= {target}").drop("rank")
+    candidates = derive(reachable, snapshot_id="0L", room=room)
+    sample = _walk(candidates, ["row_id"]) if walkable else _decide(materialize(candidates), ["row_id"], walk_rows)
     return sample.select("row_id", "url_listing", "wilayah_scraping", "region_rank")
 
 
 def admit(candidates: DataFrame, order: Sequence[str], walk_rows: int = WALK_ROWS) -> DataFrame:
     """Apply the rule to each snapshot's candidates, given the positive ``room`` of their region.
 
-    Returns the admitted rows with their ``region_rank``. Snapshots of ordinary size are walked one
-    per task. While one is too large for that, distributed passes cut it down exactly: a region is
-    full at the latest once it has had ``room`` first sightings, so its later candidates can go,
-    which may turn other regions' repeats into first sightings. Each pass settles at least one
+    Returns the admitted rows with their ``region_rank``. The decision reads only keys, order and room;
+    the other columns are joined back once, by ``order``, which has no ties within a snapshot.
+    """
+    candidates = materialize(candidates)
+    decided = _decide(candidates.select(*_ADVERT, "wilayah_scraping", "room", *order), order, walk_rows)
+    return candidates.join(decided.select("snapshot_id", *order, "region_rank"), ["snapshot_id", *order])
+
+
+def _decide(candidates: DataFrame, order: Sequence[str], walk_rows: int) -> DataFrame:
+    """Walk the snapshots of ordinary size, one per task, and cut the others down exactly until they are.
+
+    A region is full at the latest once it has had ``room`` first sightings, so its later candidates
+    can go, which may turn other regions' repeats into first sightings. Each pass settles at least one
     region, and when nothing is left to cut, the first sightings are the answer.
     """
-    previous_total = None
+    decided, previous_total = [], None
     while True:
-        candidates = materialize(candidates)
-        sizes = summarize(candidates, ["snapshot_id"], n="count(*)")
-        largest, total = sizes.selectExpr("coalesce(max(n), 0)", "sum(n)").first()
-        if largest <= walk_rows:
-            return _walk(candidates, order)
+        large = summarize(candidates, ["snapshot_id"], n="count(*)").where(f"n > {walk_rows}")
+        (total,) = large.selectExpr("sum(n)").first()
+        if total is None:
+            return stack([*decided, _walk(candidates, order)])
+        large = broadcast_if_few(large.select("snapshot_id"))
+        decided.append(_walk(candidates.join(large, "snapshot_id", "left_anti"), order))
+        candidates = candidates.join(large, "snapshot_id", "left_semi")
         firsts = number_rows(materialize(first_per_key(candidates, _ADVERT, order)), "region_rank", order, _REGION)
         if total == previous_total:
-            return firsts
+            return stack([*decided, firsts])
         position = f"struct({', '.join(order)})"
         filled = project(firsts.where("region_rank = room"), *_REGION, _full_at=position)
         limited = look_up(candidates, filled, _REGION, spread_by="url_listing", how="left")
-        candidates = limited.where(f"_full_at IS NULL OR {position} <= _full_at").select(*candidates.columns)
+        candidates = materialize(limited.where(f"_full_at IS NULL OR {position} <= _full_at").drop("_full_at"))
         previous_total = total
 
 

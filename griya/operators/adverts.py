@@ -1,8 +1,11 @@
-"""From raw advert objects, as JSON text in a ``payload`` column, to typed listing columns."""
+"""From raw advert objects, as JSON text in a ``payload`` column, to typed listing columns.
+
+An object with a repeated key is read only in a session that is ``griya.session.ready_for_adverts``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from griya.functions import advert_fields as fields
 from griya.functions.json_values import parse_json, shape_of
@@ -14,14 +17,8 @@ from griya.schema import REQUIRED_COLUMNS
 _JUDGED_BY = ("url_listing", "harga", "luas_tanah", "luas_bangunan")
 
 
-def accept_repeated_json_keys(spark: SparkSession) -> None:
-    """Let the last of two equal keys in an object count; by default Spark refuses the whole object."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _read(objects: DataFrame, paths: Sequence[str], /, **columns: str) -> DataFrame:
     """Add ``columns`` that read ``_advert``: the payload's given paths, all missing if it is no JSON object."""
-    accept_repeated_json_keys(objects.sparkSession)
     return derive(derive(objects, _advert=parse_json("payload", shape_of(paths))), **columns).drop("_advert")
 
 

@@ -6,12 +6,8 @@ from griya.operators.frames import derive, project, summarize
 from griya.operators.market_reports import sightings
 
 
-def merge_sightings(current: DataFrame | None, load: DataFrame) -> DataFrame:
-    """The table of one row per URL after a load of dated listings has been merged into it.
-
-    Each row is the least and the greatest of its advert's sightings, so loads may come in any
-    order and any number of times, and a late row of an old date never replaces a newer state.
-    """
+def states_of(load: DataFrame) -> DataFrame:
+    """One row per URL of a load of dated listings, with its first sighting and its latest state."""
     rows = project(
         sightings(load),
         "url_listing",
@@ -23,8 +19,15 @@ def merge_sightings(current: DataFrame | None, load: DataFrame) -> DataFrame:
         harga="harga",
         first_row_id="row_id",
     )
-    if current is not None:
-        rows = rows.unionByName(current)
+    return merge_states(rows)
+
+
+def merge_states(rows: DataFrame) -> DataFrame:
+    """One row per URL from any number of rows in the form of ``states_of``.
+
+    Each row is the least and the greatest of its advert's sightings, so loads may come in any
+    order and any number of times, and a late row of an old date never replaces a newer state.
+    """
     merged = summarize(
         derive(rows, url_hash="xxhash64(url_listing)"),
         ["url_hash", "url_listing"],

@@ -34,7 +34,8 @@ def with_advert_key(listings: DataFrame) -> DataFrame:
     The key is the trimmed URL or, only where that is blank, the identifying attributes. Rows
     without a URL thus neither match rows with one nor pile up under one empty key.
     """
-    attributes = struct(**{c: finite(c) if c in NUMERIC_COLUMNS else c for c in IDENTIFYING_ATTRIBUTES})
+    # Adding zero turns -0.0 into 0.0, so that equal numbers are also spelt alike.
+    attributes = struct(**{c: f"{finite(c)} + 0.0D" if c in NUMERIC_COLUMNS else c for c in IDENTIFYING_ATTRIBUTES})
     return derive(
         derive(listings, _url=f"coalesce({strip('url_listing')}, '')"),
         _attributes=f"if(_url = '', {attributes}, NULL)",
@@ -48,6 +49,13 @@ def first_sightings(keyed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first_per_key(rows, ADVERT_KEY, arrival_order(rows.columns), copies="count(*)").drop(*ADVERT_KEY)
 
 
+def first_seen_in(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The first row of each advert among the ``new`` listings that the ``old`` ones do not have."""
+    firsts = first_per_key(with_advert_key(new), ADVERT_KEY, arrival_order(new.columns))
+    known = project(with_advert_key(old), old_url="_url", old_attributes="_attributes").distinct()
+    return firsts.join(known, F.expr("_url = old_url AND _attributes <=> old_attributes"), "left_anti").drop(*ADVERT_KEY)
+
+
 def repeats(keyed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ids and ``columns`` of every row but an advert's first, whose ids follow as ``kept_<id>``.
 

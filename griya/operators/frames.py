@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from griya.functions.sql import quoted
 
 LOOKUP_SALTS = 16
+BROADCAST_KEYS = 1_000_000
 
 # Stored bytes that are worth a task of costly row work, and those that Spark gives a task of its own.
 _WORTH_A_TASK_BYTES = 128 * 1024
@@ -102,3 +103,9 @@ def join_uneven(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """
     routed = [derive(side, _route=f"hash({', '.join(on)}) & 1") for side in (rows, table)]
     return routed[0].join(routed[1], [*on, "_route"], how).drop("_route")
+
+
+def broadcast_if_few(keys: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
+    """A table of short keys, fetched and marked for broadcast if it has at most ``most`` rows, else as it is."""
+    fetched = keys.limit(most + 1).toArrow()
+    return F.broadcast(keys.sparkSession.createDataFrame(fetched, keys.schema)) if fetched.num_rows <= most else keys

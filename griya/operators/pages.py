@@ -1,7 +1,7 @@
 """Stored search pages: what each one is, what it holds, and whether a crawl may use it.
 
-A page that was delivered twice has the same ``fetch_id`` and equal values. Copies are removed
-after the HTML has been read, so that the HTML of a large archive is never shuffled.
+A page that was delivered twice has the same ``fetch_id`` and equal values. ``without_copies``
+shuffles just those pages, so the HTML of a large archive stays where it lies.
 """
 
 import re
@@ -14,8 +14,8 @@ from griya.functions.advert_fields import ALL_PATHS
 from griya.functions.sql import first_label, let, literal, lookup
 from griya.functions.text import contains_any, lowered
 from griya.market import CrawlDefaults, Portal
-from griya.operators.adverts import accept_repeated_json_keys, listing_of
-from griya.operators.frames import derive, keep_where, look_up, project, spread, summarize
+from griya.operators.adverts import listing_of
+from griya.operators.frames import broadcast_if_few, derive, keep_where, look_up, project, spread, summarize
 from griya.operators.ranking import BLOCK_ROWS, number_rows, running_total
 
 # How the portal shows that it has shut the collector out: HTTP statuses and words in the title.
@@ -29,6 +29,13 @@ TAGS = ("district", "search_region", "region_ord", "slot", "page_number")
 _CRAWL_POSITION = f"struct({', '.join(CRAWL_ORDER)})"
 
 
+def without_copies(pages: DataFrame) -> DataFrame:
+    """Each page once. The repeated ones are found by their ids alone."""
+    repeated = broadcast_if_few(summarize(pages, ["fetch_id"], n="count(*)").where("n > 1").select("fetch_id"))
+    copies = pages.join(repeated, "fetch_id", "left_semi")
+    return pages.join(repeated, "fetch_id", "left_anti").unionByName(copies.dropDuplicates(["fetch_id"]))
+
+
 def describe(pages: DataFrame, portal: Portal) -> DataFrame:
     """Add the search that requested each page (``TAGS``, null if unknown) and its ``verdict``.
 
@@ -65,7 +72,7 @@ def with_crawl_rank(pages: DataFrame) -> DataFrame:
 
 def reassemble_payloads(pages: DataFrame) -> DataFrame:
     """One row per distinct page: its ``payload`` and the numbers of ``chunks`` and ``bad_chunks``."""
-    found = project(spread(pages), "fetch_id", raw=payloads.raw_chunks("html"))
+    found = project(spread(without_copies(pages)), "fetch_id", raw=payloads.raw_chunks("html"))
     decoded = derive(found, texts=f"transform(raw, chunk -> {payloads.unescaped('chunk')})")
     return project(
         decoded,
@@ -73,13 +80,12 @@ def reassemble_payloads(pages: DataFrame) -> DataFrame:
         chunks="size(raw)",
         bad_chunks="size(filter(texts, text -> text IS NULL))",
         payload="array_join(zip_with(texts, raw, (text, chunk) -> coalesce(text, chunk)), '')",
-    ).distinct()
+    )
 
 
 def explode_adverts(pages: DataFrame) -> DataFrame:
     """One row per advert object in each distinct page, with its ``position`` from 1, slug, title and JSON."""
-    accept_repeated_json_keys(pages.sparkSession)
-    joined = project(spread(pages), "fetch_id", payload=payloads.payload("html")).distinct()
+    joined = project(spread(without_copies(pages)), "fetch_id", payload=payloads.payload("html"))
     found = joined.selectExpr("fetch_id", f"posexplode({payloads.embedded_adverts('payload')}) AS (place, object)")
     return project(
         derive(found, heading=js.fields("object.advert", "slug", "title")),
@@ -96,7 +102,6 @@ def read_listings(pages: DataFrame, portal: Portal) -> DataFrame:
 
     A refused advert is a null in the array, so positions stay as on the page. Only usable pages are read.
     """
-    accept_repeated_json_keys(pages.sparkSession)
     tagged = keep_where(describe(spread(pages), portal), "district IS NOT NULL")
     objects = payloads.embedded_adverts(payloads.payload("if(verdict = 'usable', html, NULL)"))
     listing = let("advert", js.fields("object.advert", *ALL_PATHS), listing_of("advert", "object.source", portal))

@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from griya.functions.numbers import is_finite
 from griya.functions.sql import any_of, array, literal
 from griya.operators.frames import derive, small_table, summarize
+from griya.schema import DataError
 
 BUCKETS = 16_384
 
+# The buckets that hold wanted ranks are fetched and broadcast, so their number is checked.
+MAX_OPEN_BUCKETS = 200_000
+
 # Where a sketch is asked for instead, its rank error is at most the inverse of this.
 SKETCH_ACCURACY = 10_000
 
@@ -106,7 +110,11 @@ def _buckets_with_wanted_ranks(bucketed: DataFrame, fractions: Sequence[float])
     )
     positions = [f"{literal(float(fraction))} * (total - 1)" for fraction in fractions]
     wanted = placed.where(any_of(f"(through > floor({at}) AND through - n <= ceil({at}))" for at in positions))
-    return wanted.selectExpr("grp", "measure", "low", "high", "through - n AS skipped", "through", "total").collect()
+    described = wanted.selectExpr("grp", "measure", "low", "high", "through - n AS skipped", "through", "total")
+    found = described.take(MAX_OPEN_BUCKETS + 1)
+    if len(found) > MAX_OPEN_BUCKETS:
+        raise DataError("There are too many groups for exact quantiles; use percentile_approx per group.")
+    return found
 
 
 def _wanted_ranks(bucket: Row, fractions: Sequence[float]) -> set[int]:

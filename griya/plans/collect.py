@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from griya import surabaya
 from griya.market import CrawlDefaults, Portal
 from griya.operators import admission, pages, quotas
-from griya.operators.frames import project, stack, summarize
+from griya.operators.frames import broadcast_if_few, project, stack, summarize
 from griya.schema import LISTING_COLUMNS, DataError
 from griya.sources.scratch import materialize
 from griya.sources.workspace import Workspace
 
-_STATE_COLUMNS = ("snapshot_id", "snapshot_date", "url_listing", "wilayah_scraping")
+_STATE_COLUMNS = ("snapshot_id", "url_listing", "wilayah_scraping")
 
 
 @dataclass(frozen=True)
@@ -48,21 +48,27 @@ def plan_collection(
 ) -> Collection:
     """Work out what the pages add to the ``stored`` listings, without storing anything.
 
-    The HTML is read once, where it lies; all later steps work on the extracted listings.
+    The HTML is read once, where it lies; all later steps work on the extracted listings, and on
+    the stored URLs of just those snapshots that have pages.
     """
-    distinct = materialize(pages.read_listings(page_log, portal).dropDuplicates(["fetch_id"]))
+    distinct = materialize(pages.read_listings(pages.without_copies(page_log), portal))
     states = quotas.snapshot_states(settings, stored, portal, page_log, defaults)
     judged = pages.with_kept(distinct, settings, defaults)
     listings = pages.explode_listings(judged.where("kept"), "page_number", "slot", "region_ord")
-    return Collection(judged, admission.admit_new(listings, stored, states, [*pages.CRAWL_ORDER, "position"]))
+    resumed = stored.join(broadcast_if_few(distinct.select("snapshot_id").distinct()), "snapshot_id", "left_semi")
+    return Collection(judged, admission.admit_new(listings, resumed, states, [*pages.CRAWL_ORDER, "position"]))
 
 
-def stored_listings(workspace: Workspace, earlier: DataFrame | None) -> DataFrame:
-    """What the snapshots hold: the workspace's own store, and listings collected ``earlier`` elsewhere."""
-    own = workspace.snapshots.read()
+def stored_listings(workspace: Workspace, earlier: DataFrame | None, only: str | None = None) -> DataFrame:
+    """What the snapshots hold: the workspace's own store, and listings collected ``earlier`` elsewhere.
+
+    ``only`` is a condition on ``snapshot_id``. Just the own store fixes the date of an unlisted snapshot.
+    """
+    own = workspace.snapshots.read_snapshots(only) if only else workspace.snapshots.read()
     if earlier is not None and tuple(c for c in earlier.columns if c in LISTING_COLUMNS) != LISTING_COLUMNS:
         raise DataError(f"To be resumed, stored listings need the columns {', '.join(LISTING_COLUMNS)} in this order.")
-    return stack(rows.select(*_STATE_COLUMNS) for rows in (own, earlier) if rows is not None)
+    others = [] if earlier is None else [earlier.where(only or "true").select(*_STATE_COLUMNS)]
+    return stack([own.select(*_STATE_COLUMNS, "snapshot_date"), *others])
 
 
 def collect(

@@ -3,16 +3,34 @@
 from pyspark.sql import DataFrame
 
 from griya.ml.metrics import upsert_version
-from griya.operators.current_listings import merge_sightings
+from griya.operators.current_listings import merge_states, states_of
 from griya.sources.workspace import HISTORY, Workspace
 
 CURRENT_LISTINGS = "listings"
 
+# Deltas are folded into the base once they hold this many times its rows.
+_COMPACT_FROM = 2
+
 
 def load_sightings(load: DataFrame, output_dir: str) -> DataFrame:
-    """Merge dated listings into the table of current adverts, and return that table."""
-    store = Workspace(load.sparkSession, output_dir).current
-    store.publish({CURRENT_LISTINGS: merge_sightings(store.read_if_present(CURRENT_LISTINGS), load)})
+    """Merge dated listings into the table of current adverts, and return that table.
+
+    A load is stored as a delta beside the base table, and readers merge both. Now and then all is
+    compacted into a new base, so the rows written stay in proportion to the rows loaded. Merging a
+    row twice changes nothing, so a load that stopped half way can simply be repeated.
+    """
+    spark = load.sparkSession
+    store = Workspace(spark, output_dir).current
+    base = store.read_if_present(CURRENT_LISTINGS)
+    current = states_of(load)
+    if base is not None:
+        folder = f"{store.latest_folder()}/deltas"
+        current.write.mode("append").parquet(folder)
+        deltas = spark.read.schema(base.schema).parquet(folder)
+        current = merge_states(base.unionByName(deltas))
+        if deltas.count() < _COMPACT_FROM * base.count():
+            return current
+    store.publish({CURRENT_LISTINGS: current})
     return store.read(CURRENT_LISTINGS)
 
 

@@ -6,13 +6,14 @@ from griya.operators import admission, adverts
 from griya.operators.frames import keep_where, spread
 from griya.queries.inputs import scratch_workspace
 from griya.schema import COORDINATES, COUNTS, FACILITIES
+from griya.session import ready_for_adverts
 from griya.sources.scratch import materialize
 from griya.sources.tables import read_table
 from griya.surabaya import PORTAL
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "listing_objects"), "object_id")
+    return spread(read_table(ready_for_adverts(spark), data_dir, "listing_objects"), "object_id")
 
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:

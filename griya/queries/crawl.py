@@ -6,20 +6,26 @@ from griya.operators import admission, pages, quotas
 from griya.operators.frames import project
 from griya.plans import collect
 from griya.queries.inputs import scratch_workspace
+from griya.session import ready_for_adverts
 from griya.sources.scratch import materialize
 from griya.sources.tables import read_as_stored, read_portal, read_table
 
 
+def _page_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(ready_for_adverts(spark), data_dir, "page_log")
+
+
 def _crawl_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("page_log", "crawl_snapshots", "portal_listings")]
+    others = (read_table(spark, data_dir, name) for name in ("crawl_snapshots", "portal_listings"))
+    return [_page_log(spark, data_dir), *others]
 
 
 def _described_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.describe(read_table(spark, data_dir, "page_log"), read_portal(spark, data_dir))
+    return pages.describe(_page_log(spark, data_dir), read_portal(spark, data_dir))
 
 
 def _pages_with_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.read_listings(read_table(spark, data_dir, "page_log"), read_portal(spark, data_dir))
+    return pages.read_listings(pages.without_copies(_page_log(spark, data_dir)), read_portal(spark, data_dir))
 
 
 def tag_pages_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +41,22 @@ def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reassemble_page_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's data payload, joined from its unescaped script chunks."""
-    return pages.reassemble_payloads(read_table(spark, data_dir, "page_log"))
+    return pages.reassemble_payloads(_page_log(spark, data_dir))
 
 
 def explode_embedded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intact advert object embedded in a page, as JSON, with its slug and title."""
-    return pages.explode_adverts(read_table(spark, data_dir, "page_log"))
+    return pages.explode_adverts(_page_log(spark, data_dir))
 
 
 def extract_page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backfill: the accepted listings of all usable pages, without quotas or page limits."""
-    return pages.explode_listings(_pages_with_listings(spark, data_dir)).distinct()
+    return pages.explode_listings(_pages_with_listings(spark, data_dir))
 
 
 def trim_exhausted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that a crawl may use: up to its page cap, three misses in a row, or its first block."""
-    distinct = materialize(_pages_with_listings(spark, data_dir).drop("listings").distinct())
+    distinct = materialize(_pages_with_listings(spark, data_dir).drop("listings"))
     kept = pages.with_kept(distinct, read_table(spark, data_dir, "crawl_snapshots")).where("kept")
     return project(kept, "fetch_id", "snapshot_id", "district", "page_number", "raw_listings", miss="raw_listings = 0")
 
@@ -76,7 +82,7 @@ def quota_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection job: resumes each snapshot from the stored pages and returns the listings it appends."""
     return collect.collect(
-        read_table(spark, data_dir, "page_log"),
+        _page_log(spark, data_dir),
         read_table(spark, data_dir, "crawl_snapshots"),
         scratch_workspace(spark).root,
         earlier=read_as_stored(spark, data_dir, "portal_listings"),

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Lets the last of two equal keys in a JSON object count; by default Spark refuses the whole object.
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -16,6 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    _REPEATED_JSON_KEYS: "true",
 }
 MAX_CONCURRENT_ACTIONS = 12
 
@@ -26,6 +30,12 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ready_for_adverts(spark: SparkSession) -> SparkSession:
+    """Give a session from elsewhere the one setting on which the reading of JSON adverts depends."""
+    spark.conf.set(_REPEATED_JSON_KEYS, SETTINGS[_REPEATED_JSON_KEYS])
+    return spark
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run actions that launch Spark jobs at the same time, and return their results in order.
 

@@ -1,11 +1,12 @@
 """The append-only store of collected listings, with one folder per snapshot date."""
 
+import datetime
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.functions.sql import literal
-from griya.operators.frames import small_table
+from griya.operators.frames import small_table, stack
 from griya.schema import LISTING_TYPES, DataError, ddl
 from griya.sources import files
 
@@ -16,7 +17,10 @@ ROW_KEYS = {"row_id": "bigint", "snapshot_id": "bigint"}
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """Parquet files with the ``keys`` and then the listing columns in their standard order."""
+    """Parquet files with the ``keys`` and then the listing columns in their standard order.
+
+    An index beside them lists the dates of each snapshot, so that one can be read without the others.
+    """
 
     spark: SparkSession
     root: str
@@ -26,6 +30,14 @@ class SnapshotStore:
     def _file_types(self) -> dict[str, str]:
         return {**self.keys, **LISTING_TYPES}
 
+    @property
+    def _index(self) -> str:
+        return f"{self.root}/_index/dates"
+
+    def folder_of(self, date: datetime.date | str) -> str:
+        """Where the rows of one date are kept."""
+        return f"{self.root}/snapshot_date={date}"
+
     def _date_folders(self) -> list[str]:
         names = files.list_names(self.spark, self.root)
         return [f"{self.root}/{name}" for name in names if name.startswith("snapshot_date=")]
@@ -45,22 +57,41 @@ class SnapshotStore:
         """Add rows under their own dates, leaving those already stored untouched.
 
         Rebalancing gives each date few, well-sized files, and splits a crowded date among tasks.
+        ``listings`` is read twice: the index comes first, so it never lacks a stored row's date.
         """
         self.check_columns()
+        indexed = [listings] if files.exists(self.spark, f"{self._index}/_SUCCESS") else [listings, self.read()]
+        entries = stack(rows.selectExpr("bigint(snapshot_id) AS snapshot_id", "snapshot_date") for rows in indexed)
+        entries.distinct().write.mode("append").parquet(self._index)
         typed = [f"cast({name} AS {kind}) AS {name}" for name, kind in self._file_types.items()]
         rows = listings.selectExpr(*typed, "snapshot_date").hint("rebalance", "snapshot_date")
         rows.write.mode("append").partitionBy("snapshot_date").parquet(self.root)
 
     def read(self) -> DataFrame:
         """All stored rows; none if nothing has been appended yet."""
-        types = {**self.keys, "snapshot_date": "date", **LISTING_TYPES}
-        if not self._date_folders():
-            return small_table(self.spark, [], ddl(types))
-        return self.spark.read.schema(ddl(types)).parquet(self.root).select(*types)
+        return self._read_folders([self.root] if self._date_folders() else [])
+
+    def read_dates(self, dates: Iterable[datetime.date]) -> DataFrame:
+        """The rows of some dates. The other dates' folders are not even listed."""
+        return self._read_folders([folder for folder in map(self.folder_of, dates) if files.exists(self.spark, folder)])
+
+    def read_snapshots(self, condition: str) -> DataFrame:
+        """The rows whose ``snapshot_id`` meets ``condition``, from the folders of just their dates."""
+        if not files.exists(self.spark, f"{self._index}/_SUCCESS"):
+            return self.read().where(condition)
+        index = self.spark.read.schema("snapshot_id bigint, snapshot_date date").parquet(self._index)
+        dates = index.where(condition).select("snapshot_date").distinct().collect()
+        return self.read_dates(date for (date,) in dates).where(condition)
 
     def read_latest(self) -> DataFrame:
-        """The rows of the newest snapshot date. The other dates' files are not opened."""
+        """The rows of the newest snapshot date."""
         newest = max(self._date_folders(), default=None)
         if newest is None:
             raise FileNotFoundError(f"{self.root} holds no snapshot; collect listings first.")
-        return self.read().where(f"snapshot_date = {literal(newest.rpartition('=')[2])}")
+        return self._read_folders([newest])
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        types = {**self.keys, "snapshot_date": "date", **LISTING_TYPES}
+        if not folders:
+            return small_table(self.spark, [], ddl(types))
+        return self.spark.read.schema(ddl(types)).option("basePath", self.root).parquet(*folders).select(*types)

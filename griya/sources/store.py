@@ -53,10 +53,9 @@ class VersionedFolder:
         raise FileNotFoundError(f"Nothing has been committed to {self.root}.")
 
     @contextmanager
-    def new_version(self, number: int | None = None) -> Iterator[str]:
+    def new_version(self) -> Iterator[str]:
         """A folder to fill, which is committed if the block ends without an error."""
-        number = self.latest_number() + 1 if number is None else number
-        folder = f"{self.root}/{number:010d}/{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{self.latest_number() + 1:010d}/{uuid.uuid4().hex[:12]}"
         yield folder
         files.write_text(self.spark, f"{folder}/{_COMMIT_MARK}", "")
 
@@ -64,9 +63,9 @@ class VersionedFolder:
 class TableStore(VersionedFolder):
     """Named Parquet tables; an update replaces those it names and keeps the others."""
 
-    def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Write ``tables`` as one update, so that readers see all of them or none."""
-        with self.new_version(number) as folder:
+        with self.new_version() as folder:
             writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
             concurrently(self.spark, writes)
             schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
@@ -86,19 +85,11 @@ class TableStore(VersionedFolder):
             return [self._read(schemas[name], f"{folder}/{name}") for name in names]
         raise FileNotFoundError(f"{self.root} holds no table {' and '.join(names)}.")
 
-    def read_every_version(self, name: str) -> DataFrame:
-        """All versions of a table stacked, for stores in which each update adds a batch of rows."""
-        updates = list(self._updates_with(name))
-        if not updates:
-            raise FileNotFoundError(f"{self.root} holds no table {name}.")
-        _, newest_schemas = updates[0]
-        return self._read(newest_schemas[name], *(f"{folder}/{name}" for folder, _ in updates))
-
     def _updates_with(self, *names: str) -> Iterator[tuple[str, dict]]:
         for _, folder in self.versions():
             schemas = json.loads(files.read_text(self.spark, f"{folder}/{_SCHEMAS}"))
             if all(name in schemas for name in names):
                 yield folder, schemas
 
-    def _read(self, schema: dict, *paths: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+    def _read(self, schema: dict, path: str) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(path)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.operators.datasets import DatasetPair
-from griya.sources import files
+from griya.sources import csv_folders, files
 from griya.sources.snapshots import SnapshotStore
 from griya.sources.store import TableStore
 from griya.sources.tables import read_as_stored, table_path
@@ -18,17 +18,17 @@ MODEL, PARAMETER, DATA, IMPORTANCE, HISTORY = RESULT_TABLES = ("Model", "Paramet
 class ResultStore(TableStore):
     """A store that holds nothing but the ``RESULT_TABLES``."""
 
-    def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
         if unknown := sorted(set(tables) - set(RESULT_TABLES)):
             raise ValueError(f"Unknown result tables {unknown}; choose from {RESULT_TABLES}.")
-        super().publish(tables, number)
+        super().publish(tables)
 
 
 class Quarantine(TableStore):
     """A store for rows that were set aside. They are sparse in their source, so they are packed into few files."""
 
-    def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
-        super().publish({name: rows.hint("rebalance") for name, rows in tables.items()}, number)
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        super().publish({name: rows.hint("rebalance") for name, rows in tables.items()})
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,11 @@ class Workspace:
         """The result tables."""
         return ResultStore(self.spark, f"{self.root}/results")
 
+    @property
+    def score_folder(self) -> str:
+        """The cross-validation scores of the candidates tried so far."""
+        return f"{self.root}/scores"
+
     @property
     def model_folder(self) -> str:
         """Where the boosted model on engineered features is saved."""
@@ -75,7 +80,14 @@ class Workspace:
 
 
 def read_datasets(spark: SparkSession, folder: str) -> DatasetPair:
-    """The pair last published to a dataset store, or a data folder's two ``*_dataset`` tables."""
+    """The pair in ``folder``: two ``*_dataset`` tables, CSV, or what was last published to a dataset store.
+
+    A CSV pair is two folders named ``baseline`` and ``engineered``, or two ``.csv`` files named so.
+    """
+    for ending in ("", ".csv"):
+        if files.exists(spark, f"{folder}/baseline{ending}"):
+            paths = (f"{folder}/{name}{ending}" for name in DatasetPair._fields)
+            return DatasetPair(*(csv_folders.read_dataset(spark, path) for path in paths))
     if files.exists(spark, table_path(folder, "baseline_dataset")):
         return DatasetPair(*(read_as_stored(spark, folder, f"{name}_dataset") for name in DatasetPair._fields))
     return DatasetPair(*TableStore(spark, folder).read_together(*DatasetPair._fields))

@@ -1,17 +1,21 @@
 """Streams of search pages: ingest under quotas, and the health of the crawl."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from griya import surabaya
 from griya.market import CrawlDefaults, Portal
 from griya.operators import admission, pages, quotas
-from griya.operators.frames import derive, summarize
+from griya.operators.frames import derive, project, summarize
 from griya.plans.collect import stored_listings
+from griya.sources.scratch import materialize
 from griya.sources.workspace import Workspace
-from griya.streaming.runner import Stream, append_batches, for_each_batch
-from griya.streaming.state import first_arrivals
+from griya.streaming.runner import Stream, append_to_files, for_each_batch
 
 _VERDICTS = ("usable", "mismatched", "blocked")
+_LISTED_SNAPSHOTS = 10_000
 
 
 def ingest_batch(
@@ -26,16 +30,22 @@ def ingest_batch(
 
     The store is the only state. Each listing that was not admitted found its URL taken or its
     region full, and neither is ever undone, so a replayed batch or a repeated page adds nothing.
-    Only the batch's range of snapshots is read back, through a filter that reaches the scans.
+    Only the batch's own snapshots are read back, and only the folders of their dates.
     """
-    first, last = batch.selectExpr("min(snapshot_id)", "max(snapshot_id)").first()
-    if first is None:
-        return
-    in_batch = f"snapshot_id BETWEEN {first} AND {last}"
-    stored = stored_listings(workspace, earlier).where(in_batch)
+    in_batch = _snapshots_of(batch)
+    stored = stored_listings(workspace, earlier, only=in_batch)
     states = quotas.snapshot_states(settings.where(in_batch), stored, portal, batch, defaults)
     listings = pages.explode_listings(pages.read_listings(batch, portal))
-    workspace.snapshots.append(admission.admit_new(listings, stored, states, ["fetch_id", "position"]))
+    workspace.snapshots.append(materialize(admission.admit_new(listings, stored, states, ["fetch_id", "position"])))
+
+
+def _snapshots_of(batch: DataFrame) -> str:
+    """A condition that scans can apply: the batch's snapshot ids, or their range if they are very many."""
+    ids = batch.selectExpr("string(snapshot_id)").distinct().take(_LISTED_SNAPSHOTS + 1)
+    if len(ids) <= _LISTED_SNAPSHOTS:
+        return f"snapshot_id IN ({', '.join(snapshot for (snapshot,) in ids if snapshot) or 'NULL'})"
+    first, last = batch.selectExpr("min(snapshot_id)", "max(snapshot_id)").first()
+    return f"snapshot_id BETWEEN {first} AND {last}"
 
 
 def ingest(
@@ -52,18 +62,24 @@ def ingest(
     writer = for_each_batch(
         page_log, output_dir, lambda batch, _: ingest_batch(batch, settings, workspace, earlier, portal, defaults)
     )
-    return Stream(writer, workspace.snapshots.read)
+    return Stream(workspace.spark, writer, workspace.snapshots.read)
 
 
-def _count_by_hour(fetches: DataFrame) -> DataFrame:
-    utc_hour = "timestamp_seconds(unix_seconds(fetched_at) - pmod(unix_seconds(fetched_at), 3600))"
-    return summarize(
-        derive(fetches, hour_start=utc_hour),
-        ["hour_start"],
-        fetched="count(*)",
-        **{verdict: f"count_if(verdict = '{verdict}')" for verdict in _VERDICTS},
-        first_block_at="min(fetched_at) FILTER (WHERE verdict = 'blocked')",
+def _partial_counts(fetches: DataFrame) -> DataFrame:
+    """Counts per hour within each task's rows. An aggregate would wait for a watermark and drop late pages."""
+    flagged = project(
+        fetches,
+        hour="unix_seconds(fetched_at) - pmod(unix_seconds(fetched_at), 3600)",
+        **{verdict: f"bigint(verdict = '{verdict}')" for verdict in _VERDICTS},
+        blocked_at="if(verdict = 'blocked', unix_micros(fetched_at), NULL)",
     )
+    aggregates, names = [*((verdict, "sum") for verdict in _VERDICTS), ("blocked_at", "min")], flagged.columns
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by("hour").aggregate(aggregates).rename_columns(names).to_batches()
+
+    return flagged.mapInArrow(count, flagged.schema)
 
 
 def page_health(page_log: DataFrame, output_dir: str, portal: Portal = surabaya.PORTAL) -> Stream:
@@ -73,6 +89,15 @@ def page_health(page_log: DataFrame, output_dir: str, portal: Portal = surabaya.
     So a page counts once and in its own hour, however late it comes.
     """
     judged = pages.describe(page_log, portal).select("fetch_id", "fetched_at", "verdict")
-    counts = append_batches(first_arrivals(judged, ["fetch_id"], ["fetched_at"]), output_dir, _count_by_hour)
-    totals = {name: f"sum({name})" for name in ("fetched", *_VERDICTS)} | {"first_block_at": "min(first_block_at)"}
-    return Stream(counts.writer, lambda: summarize(counts.result(), ["hour_start"], **totals))
+    counts = append_to_files(_partial_counts(judged.dropDuplicates(["fetch_id"])), output_dir)
+
+    def result() -> DataFrame:
+        return summarize(
+            derive(counts.result(), hour_start="timestamp_seconds(hour)"),
+            ["hour_start"],
+            fetched=f"sum({' + '.join(_VERDICTS)})",
+            **{verdict: f"sum({verdict})" for verdict in _VERDICTS},
+            first_block_at="timestamp_micros(min(blocked_at))",
+        )
+
+    return Stream(counts.spark, counts.writer, result)

@@ -13,7 +13,7 @@ from griya.operators.feeds import arrival_order, as_feed
 from griya.operators.outliers import Fences
 from griya.plans.score import price_listings
 from griya.schema import id_columns
-from griya.streaming.runner import Stream, append_batches, append_to_files
+from griya.streaming.runner import Stream, append_to_files
 from griya.streaming.state import first_arrivals
 
 
@@ -21,7 +21,7 @@ def deduplicate(listings: DataFrame, output_dir: str, columns: Sequence[str]) ->
     """Pass on the ids and ``columns`` of each advert's first sighting among typed listings."""
     keyed = with_advert_key(listings).select(*ADVERT_KEY, *id_columns(listings.columns), *columns)
     firsts = first_arrivals(keyed, ADVERT_KEY, arrival_order(listings.columns))
-    return append_batches(firsts.drop(*ADVERT_KEY), output_dir)
+    return append_to_files(firsts.drop(*ADVERT_KEY), output_dir)
 
 
 def clean(listings: DataFrame, feed: str, fences: Fences, output_dir: str, city: City = surabaya.CITY) -> Stream:

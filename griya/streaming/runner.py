@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from griya.sources.store import TableStore
+from griya.streaming.state import state_on_disk
 
 _ROWS = "rows"
 
@@ -20,16 +20,20 @@ _ROWS = "rows"
 class Stream:
     """A stream that is ready to start, and the way to read what it has put out so far."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run in the background until stopped."""
-        return self.writer.trigger(processingTime=every).start()
+        with state_on_disk(self.spark):
+            return self.writer.trigger(processingTime=every).start()
 
     def catch_up(self) -> None:
         """Process everything that has been delivered so far, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        with state_on_disk(self.spark):
+            query = self.writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def watch(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
@@ -43,28 +47,12 @@ def _resumable(rows: DataFrame, output_dir: str) -> DataStreamWriter:
 
 
 def for_each_batch(rows: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that passes each batch's new or changed rows to ``handle``, which must tolerate a replay."""
-    return _resumable(rows, output_dir).outputMode("update").foreachBatch(handle)
+    """A writer that passes each batch to ``handle``, which must tolerate a replay."""
+    return _resumable(rows, output_dir).foreachBatch(handle)
 
 
 def append_to_files(rows: DataFrame, output_dir: str) -> Stream:
-    """Append a stateless stream to a Parquet table."""
-    table = f"{output_dir}/{_ROWS}"
+    """Append a stream to a Parquet table, whose own log makes each batch count exactly once."""
+    spark, table = rows.sparkSession, f"{output_dir}/{_ROWS}"
     writer = _resumable(rows, output_dir).format("parquet").option("path", table)
-    return Stream(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
-
-
-def append_batches(
-    rows: DataFrame, output_dir: str, condense: Callable[[DataFrame], DataFrame] = lambda batch: batch
-) -> Stream:
-    """Commit what a stateful stream emits, after ``condense``, as one version of a store per batch."""
-    store = TableStore(rows.sparkSession, f"{output_dir}/batches")
-
-    def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if store.committed_folder(batch_id) is None:
-            store.publish({_ROWS: condense(batch)}, batch_id)
-        else:
-            # The output is there already, but the state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    return Stream(for_each_batch(rows, output_dir, commit_once), lambda: store.read_every_version(_ROWS))
+    return Stream(spark, writer, lambda: spark.read.schema(rows.schema).parquet(table))

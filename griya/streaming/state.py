@@ -1,10 +1,13 @@
 """Remembering which keys a stream has seen."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.operators.frames import derive, first_per_key
+from griya.operators.frames import derive
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = {
@@ -13,21 +16,41 @@ STATE_ON_DISK = {
 }
 
 
-def prefer_state_on_disk(spark: SparkSession) -> None:
-    """On a cluster, use RocksDB unless a state store was chosen: keys that never expire outgrow any heap."""
-    if not spark.sparkContext.master.startswith("local") and spark.conf.get(STATE_STORE_SETTING, None) is None:
-        for setting, value in STATE_ON_DISK.items():
-            spark.conf.set(setting, value)
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block use RocksDB, unless a state store was chosen: lasting keys outgrow any heap.
+
+    A stream copies the session's settings when it starts, so the session itself is left as it was.
+    """
+    unset = [setting for setting in STATE_ON_DISK if spark.conf.get(setting, None) is None]
+    lent = unset if STATE_STORE_SETTING in unset else []
+    for setting in lent:
+        spark.conf.set(setting, STATE_ON_DISK[setting])
+    try:
+        yield
+    finally:
+        for setting in lent:
+            spark.conf.unset(setting)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """In update mode, each key's first row in ``order``, emitted by the batch that first has the key.
+    """Each key's first row in ``order`` within the batch that first has the key. No key is ever forgotten.
 
-    ``dropDuplicates`` would keep an arbitrary row of that batch and shuffle every copy of a hot key
-    to one task. An aggregate does neither. It also keeps the times of the first and the latest
-    batch with the key, which are equal only while the key is new. No key is ever forgotten.
+    The state holds a digest per key and nothing else. ``dropDuplicates`` alone would keep an arbitrary
+    row of a batch and send every copy of a hot key to one task, so each batch is first reduced to one
+    row per key: within the tasks that read it, and then within buckets of keys.
     """
-    prefer_state_on_disk(stream.sparkSession)
-    timed = derive(stream, _batch_time="current_timestamp()")
-    firsts = first_per_key(timed, keys, order, _since="min(_batch_time)", _until="max(_batch_time)")
-    return firsts.where("_since = _until").select(*stream.columns)
+    terms = {f"_order_{i}": term for i, term in enumerate(order)}
+    keyed = derive(stream, _key=f"unhex(sha2(to_json(struct({', '.join(keys)})), 256))", **terms)
+    sort_keys = [(name, "ascending") for name in terms]
+
+    def firsts(rows: pa.Table) -> pa.Table:
+        ordered = rows.sort_by(sort_keys)
+        return ordered.take(pc.index_in(pc.unique(ordered["_key"]), ordered["_key"]))
+
+    def firsts_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(firsts, batches)
+
+    buckets = 4 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reduced = derive(keyed.mapInArrow(firsts_per_batch, keyed.schema), _bucket=f"pmod(xxhash64(_key), {buckets})")
+    return reduced.groupBy("_bucket").applyInArrow(firsts, reduced.schema).dropDuplicates(["_key"]).select(*stream.columns)

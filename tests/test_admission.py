@@ -72,3 +72,16 @@ def test_the_first_regions_take_the_remainder_of_a_target(spark):
     assert dict(quotas.shortfalls(states).select("search_region", "quota").collect()) == dict(
         zip(PORTAL.regions, [3, 3, 2, 2, 2])
     )
+
+
+def test_a_large_snapshot_does_not_make_the_others_iterate(spark, monkeypatch):
+    iterated, first_per_key = set(), admission.first_per_key
+
+    def noting(rows, *arguments):
+        iterated.update(row.snapshot_id for row in rows.collect())
+        return first_per_key(rows, *arguments)
+
+    monkeypatch.setattr(admission, "first_per_key", noting)
+    candidates = [candidate(i, max(0, i - 49), "A", str(i), room=3) for i in range(60)]
+    assert admitted(spark, candidates, walk_rows=10) == one_at_a_time(candidates)
+    assert iterated == {0}

@@ -59,7 +59,14 @@ def test_prices(objects):
         '"Hubungi agen"': None,
         '"Rp 0"': 0,
         "750000000": 750_000_000,
-        "7500.50": 750_050,
+        "7500.50": 75_005,
+        "5.0": 50,
+        "1e9": 10_000_000_000,
+        "0.0001": 1,
+        "0.000025": 25,
+        "1e16": 1,
+        "1.25e16": 125,
+        "100000000000000000000": None,
         "0": None,
         "{}": None,
         "[5]": None,

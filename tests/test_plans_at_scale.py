@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from griya.operators import admission, duplicates
+from griya.operators import admission, duplicates, pages
 from griya.operators.feeds import as_feed
-from griya.operators.frames import derive, look_up, summarize
+from griya.operators.frames import broadcast_if_few, derive, join_uneven, look_up, summarize
 from griya.queries import adverts, audits, cleaning, crawl, features
 from griya.sources.tables import read_table
 from tests.support import plan_of
@@ -88,3 +88,29 @@ def test_the_check_for_seen_urls_splits_a_hot_advert(spark, configure):
     unseen = admission.drop_seen(incoming, incoming.where("id >= 60000"))
     assert unseen.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(unseen)
+
+
+def test_a_join_after_an_aggregate_splits_a_hot_key(spark, configure):
+    configure(AS_IF_LARGE)
+    rows = spark.range(100_000, numPartitions=8).selectExpr("id", "if(hash(id) > 0, 0, id) AS key")
+    joined = join_uneven(rows, summarize(rows, ["key"], n="count(*)"), ["key"], "left")
+    assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_keys_are_broadcast_only_up_to_the_limit(spark, configure):
+    configure(AS_IF_LARGE)
+    joins = [spark.range(9).join(broadcast_if_few(spark.range(5), most), "id") for most in (5, 4)]
+    assert ["Broadcast" in plan_of(joined) for joined in joins] == [True, False]
+
+
+def test_the_quota_sample_reads_the_archive_once(spark, tiny_dir):
+    assert plan_of(crawl.quota_sample(spark, tiny_dir)).count("FileScan") == 1
+
+
+def test_only_repeated_pages_are_shuffled(spark, small_dir):
+    page_log = read_table(spark, small_dir, "page_log")
+    once = pages.without_copies(page_log)
+    single_pages, copies = plan_of(once).split("Exchange hashpartitioning")
+    assert "LeftAnti" in single_pages and "LeftSemi" in copies
+    assert once.count() == page_log.distinct().count() < page_log.count()

@@ -48,12 +48,15 @@ def test_appends_keep_earlier_rows_under_their_own_dates(spark, tmp_path):
     assert store.read().count() == 0
     store.append(table(spark, "portal_listings", []))
     for row_id, day in enumerate([12, 5, 12]):
-        listing = {"row_id": row_id, "snapshot_date": datetime.date(2026, 1, day)}
+        listing = {"row_id": row_id, "snapshot_id": row_id, "snapshot_date": datetime.date(2026, 1, day)}
         store.append(table(spark, "portal_listings", [listing]))
     folders = sorted(path.name for path in Path(store.root).iterdir() if path.is_dir())
-    assert folders == ["snapshot_date=2026-01-05", "snapshot_date=2026-01-12"]
+    assert folders == ["_index", "snapshot_date=2026-01-05", "snapshot_date=2026-01-12"]
     assert column(store.read(), "row_id") == [0, 1, 2]
     assert column(store.read_latest(), "row_id") == [0, 2]
+    late = store.read_snapshots("snapshot_id IN (1, 9)")
+    assert column(late, "row_id") == [1]
+    assert all("snapshot_date=2026-01-05" in path for path in late.inputFiles())
 
 
 @pytest.mark.parametrize("subfolder", ["snapshot_date=2026-01-05", "other"])
@@ -71,6 +74,17 @@ def test_current_listings_do_not_depend_on_how_loads_arrive(spark, hostile_dir,
     assert_same_rows(in_loads, at_once)
 
 
+def test_a_small_load_writes_only_itself_until_deltas_are_compacted(spark, tiny_dir, tmp_path):
+    archive, current = read_table(spark, tiny_dir, "portal_listings"), Workspace(spark, str(tmp_path)).current
+    maintain.load_sightings(archive.orderBy("row_id").limit(100), str(tmp_path))
+    maintain.load_sightings(archive.orderBy("harga", "row_id").limit(5), str(tmp_path))
+    assert current.latest_number() == 0
+    assert spark.read.parquet(f"{current.latest_folder()}/deltas").count() <= 5
+    compacted = maintain.load_sightings(archive, str(tmp_path))
+    assert current.latest_number() == 1
+    assert_same_rows(compacted, maintain.load_sightings(archive, str(tmp_path / "at_once")))
+
+
 def test_recording_a_version_creates_the_history_and_can_be_repeated(spark, tiny_dir, tmp_path):
     runs = metrics.score_log(read_table(spark, tiny_dir, "prediction_log")).orderBy(*metrics.RUN).limit(2)
     dataset = read_as_stored(spark, tiny_dir, "engineered_dataset")
