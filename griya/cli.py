@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from griya import surabaya
 from griya.market import City, CrawlDefaults
-from griya.ml.budget import FULL, TRIAL
+from griya.ml.budget import FULL, SEARCH_ROWS, TRIAL, Budget
 from griya.ml.model import PriceModel
 from griya.operators import csv_records
 from griya.operators.datasets import DatasetPair
@@ -18,7 +18,8 @@ from griya.operators.frames import small_table
 from griya.plans import stages
 from griya.plans.collect import collect
 from griya.plans.score import price_listings
-from griya.session import start_session
+from griya.plans.train import select_and_train, train
+from griya.session import ready_for_adverts, start_session
 from griya.sources import csv_folders, tables
 from griya.sources.workspace import MODEL, RESULT_TABLES, Workspace
 
@@ -53,6 +54,20 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Appended {added.count()} listings; refused {refused.count()} snapshots.")
 
 
+def _budget(options: argparse.Namespace) -> Budget:
+    return replace(_BUDGETS[options.budget], search_rows=options.search_rows)
+
+
+def _show_models(spark: SparkSession, options: argparse.Namespace) -> None:
+    Workspace(spark, options.output).results.read(MODEL).drop("budget").orderBy("model", "scenario").show()
+
+
+def _study(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = select_and_train if options.select else train
+    job(spark, options.datasets, options.output, options.version, _budget(options), strict=not options.quarantine)
+    _show_models(spark, options)
+
+
 def _run_stage(spark: SparkSession, options: argparse.Namespace) -> None:
     stages.run_stage(
         spark,
@@ -63,10 +78,10 @@ def _run_stage(spark: SparkSession, options: argparse.Namespace) -> None:
         deliveries=options.deliveries,
         version=options.version,
         city=_city(spark, options),
-        budget=_BUDGETS[options.budget],
+        budget=_budget(options),
     )
     if options.command != stages.PREPARE:
-        Workspace(spark, options.output).results.read(MODEL).drop("budget").orderBy("model", "scenario").show()
+        _show_models(spark, options)
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,6 +107,10 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", required=True, help="folder of snapshots, datasets, results and model")
     common.add_argument("--market", help="folder with districts and search_districts tables (default: Surabaya)")
+    fitting = argparse.ArgumentParser(add_help=False)
+    fitting.add_argument("--version", default=stages.DEFAULT_VERSION, help="name of this run in the history")
+    fitting.add_argument("--budget", choices=_BUDGETS, default="full", help="size of selection and tuning")
+    fitting.add_argument("--search-rows", type=int, default=SEARCH_ROWS, help="most rows to compare candidates on")
     parser = argparse.ArgumentParser(prog="griya", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -110,14 +129,18 @@ def build_parser() -> argparse.ArgumentParser:
         stages.BOTH: "prepare, then train",
     }
     for stage, purpose in purposes.items():
-        command = commands.add_parser(stage, parents=[common], help=purpose)
+        command = commands.add_parser(stage, parents=[common, fitting], help=purpose)
         command.add_argument("--portal", help=f"{_SOURCE_HELP} (default: the newest snapshot)")
         command.add_argument("--broker", help=f"{_SOURCE_HELP} (default: broker/ in the deliveries)")
         command.add_argument("--deliveries", help="folder with portal_raw_* snapshots and a broker folder")
-        command.add_argument("--version", default=stages.DEFAULT_VERSION, help="name of this run in the history")
-        command.add_argument("--budget", choices=_BUDGETS, default="full", help="size of selection and tuning")
         command.set_defaults(run=_run_stage)
 
+    command = commands.add_parser("study", parents=[common, fitting], help="tune and compare on datasets from elsewhere")
+    command.add_argument("--datasets", required=True, help="folder with a Parquet or CSV pair of datasets")
+    command.add_argument("--select", action="store_true", help="choose the optional feature groups first")
+    command.add_argument("--quarantine", action="store_true", help="set unpaired rows aside instead of stopping")
+    command.set_defaults(run=_study)
+
     command = commands.add_parser("predict", parents=[common], help="price raw listings with the saved model")
     command.add_argument("--listings", required=True, help=_SOURCE_HELP)
     command.add_argument("--to", required=True, help="new folder for the Parquet table of prices")
@@ -134,4 +157,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("griya").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or start_session(), options)
+    options.run(ready_for_adverts(SparkSession.getActiveSession() or start_session()), options)

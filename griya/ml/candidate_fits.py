@@ -1,0 +1,159 @@
+"""The validation errors of tree ensembles on a bounded sample, computed inside one task.
+
+A search compares thousands of candidates. With MLlib every level of every tree is a Spark job, which
+suits one fit on many rows but not many fits on few. So a search spreads its fits over the cluster
+instead, and each follows MLlib's rules on arrays: quantile bins, variance reduction, Poisson bagging,
+a first boosted tree at full weight, and features drawn per node.
+
+Candidates share a fit wherever one is a part of the other. A shorter ensemble is a prefix of a longer
+one, and a forest's limits on depth and split size only cut its trees off.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Tasks carry this code, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LEAST_GAIN = 1e-9
+
+
+class Fold(NamedTuple):
+    """The sample as encoded without one fold. ``categories`` count from 1, and 0 is one never seen."""
+
+    numbers: np.ndarray
+    categories: np.ndarray
+    target: np.ndarray
+    left_out: np.ndarray
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """One candidate. Without a ``learning_rate`` its trees are bagged, and else boosted."""
+
+    n_trees: int
+    max_depth: int
+    bins: int
+    seed: int
+    min_split_rows: int = 2
+    min_leaf_rows: int = 1
+    learning_rate: float | None = None
+    row_share: float = 1.0
+    feature_share: float = 1.0
+
+    @property
+    def family(self) -> "Recipe":
+        """What the candidates that can share a fit have in common."""
+        return replace(self, n_trees=0, min_split_rows=0, max_depth=self.max_depth if self.learning_rate else 0)
+
+
+def validation_errors(fold: Fold, family: Sequence[Recipe]) -> list[float]:
+    """The mean squared error on the left-out rows for each recipe of one family."""
+    stages = _boosting_stages if family[0].learning_rate else _bagging_stages
+    predictions = dict(stages(_Splits(fold, family[0].bins), fold, family))
+    return [float(np.mean((predictions[recipe] - fold.target[fold.left_out]) ** 2)) for recipe in family]
+
+
+def _boosting_stages(splits: "_Splits", fold: Fold, family: Sequence[Recipe]) -> Iterator[tuple[Recipe, np.ndarray]]:
+    longest = max(family, key=lambda recipe: recipe.n_trees)
+    dice, predicted = np.random.default_rng(longest.seed), np.zeros(len(fold.target))
+    for n_trees in range(1, longest.n_trees + 1):
+        weights = ~fold.left_out & (dice.random(len(predicted)) < longest.row_share)
+        step = np.empty_like(predicted)
+        for rows, values, _ in splits.grow(fold.target - predicted, weights, longest, dice):
+            step[rows] = values
+        predicted += step * (longest.learning_rate if n_trees > 1 else 1.0)
+        yield from ((recipe, predicted[fold.left_out]) for recipe in family if recipe.n_trees == n_trees)
+
+
+def _bagging_stages(splits: "_Splits", fold: Fold, family: Sequence[Recipe]) -> Iterator[tuple[Recipe, np.ndarray]]:
+    cuts = sorted({(recipe.max_depth, recipe.min_split_rows) for recipe in family})
+    depths, split_sizes = np.array(cuts).T
+    fullest = replace(family[0], max_depth=depths.max(), min_split_rows=split_sizes.min())
+    dice, tested = np.random.default_rng(fullest.seed), np.flatnonzero(fold.left_out)
+    sums = np.zeros((len(cuts), len(tested)))
+    for n_trees in range(1, max(recipe.n_trees for recipe in family) + 1):
+        weights = ~fold.left_out * dice.poisson(1.0, len(fold.target))
+        # Per level and row: the value of the row's node, and the size of that node's parent.
+        values, parent_sizes = np.zeros((2, fullest.max_depth + 1, len(fold.target)))
+        for level, (rows, *found) in enumerate(splits.grow(fold.target, weights, fullest, dice)):
+            values[level, rows], parent_sizes[level, rows] = found
+        reached = (parent_sizes[: level + 1, tested] >= split_sizes[:, None, None]).sum(axis=1)
+        sums += values[np.minimum(reached, depths[:, None]), tested]
+        for recipe in (recipe for recipe in family if recipe.n_trees == n_trees):
+            yield recipe, sums[cuts.index((recipe.max_depth, recipe.min_split_rows))] / n_trees
+
+
+class _Splits:
+    """All splits on offer: for each bin of a number 'at most this', and for each category 'equal to this'."""
+
+    def __init__(self, fold: Fold, bins: int) -> None:
+        codes = [_binned(values, ~fold.left_out, bins) for values in fold.numbers.T]
+        codes += [*fold.categories.T, np.zeros(len(fold.target), np.int64)][: fold.categories.shape[1] or 1]
+        self._widths = widths = np.array([code.max() + 1 for code in codes])
+        self._restarts = np.cumsum(widths[: fold.numbers.shape[1]])[:-1]
+        self._ordered = widths[: fold.numbers.shape[1]].sum()
+        self._cells = np.column_stack(codes) + np.cumsum(widths) - widths
+        self._feature = np.repeat(np.arange(len(widths)), widths)
+        own, split = self._cells.T[self._feature], np.arange(widths.sum())[:, None]
+        self._goes_right = np.where(split < self._ordered, own > split, own != split)
+        # Each category is a matrix column of its own when features are drawn.
+        self._column = np.unique(np.where(split[:, 0] < self._ordered, self._feature, split[:, 0]), return_inverse=True)[1]
+
+    def grow(
+        self, target: np.ndarray, weights: np.ndarray, recipe: Recipe, dice: np.random.Generator
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """One tree, level by level: the rows that get there, their nodes' means, and their parents' sizes."""
+        width, total = len(self._feature), max(1, weights.sum())
+        centre = (weights @ target) / total if weights.any() else 0.0
+        # A row adds its target and one large unit, so a single histogram holds both sums and counts.
+        unit = 4.0 * (weights @ np.abs(target - centre)) + 1
+        packed = np.repeat(weights * (target - centre + unit), self._cells.shape[1]).reshape(self._cells.shape)
+        rows, cells, node = np.arange(len(target)), self._cells, np.zeros(len(target), np.int64)
+        sizes, sums = np.array([float(total)]), np.zeros(1)
+        yield rows, np.array(centre), np.array(0)
+        for _ in range(recipe.max_depth):
+            left = np.bincount((cells + (node * width)[:, None]).ravel(), packed.ravel(), len(sizes) * width)
+            left = left.reshape(-1, width)
+            # Every feature's bins add up to the node's total, so taking it off restarts the running sum.
+            totals = left[:, : self._widths[0]].sum(axis=1)
+            left[:, self._restarts] -= totals[:, None]
+            np.cumsum(left[:, : self._ordered], axis=1, out=left[:, : self._ordered])
+            left_sizes = np.rint(left / unit)
+            surplus = left - left_sizes * (unit + sums / sizes)[:, None]
+            balance = left_sizes * (sizes[:, None] - left_sizes)
+            allowed = balance >= (recipe.min_leaf_rows * (sizes - recipe.min_leaf_rows))[:, None]
+            if recipe.feature_share < 1:
+                allowed &= (dice.random((len(sizes), self._column[-1] + 1)) < recipe.feature_share)[:, self._column]
+            gains = surplus * surplus * allowed / np.maximum(balance, 1)
+            best = gains.argmax(axis=1)
+            worthwhile = gains[np.arange(len(sizes)), best] > _LEAST_GAIN
+            splitting = worthwhile & (sizes >= max(recipe.min_split_rows, 2 * recipe.min_leaf_rows))
+            parents = np.flatnonzero(splitting)
+            if not len(parents):
+                return
+            if len(parents) < len(sizes):
+                going_on = np.flatnonzero(splitting[node])
+                rows, cells, packed, node = (array.take(going_on, axis=0) for array in (rows, cells, packed, node))
+            parent_sizes = sizes[node]
+            node = (2 * np.cumsum(splitting) - 2)[node] + self._goes_right[best[node], rows]
+            children = np.repeat(left[parents, best[parents]], 2)
+            children[1::2] = totals[parents] - children[::2]
+            sizes = np.rint(children / unit)
+            sums = children - sizes * unit
+            yield rows, (centre + sums / sizes)[node], parent_sizes
+
+
+def _binned(values: np.ndarray, fitted_on: np.ndarray, bins: int) -> np.ndarray:
+    """Bin numbers, with borders halfway between distinct values: between all of them, or at quantiles."""
+    distinct, counts = np.unique(values[fitted_on], return_counts=True)
+    borders = distinct[:-1] / 2 + distinct[1:] / 2
+    if len(distinct) > bins:
+        wanted = np.searchsorted(np.cumsum(counts), np.arange(1, bins) * counts.sum() / bins)
+        borders = np.unique(borders.take(wanted, mode="clip"))
+    return np.searchsorted(borders, values)

@@ -1,17 +1,31 @@
 """The two tree learners, their search spaces, and how their parameters map to MLlib."""
 
-import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from griya.ml.candidate_fits import Recipe
 from griya.ml.split import SEED
+from griya.sources.scratch import scratch_folder
 
 VECTOR = "_features"
 LABEL = "_label"
 PREDICTION = "_prediction"
 
+# The parameters of both learners, as result tables list them.
+PARAMETER_SCHEMA = (
+    "n_trees int, max_depth int, min_split_rows int, min_leaf_rows int, "
+    "learning_rate double, row_share double, feature_share double"
+)
+
 # The deepest tree that MLlib grows; it stands in for "unlimited".
 DEEPEST_TREE = 30
 
@@ -20,7 +34,8 @@ _SHALLOW_TREE = 10
 
 # A forest grows many nodes at once, so its memory per task is capped; boosting can afford finer bins.
 _SPLIT_STATISTICS_MB = 64
-_BOOSTED_BINS = 128
+_FOREST_BINS = 32
+_BOOSTED_BINS = 64
 
 _COMMON = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION, "seed": SEED}
 
@@ -44,18 +59,26 @@ class Forest:
         "min_leaf_rows": (1, 2, 4),
     }
 
-    def estimator(self) -> RandomForestRegressor:
-        """MLlib has no minimum size for a split, so each leaf must take half of it instead."""
+    def recipe(self) -> Recipe:
+        """The learner as a search fits it."""
         depth = min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE)
-        return RandomForestRegressor(
+        return Recipe(**asdict(self) | {"max_depth": depth}, bins=_FOREST_BINS, seed=SEED)
+
+    def fit(self, matrix: DataFrame) -> RandomForestRegressionModel:
+        """MLlib has no minimum size for a split, so smaller ones are undone afterwards."""
+        depth = self.recipe().max_depth
+        forest = RandomForestRegressor(
             numTrees=self.n_trees,
             maxDepth=depth,
-            minInstancesPerNode=max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
+            minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
+            maxBins=_FOREST_BINS,
             maxMemoryInMB=_SPLIT_STATISTICS_MB,
             cacheNodeIds=depth > _SHALLOW_TREE,
             **_COMMON,
-        )
+        ).fit(matrix)
+        needs_pruning = self.min_split_rows > 2 * self.min_leaf_rows
+        return _pruned(matrix.sparkSession, forest, self.min_split_rows) if needs_pruning else forest
 
 
 @dataclass(frozen=True)
@@ -79,7 +102,11 @@ class Boosted:
         "feature_share": (0.8, 1.0),
     }
 
-    def estimator(self) -> GBTRegressor:
+    def recipe(self) -> Recipe:
+        """The learner as a search fits it."""
+        return Recipe(**asdict(self), bins=_BOOSTED_BINS, seed=SEED)
+
+    def fit(self, matrix: DataFrame) -> GBTRegressionModel:
         """MLlib fits each tree to twice the residual, so its step is half the learning rate."""
         return GBTRegressor(
             maxIter=self.n_trees,
@@ -90,8 +117,22 @@ class Boosted:
             lossType="squared",
             maxBins=_BOOSTED_BINS,
             **_COMMON,
-        )
+        ).fit(matrix)
 
 
 Learner = Forest | Boosted
 LEARNERS = (Forest, Boosted)
+
+
+def _pruned(spark: SparkSession, forest: RandomForestRegressionModel, min_rows: int) -> RandomForestRegressionModel:
+    """The forest with every node of fewer than ``min_rows`` made a leaf, by way of its saved node table."""
+    folder = scratch_folder(spark, "forest")
+    grown, pruned = f"{folder}/grown", f"{folder}/pruned"
+    forest.save(grown)
+    spark.read.text(f"{grown}/metadata").write.text(f"{pruned}/metadata")
+    spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{pruned}/treesMetadata")
+    node = F.col("nodeData")
+    leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+    nodes = spark.read.parquet(f"{grown}/data")
+    nodes.withColumn("nodeData", F.when(node.rawCount < min_rows, leaf).otherwise(node)).write.parquet(f"{pruned}/data")
+    return RandomForestRegressionModel.load(pruned)

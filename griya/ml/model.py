@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from griya.ml.encoding import LOG_TARGET, Encoding
 from griya.ml.learners import LABEL, PREDICTION, VECTOR, Boosted, Forest, Learner
 from griya.operators.frames import derive, small_table
+from griya.operators.outliers import Fences
 from griya.sources import files
 from griya.sources.store import VersionedFolder
 
@@ -22,16 +23,20 @@ def training_matrix(rows: DataFrame, encoding: Encoding, *kept: str) -> DataFram
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Predicts ln(1 + price) from dataset columns, and reports it in rupiah."""
+    """Predicts ln(1 + price) from dataset columns, and reports it in rupiah.
+
+    ``fences`` may record within which outlier fences the training rows lay.
+    """
 
     learner: Learner
     encoding: Encoding
     trees: GBTRegressionModel | RandomForestRegressionModel
+    fences: Fences | None = None
 
     @classmethod
     def fit(cls, learner: Learner, encoding: Encoding, rows: DataFrame) -> "PriceModel":
         """Fit ``learner`` on the rows from which ``encoding`` was learned."""
-        return cls(learner, encoding, learner.estimator().fit(training_matrix(rows, encoding)))
+        return cls(learner, encoding, learner.fit(training_matrix(rows, encoding)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_harga``. Only the model's features are read; a price is not needed."""
@@ -50,7 +55,12 @@ class PriceModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add the model to ``folder`` as its newest version; a half-written one is never loaded."""
-        description = {"model": self.learner.name, "learner": asdict(self.learner), "encoding": asdict(self.encoding)}
+        description = {
+            "model": self.learner.name,
+            "learner": asdict(self.learner),
+            "encoding": asdict(self.encoding),
+            "fences": self.fences and asdict(self.fences),
+        }
         with VersionedFolder(spark, folder).new_version() as version:
             self.trees.save(f"{version}/trees")
             files.write_text(spark, f"{version}/model.json", json.dumps(description, indent=2))
@@ -62,4 +72,5 @@ class PriceModel:
         description = json.loads(files.read_text(spark, f"{version}/model.json"))
         learner_class, trees_class = _KINDS[description["model"]]
         trees = trees_class.load(f"{version}/trees")
-        return cls(learner_class(**description["learner"]), Encoding(**description["encoding"]), trees)
+        fences = Fences(**description["fences"]) if description.get("fences") else None
+        return cls(learner_class(**description["learner"]), Encoding(**description["encoding"]), trees, fences)

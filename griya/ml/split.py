@@ -15,10 +15,13 @@ SEED = 42
 FOLDS = 5
 TEST_SHARE = Fraction(1, 5)
 
+# A row's place in the random order, from 1. The test rows come first.
+DRAW = "_draw"
+
 
 @dataclass(frozen=True)
 class Split:
-    """The rows with a usable price and their ``fold``, which is null for the test rows."""
+    """The rows with a usable price, their ``DRAW``, and their ``fold``, which is null for the test rows."""
 
     rows: DataFrame
     n_train: int
@@ -45,6 +48,6 @@ def split_rows(dataset: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Spli
     n_rows = priced.count()
     n_test = math.ceil(TEST_SHARE * n_rows)
     ids = id_columns(dataset.columns)
-    shuffled = number_rows(priced, "_draw", [f"xxhash64({seed}L, {', '.join(ids)})", *ids], row_count=n_rows)
-    dealt = derive(shuffled, fold=f"if(_draw > {n_test}, int((_draw - {n_test} - 1) % {folds}), NULL)")
-    return Split(dealt.drop("_draw"), n_rows - n_test, n_test, folds)
+    shuffled = number_rows(priced, DRAW, [f"xxhash64({seed}L, {', '.join(ids)})", *ids], row_count=n_rows)
+    dealt = derive(shuffled, fold=f"if({DRAW} > {n_test}, int(({DRAW} - {n_test} - 1) % {folds}), NULL)")
+    return Split(dealt, n_rows - n_test, n_test, folds)

@@ -3,20 +3,17 @@
 import logging
 import math
 import statistics
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from griya.functions.sql import quoted
-from griya.ml.encoding import ALL_ROWS, Encoding, Features, learn_encoding, learn_encodings
-from griya.ml.learners import LABEL, PREDICTION, Boosted, Learner
-from griya.ml.model import PriceModel, training_matrix
+from griya.ml.encoding import ALL_ROWS, LOG_TARGET, Encoding, Features, learn_encoding, learn_encodings
+from griya.ml.learners import Learner
+from griya.ml.model import PriceModel
 from griya.ml.split import FOLDS, split_rows
 from griya.schema import DataError, id_columns
 from griya.session import concurrently
@@ -25,11 +22,7 @@ from griya.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 # Every level of every tree is a pass over all partitions, so each should have real work to do.
-_MIN_PARTITION_ROWS = 20_000
-_MAX_PARTITION_ROWS = 1_000_000
-
-# Fits that run side by side fill the cluster together, so each gets only this fraction of its cores.
-_SHARED_CORES = 0.25
+PARTITION_ROWS = 100_000
 
 
 class Trial(NamedTuple):
@@ -56,13 +49,14 @@ class FoldErrors(NamedTuple):
 
 
 class Study:
-    """Holds the split rows in a checkpoint, and remembers every encoding and error it has computed.
+    """Holds the split rows in a checkpoint, and fits MLlib models on all of its training rows.
 
-    Rows are laid out by their ids, so the sampling inside MLlib, and with it each model, does not
-    depend on how the input was stored. Test rows reach nothing but ``test_rows``.
+    The layout follows from the rows' ids and number alone. So the sampling inside MLlib, and with it
+    each model, depends neither on how the input was stored nor on the cluster. Test rows reach nothing
+    but ``test_rows``.
     """
 
-    def __init__(self, dataset: DataFrame, folds: int = FOLDS) -> None:
+    def __init__(self, dataset: DataFrame, folds: int = FOLDS, partition_rows: int = PARTITION_ROWS) -> None:
         self.spark = dataset.sparkSession
         self.features = Features.of(dataset.columns)
         ids = id_columns(dataset.columns)
@@ -71,54 +65,40 @@ class Study:
         if split.n_train == 0:
             raise DataError("There are too few listings with a usable price to train on.")
         log.info("Holding out %d rows and training on %d.", split.n_test, split.n_train)
-        partitioned = split.rows.repartition(self._partitions(split.n_train, cores_share=1), *ids)
+        partitioned = split.rows.repartition(math.ceil(split.n_train / partition_rows), *ids)
         self.split = replace(split, rows=materialize(partitioned.sortWithinPartitions(*ids)))
         self.training_rows = self.split.rows.where("fold IS NOT NULL")
         self.test_rows = self.split.rows.where("fold IS NULL")
-        self._shared_rows = self.training_rows.coalesce(self._partitions(split.n_train, _SHARED_CORES))
         self._encodings: dict[int, Encoding] = {}
-        self._errors: dict[tuple[Trial, int], float] = {}
-
-    def _partitions(self, rows: int, cores_share: float) -> int:
-        cores = cores_share * self.spark.sparkContext.defaultParallelism
-        return math.ceil(max(min(cores, rows / _MIN_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS))
 
     def fit(self, trials: Sequence[Trial]) -> list[PriceModel]:
-        """Fit each trial on all training rows."""
+        """Fit each trial on all training rows, side by side."""
         if ALL_ROWS not in self._encodings:
             self._encodings[ALL_ROWS] = learn_encoding(self.training_rows, self.features)
-        rows = self.training_rows if len(trials) == 1 else self._shared_rows
         encoding = self._encodings[ALL_ROWS]
-        fits = [partial(PriceModel.fit, t.learner, encoding.restricted_to(t.features), rows) for t in trials]
+        fits = [
+            partial(PriceModel.fit, learner, encoding.restricted_to(features), self.training_rows)
+            for learner, features in trials
+        ]
         return concurrently(self.spark, fits)
 
     def fit_on_all_features(self, learner: Learner) -> PriceModel:
         """Fit one learner on all training rows and all of the dataset's features."""
         return self.fit([Trial(learner, self.features)])[0]
 
-    def cross_validate(self, trials: Sequence[Trial]) -> list[FoldErrors]:
-        """Score each trial on every fold, with imputation and encoding learned from the other folds.
-
-        The fits run side by side. Boosted trials that differ only in their number of trees share
-        the fit of the longest, because a shorter ensemble is a prefix of it.
-        """
-        self._learn_fold_encodings()
-        longest: dict[Trial, Trial] = {}
-        for trial in sorted(trials, key=lambda trial: trial.learner.n_trees):
-            if (trial, 0) not in self._errors:
-                longest[_with_trees(trial, 0) if isinstance(trial.learner, Boosted) else trial] = trial
-        slowest_first = sorted(longest.values(), key=lambda trial: not isinstance(trial.learner, Boosted))
-        folds = range(self.split.folds)
-        fits = list(product(slowest_first, folds))
-        log.info("Cross-validating %d trials with %d fits.", len(trials), len(fits))
-        with self._matrices(fits) as matrices:
-            validations = [partial(_validate, matrices[trial.features, fold], trial, fold) for trial, fold in fits]
-            for errors in concurrently(self.spark, validations):
-                self._errors.update(errors)
-        return [FoldErrors(tuple(self._errors[trial, fold] for fold in folds)) for trial in trials]
-
-    def _learn_fold_encodings(self) -> None:
-        """Learn the encoding without each fold, and that of all training rows, in the same passes."""
+    def cross_validate(self, learner: Learner) -> FoldErrors:
+        """Score one learner on every fold, after fitting it on all rows of the other folds."""
+
+        def validate(fold: int, encoding: Encoding) -> float:
+            model = PriceModel.fit(learner, encoding, self.training_rows.where(f"fold <> {fold}"))
+            predicted = model.predict(self.training_rows.where(f"fold = {fold}"))
+            return predicted.selectExpr(f"avg(pow(log1p(predicted_harga) - {LOG_TARGET}, 2))").first()[0]
+
+        validations = [partial(validate, *numbered) for numbered in enumerate(self.fold_encodings())]
+        return FoldErrors(tuple(concurrently(self.spark, validations)))
+
+    def fold_encodings(self) -> list[Encoding]:
+        """The encoding without each fold. That of all training rows is learned in the same passes."""
         if self.split.n_train < self.split.folds:
             raise DataError(f"{self.split.n_train} training rows cannot fill {self.split.folds} folds.")
         if 0 not in self._encodings:
@@ -127,31 +107,4 @@ class Study:
                 "*", f"explode(sequence({left_out[0]}, {left_out[-1]})) AS _left_out"
             ).where("fold <> _left_out")
             self._encodings.update(learn_encodings(memberships, self.features, "_left_out", left_out))
-
-    @contextmanager
-    def _matrices(self, fits: Sequence[tuple[Trial, int]]) -> Iterator[dict[tuple[Features, int], DataFrame]]:
-        """The training rows as encoded without each fold; a matrix that several fits read is cached meanwhile."""
-        readers = Counter((trial.features, fold) for trial, fold in fits)
-        encodings = [self._encodings[fold].restricted_to(features) for features, fold in readers]
-        built = concurrently(self.spark, [partial(training_matrix, self._shared_rows, e, "fold") for e in encodings])
-        cached = [matrix.persist() for matrix, count in zip(built, readers.values()) if count > 1]
-        try:
-            yield dict(zip(readers, built))
-        finally:
-            for matrix in cached:
-                matrix.unpersist()
-
-
-def _validate(matrix: DataFrame, trial: Trial, fold: int) -> dict[tuple[Trial, int], float]:
-    """Fit a trial without one fold and score it there; a boosted fit scores all its shorter versions too."""
-    trees = trial.learner.estimator().fit(matrix.where(f"fold <> {fold}"))
-    left_out = matrix.where(f"fold = {fold}")
-    if isinstance(trial.learner, Boosted):
-        curve = trees.evaluateEachIteration(left_out, "squared")
-        return {(_with_trees(trial, n_trees), fold): error for n_trees, error in enumerate(curve, start=1)}
-    (error,) = trees.transform(left_out).selectExpr(f"avg(pow({PREDICTION} - {LABEL}, 2))").first()
-    return {(trial, fold): error}
-
-
-def _with_trees(trial: Trial, n_trees: int) -> Trial:
-    return Trial(replace(trial.learner, n_trees=n_trees), trial.features)
+        return [self._encodings[fold] for fold in range(self.split.folds)]

@@ -39,11 +39,16 @@ def clean(listings: DataFrame, city: City, columns: Sequence[str] = DATASET_COLU
     Besides ids, price and areas, only the given ``columns`` of ``screen`` are computed, shuffled and
     stored. The fences are fitted on the rows that pass all earlier stages.
     """
+    return clean_with_fences(listings, city, columns)[0]
+
+
+def clean_with_fences(listings: DataFrame, city: City, columns: Sequence[str]) -> tuple[DataFrame, outliers.Fences]:
+    """The rows of ``clean``, and the fences that were applied to them."""
     carried = list(dict.fromkeys([*columns, *PRICE_AND_AREAS, "dropped_at"]))
     screened = screen(duplicates.with_advert_key(spread(listings, *id_columns(listings.columns))), city)
     firsts = materialize(duplicates.first_sightings(screened, carried))
     fences = outliers.fit_fences(firsts.where(IS_FINAL))
-    return derive(firsts, dropped_at=f"coalesce(dropped_at, if({fences.excludes()}, 'outlier', NULL))")
+    return derive(firsts, dropped_at=f"coalesce(dropped_at, if({fences.excludes()}, 'outlier', NULL))"), fences
 
 
 def final_rows(staged: DataFrame) -> DataFrame:

@@ -47,6 +47,9 @@ class FeatureGroups:
         return self._columns_without(*COORDINATES)
 
 
+ALL_GROUPS = FeatureGroups(carport=True, facilities=True, condition=True, ratios=True)
+
+
 def project_pair(listings: DataFrame, groups: FeatureGroups) -> DatasetPair:
     """Both datasets from clean listings. Address, URL and audit columns go into neither."""
     ids = id_columns(listings.columns)

@@ -122,7 +122,7 @@ def collected(pages: str, order: str) -> str:
     return f"""WITH RECURSIVE {_EXTRACTION}, {_KEPT_PAGES}, {_STATES},
 candidates AS (
     SELECT row_number() OVER (ORDER BY snapshot_id, {order}, position) AS arrival, quota - stored_rows AS room,
-           snapshot_id, fetch_id, {ADVERT_COLUMNS}, search_region
+           snapshot_id, fetch_id, position, {ADVERT_COLUMNS}, search_region
     FROM flattened JOIN {pages} USING (fetch_id) JOIN quotas USING (snapshot_id, search_region)
     ANTI JOIN portal_listings USING (snapshot_id, url_listing)
     WHERE reason IS NULL AND verdict = 'usable'

@@ -11,7 +11,7 @@ spellings AS (
     FROM (SELECT ord, district, alt_spelling FROM districts) UNPIVOT (spelling FOR kind IN (district, alt_spelling)))"""
 
 
-def _km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def km_between(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"""round(2 * 6371 * asin(sqrt(pow(sin(radians({lat2} - ({lat1})) / 2), 2)
         + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - ({lon1})) / 2), 2))), 2)"""
 
@@ -34,17 +34,17 @@ address_labels AS (
 pin_labels AS (
     SELECT latitude, longitude, first(district ORDER BY km, ord) AS nearest, min(km) AS centroid_km
     FROM (SELECT DISTINCT latitude, longitude FROM {rows} WHERE {VALID_PIN}),
-         LATERAL (SELECT district, ord, {_km("latitude", "longitude", "lat", "lon")} AS km FROM districts)
+         LATERAL (SELECT district, ord, {km_between("latitude", "longitude", "lat", "lon")} AS km FROM districts)
     GROUP BY ALL),
 located AS (
     SELECT r.*, d.district AS labelled, nearest, centroid_km,
            coalesce(labelled, nearest, 'Tidak diketahui') AS kecamatan,
            CASE WHEN labelled IS NOT NULL THEN 'label_alamat' WHEN nearest IS NOT NULL THEN 'perkiraan_centroid_GPS'
                 ELSE 'tidak_diketahui' END AS asal_kecamatan,
-           CASE WHEN {VALID_PIN} THEN {_km("latitude", "longitude", "-7.2575", "112.7521")}
-                ELSE {_km("d.lat", "d.lon", "-7.2575", "112.7521")} END AS jarak_ke_pusat_kota,
+           CASE WHEN {VALID_PIN} THEN {km_between("latitude", "longitude", "-7.2575", "112.7521")}
+                ELSE {km_between("d.lat", "d.lon", "-7.2575", "112.7521")} END AS jarak_ke_pusat_kota,
            CASE WHEN {VALID_PIN} THEN 'pin' WHEN labelled IS NOT NULL THEN 'centroid' ELSE 'none' END AS measured_from,
-           CASE WHEN {VALID_PIN} THEN {_km("latitude", "longitude", "d.lat", "d.lon")} END AS offset_km
+           CASE WHEN {VALID_PIN} THEN {km_between("latitude", "longitude", "d.lat", "d.lon")} END AS offset_km
     FROM {rows} r
     LEFT JOIN address_labels USING (alamat_teks)
     LEFT JOIN districts d USING (ord)

@@ -32,15 +32,17 @@ def each(template: str, columns: tuple[str, ...], separator: str = ", ") -> str:
 _READ_TEXT = rf"""CASE WHEN regexp_full_match({trimmed("@")}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
     THEN TRY_CAST({trimmed("@")} AS DOUBLE) END AS @"""
 
-# Both feeds under one schema; ``present`` lists the columns for which the source gave a value.
-LISTINGS = f"""
+
+def listings_of(portal: str) -> str:
+    """The ``listings`` table of both feeds; ``present`` lists the columns for which the source gave a value."""
+    return f"""
 both_feeds AS (
     SELECT 'portal' AS feed,
            * EXCLUDE (snapshot_id) REPLACE (
                {each("@::DOUBLE AS @", NUMBERS)},
                coalesce(wilayah_scraping, 'Tidak tercatat (data lama)') AS wilayah_scraping),
            [{each("if(NOT isnan(@::DOUBLE), '@', NULL)", NUMBERS)}, if(furnished <> '', 'furnished', NULL)] AS present
-    FROM portal_listings
+    FROM {portal}
     UNION ALL BY NAME
     SELECT 'broker' AS feed, * REPLACE ({each(_READ_TEXT, NUMBERS)}), 'Broker (bukan scraping)' AS wilayah_scraping,
            [{each("if(@ <> '', '@', NULL)", (*NUMBERS, "furnished"))}] AS present
@@ -51,6 +53,9 @@ listings AS (
     FROM both_feeds)"""
 
 
+LISTINGS = listings_of("portal_listings")
+
+
 def listings_from_text(records: str) -> str:
     """The ``listings`` table for CSV records that have a ``feed``."""
     return f"""

@@ -1,14 +1,73 @@
 """The final rows of the preparation jobs in ``griya.queries.jobs``, stated in DuckDB SQL."""
 
-from griya.queries.cleaning_sql import CHAIN, CLEANED, DATASET_COLUMNS
+from griya.queries.cleaning_sql import (
+    CHAIN,
+    CLEANED,
+    DATASET_COLUMNS,
+    ROW_RULES,
+    SIGHTINGS,
+    WITHIN_FENCES,
+    fences,
+    normalised,
+)
+from griya.queries.crawl_sql import collected
+from griya.queries.features_sql import SPELLINGS
 from griya.queries.files_sql import CSV_RECORDS, LATEST_SNAPSHOT
-from griya.queries.inputs_sql import listings_from_text
+from griya.queries.inputs_sql import ADVERT_COLUMNS, LISTINGS, listings_from_text, listings_of
 
 PREPARE_DATASETS = f"{CLEANED} SELECT feed, row_id, {DATASET_COLUMNS} FROM final"
 
-PREPARE_FROM_FILES = f"""WITH {CSV_RECORDS},
+_DELIVERED = f"""WITH {CSV_RECORDS},
 delivered AS (
     SELECT records.*, if(source_name = 'broker', 'broker', 'portal') AS feed
     FROM records JOIN listing_files USING (file_id) WHERE source_name IN ('broker', {LATEST_SNAPSHOT})),
-{listings_from_text("delivered")}, {CHAIN}
-SELECT file_id, record_no, feed, {DATASET_COLUMNS} FROM final"""
+{listings_from_text("delivered")}, {CHAIN}"""
+
+PREPARE_FROM_FILES = f"{_DELIVERED} SELECT file_id, record_no, feed, {DATASET_COLUMNS} FROM final"
+
+# The part of report_preparation_run that depends on neither the selection nor the output folder.
+FENCES_OF_DELIVERED_RECORDS = f"""{_DELIVERED}
+SELECT column_name, (SELECT count(*) FROM screened WHERE dropped_at IS NULL) AS n_rows, lower_fence, upper_fence,
+       (SELECT count(*) FROM staged WHERE dropped_at = 'outlier') AS rows_removed,
+       {LATEST_SNAPSHOT} AS input_scraping, 'broker' AS input_broker,
+       (SELECT count(*) FROM delivered WHERE feed = 'portal') AS portal_records,
+       (SELECT count(*) FROM delivered WHERE feed = 'broker') AS broker_records
+FROM fences"""
+
+# The row counts of validate_on_new_snapshot. New rows arrive after all old ones, so they lose as duplicates.
+OLD_AND_NEW_POPULATIONS = f"""WITH
+listings AS (
+    WITH {LISTINGS}
+    SELECT * REPLACE (row_number() OVER (ORDER BY is_new, arrival_no) AS arrival_no)
+    FROM (SELECT *, snapshot_date IS NOT DISTINCT FROM max(snapshot_date) OVER () AS is_new FROM listings)),
+{SPELLINGS}, {SIGHTINGS},
+screened AS (
+    SELECT *, CASE WHEN arrival_no > first_no THEN 'duplicate' {ROW_RULES} END AS dropped_at
+    FROM {normalised("sightings")}),
+{fences("screened WHERE dropped_at IS NULL AND NOT is_new")}
+SELECT if(is_new, 'new', 'holdout') AS population, (SELECT max(snapshot_date) FROM portal_listings) AS new_date,
+       count(*) AS rows_read, count(*) FILTER (is_final) AS final_rows,
+       if(is_new, final_rows, (final_rows + 4) // 5) AS n_scored
+FROM (SELECT is_new, dropped_at IS NULL AND {WITHIN_FENCES} AS is_final FROM screened) GROUP BY is_new"""
+
+COLLECT_THEN_PREPARE = f"""WITH arrivals AS MATERIALIZED (
+    {collected("kept_pages", "crawl_rank")},
+    dated AS (
+        SELECT snapshot_id, coalesce(min(snapshot_date), make_timestamp(epoch_us(min(fetched_at)))::DATE) AS snapshot_date
+        FROM page_log LEFT JOIN crawl_snapshots USING (snapshot_id)
+        WHERE snapshot_id IN (SELECT snapshot_id FROM states s WHERE s.verdict = 'ok') GROUP BY snapshot_id)
+    SELECT *, row_number() OVER (ORDER BY origin DESC, arrival) AS row_id
+    FROM (SELECT 'stored' AS origin, row_id AS source_id, 0 AS position, row_id AS arrival, snapshot_id, snapshot_date,
+                 {ADVERT_COLUMNS}, wilayah_scraping
+          FROM portal_listings
+          UNION ALL
+          SELECT 'collected', fetch_id, position, arrival, snapshot_id, snapshot_date, {ADVERT_COLUMNS}, search_region
+          FROM winners JOIN dated USING (snapshot_id))
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM dated)),
+continued AS (SELECT row_id, snapshot_id, {ADVERT_COLUMNS}, wilayah_scraping FROM arrivals),
+{listings_of("continued")}, {CHAIN}
+SELECT coalesce(origin, feed) AS origin, coalesce(source_id, row_id) AS source_id, coalesce(position, 0) AS position,
+       snapshot_id, (SELECT max(snapshot_date) FROM arrivals) AS prepared_date, {DATASET_COLUMNS}
+FROM (SELECT feed, row_id, {DATASET_COLUMNS} FROM final)
+LEFT JOIN (SELECT 'portal' AS feed, row_id, origin, source_id, position, snapshot_id FROM arrivals)
+    USING (feed, row_id)"""

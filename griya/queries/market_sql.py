@@ -1,7 +1,7 @@
 """The exact results of ``griya.queries.market``, stated in DuckDB SQL."""
 
 from griya.queries.cleaning_sql import AUCTION, CLEANED, NONRESIDENTIAL, OUT_OF_AREA
-from griya.queries.features_sql import LOCATED_ARCHIVE, SPELLINGS
+from griya.queries.features_sql import LOCATED_ARCHIVE, SPELLINGS, km_between
 from griya.queries.inputs_sql import VALID_PIN, trimmed
 
 DISTRICT_MARKET_SUMMARY = f"""{CLEANED}
@@ -10,6 +10,21 @@ SELECT kecamatan, count(*) AS listings, min(harga) AS min_harga, median(harga) A
        avg(jarak_ke_pusat_kota) AS mean_km
 FROM final GROUP BY kecamatan"""
 
+COMPARABLE_LISTINGS = f"""{CLEANED},
+pinned AS MATERIALIZED (
+    SELECT feed, row_id, harga, latitude, longitude, luas_tanah, luas_bangunan FROM final WHERE latitude IS NOT NULL),
+pairs AS (
+    SELECT a.feed, a.row_id, a.harga, b.feed AS comparable_feed, b.row_id AS comparable_row_id,
+           b.harga AS comparable_harga,
+           {km_between("a.latitude", "a.longitude", "b.latitude", "b.longitude")} AS distance_km
+    FROM pinned a JOIN pinned b ON (a.feed <> b.feed OR a.row_id <> b.row_id)
+        AND 5 * abs(a.luas_tanah - b.luas_tanah) <= a.luas_tanah
+        AND 5 * abs(a.luas_bangunan - b.luas_bangunan) <= a.luas_bangunan)
+SELECT feed, row_id, (row_number() OVER (
+           PARTITION BY feed, row_id ORDER BY distance_km, comparable_feed DESC, comparable_row_id))::INT AS comparable_no,
+       harga, comparable_feed, comparable_row_id, comparable_harga, distance_km
+FROM pairs QUALIFY comparable_no <= 5"""
+
 SEARCH_REGION_AGREEMENT = f"""{LOCATED_ARCHIVE}
 SELECT wilayah_scraping AS searched_region, coalesce(search_region, 'Tidak diketahui') AS located_region,
        count(*) AS listings, count(*) FILTER (asal_kecamatan = 'perkiraan_centroid_GPS') AS from_pin,

@@ -4,11 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from griya.ml.learners import Boosted
 from griya.operators.duplicates import IDENTIFYING_ATTRIBUTES
 from griya.operators.outliers import fit_fences
 from griya.queries.cleaning import credible_portal_listings
 from griya.queries.models import saved_boosted_model
 from griya.schema import LISTING_COLUMNS
+from griya.session import ready_for_adverts
 from griya.sources.scratch import scratch_folder
 from griya.sources.tables import read_as_stored, read_city, read_portal, read_table
 from griya.streaming import crawl, listings
@@ -24,7 +26,7 @@ def stream_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         earlier=read_as_stored(spark, data_dir, "portal_listings"),
         portal=read_portal(spark, data_dir),
     )
-    stored = replay(read_table(spark, data_dir, "page_log"), "fetch_id", job)
+    stored = replay(read_table(ready_for_adverts(spark), data_dir, "page_log"), "fetch_id", job)
     return stored.select("snapshot_id", "fetch_id", *LISTING_COLUMNS)
 
 
@@ -54,12 +56,12 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "broker_listings"), "row_id", job).drop("feed")
 
 
-def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_scoring(spark: SparkSession, data_dir: str, learner: Boosted = Boosted()) -> DataFrame:
     """Streamed broker listings, priced by a boosted model that was saved before the stream began."""
     job = partial(
         listings.price,
         feed="broker",
-        model_folder=saved_boosted_model(spark, data_dir),
+        model_folder=saved_boosted_model(spark, data_dir, learner),
         output_dir=scratch_folder(spark, "prices"),
         city=read_city(spark, data_dir),
     )

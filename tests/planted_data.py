@@ -49,6 +49,7 @@ def write_planted_datasets(source: Path, target: Path) -> None:
     houses = [_house(dice, row_id) for row_id in dice.sample(range(-(10**12), 10**12), HOUSES)]
     for house, price in zip(houses[10:], [0.0, -1.0, math.nan, math.inf]):
         house["harga"] = price
+    pq.write_table(pq.read_table(source / "run_history.parquet"), target / "run_history.parquet")
     for name, rows in (("baseline_dataset", houses[3:]), ("engineered_dataset", houses[:-3])):
         schema = pq.read_schema(source / f"{name}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{name}.parquet")

@@ -1,17 +1,21 @@
 """Whole jobs through their entry points: what they store, and how they stop and resume."""
 
+import json
+from dataclasses import asdict
+
 import pytest
 
 from griya import cli
 from griya.ml.budget import TRIAL
+from griya.ml.learners import Boosted
 from griya.ml.model import PriceModel
 from griya.ml.split import split_rows
 from griya.operators.feeds import merge_feeds
 from griya.operators.frames import derive
 from griya.plans.collect import collect
-from griya.plans.prepare import prepare, read_sources
+from griya.plans.prepare import locate_sources, prepare, read_sources
 from griya.plans.stages import run_stage
-from griya.plans.train import train
+from griya.plans.train import select_and_train, train
 from griya.queries import crawl_sql, jobs, jobs_sql
 from griya.schema import DATASET_COLUMNS, LISTING_COLUMNS, DataError
 from griya.sources.tables import read_portal, read_table
@@ -79,7 +83,8 @@ def test_preparation_stops_before_writing_if_nothing_survives(spark, tiny_dir, t
 def test_a_column_must_be_in_a_header_of_the_chosen_files(spark, tmp_path):
     (tmp_path / "broker").mkdir()
     (tmp_path / "portal_raw_1.csv").write_text(",".join(LISTING_COLUMNS) + "\nRumah\n")
-    assert merge_feeds(*read_sources(spark, str(tmp_path / "out"), str(tmp_path))).count() == 1
+    sources = locate_sources(spark, str(tmp_path / "out"), str(tmp_path))
+    assert merge_feeds(*read_sources(spark, str(tmp_path / "out"), sources)).count() == 1
     (tmp_path / "portal_raw_2.csv").write_text(",".join(LISTING_COLUMNS[1:]) + "\n1000\n")
     with pytest.raises(DataError, match="judul_listing"):
         run_stage(spark, "preprocessing", str(tmp_path / "out"), deliveries=str(tmp_path))
@@ -118,6 +123,9 @@ def test_stages_run_apart_store_what_they_store_together(spark, small_dir, tmp_p
     assert_same_rows(selected_on.select("feed", "row_id", "fold"), trained_on.select("feed", "row_id", "fold"))
     assert all(workspace.results.read(name).count() > 0 for name in RESULT_TABLES)
     assert workspace.results.read("Data").where("key_path LIKE 'candidates[%].mse_log'").count() == 7
+    named = dict(workspace.results.read("Data").where("key_path = ''").select("section", "text_value").collect())
+    assert named["input_scraping"].endswith(sources[1]) and named["input_broker"].endswith(sources[3])
+    assert named["output_dataset"].startswith(workspace.datasets.root)
 
 
 def test_training_quarantines_unpaired_rows_unless_it_is_strict(spark, small_dir, tmp_path):
@@ -142,6 +150,49 @@ def test_training_quarantines_unpaired_rows_unless_it_is_strict(spark, small_dir
     saved = PriceModel.load(spark, workspace.model_folder)
     assert saved.learner.name == "boosted"
     assert "kecamatan" in saved.encoding.categories
+    reported = workspace.results.read("Parameter").where("model = 'boosted' AND scenario = 'engineered'").collect()
+    assert asdict(saved.learner).items() <= {row.parameter: json.loads(row.value_json) for row in reported}.items()
+    assert (saved.trees.getNumTrees, saved.trees.getMaxDepth()) == (saved.learner.n_trees, saved.learner.max_depth)
+
+
+def test_the_whole_study_lists_every_candidate_and_tests_only_the_fine_winners(spark, planted_dir, tmp_path):
+    tried = select_and_train(spark, planted_dir, str(tmp_path), "new", TRIAL, strict=False).toPandas()
+    fields = tried.groupby(["stage", "model", "scenario"])
+    assert fields.best.sum().tolist() == [1] * 10
+    assert fields.size()["selection"].tolist() == [5, 2]
+    assert fields.size()["coarse"].tolist() == [TRIAL.candidates] * 4
+    assert tried.mape_pct.notna().equals(tried.best & (tried.stage == "fine"))
+    assert tried.mape_pct.max() < 35
+    assert Workspace(spark, str(tmp_path)).results.read("Parameter").count() == 30
+
+
+def test_exported_datasets_train_with_the_split_of_their_tables(spark, planted_dir):
+    houses = jobs.train_from_files(spark, planted_dir, TRIAL)
+    baseline, engineered = read_datasets(spark, planted_dir)
+    expected = split_rows(engineered.join(baseline.select("row_id"), "row_id")).rows
+    columns = ["row_id", "harga", "kamar_mandi", "kecamatan", "keamanan"]
+    assert_same_rows(
+        houses.selectExpr(*columns, "split = 'test' AS tested", "predicted_harga IS NOT NULL AS priced"),
+        expected.selectExpr(*columns, "fold IS NULL AS tested", "fold IS NULL AS priced"),
+    )
+
+
+def test_the_stored_audit_tells_what_a_preparation_read_applied_and_wrote(spark, small_dir):
+    report = jobs.report_preparation_run(spark, small_dir, TRIAL)
+    stated = duckdb_over(small_dir).sql(jobs_sql.FENCES_OF_DELIVERED_RECORDS).to_arrow_table()
+    assert_same_rows(report.select(*stated.column_names), stated)
+    run = report.first()
+    for name, listed in (("baseline", run.kolom_baseline), ("engineered", run.kolom_fe)):
+        written = spark.read.parquet(f"{run.output_dataset}/{name}")
+        assert [name for name in written.columns if name in DATASET_COLUMNS] == listed.split(",")
+        assert written.count() == run.n_rows - run.rows_removed
+
+
+def test_new_adverts_are_scored_against_the_old_fences(spark, small_dir):
+    report = jobs.validate_on_new_snapshot(spark, small_dir, Boosted(n_trees=3))
+    stated = duckdb_over(small_dir).sql(jobs_sql.OLD_AND_NEW_POPULATIONS).to_arrow_table()
+    assert_same_rows(report.select(*stated.column_names), stated)
+    assert all(row.mape_pct < 35 for row in report.collect())
 
 
 def test_from_pages_to_prices_on_the_command_line(spark, small_dir, tmp_path, capsys):

@@ -2,17 +2,17 @@
 
 import math
 import statistics
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from griya.ml import metrics
 from griya.ml.encoding import learn_encoding
 from griya.ml.learners import Boosted, Forest
 from griya.ml.model import PriceModel
-from griya.ml.study import Study, Trial
+from griya.ml.study import Study
 from griya.operators.feeds import as_feed
 from griya.operators.frames import derive
 from griya.plans.score import price_listings
@@ -22,6 +22,7 @@ from griya.sources.tables import read_as_stored, read_city, read_table
 from tests.support import assert_same_rows, tuples
 
 LEARNER = Boosted(n_trees=3, max_depth=4)
+QUICK = {"boosted": Boosted(n_trees=8, max_depth=6), "forest": Forest(n_trees=20, max_depth=8)}
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def training_prices(study):
 
 @pytest.fixture(scope="module")
 def boosted_predictions(spark, planted_dir):
-    return models.train_boosted_trees(spark, planted_dir).toPandas()
+    return models.train_boosted_trees(spark, planted_dir, QUICK["boosted"]).toPandas()
 
 
 def log_error(predictions):
@@ -59,15 +60,31 @@ def test_boosted_trees_beat_the_mean_on_held_out_rows(boosted_predictions, study
 
 
 def test_the_forest_beats_the_mean_within_the_training_range(spark, planted_dir, training_prices):
-    predictions = models.train_random_forest(spark, planted_dir).toPandas()
+    predictions = models.train_random_forest(spark, planted_dir, QUICK["forest"]).toPandas()
     assert log_error(predictions) < 0.35 * np.log1p(training_prices).var()
     assert predictions.predicted_harga.between(training_prices.min(), training_prices.max()).all()
 
 
-@pytest.mark.parametrize("query", [models.train_boosted_trees, models.train_random_forest])
-def test_both_learners_beat_the_mean_on_the_sample_data(spark, small_dir, query):
+@pytest.mark.parametrize(
+    ("query", "size"), [(models.train_boosted_trees, (200, 6)), (models.train_random_forest, (100, 10))]
+)
+def test_both_learners_beat_the_mean_and_a_single_tree_at_full_size(spark, small_dir, query, size):
     predictions = query(spark, small_dir).toPandas()
+    assert set(zip(predictions.n_trees, predictions.max_depth)) == {size}
     assert log_error(predictions) < 0.35 * np.log1p(predictions.harga).var()
+    single_tree = models.train_boosted_trees(spark, small_dir, Boosted(n_trees=1)).toPandas()
+    assert log_error(predictions) < 0.9 * log_error(single_tree)
+
+
+def test_a_fit_on_many_partitions_does_not_depend_on_the_cluster(dataset, monkeypatch, configure):
+    predictions = []
+    for cores in (2, 48):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": str(cores)})
+        spread_out = Study(dataset, partition_rows=300)
+        assert spread_out.training_rows.rdd.getNumPartitions() == 4
+        predictions.append(spread_out.fit_on_all_features(Forest(5, 4)).predict(dataset).toArrow())
+    assert_same_rows(*predictions)
 
 
 def test_neither_test_rows_nor_layout_influence_a_model(dataset, study, model):
@@ -106,7 +123,7 @@ def test_pricing_needs_no_price_and_ignores_extra_columns(spark, hostile_dir, mo
 
 
 def test_batch_prices_follow_asking_prices(spark, small_dir):
-    priced = models.batch_predict(spark, small_dir).toPandas()
+    priced = models.batch_predict(spark, small_dir, QUICK["boosted"]).toPandas()
     portal = pd.read_parquet(f"{small_dir}/portal_listings.parquet")
     assert len(priced) == len(portal) + len(pd.read_parquet(f"{small_dir}/broker_listings.parquet"))
     compared = priced.query("feed == 'portal'").merge(portal.query("harga > 0"), on="row_id")
@@ -115,15 +132,14 @@ def test_batch_prices_follow_asking_prices(spark, small_dir):
 
 @pytest.mark.parametrize("learner", [LEARNER, Forest(n_trees=3, max_depth=4)], ids=["boosted", "forest"])
 def test_cross_validation_equals_refitting_each_fold_from_scratch(study, learner):
-    errors, _ = study.cross_validate([Trial(size, study.features) for size in (learner, replace(learner, n_trees=4))])
-    for fold, error in enumerate(errors.by_fold):
+    for fold, error in enumerate(study.cross_validate(learner).by_fold):
         fitted_on = study.training_rows.where(f"fold <> {fold}")
         refit = PriceModel.fit(learner, learn_encoding(fitted_on, study.features), fitted_on)
         assert error == pytest.approx(log_error(refit.predict(study.training_rows.where(f"fold = {fold}")).toPandas()))
 
 
 def test_the_fold_report(spark, planted_dir, training_prices):
-    report = models.cross_validate(spark, planted_dir).orderBy("fold").collect()
+    report = models.cross_validate(spark, planted_dir, QUICK["boosted"]).orderBy("fold").collect()
     errors = [row.mse_log for row in report]
     assert [row.fold for row in report] == [0, 1, 2, 3, 4]
     assert sum(row.n_valid for row in report) == len(training_prices)
@@ -134,7 +150,7 @@ def test_the_fold_report(spark, planted_dir, training_prices):
 
 
 def test_importances_are_shares_led_by_size(spark, planted_dir, model):
-    ranking = models.feature_importance(spark, planted_dir).orderBy("importance_rank").collect()
+    ranking = models.feature_importance(spark, planted_dir, QUICK["boosted"]).orderBy("importance_rank").collect()
     assert sorted(row.feature for row in ranking) == sorted(model.encoding.names)
     assert ranking == sorted(ranking, key=lambda row: (-row.importance, row.feature))
     assert sum(row.importance for row in ranking) == pytest.approx(1)
@@ -145,7 +161,7 @@ def test_importances_are_shares_led_by_size(spark, planted_dir, model):
 def test_district_errors_are_those_of_the_test_predictions(spark, planted_dir, dataset, boosted_predictions):
     districts = dataset.select("row_id", "kecamatan").toPandas()
     tested = boosted_predictions.merge(districts)
-    report = models.holdout_error_by_district(spark, planted_dir).collect()
+    report = models.holdout_error_by_district(spark, planted_dir, QUICK["boosted"]).collect()
     assert {row.kecamatan: row.n_listings for row in report} == districts.kecamatan.value_counts().to_dict()
     for row in report:
         own = tested[tested.kecamatan == row.kecamatan]
@@ -174,4 +190,4 @@ def test_too_few_rows_are_refused(dataset):
         Study(dataset.limit(1))
     few = Study(dataset.orderBy("row_id").limit(4))
     with pytest.raises(DataError, match="cannot fill 5 folds"):
-        few.cross_validate([Trial(LEARNER, few.features)])
+        few.cross_validate(LEARNER)

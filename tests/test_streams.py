@@ -1,24 +1,30 @@
 """Streams give the same result whatever the batch borders, restarts and replays."""
 
 from functools import partial
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from griya.ml.learners import Boosted
 from griya.ml.model import PriceModel
+from griya.operators.cleaning import clean_against
 from griya.operators.feeds import as_feed
+from griya.operators.outliers import Fences
 from griya.plans.score import price_listings
 from griya.queries import models, streams, streams_sql
+from griya.schema import PRICE_AND_AREAS
 from griya.sources.snapshots import SnapshotStore
-from griya.sources.store import TableStore
 from griya.sources.tables import read_city, read_portal, read_table
 from griya.streaming import crawl, listings
 from griya.streaming.replay import in_key_order, replay
 from griya.streaming.runner import watch
-from griya.streaming.state import STATE_ON_DISK, STATE_STORE_SETTING, prefer_state_on_disk
+from griya.streaming.state import STATE_ON_DISK, STATE_STORE_SETTING, state_on_disk
+from griya.surabaya import CITY
 from tests.support import assert_same_rows, column, crawl_tables, duckdb_over
 
+LEARNER = Boosted(n_trees=3, max_depth=4)
+STATE_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 def deliver(rows, inbox):
     rows.write.mode("append").parquet(str(inbox))
@@ -50,6 +56,21 @@ def run_with_a_stop(stream, deliveries, inbox, stop):
     return stream.result()
 
 
+def run_with_a_replay(stream, deliveries, inbox, output_dir):
+    """Forget that the last batch was done, as if the job had died between its output and that note."""
+    for number, delivery in enumerate(deliveries):
+        deliver(delivery, inbox)
+        if number < 2:
+            stream.catch_up()
+    commits = output_dir / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*") if path.name.isdecimal())
+    for path in commits.iterdir():
+        if path.name.strip(".").split(".")[0] == str(last):
+            path.unlink()
+    stream.catch_up()
+    return stream.result()
+
+
 @pytest.fixture
 def inbox(tmp_path):
     (tmp_path / "inbox").mkdir()
@@ -63,17 +84,18 @@ def test_deliveries_hold_every_row_once_in_key_order(spark, hostile_dir):
     assert sum(parts, []) == column(page_log, "fetch_id", "fetch_id")
 
 
-@pytest.mark.parametrize("state_store", [{}, STATE_ON_DISK], ids=["in_memory", "on_disk"])
-def test_deduplication_survives_a_stop_and_a_repeated_delivery(
-    spark, hostile_dir, tmp_path, inbox, monkeypatch, configure, state_store
-):
+@pytest.mark.parametrize("state_store", [{STATE_STORE_SETTING: STATE_IN_MEMORY}, {}], ids=["in_memory", "on_disk"])
+def test_deduplication_survives_a_stop_and_a_repeated_delivery(spark, hostile_dir, tmp_path, inbox, configure, state_store):
     configure(state_store)
     archive = read_table(spark, hostile_dir, "portal_listings")
     expected = duckdb_over(hostile_dir).sql(streams_sql.STREAM_DEDUPLICATE_LISTINGS).to_arrow_table()
     stream = listings.deduplicate(watch(spark, inbox, archive.schema), str(tmp_path / "out"), expected.column_names[1:])
     deliveries = [*in_key_order(archive, "row_id", 3), archive]
-    stop = partial(stop_once_after, monkeypatch, TableStore, "publish")
-    assert_same_rows(run_with_a_stop(stream, deliveries, inbox, stop), expected)
+    assert_same_rows(run_with_a_replay(stream, deliveries, inbox, tmp_path / "out"), expected)
+    if not state_store:
+        state = spark.read.format("statestore").load(str(tmp_path / "out" / "checkpoint"))
+        assert state.count() == expected.num_rows
+        assert not set(expected.column_names) & set(state.select("key.*", "value.*").columns)
 
 
 def test_ingest_survives_a_stop_and_a_repeated_delivery(spark, hostile_dir, tmp_path, inbox, monkeypatch):
@@ -86,24 +108,26 @@ def test_ingest_survives_a_stop_and_a_repeated_delivery(spark, hostile_dir, tmp_
     assert_same_rows(run_with_a_stop(stream, deliveries, inbox, stop).select(*expected.column_names), expected)
 
 
-def test_late_and_repeated_pages_count_once_in_utc(spark, hostile_dir, tmp_path, inbox, monkeypatch, configure):
+def test_late_and_repeated_pages_count_once_in_utc(spark, hostile_dir, tmp_path, inbox, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     page_log = read_table(spark, hostile_dir, "page_log")
     pages = watch(spark, inbox, page_log.schema, files_per_batch=1)
     stream = crawl.page_health(pages, str(tmp_path / "out"), read_portal(spark, hostile_dir))
     latest_first = page_log.where("fetched_at > timestamp '2026-01-05 03:00:00Z'")
     deliveries = [latest_first, page_log.where("fetch_id > 0"), page_log]
-    stop = partial(stop_once_after, monkeypatch, TableStore, "publish")
     expected = duckdb_over(hostile_dir).sql(streams_sql.STREAM_PAGE_HEALTH).to_arrow_table()
-    assert_same_rows(run_with_a_stop(stream, deliveries, inbox, stop), expected)
+    assert_same_rows(run_with_a_replay(stream, deliveries, inbox, tmp_path / "out"), expected)
+
 
+@pytest.mark.parametrize("chosen", [{}, {STATE_STORE_SETTING: STATE_IN_MEMORY}])
+def test_state_is_kept_on_disk_unless_told_otherwise_and_the_session_stays_as_it_was(spark, configure, chosen):
+    def settings():
+        return {key: value for key in STATE_ON_DISK if (value := spark.conf.get(key, None))}
 
-@pytest.mark.parametrize("chosen", [{}, {STATE_STORE_SETTING: "another.Provider"}])
-def test_a_cluster_keeps_state_on_disk_unless_told_otherwise(chosen):
-    settings = dict(chosen)
-    conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
-    prefer_state_on_disk(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn")))
-    assert settings == (chosen or STATE_ON_DISK)
+    configure(chosen)
+    with state_on_disk(spark):
+        assert settings() == (chosen or STATE_ON_DISK)
+    assert settings() == chosen
 
 
 def test_a_stream_can_run_in_the_background(spark, tiny_dir, tmp_path, inbox):
@@ -124,8 +148,32 @@ def test_replaying_an_empty_table_gives_an_empty_result(spark, tiny_dir, tmp_pat
     assert replay(nothing, "row_id", job).count() == 0
 
 
-def test_streamed_prices_equal_batch_prices(spark, hostile_dir):
-    model = PriceModel.load(spark, models.saved_boosted_model(spark, hostile_dir))
+@pytest.fixture(scope="module")
+def model_folder(spark, hostile_dir):
+    return models.saved_boosted_model(spark, hostile_dir, LEARNER)
+
+
+def test_streamed_prices_equal_batch_prices(spark, hostile_dir, model_folder):
     broker = as_feed(read_table(spark, hostile_dir, "broker_listings"), "broker")
-    in_one_batch = price_listings(broker, model, read_city(spark, hostile_dir)).drop("feed")
-    assert_same_rows(streams.stream_price_scoring(spark, hostile_dir), in_one_batch)
+    in_one_batch = price_listings(broker, PriceModel.load(spark, model_folder), read_city(spark, hostile_dir))
+    assert_same_rows(streams.stream_price_scoring(spark, hostile_dir, LEARNER), in_one_batch.drop("feed"))
+
+
+@pytest.mark.parametrize("job", ["clean", "price"])
+def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, tiny_dir, tmp_path, inbox, model_folder, job):
+    sheet, fences = read_table(spark, tiny_dir, "broker_listings"), Fences(dict.fromkeys(PRICE_AND_AREAS, (0.0, 30.0)))
+    (last_row,) = sheet.selectExpr("max(row_id)").first()
+    if job == "clean":
+        start, in_one_batch = partial(listings.clean, fences=fences), clean_against(as_feed(sheet, "broker"), CITY, fences)
+    else:
+        start = partial(listings.price, model_folder=model_folder)
+        in_one_batch = price_listings(as_feed(sheet, "broker"), PriceModel.load(spark, model_folder))
+
+    deliver(sheet.repartition(4), inbox)
+    arriving = watch(spark, inbox, sheet.schema)
+    failing = arriving.where(f"assert_true(row_id <> {last_row}, 'stopped on purpose') IS NULL")
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        start(failing, "broker", output_dir=str(tmp_path / "out")).catch_up()
+    resumed = start(arriving, "broker", output_dir=str(tmp_path / "out"))
+    resumed.catch_up()
+    assert_same_rows(resumed.result(), in_one_batch)
