@@ -60,9 +60,10 @@ class Forest:
     }
 
     def recipe(self) -> Recipe:
-        """The learner as a search fits it."""
+        """The learner as a search fits it. Forests that must come out alike have the same recipe."""
         depth = min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE)
-        return Recipe(**asdict(self) | {"max_depth": depth}, bins=_FOREST_BINS, seed=SEED)
+        split_rows = max(self.min_split_rows, 2 * self.min_leaf_rows)
+        return Recipe(self.n_trees, depth, _FOREST_BINS, SEED, split_rows, self.min_leaf_rows)
 
     def fit(self, matrix: DataFrame) -> RandomForestRegressionModel:
         """MLlib has no minimum size for a split, so smaller ones are undone afterwards."""

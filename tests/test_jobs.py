@@ -107,7 +107,7 @@ def test_stages_run_apart_store_what_they_store_together(spark, small_dir, tmp_p
     assert workspace.results.read_if_present("Model") is None
     cli.main(["latih", *common])
 
-    together = jobs.prepare_then_train(spark, small_dir)
+    together = jobs.prepare_then_train(spark, small_dir, TRIAL)
     shared = ["model", "scenario", "n_test", "r2", "mape_pct"]
     assert_same_rows(workspace.results.read("Model").select(*shared), together.select(*shared))
     final = duckdb_over(small_dir).sql(jobs_sql.PREPARE_DATASETS).to_arrow_table()
@@ -136,7 +136,7 @@ def test_training_quarantines_unpaired_rows_unless_it_is_strict(spark, small_dir
         train(spark, small_dir, workspace.root, "new", TRIAL)
 
     scores = train(spark, small_dir, workspace.root, "new", TRIAL, strict=False)
-    assert_same_rows(scores, jobs.ablation_study(spark, small_dir))
+    assert_same_rows(scores, jobs.ablation_study(spark, small_dir, TRIAL))
     baseline, engineered = read_datasets(spark, small_dir)
     houses = baseline.join(engineered, "row_id", "full").count() - workspace.quarantine.read("unpaired_rows").count()
     (variance,) = engineered.selectExpr("var_pop(log1p(harga))").first()
