@@ -65,7 +65,8 @@ def fit_languages(docs: DataFrame, passages_per_language: int = 512) -> Language
     A dictionary holds a sample of at most ``passages_per_language`` passages of 400 characters, each from
     another text. More than ``MAX_LANGUAGES`` languages are an error, so the model's size is bounded.
     """
-    labelled = project(docs, lang="string(lang)", text="string(text)").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    typed = project(docs, lang="string(lang)", text="string(text)")
+    labelled = typed.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     passages = project(labelled, "lang", passage=f"binary({passage('text', _PASSAGE_CHARS)})")
     sample = bounded_sample(passages, passages_per_language, "passage", per=["lang"])
     languages = summarize(sample, ["lang"], passages="sort_array(collect_list(passage))").take(MAX_LANGUAGES + 1)
@@ -112,7 +113,9 @@ class _Classifier:
 def _encoder(content: bytes) -> Callable[[bytes], int]:
     """A function that gives the bytes which a text takes with this dictionary, less the framing."""
     dictionary = zstandard.ZstdCompressionDict(_PADDING + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    settings = zstandard.ZstdCompressionParameters.from_level(5, source_size=_PIECE_BYTES, dict_size=1 << 17, min_match=4)
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=_PIECE_BYTES, dict_size=1 << 17, min_match=4
+    )
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
     framing = len(compress(_PADDING))

@@ -46,7 +46,8 @@ HARMLESS_FORMATS = (
 # In a setting, {} is the place of the value and NAME a name for it.
 _ASSIGNMENTS = ("NAME={}", "NAME = {}", 'NAME = "{}"', "NAME: {}", "NAME: '{}'", '"NAME": "{}",', "export NAME={};")
 SECRET_SETTINGS = (
-    *_ASSIGNMENTS, "the NAME is {}", "my NAME is {}.", "--NAME {}", "Authorization: Bearer {}", "Authorization: Basic {}",
+    *_ASSIGNMENTS, "the NAME is {}", "my NAME is {}.", "--NAME {}",
+    "Authorization: Bearer {}", "Authorization: Basic {}",
     "<l5-8>://<l3-8>:{}@<l2-8>.example.com/<l3-6>", "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----",
 )
 PLAIN_SETTINGS = ("{}", "{}", "{}", "{},", "{}.", "({})", '"{}"', *_ASSIGNMENTS[:4], "the NAME is {}")
@@ -54,7 +55,9 @@ SECRET_NAMES = (
     "password", "passwd", "pwd", "passphrase", "secret", "token", "api_key", "apikey", "access_key", "private_key",
     "client_secret", "auth_token", "credential", "db_pass",
 )
-HARMLESS_NAMES = ("id", "name", "version", "host", "path", "user", "request_id", "title", *["<l3-8>", "<l3-8>_<l3-8>"] * 4)
+HARMLESS_NAMES = (
+    "id", "name", "version", "host", "path", "user", "request_id", "title", *["<l3-8>", "<l3-8>_<l3-8>"] * 4,
+)
 # Talk of secrets that gives none away.
 HARMLESS_TALK = (
     "the NAME is required", "the NAME is <l3-9>", "reset your NAME <l2-8>", "NAME = None", "NAME: ${<L5-9>}",

@@ -40,6 +40,8 @@ _KNOWN_WORD_COUNT = 20
 
 _FEATURE_BITS = 18
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 9, 12, 13, 16, 20, 24, 32)
+# Which of these signs a file holds tells prose, settings and code apart.
+_SYNTAX_BITS = {"=": 1, ":": 2, '"': 4, "'": 4, "{": 8, "}": 8, ";": 8}
 _SPACE, _SIGN, _DIGIT, _HEX_LOWER, _LOWER, _HEX_UPPER, _UPPER, _FOREIGN = 0, *(1 << bit for bit in range(7))
 
 
@@ -98,7 +100,8 @@ def fit_scanner(docs: DataFrame, max_passages: int = 3000, seed: int = 0) -> Sec
     learns from the planted values and their settings alone.
     """
     passages = project(docs.where("text IS NOT NULL"), passage=f"binary({passage('string(text)', _PASSAGE_CHARS)})")
-    sample = sorted(row.passage.decode(errors="replace") for row in bounded_sample(passages, max_passages, "passage").collect())
+    drawn = bounded_sample(passages, max_passages, "passage").collect()
+    sample = sorted(row.passage.decode(errors="replace") for row in drawn)
     harmless = [text for text in sample if not pattern_spans(text) and not _DOUBTFUL.search(text)]
     chance = random.Random(seed)
     examples, secrets = zip(*(plant(text, chance) for text in islice(cycle([*harmless, ""]), _EXAMPLES)))
@@ -200,7 +203,7 @@ def _features(texts: Texts, vocabulary: np.ndarray) -> tuple[Tokens, np.ndarray]
     run_start = np.maximum.accumulate(number * (1 - glued))
     last_word = at(np.maximum.accumulate((number + 1) * ~is_sign), number - 1) - 1
     word_before_last = at(last_word + 1, last_word) - 1
-    syntax = texts.map(lambda char: (char == "=") + 2 * (char == ":") + 4 * (char in "\"'") + 8 * (char in "{};"), np.uint8)
+    syntax = texts.map(lambda char: _SYNTAX_BITS.get(char, 0), np.uint8)
     file_kind = np.bitwise_or.reduceat(syntax, texts.bounds[:-1]).astype(np.int64)[tokens.text_no]
 
     previous_shape, next_shape = at(shape, number - 1), at(shape, number + 1)

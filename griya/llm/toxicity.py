@@ -103,7 +103,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = 30
     marked = summarize(labels.where("int(toxic) IN (0, 1)"), ["doc_id"], toxic="max(int(toxic))")
     chosen = bounded_sample(marked.join(docs.select("doc_id"), "doc_id", "left_semi"), max_training_rows, "doc_id")
     restored = characters.restore(identified(docs).join(F.broadcast(chosen), "doc_id"), keep=["doc_id", "toxic"])
-    examples = _without_near_copies(store(project(restored, "doc_id", "toxic", text="restored").dropDuplicates(["doc_id"])))
+    distinct = project(restored, "doc_id", "toxic", text="restored").dropDuplicates(["doc_id"])
+    examples = _without_near_copies(store(distinct))
 
     base_rate = summarize(examples, [], rate="(count_if(toxic = 1) + 1) / (count(*) + 2)").first().rate
     precision = max(_TERM_PRECISION, (1 + base_rate) / 2)

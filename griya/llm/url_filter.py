@@ -35,7 +35,8 @@ _OUTPUTS = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
 def rule_list(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A list of a few rules, each given as ``(verdict, host, path)``."""
     rows = array(f"struct({', '.join(map(literal, rule))})" for rule in rules)
-    return spark.range(1).selectExpr(f"inline(cast({rows} AS array<struct<verdict: string, host: string, path: string>>))")
+    row_type = "struct<verdict: string, host: string, path: string>"
+    return spark.range(1).selectExpr(f"inline(cast({rows} AS array<{row_type}>))")
 
 
 def apply_list(pages: DataFrame, listed: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def mine_rules(
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must lie in (0, 1].")
-    examples = project(labelled, "verdict", url="coalesce(string(url), '')").where(f"array_contains({_VERDICTS}, verdict)")
+    known = labelled.where(f"array_contains({_VERDICTS}, verdict)")
+    examples = project(known, "verdict", url="coalesce(string(url), '')")
     examples = store(_parse(examples.distinct()).select("url", "verdict", "tokens"))
     total = examples.count()
     least = max(2.0, min_support * total)
@@ -130,7 +132,8 @@ def filter_urls(
     """
     urls = store(apply_list(pages, listed))
     index = project(mined, token="tokens[0]", candidate="struct(confidence, verdict, support, tokens)")
-    postings = join_uneven(project(urls.where("rule IS NULL"), "url", "tokens", token="explode(tokens)"), index, ["token"])
+    undecided = project(urls.where("rule IS NULL"), "url", "tokens", token="explode(tokens)")
+    postings = join_uneven(undecided, index, ["token"])
     fitting = postings.where("size(array_except(candidate.tokens, tokens)) = 0")
     judged = derive(
         urls.join(summarize(fitting, ["url"], best="max(candidate)"), "url", "left"),

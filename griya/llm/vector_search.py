@@ -73,8 +73,9 @@ def top_k(
 
     asking = derive(queries, block=f"pmod(xxhash64(vec_id), {blocks})", stripe=f"explode(sequence(0L, {stripes - 1}))")
     offered = derive(corpus, stripe=f"pmod(xxhash64(vec_id), {stripes})", block=f"explode(sequence(0L, {blocks - 1}))")
-    tiles = [rows.repartition(blocks * stripes, "block", "stripe").groupBy("block", "stripe") for rows in (asking, offered)]
-    found = tiles[0].cogroup(tiles[1]).applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
+    tile = ["block", "stripe"]
+    asking, offered = (rows.repartition(blocks * stripes, *tile).groupBy(*tile) for rows in (asking, offered))
+    found = asking.cogroup(offered).applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
     ranked = derive(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
     return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
 

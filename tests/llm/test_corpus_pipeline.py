@@ -17,7 +17,8 @@ def write_tables(spark, folder, rows, items):
 
 def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path):
     dice = random.Random(25)
-    clean = [(i, prose(dice, 120, lang), lang, dice.choice(["x", "y", None]), None) for i, lang in enumerate(["aa", "bb"] * 30)]
+    languages = enumerate(["aa", "bb"] * 30)
+    clean = [(i, prose(dice, 120, lang), lang, dice.choice(["x", "y", None]), None) for i, lang in languages]
     item, leaked_key = prose(dice, 20), f"{prose(dice, 50)} password = Zq81mmTw4 {prose(dice, 50)}"
     planted = {
         100: None,
@@ -29,7 +30,8 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path):
         106: prose(dice, 30_000),
         None: prose(dice, 50),
     }
-    write_tables(spark, tmp_path, [*clean, clean[4], *((i, text, None, "x", 0) for i, text in planted.items())], [(1, item)])
+    rows = [*clean, clean[4], *((i, text, None, "x", 0) for i, text in planted.items())]
+    write_tables(spark, tmp_path, rows, [(1, item)])
 
     given = docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     kept = [given.collect()]

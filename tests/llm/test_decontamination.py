@@ -36,6 +36,11 @@ def test_tiling_marks_the_longest_match_first(pattern, text, min_length):
     assert greedy_tiles(pattern, text, min_length) == longest_first(pattern, text, min_length)
 
 
+def coverage(item, text):
+    pattern, tokens = ([hash(word) for word in string.split()] for string in (item, text))
+    return sum(tile.length for tile in greedy_tiles(pattern, tokens, 4)) / len(pattern)
+
+
 def benchmark_of(spark, items):
     return cluttered(tuples(spark, items, "item_id long, text string"))
 
@@ -48,12 +53,9 @@ def test_leaks_equal_tiling_every_pair(spark):
     for doc_id in range(120):
         source = dice.choice(items)[1].split()
         pieces = [source[at : at + dice.randint(2, 12)] for at in dice.choices(range(len(source)), k=4)]
-        rows.append((doc_id, " ".join([stock, *(" ".join(piece + words(dice, dice.randint(0, 2))) for piece in pieces)])))
-    coverages = [
-        (doc_id, item_id, sum(tile.length for tile in greedy_tiles(pattern, list(map(hash, text.split())), 4)) / len(pattern))
-        for doc_id, text in rows
-        for item_id, pattern in ((item_id, list(map(hash, item.split()))) for item_id, item in items)
-    ]
+        padded = [word for piece in pieces for word in piece + words(dice, dice.randint(0, 2))]
+        rows.append((doc_id, " ".join([stock, *padded])))
+    coverages = [(doc_id, item_id, coverage(item, text)) for doc_id, text in rows for item_id, item in items]
     leaks = find_leaks(corpus(spark, rows), benchmark_of(spark, items)).drop("tiles")
     assert sorted_rows(leaks) == sorted((leak for leak in coverages if leak[2] >= 0.5), key=repr)
 

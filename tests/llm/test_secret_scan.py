@@ -54,7 +54,8 @@ def scanner(spark):
 
 def test_the_tagger_finds_what_the_patterns_miss(spark, scanner):
     dice = random.Random(21)
-    shapes = [("ghp_", 36, "{}"), ("", 20, "Authorization: Bearer {}"), ("", 14, "my password is {}"), ("", 16, "PWD={}")]
+    shapes = [("ghp_", 36, "{}"), ("", 20, "Authorization: Bearer {}")]
+    shapes += [("", 14, "my password is {}"), ("", 16, "PWD={}")]
     secrets, texts = [], []
     for prefix, length, setting in shapes * 25:
         secrets.append(prefix + "".join(dice.choices(string.ascii_letters + string.digits, k=length)))
@@ -67,9 +68,11 @@ def test_the_tagger_finds_what_the_patterns_miss(spark, scanner):
 def test_harmless_and_odd_texts_have_no_spans(spark, scanner):
     dice = random.Random(22)
     texts = [None, "", " ", "🏠", "=" * 3_000, *(prose(dice, 200, lang) for lang in ("aa", "bb", "cc"))]
-    texts += ["request 123e4567-e89b-12d3-a456-426614174000 from 10.0.0.1", "The password is required since 2026-01-05."]
+    texts.append("request 123e4567-e89b-12d3-a456-426614174000 from 10.0.0.1")
+    texts.append("The password is required since 2026-01-05.")
     rows = [*enumerate(texts), (None, "kalo"), (None, "kalo")]
-    assert [row.spans for row in scanner.scan(corpus(spark, rows), keep=["doc_id", "spans"]).collect()] == [[]] * len(rows)
+    scanned = scanner.scan(corpus(spark, rows), keep=["doc_id", "spans"])
+    assert [row.spans for row in scanned.collect()] == [[]] * len(rows)
 
 
 def test_redaction_changes_only_the_secrets(spark, scanner):
