@@ -135,7 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--deliveries", help="folder with portal_raw_* snapshots and a broker folder")
         command.set_defaults(run=_run_stage)
 
-    command = commands.add_parser("study", parents=[common, fitting], help="tune and compare on datasets from elsewhere")
+    command = commands.add_parser("study", parents=[common, fitting], help="train on datasets from elsewhere")
     command.add_argument("--datasets", required=True, help="folder with a Parquet or CSV pair of datasets")
     command.add_argument("--select", action="store_true", help="choose the optional feature groups first")
     command.add_argument("--quarantine", action="store_true", help="set unpaired rows aside instead of stopping")

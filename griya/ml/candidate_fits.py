@@ -103,7 +103,8 @@ class _Splits:
         own, split = self._cells.T[self._feature], np.arange(widths.sum())[:, None]
         self._goes_right = np.where(split < self._ordered, own > split, own != split)
         # Each category is a matrix column of its own when features are drawn.
-        self._column = np.unique(np.where(split[:, 0] < self._ordered, self._feature, split[:, 0]), return_inverse=True)[1]
+        columns = np.where(split[:, 0] < self._ordered, self._feature, split[:, 0])
+        self._column = np.unique(columns, return_inverse=True)[1]
 
     def grow(
         self, target: np.ndarray, weights: np.ndarray, recipe: Recipe, dice: np.random.Generator

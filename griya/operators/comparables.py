@@ -40,9 +40,8 @@ def comparables(houses: DataFrame, count: int = COMPARABLES) -> DataFrame:
     placed = derive(pinned, place=f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY arrival)")
     # One more than is wanted, because a house finds itself as well.
     nearest = _nearest_offers(store(placed.where(f"place <= {count + 1}")), count + 1)
-    listed = join_uneven(pinned, nearest, _SPOT).selectExpr(
-        *ids, "harga", f"posexplode(slice(filter(nearest, other -> other.arrival <> arrival), 1, {count})) AS (i, other)"
-    )
+    others = f"slice(filter(nearest, other -> other.arrival <> arrival), 1, {count})"
+    listed = join_uneven(pinned, nearest, _SPOT).selectExpr(*ids, "harga", f"posexplode({others}) AS (i, other)")
     return project(
         listed,
         *ids,
@@ -91,6 +90,7 @@ def _search_grid(spots: DataFrame, offers: DataFrame, count: int, cell_degrees:
 
     similar = " AND ".join(f"{SIZE_PARTS} * abs({area} - offer.{area}) <= {area}" for area in _AREAS)
     met = spots.join(project(offers, offer="struct(*)", **cells), list(cells)).where(similar)
-    measured = project(met, *_SPOT, "offer", km=distance_km("latitude", "longitude", "offer.latitude", "offer.longitude"))
+    measured = derive(met, km=distance_km("latitude", "longitude", "offer.latitude", "offer.longitude"))
     ranked = derive(measured, rank=f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY km, offer.arrival)")
-    return summarize(ranked.where(f"rank <= {count}"), _SPOT, nearest="sort_array(collect_list(struct(km, offer.arrival, offer)))")
+    nearest = "sort_array(collect_list(struct(km, offer.arrival, offer)))"
+    return summarize(ranked.where(f"rank <= {count}"), _SPOT, nearest=nearest)

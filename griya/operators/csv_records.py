@@ -67,7 +67,8 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     quote of a file cannot be closed, so it never opens a cell.
     """
     block = ["file_path", "block_start"]
-    in_block, in_file = "PARTITION BY file_path, block_start ORDER BY line_id", "PARTITION BY file_path ORDER BY block_start"
+    in_block = "PARTITION BY file_path, block_start ORDER BY line_id"
+    in_file = "PARTITION BY file_path ORDER BY block_start"
     is_first = f"block_start = 0 AND row_number() OVER ({in_block}) = 1"
     bare = derive(lines, line=f"if({is_first}, {csv_text.without_byte_order_mark('line')}, line)")
     ends = derive(bare, closed=csv_text.ends_in_quote("line", False), opened=csv_text.ends_in_quote("line", True))

@@ -53,7 +53,8 @@ def first_seen_in(new: DataFrame, old: DataFrame) -> DataFrame:
     """The first row of each advert among the ``new`` listings that the ``old`` ones do not have."""
     firsts = first_per_key(with_advert_key(new), ADVERT_KEY, arrival_order(new.columns))
     known = project(with_advert_key(old), old_url="_url", old_attributes="_attributes").distinct()
-    return firsts.join(known, F.expr("_url = old_url AND _attributes <=> old_attributes"), "left_anti").drop(*ADVERT_KEY)
+    same_advert = F.expr("_url = old_url AND _attributes <=> old_attributes")
+    return firsts.join(known, same_advert, "left_anti").drop(*ADVERT_KEY)
 
 
 def repeats(keyed: DataFrame, columns: Sequence[str]) -> DataFrame:

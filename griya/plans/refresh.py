@@ -59,7 +59,9 @@ def refresh(
     )
 
 
-def _in_arrival_order(date: datetime.date, archive: SnapshotStore, added: SnapshotStore, tagged: DataFrame) -> DataFrame:
+def _in_arrival_order(
+    date: datetime.date, archive: SnapshotStore, added: SnapshotStore, tagged: DataFrame
+) -> DataFrame:
     """One date's rows under a new ``row_id``: the archive's, then each snapshot's in order of admission."""
     stored = derive(archive.read_dates([date]), origin="'stored'", source_id="row_id", position="0").drop("row_id")
     crawled = added.read_dates([date]).join(tagged.select(*pages.CRAWL_ORDER).distinct(), "fetch_id")

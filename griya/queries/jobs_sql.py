@@ -53,7 +53,8 @@ FROM (SELECT is_new, dropped_at IS NULL AND {WITHIN_FENCES} AS is_final FROM scr
 COLLECT_THEN_PREPARE = f"""WITH arrivals AS MATERIALIZED (
     {collected("kept_pages", "crawl_rank")},
     dated AS (
-        SELECT snapshot_id, coalesce(min(snapshot_date), make_timestamp(epoch_us(min(fetched_at)))::DATE) AS snapshot_date
+        SELECT snapshot_id,
+               coalesce(min(snapshot_date), make_timestamp(epoch_us(min(fetched_at)))::DATE) AS snapshot_date
         FROM page_log LEFT JOIN crawl_snapshots USING (snapshot_id)
         WHERE snapshot_id IN (SELECT snapshot_id FROM states s WHERE s.verdict = 'ok') GROUP BY snapshot_id)
     SELECT *, row_number() OVER (ORDER BY origin DESC, arrival) AS row_id

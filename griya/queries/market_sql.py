@@ -21,7 +21,8 @@ pairs AS (
         AND 5 * abs(a.luas_tanah - b.luas_tanah) <= a.luas_tanah
         AND 5 * abs(a.luas_bangunan - b.luas_bangunan) <= a.luas_bangunan)
 SELECT feed, row_id, (row_number() OVER (
-           PARTITION BY feed, row_id ORDER BY distance_km, comparable_feed DESC, comparable_row_id))::INT AS comparable_no,
+           PARTITION BY feed, row_id
+           ORDER BY distance_km, comparable_feed DESC, comparable_row_id))::INT AS comparable_no,
        harga, comparable_feed, comparable_row_id, comparable_harga, distance_km
 FROM pairs QUALIFY comparable_no <= 5"""
 

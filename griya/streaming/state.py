@@ -53,4 +53,5 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     buckets = 4 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reduced = derive(keyed.mapInArrow(firsts_per_batch, keyed.schema), _bucket=f"pmod(xxhash64(_key), {buckets})")
-    return reduced.groupBy("_bucket").applyInArrow(firsts, reduced.schema).dropDuplicates(["_key"]).select(*stream.columns)
+    one_per_key = reduced.groupBy("_bucket").applyInArrow(firsts, reduced.schema)
+    return one_per_key.dropDuplicates(["_key"]).select(*stream.columns)

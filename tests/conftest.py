@@ -38,19 +38,25 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

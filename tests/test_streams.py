@@ -85,7 +85,9 @@ def test_deliveries_hold_every_row_once_in_key_order(spark, hostile_dir):
 
 
 @pytest.mark.parametrize("state_store", [{STATE_STORE_SETTING: STATE_IN_MEMORY}, {}], ids=["in_memory", "on_disk"])
-def test_deduplication_survives_a_stop_and_a_repeated_delivery(spark, hostile_dir, tmp_path, inbox, configure, state_store):
+def test_deduplication_survives_a_stop_and_a_repeated_delivery(
+    spark, hostile_dir, tmp_path, inbox, configure, state_store
+):
     configure(state_store)
     archive = read_table(spark, hostile_dir, "portal_listings")
     expected = duckdb_over(hostile_dir).sql(streams_sql.STREAM_DEDUPLICATE_LISTINGS).to_arrow_table()
@@ -164,7 +166,8 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, tiny_d
     sheet, fences = read_table(spark, tiny_dir, "broker_listings"), Fences(dict.fromkeys(PRICE_AND_AREAS, (0.0, 30.0)))
     (last_row,) = sheet.selectExpr("max(row_id)").first()
     if job == "clean":
-        start, in_one_batch = partial(listings.clean, fences=fences), clean_against(as_feed(sheet, "broker"), CITY, fences)
+        start = partial(listings.clean, fences=fences)
+        in_one_batch = clean_against(as_feed(sheet, "broker"), CITY, fences)
     else:
         start = partial(listings.price, model_folder=model_folder)
         in_one_batch = price_listings(as_feed(sheet, "broker"), PriceModel.load(spark, model_folder))

@@ -24,7 +24,7 @@ NO_PIN = {"latitude": None, "longitude": None}
 
 
 def listing(row_id, title, **changes):
-    snapshot = {"snapshot_id": 1, "snapshot_date": MONDAY} if row_id < 7 else {"snapshot_id": 2, "snapshot_date": NEXT_MONDAY}
+    snapshot = {"snapshot_id": 1 if row_id < 7 else 2, "snapshot_date": MONDAY if row_id < 7 else NEXT_MONDAY}
     usual = {"harga": 10**9, "luas_tanah": 100.0, "luas_bangunan": 180.0, "lantai": 2, "alamat_teks": "Alpha, Surabaya"}
     origin = {"url_listing": f"u{row_id}", "sumber_data": "portal", "wilayah_scraping": "North"}
     return {"row_id": row_id, "judul_listing": title, **snapshot, **usual, **ALPHA, **origin, **changes}
@@ -246,3 +246,16 @@ def test_streamed_listings_on_the_fence_stay_with_their_repeats(spark, tmp_path)
     data_dir = write_tables(tmp_path, TABLES | {"broker_listings": [*sheet, sheet_row(4, "Sitaan", harga="1e9")]})
     cleaned = streams.stream_clean_listings(spark, data_dir).select("row_id", "kecamatan", "jarak_ke_pusat_kota")
     assert rounded(cleaned.collect()) == [(1, "Beta", 11.12), (2, "Beta", 11.12)]
+
+
+def test_alignment_names_the_columns_that_differ(spark):
+    schema = "row_id long, judul_listing string, harga double"
+    baseline = [(1, None, math.nan), (2, "a", 1.0), (3, "a", None), (4, "a", 1.0)]
+    engineered = [(1, None, math.nan), (2, "A", 2.0), (3, "a", math.nan), (5, "a", 1.0)]
+    found = mismatches(pair_up(DatasetPair(tuples(spark, baseline, schema), tuples(spark, engineered, schema))))
+    assert rounded(found.collect()) == [
+        (2, "differs", "judul_listing,harga"),
+        (3, "differs", "harga"),
+        (4, "only_baseline", None),
+        (5, "only_engineered", None),
+    ]
