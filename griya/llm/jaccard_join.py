@@ -5,8 +5,10 @@ in ways that cannot part two similar sets:
 
 1. Documents with the same set form a class, and only one of them is compared.
 2. Classes that share a pigeonhole signature form a cell. Similar sets always share one.
-3. A cell is sorted by set size and cut into pages of bounded volume. Two pages whose size ranges
-   allow a link form a tile.
+3. In a large cell, the sets very close to its consensus form a core. They are all similar to each
+   other, so a flood of near copies needs no comparisons among itself.
+4. Core and rest are sorted by set size and cut into pages of bounded volume. Two pages of a cell
+   form a tile if their size ranges allow a link, unless both belong to the core.
 
 Each tile indexes the count vectors of one page, searches the tree with those of the other, and
 verifies the surviving pairs. It reports a spanning forest and link counts, never the pairs.
@@ -37,6 +39,7 @@ _SET_WEIGHT = 256
 _PARTS_GROWTH = 1.5
 _SPARE_PARTS = 1.25
 _CLASS_KEY = ["set_hash", "set_check"]
+_MEMBER = ["cell", "class_id", "size", "copies"]
 
 
 def jaccard_components(
@@ -65,9 +68,11 @@ def jaccard_components(
     classes = summarize(
         sets.where("n_shingles > 0"), _CLASS_KEY, size="min(n_shingles)", class_id="min(doc_id)", copies="count(*)"
     )
-    members = store(classes.join(_cells(sets), "set_hash").drop(*_CLASS_KEY))
-    paged = _with_pages(members, min_percent, page_volume).join(docs.toDF("class_id", "text"), "class_id")
-    found = store(_search_tiles(_with_shingles(paged, shingle_words), min_percent, groups))
+    in_cells = classes.join(_cells(sets), "set_hash").join(docs.toDF("class_id", "text"), "class_id")
+    members = store(_with_shingles(in_cells, shingle_words))
+    marked = store(_mark_cores(members, min_percent, page_volume))
+    paged = _with_pages(marked, min_percent, page_volume).join(members.select("class_id", "shingles"), "class_id")
+    found = store(_search_tiles(paged, min_percent, groups).unionByName(_links_within_cores(marked)))
 
     components = connected_components(found.where("root < class_id").select("class_id", "root"))
     links = summarize(found, ["class_id"], links="sum(links)")
@@ -147,35 +152,58 @@ def _cells(sets: DataFrame) -> DataFrame:
     return connected_components(edges.select("set_hash", "first")).toDF("set_hash", "cell")
 
 
-def _with_pages(members: DataFrame, min_percent: int, page_volume: int) -> DataFrame:
-    """Add each class's ``page`` in its cell, and the range of pages on which its partners can be."""
-    filled = running_total(members, "volume", f"size + {_SET_WEIGHT}", order=["size", "class_id"], by=["cell"])
-    paged = derive(filled, page=f"(volume - 1) div {page_volume}").drop("volume")
-    pages = summarize(paged, ["cell", "page"], least="min(size)", most="max(size)")
-    tiles = pages.join(pages.toDF("cell", "other", "other_least", "other_most"), "cell").where(
-        f"{min_percent} * least <= 100 * other_most AND {min_percent} * other_least <= 100 * most"
+def _with_shingles(classes: DataFrame, shingle_words: int) -> DataFrame:
+    def attach(chunk: pa.RecordBatch) -> list:
+        return [*chunk.columns[:-1], list(_shingle_sets(chunk, shingle_words))]
+
+    schema = ", ".join([*(f"{name} bigint" for name in _MEMBER), "shingles array<bigint>"])
+    return map_chunks(classes.select(*_MEMBER, "text").dropDuplicates(["class_id"]), attach, schema)
+
+
+def _mark_cores(members: DataFrame, min_percent: int, page_volume: int) -> DataFrame:
+    """Whether each class is in the ``core`` of a cell that fills more than a page.
+
+    Two sets overlap in at least the consensus less what either lacks of it, and their union is at most
+    the consensus plus what either adds. So they link if each uses up at most half of the slack.
+    """
+    cells = summarize(members, ["cell"], classes="count(*)", volume=f"sum(size + {_SET_WEIGHT})")
+    crowded = join_uneven(members, cells.where(f"volume > {page_volume}"), ["cell"])
+    held = project(crowded, "cell", "classes", shingle="explode(shingles)")
+    agreed = summarize(held, ["cell", "classes", "shingle"], holders="count(*)").where("2 * holders > classes")
+    consensus = summarize(agreed, ["cell"], consensus="collect_list(shingle)")
+    compared = derive(
+        join_uneven(members, consensus, ["cell"], "left"), common="bigint(size(array_intersect(shingles, consensus)))"
     )
-    partners = summarize(tiles, ["cell", "page"], first_partner="min(other)", last_partner="max(other)")
-    return paged.join(partners, ["cell", "page"])
+    used = f"100 * (size(consensus) - common) + {min_percent} * (size - common)"
+    is_core = f"consensus IS NOT NULL AND 2 * ({used}) <= {100 - min_percent}L * size(consensus)"
+    return project(compared, *_MEMBER, core=is_core)
 
 
-def _with_shingles(paged: DataFrame, shingle_words: int) -> DataFrame:
-    carried = ["cell", "page", "first_partner", "last_partner", "class_id", "copies"]
+def _links_within_cores(marked: DataFrame) -> DataFrame:
+    core = marked.where("core")
+    totals = summarize(core, ["cell"], root="min(class_id)", total="sum(copies)")
+    return project(join_uneven(core, totals, ["cell"]), "class_id", "root", links="total - copies").where("links > 0")
 
-    def attach(chunk: pa.RecordBatch) -> list:
-        return [*chunk.columns[:-1], [shingles.tobytes() for shingles in _shingle_sets(chunk, shingle_words)]]
 
-    schema = ", ".join([*(f"{name} bigint" for name in carried), "shingles binary"])
-    return map_chunks(paged.select(*carried, "text"), attach, schema)
+def _with_pages(marked: DataFrame, min_percent: int, page_volume: int) -> DataFrame:
+    """Add each class's ``page`` in its cell, odd for the core, and the ``partners`` of that page."""
+    filled = running_total(marked, "volume", f"size + {_SET_WEIGHT}", order=["size", "class_id"], by=["cell", "core"])
+    paged = derive(filled, page=f"(volume - 1) div {page_volume} * 2 + int(core)")
+    pages = summarize(paged, ["cell", "page"], least="min(size)", most="max(size)")
+    tiles = pages.join(pages.toDF("cell", "other", "other_least", "other_most"), "cell").where(
+        f"""{min_percent} * least <= 100 * other_most AND {min_percent} * other_least <= 100 * most
+            AND (page % 2 = 0 OR other % 2 = 0)"""
+    )
+    return paged.join(summarize(tiles, ["cell", "page"], partners="collect_list(other)"), ["cell", "page"])
 
 
 def _search_tiles(members: DataFrame, min_percent: int, groups: int) -> DataFrame:
     """Per tile and linked class: the rows that it ``links`` to, and the smallest class that it reaches there."""
 
     def search(key: tuple, tile: pa.Table) -> pa.Table:
-        tile = tile.take(np.unique(tile["class_id"].to_numpy(), return_index=True)[1]).sort_by("page")
+        tile = tile.sort_by("page")
         ids, pages, copies = (tile[name].to_numpy() for name in ("class_id", "page", "copies"))
-        sets = [np.frombuffer(raw, np.int64) for raw in tile["shingles"].to_pylist()]
+        sets = [shingles.values.to_numpy() for shingles in tile["shingles"]]
         queries, indexed = (np.flatnonzero(pages == page.as_py()) for page in key[1:])
         group, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for left, right in similar_pairs(sets, queries, indexed, min_percent, groups):
@@ -187,7 +215,7 @@ def _search_tiles(members: DataFrame, min_percent: int, groups: int) -> DataFram
         return pa.table({"class_id": ids, "root": roots[group], "links": links}).filter(links > 0)
 
     placed = project(
-        derive(members, other="explode(sequence(first_partner, last_partner))"),
+        derive(members, other="explode(partners)"),
         *("cell", "page", "class_id", "copies", "shingles"),
         low="least(page, other)",
         high="greatest(page, other)",

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from griya.llm import jaccard_join
 from griya.llm.components import connected_components
 from griya.llm.count_tree import CountTree, count_vectors, reaches
 from griya.llm.jaccard_join import jaccard_components, signatures
@@ -57,6 +58,16 @@ def test_the_join_equals_comparing_all_pairs(spark, rows, length, percent, page_
     assert sorted_rows(joined) == all_pairs(rows, length, percent)
 
 
+def test_a_flood_of_near_copies_is_linked_without_comparing_them(spark, monkeypatch):
+    def forbidden(*_):
+        raise AssertionError("a tile was searched")
+
+    monkeypatch.setattr(jaccard_join, "similar_pairs", forbidden)
+    text = prose(random.Random(2), 60)
+    joined = jaccard_components(corpus(spark, ((i, f"{text} {i // 2}") for i in range(600))), 3, 90, page_volume=6_000)
+    assert sorted(map(tuple, joined.collect())) == [(i, 59, 0, 599) for i in range(600)]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
 def test_sets_exactly_at_the_threshold_share_a_signature(percent):
     dice = np.random.default_rng(percent)
