@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from griya.llm import count_min
 from griya.llm.chunks import identified, list_column, map_chunks
 from griya.llm.texts import Texts, bounds_of, scramble, sequence_hashes
-from griya.operators.frames import derive, join_uneven, summarize
+from griya.operators.frames import derive, summarize
 from griya.sources.scratch import store
 
 # The windows of a run are reported as the bits of one integer.
 _MAX_RUN = 64
-_WINDOW_KEY = ["anchor", "fingerprint", "checksum"]
+_REMEMBERED_WINDOWS = 300_000
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 50, *, keys_per_counter: float = 0.25) -> DataFrame:
@@ -49,8 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, *, keys_pe
             common=f"collect_set(anchor) FILTER (WHERE estimate = {count_min.SATURATED})",
         )
     )
-    rare, common = (_windows(docs, suspects, kind, window_words) for kind in ("rare", "common"))
-    repeats = _repeats_of_rare(rare).unionByName(_repeats_of_common(common))
+    repeats = _repeats(_suspect_windows(docs.join(suspects, "doc_id").sortWithinPartitions("doc_id"), window_words))
     per_doc = summarize(repeats, ["doc_id"], repeats="collect_list(struct(first, windows))")
     return _cut_out(docs.join(per_doc, "doc_id", "left"), window_words)
 
@@ -95,47 +94,53 @@ def _anchors(docs: DataFrame, window_words: int) -> DataFrame:
     return map_chunks(docs, find, "doc_id bigint, anchor bigint")
 
 
-def _windows(docs: DataFrame, suspects: DataFrame, kind: str, window_words: int) -> DataFrame:
-    """One row per run whose anchor is listed in the column ``kind``, with 96 more bits for each window."""
+def _suspect_windows(suspects: DataFrame, window_words: int) -> DataFrame:
+    """Fingerprints of the windows under the listed anchors, and a ``route`` on which equal ones meet.
+
+    The sketch proves that a ``rare`` anchor has few runs, so these travel whole, by anchor. A ``common``
+    one may be in much of the corpus. Its windows travel one by one, and only from the first document
+    in which a task meets them; the task's later documents report them as ``settled``.
+    """
+    earliest: dict[tuple, int] = {}
+
+    def met_before(doc_ids: np.ndarray, *key_parts: np.ndarray) -> list[bool]:
+        if len(earliest) > _REMEMBERED_WINDOWS:
+            earliest.clear()
+        keys = zip(*(part.tolist() for part in key_parts))
+        return [earliest.setdefault(key, doc_id) < doc_id for key, doc_id in zip(keys, doc_ids.tolist())]
 
     def fingerprint(chunk: pa.RecordBatch) -> list:
         runs = _runs(chunk, window_words)
-        wanted = np.isin(runs.anchors, chunk[kind].flatten().to_numpy())
-        starts, bounds = runs.window_starts[np.repeat(wanted, runs.lengths)], bounds_of(runs.lengths[wanted])
-        fingerprints, checksums = (sequence_hashes(runs.word_hashes, window_words, seed)[starts] for seed in (1, 2))
+        run = np.repeat(np.arange(len(runs.lengths)), runs.lengths)
+        place = np.arange(len(run)) - bounds_of(runs.lengths)[run]
+        doc_ids, anchors = chunk["doc_id"].to_numpy()[runs.text_no][run], runs.anchors[run]
+        rare, common = (np.isin(runs.anchors, chunk[kind].flatten().to_numpy())[run] for kind in ("rare", "common"))
+        prints, checks = (sequence_hashes(runs.word_hashes, window_words, seed)[runs.window_starts] for seed in (1, 2))
+
+        repeated, settled = np.zeros(len(run), bool), np.zeros(len(run), np.int64)
+        repeated[common] = met_before(doc_ids[common], prints[common], checks[common])
+        np.bitwise_or.at(settled, np.flatnonzero(repeated) - place[repeated], 1 << place[repeated])
+        sent = np.flatnonzero((rare | common) & ~repeated)
+        rows = np.flatnonzero((rare | common) & (place == 0) | common & ~repeated)
+        routes = np.where(rare, anchors, prints + doc_ids * repeated)[rows]
+        bounds = np.append(np.searchsorted(sent, rows), len(sent))
         return [
-            chunk["doc_id"].take(runs.text_no[wanted]),
-            runs.first_word[wanted],
-            runs.anchors[wanted],
-            list_column(fingerprints, bounds),
-            list_column(checksums.astype(np.int32), bounds),
+            *(doc_ids[rows], runs.first_word[run[rows]] + place[rows], routes, settled[rows]),
+            list_column(prints[sent], bounds),
+            list_column(checks[sent].astype(np.int32), bounds),
         ]
 
-    listed = docs.join(suspects.select("doc_id", kind).where(f"size({kind}) > 0"), "doc_id")
-    schema = "doc_id bigint, first int, anchor bigint, fingerprints array<bigint>, checksums array<int>"
-    return map_chunks(listed, fingerprint, schema)
-
-
-def _one_row_per_window(runs: DataFrame) -> DataFrame:
-    windows = runs.selectExpr("*", "posexplode(fingerprints) AS (place, fingerprint)")
-    return derive(windows, checksum="checksums[place]").drop("fingerprints", "checksums")
-
-
-def _repeats_of_rare(runs: DataFrame) -> DataFrame:
-    """The sketch proves that these anchors have few runs, so whole runs can meet by anchor."""
-    windows = _one_row_per_window(runs.repartition("anchor"))
-    return _later_windows(derive(windows, owner=f"min(doc_id) OVER (PARTITION BY {', '.join(_WINDOW_KEY)})"))
-
-
-def _repeats_of_common(runs: DataFrame) -> DataFrame:
-    """These windows may be in much of the corpus, so they are combined before the shuffle and joined back."""
-    windows = _one_row_per_window(runs)
-    return _later_windows(join_uneven(windows, summarize(windows, _WINDOW_KEY, owner="min(doc_id)"), _WINDOW_KEY))
+    schema = "doc_id bigint, first int, route bigint, settled bigint, fingerprints array<bigint>, checksums array<int>"
+    return map_chunks(suspects, fingerprint, schema)
 
 
-def _later_windows(windows: DataFrame) -> DataFrame:
-    later = windows.where("owner < doc_id")
-    return summarize(later, ["anchor", "doc_id", "first"], windows="bit_or(shiftleft(1L, place))").drop("anchor")
+def _repeats(runs: DataFrame) -> DataFrame:
+    """As bits counted from the window ``first``, the ``windows`` that a document with a smaller id has too."""
+    windows = runs.repartition("route").selectExpr("*", "posexplode_outer(fingerprints) AS (place, fingerprint)")
+    checked = derive(windows, checksum="checksums[place]").drop("fingerprints", "checksums")
+    owned = derive(checked, owner="min(doc_id) OVER (PARTITION BY route, fingerprint, checksum)")
+    bits = derive(owned, bits="settled | if(place IS NOT NULL AND owner < doc_id, shiftleft(1L, place), 0)")
+    return summarize(bits.where("bits <> 0"), ["route", "doc_id", "first"], windows="bit_or(bits)").drop("route")
 
 
 def _cut_out(docs: DataFrame, window_words: int) -> DataFrame:
