@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from griya.functions.sql import constant, struct
+from griya.functions.sql import array, constant, struct
 from griya.operators.frames import derive, summarize
 
 BLOCK_ROWS = 25_000
@@ -61,7 +61,7 @@ def running_total(
     total = f"""sum({weight}) OVER (
         PARTITION BY {", ".join([*by, "_block"])} ORDER BY {", ".join(order)} ROWS UNBOUNDED PRECEDING)"""
     if cuts:
-        tails = summarize(blocked.where(in_group_of_cut("_block")), ["_block"], weight=f"sum({weight})")
+        tails = summarize(blocked, ["_block"], weight=f"sum(if({in_group_of_cut('_block')}, {weight}, 0))")
         carried = constant(_carried_totals([cut[: len(by)] for cut in cuts], dict(tails.collect())), "array<bigint>")
         total += f" + if({in_group_of_cut('_block - 1')}, get({carried}, _block), 0)"
     return derive(blocked, **{name: total}).drop("_block")
@@ -81,14 +81,10 @@ def _sample_cuts(keys: DataFrame, row_count: int, block_rows: int) -> list[tuple
 
 
 def _with_block(rows: DataFrame, key: str, cut_table: str, cut_count: int) -> DataFrame:
-    """Add ``_block``, the number of cuts at or below ``key``; for several cuts, by an unrolled binary search."""
-    if cut_count <= 1:
-        return derive(rows, _block=f"size(filter({cut_table}, cut -> cut <= {key}))")
-    searching = derive(rows, _sort_key=key, _block="0")
-    for stride in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
-        passes_cut = f"get({cut_table}, _block + {stride - 1}) <= _sort_key"
-        searching = derive(searching, _block=f"_block + if({passes_cut}, {stride}, 0)")
-    return searching.drop("_sort_key")
+    """Add ``_block``, the number of cuts at or below ``key``, by a binary search that names the cuts only once."""
+    strides = array(str(1 << bit) for bit in reversed(range(max(1, cut_count.bit_length()))))
+    step = f"_passed + if(get({cut_table}, _passed + _stride - 1) <= {key}, _stride, 0)"
+    return derive(rows, _block=f"aggregate({strides}, 0, (_passed, _stride) -> {step})")
 
 
 def _carried_totals(cut_groups: list[tuple], tails: dict[int, int]) -> list[int]:

@@ -38,6 +38,12 @@ def test_numbering_a_whole_table_keeps_every_task_small(spark, configure):
     assert max(row["count"] for row in sizes) < 20_000
 
 
+def test_thousands_of_blocks_do_not_blow_up_the_plan(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "400"})
+    numbered = number_rows(spark.range(6_400).selectExpr("id", "id % 2 AS side"), "n", ["id"], ["side"], block_rows=2)
+    assert numbered.selectExpr("bool_and(n = id div 2 + 1)").first()[0]
+
+
 def test_numbering_nothing(spark):
     assert number_rows(spark.range(0), "n", ["id"]).collect() == []
 
