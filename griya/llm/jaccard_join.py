@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -145,11 +146,25 @@ def _describe_sets(docs: DataFrame, shingle_words: int, min_percent: int) -> Dat
 
 
 def _cells(sets: DataFrame) -> DataFrame:
-    """The ``cell`` of each ``set_hash`` that shares a signature with another."""
-    signed = project(sets, "set_hash", signature="explode(signatures)")
-    shared = summarize(signed, ["signature"], first="min(set_hash)", last="max(set_hash)").where("first < last")
-    edges = join_uneven(signed, shared.drop("last"), ["signature"]).where("first < set_hash")
-    return connected_components(edges.select("set_hash", "first")).toDF("set_hash", "cell")
+    """The ``cell`` of each ``set_hash`` that shares a signature with another.
+
+    Sets that meet in a batch are linked there, so each batch sends a signature on only once.
+    """
+
+    def link_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, set_no = np.unique(batch["set_hash"].to_numpy(), return_inverse=True)
+            holder = set_no[pc.list_parent_indices(batch["signatures"]).to_numpy()]
+            signed = batch["signatures"].flatten().to_numpy()
+            distinct, first, number = np.unique(signed, return_index=True, return_inverse=True)
+            roots = hashes[smallest_reachable(holder, holder[first][number], len(hashes))]
+            unlinked, linked = pa.nulls(len(distinct), pa.int64()), hashes[roots < hashes]
+            yield pa.record_batch({"signature": distinct, "set_hash": hashes[holder[first]], "root": unlinked})
+            yield pa.record_batch({"signature": linked, "set_hash": linked, "root": roots[roots < hashes]})
+
+    sent = sets.select("set_hash", "signatures").mapInArrow(link_locally, "signature long, set_hash long, root long")
+    edges = project(sent, "set_hash", root="coalesce(root, min(set_hash) OVER (PARTITION BY signature))")
+    return connected_components(edges.where("root < set_hash")).toDF("set_hash", "cell")
 
 
 def _with_shingles(classes: DataFrame, shingle_words: int) -> DataFrame:
@@ -167,16 +182,15 @@ def _mark_cores(members: DataFrame, min_percent: int, page_volume: int) -> DataF
     the consensus plus what either adds. So they link if each uses up at most half of the slack.
     """
     cells = summarize(members, ["cell"], classes="count(*)", volume=f"sum(size + {_SET_WEIGHT})")
-    crowded = join_uneven(members, cells.where(f"volume > {page_volume}"), ["cell"])
+    crowded = store(join_uneven(members, cells.where(f"volume > {page_volume}"), ["cell"]))
     held = project(crowded, "cell", "classes", shingle="explode(shingles)")
     agreed = summarize(held, ["cell", "classes", "shingle"], holders="count(*)").where("2 * holders > classes")
     consensus = summarize(agreed, ["cell"], consensus="collect_list(shingle)")
-    compared = derive(
-        join_uneven(members, consensus, ["cell"], "left"), common="bigint(size(array_intersect(shingles, consensus)))"
-    )
+    common = "bigint(size(array_intersect(shingles, consensus)))"
+    compared = derive(join_uneven(crowded, consensus, ["cell"]), common=common)
     used = f"100 * (size(consensus) - common) + {min_percent} * (size - common)"
-    is_core = f"consensus IS NOT NULL AND 2 * ({used}) <= {100 - min_percent}L * size(consensus)"
-    return project(compared, *_MEMBER, core=is_core)
+    judged = project(compared, "class_id", core=f"2 * ({used}) <= {100 - min_percent}L * size(consensus)")
+    return project(members.join(judged, "class_id", "left"), *_MEMBER, core="core IS TRUE")
 
 
 def _links_within_cores(marked: DataFrame) -> DataFrame:
