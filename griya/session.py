@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent Spark actions side by side in it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,19 @@ def ready_for_adverts(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def lending(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give the session those of ``settings`` that it has not chosen itself."""
+    lent = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run actions that launch Spark jobs at the same time, and return their results in order.
 

@@ -7,10 +7,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from griya.session import lending
 from griya.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Otherwise a finished write keeps its shuffle files until some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _choosing_folder = threading.Lock()
 
 
@@ -57,5 +61,6 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(folder)
+    with lending(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,13 +1,14 @@
 """Remembering which keys a stream has seen."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.operators.frames import derive
+from griya.session import lending
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = {
@@ -16,21 +17,12 @@ STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started in this block use RocksDB, unless a state store was chosen: lasting keys outgrow any heap.
 
     A stream copies the session's settings when it starts, so the session itself is left as it was.
     """
-    unset = [setting for setting in STATE_ON_DISK if spark.conf.get(setting, None) is None]
-    lent = unset if STATE_STORE_SETTING in unset else []
-    for setting in lent:
-        spark.conf.set(setting, STATE_ON_DISK[setting])
-    try:
-        yield
-    finally:
-        for setting in lent:
-            spark.conf.unset(setting)
+    return lending(spark, {} if spark.conf.get(STATE_STORE_SETTING, None) else STATE_ON_DISK)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

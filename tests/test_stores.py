@@ -100,6 +100,12 @@ def test_strict_alignment_stops_on_a_mismatch(spark, tiny_dir):
         mismatches(pair_up(DatasetPair(baseline, baseline.orderBy("row_id").limit(5))), strict=True)
 
 
+def test_a_stored_result_keeps_its_rows_and_leaves_the_session_as_it_was(spark):
+    settings, counts = spark.conf.getAll, spark.range(10).selectExpr("id % 3 AS key").groupBy("key").count()
+    assert_same_rows(scratch.store(counts), counts)
+    assert spark.conf.getAll == settings
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark, tmp_path, configure):
     scratch.shared_folder(spark)
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
