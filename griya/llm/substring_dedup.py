@@ -99,7 +99,8 @@ def _suspect_windows(suspects: DataFrame, window_words: int) -> DataFrame:
 
     The sketch proves that a ``rare`` anchor has few runs, so these travel whole, by anchor. A ``common``
     one may be in much of the corpus. Its windows travel one by one, and only from the first document
-    in which a task meets them; the task's later documents report them as ``settled``.
+    in which a task meets them; the task's later documents report them as ``settled``. In periodic
+    text, one such window ``stands_for`` all its equals in the run.
     """
     earliest: dict[tuple, int] = {}
 
@@ -117,29 +118,43 @@ def _suspect_windows(suspects: DataFrame, window_words: int) -> DataFrame:
         rare, common = (np.isin(runs.anchors, chunk[kind].flatten().to_numpy())[run] for kind in ("rare", "common"))
         prints, checks = (sequence_hashes(runs.word_hashes, window_words, seed)[runs.window_starts] for seed in (1, 2))
 
-        repeated, settled = np.zeros(len(run), bool), np.zeros(len(run), np.int64)
+        repeated = np.zeros(len(run), bool)
         repeated[common] = met_before(doc_ids[common], prints[common], checks[common])
-        np.bitwise_or.at(settled, np.flatnonzero(repeated) - place[repeated], 1 << place[repeated])
-        sent = np.flatnonzero((rare | common) & ~repeated)
-        rows = np.flatnonzero((rare | common) & (place == 0) | common & ~repeated)
+        settled = _as_bits(np.flatnonzero(repeated), np.flatnonzero(repeated) - place[repeated], len(run))
+        single = np.flatnonzero(common & ~repeated)
+        _, first, number = np.unique(prints[single] + run[single], return_index=True, return_inverse=True)
+        stands_for = _as_bits(single, single[first][number], len(run)) | rare
+
+        sent = np.flatnonzero(stands_for)
+        rows = np.flatnonzero((rare | common) & (place == 0) | common & (stands_for != 0))
         routes = np.where(rare, anchors, prints + doc_ids * repeated)[rows]
         bounds = np.append(np.searchsorted(sent, rows), len(sent))
         return [
-            *(doc_ids[rows], runs.first_word[run[rows]] + place[rows], routes, settled[rows]),
+            *(doc_ids[rows], runs.first_word[run[rows]] + place[rows], routes, settled[rows], stands_for[rows]),
             list_column(prints[sent], bounds),
             list_column(checks[sent].astype(np.int32), bounds),
         ]
 
-    schema = "doc_id bigint, first int, route bigint, settled bigint, fingerprints array<bigint>, checksums array<int>"
+    schema = (
+        "doc_id bigint, first int, route bigint, settled bigint, stands_for bigint, "
+        "fingerprints array<bigint>, checksums array<int>"
+    )
     return map_chunks(suspects, fingerprint, schema)
 
 
+def _as_bits(windows: np.ndarray, leaders: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` windows, the ``windows`` that it leads, as bits counted from itself."""
+    bits = np.zeros(count, np.int64)
+    np.bitwise_or.at(bits, leaders, 1 << windows - leaders)
+    return bits
+
+
 def _repeats(runs: DataFrame) -> DataFrame:
     """As bits counted from the window ``first``, the ``windows`` that a document with a smaller id has too."""
     windows = runs.repartition("route").selectExpr("*", "posexplode_outer(fingerprints) AS (place, fingerprint)")
     checked = derive(windows, checksum="checksums[place]").drop("fingerprints", "checksums")
     owned = derive(checked, owner="min(doc_id) OVER (PARTITION BY route, fingerprint, checksum)")
-    bits = derive(owned, bits="settled | if(place IS NOT NULL AND owner < doc_id, shiftleft(1L, place), 0)")
+    bits = derive(owned, bits="settled | if(place >= 0 AND owner < doc_id, shiftleft(stands_for, place), 0)")
     return summarize(bits.where("bits <> 0"), ["route", "doc_id", "first"], windows="bit_or(bits)").drop("route")
 
 

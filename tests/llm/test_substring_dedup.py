@@ -29,6 +29,7 @@ def rows():
     texts = [None, "", " \n", "the " * 400, "the\t" * 50, f"{twice} {twice}", long_text, long_text[60_000:]]
     texts += [f"{prose(dice, dice.randrange(9))} {dice.choice(passages)}\n{prose(dice, 3)}" for _ in range(20)]
     texts += [f"{prose(dice, dice.randrange(3))} {common} {prose(dice, 2)}" for _ in range(2 * count_min.SATURATED)]
+    texts += ["tick tock tack " * 4_000, "tock tack tick " * 900 + "end"]
     texts += [passages[3].upper(), passages[3].replace(" ", "\xa0", 1)]
     numbered = list(zip(dice.sample(range(-999, 999), len(texts)), texts))
     return [*numbered, numbered[5], numbered[10], (None, common)]
