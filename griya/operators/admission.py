@@ -6,18 +6,18 @@ so removing repeats first and capping afterwards gives the wrong rows.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from griya.functions.sql import literal
+from griya.functions.sql import any_of, array, literal, struct
 from griya.functions.text import strip
 from griya.market import CrawlDefaults, Portal
 from griya.operators.frames import broadcast_if_few, derive, first_per_key, look_up, project, stack, summarize
 from griya.operators.quotas import open_regions, quota
-from griya.operators.ranking import number_rows
-from griya.sources.scratch import materialize
+from griya.operators.ranking import BLOCK_ROWS, number_rows
+from griya.sources.scratch import materialize, store
 
 # The most candidates of one snapshot that a single task walks through.
 WALK_ROWS = 100_000
@@ -46,27 +46,43 @@ def admit_new(listings: DataFrame, stored: DataFrame, states: DataFrame, order:
 
 
 def quota_sample(
-    listings: DataFrame, portal: Portal, target: int = CrawlDefaults.target_rows, walk_rows: int = WALK_ROWS
+    listings: DataFrame, portal: Portal, target: int = CrawlDefaults.target_rows, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Up to ``target`` distinct adverts, balanced over the search regions and taken by ``row_id``.
 
-    While a region has room, each URL that it meets ends up in the sample, through it or through
-    another. So no region looks beyond its first ``target`` distinct URLs. These are found within
-    slices of each region first, so that no task sorts a whole one.
+    Once it is known at which row each region is full, every URL can be placed on its own: it enters
+    at its first sighting in a region that is still open. Those rows are found by placing all URLs,
+    closing the regions where they reach their quota, and placing again. Each pass settles at least
+    one more region, and only a count and a row id per region leave the cluster.
     """
-    rooms = {region: quota(str(target), i, len(portal.regions)) for i, region in enumerate(portal.regions[:target])}
-    room = f"CASE wilayah_scraping {' '.join(f'WHEN {literal(name)} THEN {size}' for name, size in rooms.items())} END"
+    regions = portal.regions[:target]
     sightings = project(listings, "row_id", "wilayah_scraping", url_listing=strip("url_listing"))
-    wanted = sightings.where(f"url_listing <> '' AND wilayah_scraping IN ({', '.join(map(literal, rooms))})")
-    reachable = summarize(wanted, ["url_listing", "wilayah_scraping"], row_id="min(row_id)")
-    walkable = target * len(rooms) <= walk_rows
-    slices = listings.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    for within in (f"wilayah_scraping, pmod(xxhash64(row_id), {slices})", "wilayah_scraping") if walkable else ():
-        ranked = derive(reachable, rank=f"row_number() OVER (PARTITION BY {within} ORDER BY row_id)")
-        reachable = ranked.where(f"rank <= {target}").drop("rank")
-    candidates = derive(reachable, snapshot_id="0L", room=room)
-    sample = _walk(candidates, ["row_id"]) if walkable else _decide(materialize(candidates), ["row_id"], walk_rows)
-    return sample.select("row_id", "url_listing", "wilayah_scraping", "region_rank")
+    wanted = sightings.where(f"url_listing <> '' AND wilayah_scraping IN ({', '.join(map(literal, regions))})")
+    firsts = {f"first_{i}": f"min(if(wilayah_scraping = {literal(r)}, row_id, NULL))" for i, r in enumerate(regions)}
+    adverts = store(summarize(wanted, ["url_listing"], **firsts))
+    rooms = {region: quota(str(target), i, len(portal.regions)) for i, region in enumerate(regions)}
+    full_at: dict[str, int] = {}
+    while True:
+        entries = _first_open_sightings(adverts, rooms, full_at)
+        taken = summarize(entries, ["wilayah_scraping", "room"], n="count(*)").collect()
+        total = sum(region.n for region in taken)
+        ranked = number_rows(
+            entries, "region_rank", ["row_id"], ["wilayah_scraping"], row_count=total, block_rows=block_rows
+        )
+        if all(region.n <= region.room for region in taken):
+            return ranked.select("row_id", "url_listing", "wilayah_scraping", "region_rank")
+        full_at = dict(ranked.where("region_rank = room").select("wilayah_scraping", "row_id").collect())
+
+
+def _first_open_sightings(adverts: DataFrame, rooms: Mapping[str, str], full_at: Mapping[str, int]) -> DataFrame:
+    """Per advert, its earliest sighting that does not come after the row at which that region is full."""
+    in_time, sightings = [], []
+    for i, (region, room) in enumerate(rooms.items()):
+        in_time.append(f"first_{i} <= {full_at[region]}" if region in full_at else f"first_{i} IS NOT NULL")
+        sighting = struct(row_id=f"first_{i}", wilayah_scraping=literal(region), room=room)
+        sightings.append(f"if({in_time[-1]}, {sighting}, NULL)")
+    placed = project(adverts.where(any_of(in_time)), "url_listing", entry=f"array_min({array(sightings)})")
+    return placed.select("url_listing", "entry.*")
 
 
 def admit(candidates: DataFrame, order: Sequence[str], walk_rows: int = WALK_ROWS) -> DataFrame:

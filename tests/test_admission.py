@@ -52,18 +52,26 @@ def test_admission_equals_the_sequential_rule(spark, walk_rows):
     assert admitted(spark, candidates, walk_rows) == one_at_a_time(candidates)
 
 
-@pytest.mark.parametrize(("target", "walk_rows"), [(3, 1_000), (42, 1_000), (42, 0)])
-def test_quota_sample_equals_the_sequential_rule(spark, target, walk_rows):
+@pytest.mark.parametrize(("target", "block_rows"), [(3, 1_000), (42, 1_000), (42, 5), (4_000, 1_000)])
+def test_quota_sample_equals_the_sequential_rule(spark, target, block_rows):
     dice = random.Random(3)
     rooms = {region: len(range(i, target, 5)) for i, region in enumerate(PORTAL.regions)}
     regions = dice.choices(PORTAL.regions, [1, 2, 4, 8, 16], k=600)
     rows = [candidate(i, 0, region, str(dice.randrange(70)), rooms[region]) for i, region in enumerate(regions)]
-    sample = admission.quota_sample(small_table(spark, rows, SCHEMA), PORTAL, target, walk_rows)
+    sample = admission.quota_sample(small_table(spark, rows, SCHEMA), PORTAL, target, block_rows)
     assert dict(sample.select("row_id", "region_rank").collect()) == one_at_a_time(rows)
 
 
+def test_quota_sample_follows_a_displacement_through_every_region(spark):
+    arrivals = [(region, str(place + step)) for place, region in enumerate(PORTAL.regions) for step in (0, 1)]
+    rows = [candidate(i, 0, region, url, room=1) for i, (region, url) in enumerate(arrivals)]
+    sample = admission.quota_sample(small_table(spark, rows, SCHEMA), PORTAL, target=5)
+    assert sorted(row.row_id for row in sample.collect()) == [0, 2, 4, 6, 8]
+
+
 def test_no_candidates_admit_nothing(spark):
     assert admitted(spark, [], admission.WALK_ROWS) == {}
+    assert admission.quota_sample(small_table(spark, [], SCHEMA), PORTAL).collect() == []
 
 
 def test_the_first_regions_take_the_remainder_of_a_target(spark):

@@ -8,7 +8,7 @@ from griya.operators import admission, duplicates, pages
 from griya.operators.feeds import as_feed
 from griya.operators.frames import broadcast_if_few, derive, join_uneven, look_up, summarize
 from griya.queries import adverts, audits, cleaning, crawl, features
-from griya.sources.tables import read_table
+from griya.sources.tables import read_portal, read_table
 from tests.support import plan_of
 
 # Makes a few thousand rows behave like a table too large to broadcast, with a partition too large for one task.
@@ -105,7 +105,17 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, configure):
 
 
 def test_the_quota_sample_reads_the_archive_once(spark, tiny_dir):
-    assert plan_of(crawl.quota_sample(spark, tiny_dir)).count("FileScan") == 1
+    listings, rows_read = read_table(spark, tiny_dir, "portal_listings"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    sample = admission.quota_sample(listings.mapInArrow(counting, listings.schema), read_portal(spark, tiny_dir))
+    assert sample.collect()
+    assert rows_read.value == listings.count()
+    assert not re.search("Arrow|Python|SinglePartition", plan_of(sample))
 
 
 def test_only_repeated_pages_are_shuffled(spark, small_dir):
