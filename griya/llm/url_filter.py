@@ -30,6 +30,7 @@ _URL_PARTS = literal(r"://([^/?#]*)([^?#]*)([^#]*)")
 _TOKEN = literal(r"[\p{L}\p{N}]+")
 _VERDICTS = array(map(literal, (ALLOW, BLOCK)))
 _OUTPUTS = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
+_GROUP_ITEMS = 3
 
 
 def rule_list(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -70,23 +71,18 @@ def label_by_policy(pages: DataFrame, listed: DataFrame, blocked_words: Sequence
 
 
 def mine_rules(
-    labelled: DataFrame,
-    min_support: float = 0.005,
-    min_confidence: float = 0.9,
-    *,
-    max_rule_tokens: int = 3,
-    max_url_tokens: int = 10,
+    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9, *, max_rule_tokens: int = 3
 ) -> DataFrame:
     """Rules from the ``url`` and ``verdict`` of ``labelled``: ``tokens``, ``verdict``, ``support`` and ``confidence``.
 
-    A rule needs both thresholds and two URLs, and is pruned if a part of it is just as confident. Its
-    tokens are ordered from the rarest. Repeated rows count once, and unknown or null verdicts not at all.
+    A rule needs both thresholds and two URLs, and is pruned if a part of it is just as confident. Every
+    such rule is found, with figures that count all tokens of all URLs. Its tokens are ordered from the
+    rarest. Repeated rows count once, and unknown or null verdicts not at all.
 
-    The number of frequent combinations doubles with each token that many URLs share. So mining sees, of
-    each URL's frequent tokens, the ``max_url_tokens`` that lean most to one verdict; matching sees all.
+    Tokens that occur in just the same URLs are mined as one item, since no rule needs two of them.
     """
-    if not 0 < min_support <= 1:
-        raise ValueError("min_support must lie in (0, 1].")
+    if not 0 < min_support <= 1 or max_rule_tokens < 1:
+        raise ValueError("min_support must lie in (0, 1], and max_rule_tokens be positive.")
     known = labelled.where(f"array_contains({_VERDICTS}, verdict)")
     examples = project(known, "verdict", url="coalesce(string(url), '')")
     examples = store(_parse(examples.distinct()).select("url", "verdict", "tokens"))
@@ -96,29 +92,18 @@ def mine_rules(
         return project(examples.limit(0), "tokens", "verdict", support="0D", confidence="0D")
 
     tokens = project(examples, "url", "verdict", token="explode(tokens)")
-    leaning = f"abs(avg(int(verdict = '{BLOCK}')) - 0.5)"
-    frequent = store(summarize(tokens, ["token"], n="count(*)", leaning=leaning).where(f"n >= {least}"))
-    strongest = f"slice(sort_array(collect_list(struct(leaning, n, token)), false).token, 1, {max_url_tokens})"
-    chosen = summarize(join_uneven(tokens, frequent, ["token"]), ["url", "verdict"], tokens=strongest)
-    baskets = store(project(chosen, items="array_append(tokens, verdict)"))
-    itemsets = store(FPGrowth(minSupport=(least - 0.5) / total).fit(baskets).freqItemsets)
-    split = project(
-        itemsets.where(f"freq >= {least}"),
-        "freq",
-        tokens=f"sort_array(array_except(items, {_VERDICTS}))",
-        verdict=f"get(array_intersect(items, {_VERDICTS}), 0)",
-    ).where(f"size(tokens) BETWEEN 1 AND {max_rule_tokens}")
-    premises = project(split.where("verdict IS NULL"), "tokens", fitting="freq")
+    counted = summarize(tokens, ["token"], n="count(*)", holders="bit_xor(xxhash64(url, verdict))")
+    frequent = store(derive(counted.where(f"n >= {least}"), item="format_string('%019d/%x', n, holders)"))
+    held = join_uneven(tokens, frequent, ["token"])
+    urls = store(summarize(held, ["url", "verdict"], items="sort_array(collect_set(item))").drop("url"))
     rules = project(
-        split.where("verdict IS NOT NULL").join(premises, "tokens"),
-        *("tokens", "verdict"),
-        support=f"freq / {total}",
-        confidence="freq / fitting",
-    ).where(f"confidence >= {literal(float(min_confidence))}")
-
-    members = join_uneven(derive(_without_redundant(rules), token="explode(tokens)"), frequent, ["token"])
-    ordered = summarize(members, rules.columns, by_rarity="sort_array(collect_list(struct(n, token))).token")
-    return store(project(ordered, tokens="by_rarity", verdict="verdict", support="support", confidence="confidence"))
+        _count_fitting(_frequent_premises(urls, least, max_rule_tokens), urls).where(f"agreeing >= {least}"),
+        *("premise", "verdict"),
+        support=f"agreeing / {total}",
+        confidence="agreeing / fitting",
+    )
+    confident = store(rules.where(f"confidence >= {literal(float(min_confidence))}"))
+    return store(_spelt_in_tokens(_without_redundant(confident), frequent, max_rule_tokens))
 
 
 def filter_urls(
@@ -146,13 +131,59 @@ def filter_urls(
     return join_uneven(rows, judged.select("url", *_OUTPUTS), ["url"]).select("row.*", *_OUTPUTS)
 
 
+def _frequent_premises(urls: DataFrame, least: float, longest: int) -> DataFrame:
+    """By FP-growth, at least every ``premise`` of up to ``longest`` items that has a ``verdict`` in ``least`` URLs.
+
+    FP-growth lists all subsets of a frequent basket, which double with each item. So a URL's items are
+    cut into groups, and every choice of ``longest`` groups is a basket; an ordinary URL makes just one.
+    Each premise that fits a URL lies in one of its baskets or more, so counts can only be too high.
+    """
+    groups = f"greatest({longest}, int(ceil(size(items) / {_GROUP_ITEMS})))"
+    chosen = derive(urls, last_group="0", basket="array(verdict)")
+    for still_to_choose in reversed(range(longest)):
+        chosen = derive(chosen, last_group=f"explode(sequence(last_group + 1, {groups} - {still_to_choose}))")
+        group = f"slice(items, (last_group - 1) * {_GROUP_ITEMS} + 1, {_GROUP_ITEMS})"
+        chosen = derive(chosen, basket=f"concat(basket, {group})")
+    baskets = store(project(chosen, items="basket"))
+    itemsets = FPGrowth(minSupport=(least - 0.5) / max(least, baskets.count())).fit(baskets).freqItemsets
+    return store(
+        project(
+            itemsets.where(f"freq >= {least} AND size(items) BETWEEN 2 AND {longest + 1}"),
+            premise=f"sort_array(array_except(items, {_VERDICTS}))",
+            verdict=f"get(array_intersect(items, {_VERDICTS}), 0)",
+        ).where("verdict IS NOT NULL")
+    )
+
+
+def _count_fitting(candidates: DataFrame, urls: DataFrame) -> DataFrame:
+    """Add the numbers of URLs ``fitting`` each premise and ``agreeing`` with its verdict.
+
+    Items sort from the rarest, so a premise is indexed under the one that the fewest URLs have.
+    """
+    profiles = summarize(urls.withColumnRenamed("verdict", "label"), ["items", "label"], n="count(*)")
+    postings = join_uneven(derive(profiles, item="explode(items)"), derive(candidates, item="premise[0]"), ["item"])
+    fitting = postings.where("size(array_except(premise, items)) = 0")
+    return summarize(fitting, candidates.columns, fitting="sum(n)", agreeing="sum(if(label = verdict, n, 0))")
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    """The rules that are more confident than every rule which draws their verdict from some of their tokens."""
-    subsets = derive(rules.where("size(tokens) > 1"), subset="explode(sequence(1, shiftleft(1, size(tokens)) - 2))")
-    parts = derive(subsets, part="filter(tokens, (token, i) -> getbit(subset, i) = 1)")
-    general = project(rules, "verdict", part="tokens", part_confidence="confidence")
+    """The rules that are more confident than every rule which draws their verdict from a part of their premise."""
+    longer = rules.where("size(premise) > 1")
+    subsets = derive(longer, subset="explode(sequence(1, shiftleft(1, size(premise)) - 2))")
+    parts = derive(subsets, part="filter(premise, (item, i) -> getbit(subset, i) = 1)")
+    general = project(rules, "verdict", part="premise", part_confidence="confidence")
     redundant = parts.join(general, ["part", "verdict"]).where("part_confidence >= confidence")
-    return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
+    return rules.join(redundant.select("premise", "verdict"), ["premise", "verdict"], "left_anti")
+
+
+def _spelt_in_tokens(rules: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """Each rule once for every way to choose one token from each item of its premise."""
+    choices = project(frequent, "item", choice="struct(n, token)")
+    for place in range(longest):
+        chosen = join_uneven(derive(rules, item=f"get(premise, {place})"), choices, ["item"], "left")
+        rules = chosen.withColumnRenamed("choice", f"choice_{place}")
+    tokens = f"sort_array(array_compact({array(f'choice_{place}' for place in range(longest))})).token"
+    return project(rules, tokens=tokens, verdict="verdict", support="support", confidence="confidence")
 
 
 def _ascii_lower(text: str) -> str:
