@@ -47,6 +47,20 @@ def annotate(docs: DataFrame, compute: Callable[[Texts], Sequence], schema: str,
     return map_chunks(rows, lambda chunk: [*chunk.columns[:-1], *compute(Texts.of(chunk))], fields)
 
 
+def annotate_whole(docs: DataFrame, compute: Callable[[Texts], Sequence], schema: str) -> DataFrame:
+    """Every row as the struct ``row``, followed by the columns that ``compute`` derives from the text in it."""
+    packed = docs.selectExpr("struct(*) AS row")
+    fields = StructType([*packed.schema, *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = (batch.append_column("text", batch["row"].field("text").cast(pa.binary())) for batch in batches)
+        for chunk in chunks_of(opened):
+            yield pa.record_batch([chunk["row"], *compute(Texts.of(chunk))], schema=arrow_schema)
+
+    return packed.mapInArrow(run, fields)
+
+
 def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``CHUNK_BYTES`` in the column ``text``."""
     for batch in batches:

@@ -15,7 +15,7 @@ import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 
-from griya.llm.chunks import annotate
+from griya.llm.chunks import annotate, annotate_whole
 from griya.llm.sampling import bounded_sample, passage
 from griya.llm.texts import Texts, lower_code
 from griya.operators.frames import project, summarize
@@ -54,8 +54,7 @@ class LanguageModel:
     def drop_rejected(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """The rows that ``identify`` does not reject, with all their columns."""
         judge = _Classifier(self.dictionaries, min_margin).judge
-        packed = project(docs, "text", row="struct(*)")
-        judged = annotate(packed, lambda texts: judge(texts)[-1:], "rejected boolean", keep=["row"])
+        judged = annotate_whole(docs, lambda texts: judge(texts)[-1:], "rejected boolean")
         return judged.where("NOT rejected").select("row.*")
 
 

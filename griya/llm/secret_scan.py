@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from griya.functions.sql import quoted
-from griya.llm.chunks import annotate
+from griya.llm.chunks import annotate, annotate_whole
 from griya.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
 from griya.llm.sampling import bounded_sample, passage
 from griya.llm.secret_examples import plant
@@ -86,7 +86,7 @@ class SecretScanner:
         def rewrite(texts: Texts) -> list:
             return [[_masked(*pair, placeholder) for pair in zip(texts.strings, _find_spans(tagger, texts))]]
 
-        masked = annotate(project(docs, "text", row="struct(*)"), rewrite, "masked string", keep=["row"])
+        masked = annotate_whole(docs, rewrite, "masked string")
         changed = {"text": "masked", length_column: "length(masked)"}
         return masked.selectExpr(
             *(f"coalesce({changed.get(name, 'NULL')}, row.{quoted(name)}) AS {quoted(name)}" for name in docs.columns)
