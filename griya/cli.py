@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from griya import surabaya
 from griya.market import City, CrawlDefaults
-from griya.ml.budget import FULL, SEARCH_ROWS, TRIAL, Budget
+from griya.ml.budget import FULL, TRIAL, Budget
 from griya.ml.model import PriceModel
 from griya.operators import csv_records
 from griya.operators.datasets import DatasetPair
@@ -55,7 +55,7 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _budget(options: argparse.Namespace) -> Budget:
-    return replace(_BUDGETS[options.budget], search_rows=options.search_rows)
+    return _BUDGETS[options.budget]
 
 
 def _show_models(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,7 +110,6 @@ def build_parser() -> argparse.ArgumentParser:
     fitting = argparse.ArgumentParser(add_help=False)
     fitting.add_argument("--version", default=stages.DEFAULT_VERSION, help="name of this run in the history")
     fitting.add_argument("--budget", choices=_BUDGETS, default="full", help="size of selection and tuning")
-    fitting.add_argument("--search-rows", type=int, default=SEARCH_ROWS, help="most rows to compare candidates on")
     parser = argparse.ArgumentParser(prog="griya", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 

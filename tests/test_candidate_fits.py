@@ -73,6 +73,16 @@ def test_a_search_scores_what_the_final_fit_achieves(study, learner):
     assert searched.mean == pytest.approx(study.cross_validate(learner).mean, rel=0.06)
 
 
+def test_a_search_fits_and_scores_every_training_row(spark):
+    houses = spark.range(7_500).selectExpr("id AS row_id", "id % 2 AS lantai", "exp(20 + id % 2 + sin(id)) AS harga")
+    large, learner = Study(houses, folds=2), Boosted(2, 1)
+    comparison = Comparison(large, Budget(folds=2))
+    [searched] = comparison.errors([Trial(learner, large.features)])
+    assert large.split.n_train == 6_000
+    assert searched.by_fold == pytest.approx(large.cross_validate(learner).by_fold, rel=1e-9)
+    assert comparison.effort == "2 folds instead of 5"
+
+
 def test_stored_scores_are_reused_only_for_the_same_fit_on_the_same_data(dataset, study, tmp_path, monkeypatch):
     fitted, fit = [], Comparison._fit
 
@@ -80,14 +90,14 @@ def test_stored_scores_are_reused_only_for_the_same_fit_on_the_same_data(dataset
         fitted.extend(recipe.max_depth for _, family in families for recipe in family)
         return fit(comparison, families)
 
-    def errors(on, *depths, search_rows=4_000):
-        comparison = Comparison(on, Budget(folds=2, search_rows=search_rows), str(tmp_path))
+    def errors(on, *depths):
+        comparison = Comparison(on, Budget(folds=2), str(tmp_path))
         return comparison.errors([Trial(Boosted(5, depth), on.features) for depth in depths])
 
     monkeypatch.setattr(Comparison, "_fit", noting)
     before_the_stop = errors(study, 1, 2)
     assert errors(study, 1, 2, 3)[:2] == before_the_stop
     assert fitted == [1, 2, 3]
-    assert errors(study, 1, search_rows=300) != before_the_stop[:1]
+    assert errors(Study(dataset.where("pmod(row_id, 4) = 0"), folds=2), 1) != before_the_stop[:1]
     assert errors(Study(derive(dataset, harga="harga * harga"), folds=2), 1) != before_the_stop[:1]
     assert fitted == [1, 2, 3, 1, 1]
