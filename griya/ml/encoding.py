@@ -146,11 +146,6 @@ class Encoding:
         assembled = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=name).transform(encoded)
         return assembled.drop(*numbers, *indices, *indicators)
 
-    def compact(self) -> dict[str, str]:
-        """Expressions for the matrix with each category as one number, its place from 1, or 0 if unseen."""
-        numbers = {name: median_filled(name, self.medians) for name in self.medians}
-        return numbers | {name: self._position(name) for name in self.categories}
-
     def _index(self, column: str) -> Column:
         """A category's number. Unseen ones get the last, which the encoder drops; the metadata spares it a scan."""
         size = len(self.categories[column]) + 1

@@ -1,6 +1,7 @@
 """The two tree learners, their search spaces, and how their parameters map to MLlib."""
 
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml.regression import (
@@ -12,7 +13,6 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from griya.ml.candidate_fits import Recipe
 from griya.ml.split import SEED
 from griya.sources.scratch import scratch_folder
 
@@ -40,6 +40,26 @@ _BOOSTED_BINS = 64
 _COMMON = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION, "seed": SEED}
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """All settings that decide a fit. Without a ``learning_rate`` its trees are bagged, and else boosted."""
+
+    n_trees: int
+    max_depth: int
+    bins: int
+    seed: int
+    min_split_rows: int = 2
+    min_leaf_rows: int = 1
+    learning_rate: float | None = None
+    row_share: float = 1.0
+    feature_share: float = 1.0
+
+    @property
+    def family(self) -> "Recipe":
+        """What the candidates that can share a fit have in common. A forest's bags depend on its size."""
+        return replace(self, n_trees=0) if self.learning_rate else replace(self, min_split_rows=0)
+
+
 @dataclass(frozen=True)
 class Forest:
     """Bagged regression trees in which every feature is a candidate at each split."""
@@ -78,8 +98,18 @@ class Forest:
             cacheNodeIds=depth > _SHALLOW_TREE,
             **_COMMON,
         ).fit(matrix)
+        return self._cut_from(matrix.sparkSession, forest)
+
+    @staticmethod
+    def validation_errors(family: Sequence["Forest"], matrix: DataFrame, left_out: DataFrame) -> list[float]:
+        """Each member's mean squared error on ``left_out``. All are cut from the forest with the smallest splits."""
+        fullest = replace(family[0], min_split_rows=2).fit(matrix)
+        scored = (member._cut_from(matrix.sparkSession, fullest).transform(left_out) for member in family)
+        return [rows.selectExpr(f"avg(pow({PREDICTION} - {LABEL}, 2))").first()[0] for rows in scored]
+
+    def _cut_from(self, spark: SparkSession, forest: RandomForestRegressionModel) -> RandomForestRegressionModel:
         needs_pruning = self.min_split_rows > 2 * self.min_leaf_rows
-        return _pruned(matrix.sparkSession, forest, self.min_split_rows) if needs_pruning else forest
+        return _pruned(spark, forest, self.min_split_rows) if needs_pruning else forest
 
 
 @dataclass(frozen=True)
@@ -120,6 +150,13 @@ class Boosted:
             **_COMMON,
         ).fit(matrix)
 
+    @staticmethod
+    def validation_errors(family: Sequence["Boosted"], matrix: DataFrame, left_out: DataFrame) -> list[float]:
+        """Each member's mean squared error on ``left_out``. All are prefixes of the longest ensemble."""
+        longest = max(family, key=lambda member: member.n_trees).fit(matrix)
+        errors = longest.evaluateEachIteration(left_out, "squared")
+        return [errors[member.n_trees - 1] for member in family]
+
 
 Learner = Forest | Boosted
 LEARNERS = (Forest, Boosted)

@@ -50,11 +50,13 @@ def lending(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run actions that launch Spark jobs at the same time, and return their results in order.
 
     The jobs inherit the caller's job group and scheduler pool, so they are cancelled with it.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         inheriting = [inheritable_thread_target(spark)(action) for action in actions]
         return list(pool.map(lambda action: action(), inheriting))

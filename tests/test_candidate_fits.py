@@ -1,23 +1,45 @@
 """The fits of a search against trying every split, against fitting each candidate alone, and against MLlib."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from griya.ml.budget import Budget
-from griya.ml.candidate_fits import Fold, validation_errors
 from griya.ml.comparison import Comparison
+from griya.ml.encoding import Features
 from griya.ml.learners import Boosted, Forest
 from griya.ml.study import Study, Trial
 from griya.operators.frames import derive
 from griya.sources.tables import read_as_stored
+from tests.support import tuples
 
 
 @pytest.fixture(scope="module")
-def fold():
+def stepped(spark):
+    """Made-up houses whose features have so few values that every split can be tried."""
     dice = np.random.default_rng(0)
     numbers, categories = dice.integers(0, 6, (900, 2)).astype(float), dice.integers(1, 5, (900, 2))
     target = 20 + numbers[:, 0] * (categories[:, 0] == 2) + np.sin(numbers[:, 1]) + dice.normal(0, 0.3, 900)
-    return Fold(numbers, categories, target, np.arange(900) % 4 == 0)
+    rows = zip(range(900), np.expm1(target).tolist(), *numbers.T.tolist(), *categories.T.astype(str).tolist())
+    schema = "row_id long, harga double, lantai double, carport double, furnished string, kecamatan string"
+    return Study(tuples(spark, rows, schema), folds=2)
+
+
+@pytest.fixture(scope="module")
+def fold(stepped):
+    rows = stepped.training_rows.collect()
+    return SimpleNamespace(
+        numbers=np.array([(row.lantai, row.carport) for row in rows]),
+        categories=np.array([(int(row.furnished), int(row.kecamatan)) for row in rows]),
+        target=np.log1p([row.harga for row in rows]),
+        left_out=np.array([row.fold == 0 for row in rows]),
+    )
+
+
+def searched_errors(study, learners, features=None):
+    trials = [Trial(learner, features or study.features) for learner in learners]
+    return [errors.by_fold for errors in Comparison(study, Budget(folds=2)).errors(trials)]
 
 
 def tree_by_trying_every_split(fold, target, rows, depth):
@@ -34,27 +56,32 @@ def tree_by_trying_every_split(fold, target, rows, depth):
     return sum(tree_by_trying_every_split(fold, target, part, depth - 1) for part in best)
 
 
-def test_boosting_equals_trying_every_split(fold):
-    predicted, expected = np.zeros(900), []
+def test_boosting_equals_trying_every_split(stepped, fold):
+    predicted, all_rows, expected = np.zeros_like(fold.target), np.ones_like(fold.left_out), []
     for rate in (1.0, 0.3, 0.3):
-        predicted += rate * tree_by_trying_every_split(fold, fold.target - predicted, np.ones(900, bool), depth=2)
+        predicted += rate * tree_by_trying_every_split(fold, fold.target - predicted, all_rows, depth=2)
         expected.append(np.mean((predicted - fold.target)[fold.left_out] ** 2))
-    family = [Boosted(n_trees, max_depth=2, learning_rate=0.3).recipe() for n_trees in (1, 2, 3)]
-    assert validation_errors(fold, family) == pytest.approx(expected)
+    family = [Boosted(n_trees, max_depth=2, learning_rate=0.3) for n_trees in (1, 2, 3)]
+    assert [errors[0] for errors in searched_errors(stepped, family)] == pytest.approx(expected)
 
 
-def test_forests_that_share_a_fit_score_as_if_fitted_alone_and_all_differ(fold):
-    family = [Forest(n, depth, split, 2).recipe() for n in (4, 6) for depth in (4, None) for split in (2, 40)]
-    shared = validation_errors(fold, family)
-    assert shared == pytest.approx([validation_errors(fold, [recipe])[0] for recipe in family])
+def test_forests_that_share_a_fit_score_as_if_fitted_alone_and_all_differ(stepped):
+    family = [Forest(n, depth, split, 2) for n in (4, 6) for depth in (4, None) for split in (2, 40)]
+    shared = searched_errors(stepped, family)
+    assert shared == [pytest.approx(stepped.cross_validate(forest).by_fold, rel=1e-9) for forest in family]
     assert len(set(shared)) == len(family)
 
 
-def test_without_features_every_learner_predicts_the_mean(fold):
-    bare = fold._replace(numbers=fold.numbers[:, :0], categories=fold.categories[:, :0])
+def test_sampled_boosting_that_shares_a_fit_scores_as_if_fitted_alone(stepped):
+    family = [Boosted(n_trees, 2, 0.3, row_share=0.8, feature_share=0.8) for n_trees in (2, 4)]
+    alone = [pytest.approx(stepped.cross_validate(learner).by_fold, rel=1e-9) for learner in family]
+    assert searched_errors(stepped, family) == alone
+
+
+def test_without_features_every_learner_predicts_the_mean(stepped, fold):
     expected = np.mean((fold.target[fold.left_out] - fold.target[~fold.left_out].mean()) ** 2)
-    for learner in (Boosted(), Forest()):
-        assert validation_errors(bare, [learner.recipe()]) == pytest.approx([expected], rel=0.01)
+    for errors in searched_errors(stepped, [Boosted(), Forest()], Features((), ())):
+        assert errors[0] == pytest.approx(expected)
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +97,7 @@ def study(dataset):
 @pytest.mark.parametrize("learner", [Boosted(6, 2, learning_rate=0.5), Forest(30, 8, min_split_rows=150)], ids=str)
 def test_a_search_scores_what_the_final_fit_achieves(study, learner):
     [searched] = Comparison(study, Budget(folds=2)).errors([Trial(learner, study.features)])
-    assert searched.mean == pytest.approx(study.cross_validate(learner).mean, rel=0.06)
+    assert searched.by_fold == pytest.approx(study.cross_validate(learner).by_fold, rel=1e-9)
 
 
 def test_a_search_fits_and_scores_every_training_row(spark):
