@@ -1,10 +1,11 @@
 """Allowing or blocking URLs, with built-in Spark functions only.
 
 A curated list of host and path rules decides first. The other URLs are judged by association rules:
-FP-growth mines the combinations of URL tokens that go with a verdict among labelled URLs, and an
-inverted index from tokens to rules finds those that fit.
+FP-growth mines the combinations of URL tokens that go with a verdict among labelled URLs, these are
+extended while more tokens can sharpen them, and an inverted index from tokens to rules finds those that fit.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -31,6 +32,8 @@ _TOKEN = literal(r"[\p{L}\p{N}]+")
 _VERDICTS = array(map(literal, (ALLOW, BLOCK)))
 _OUTPUTS = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
 _GROUP_ITEMS = 3
+# FP-growth finds the premises of up to this many items; longer ones are grown from them.
+_SEED_ITEMS = 3
 
 
 def rule_list(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -71,17 +74,19 @@ def label_by_policy(pages: DataFrame, listed: DataFrame, blocked_words: Sequence
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9, *, max_rule_tokens: int = 3
+    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9, *, max_rule_tokens: int | None = None
 ) -> DataFrame:
     """Rules from the ``url`` and ``verdict`` of ``labelled``: ``tokens``, ``verdict``, ``support`` and ``confidence``.
 
     A rule needs both thresholds and two URLs, and is pruned if a part of it is just as confident. Every
     such rule is found, with figures that count all tokens of all URLs. Its tokens are ordered from the
-    rarest. Repeated rows count once, and unknown or null verdicts not at all.
+    rarest. Repeated rows count once, and unknown or null verdicts not at all. Rules may be of any length,
+    unless ``max_rule_tokens`` is given.
 
     Tokens that occur in just the same URLs are mined as one item, since no rule needs two of them.
     """
-    if not 0 < min_support <= 1 or max_rule_tokens < 1:
+    longest = math.inf if max_rule_tokens is None else max_rule_tokens
+    if not 0 < min_support <= 1 or longest < 1:
         raise ValueError("min_support must lie in (0, 1], and max_rule_tokens be positive.")
     known = labelled.where(f"array_contains({_VERDICTS}, verdict)")
     examples = project(known, "verdict", url="coalesce(string(url), '')")
@@ -97,13 +102,14 @@ def mine_rules(
     held = join_uneven(tokens, frequent, ["token"])
     urls = store(summarize(held, ["url", "verdict"], items="sort_array(collect_set(item))").drop("url"))
     rules = project(
-        _count_fitting(_frequent_premises(urls, least, max_rule_tokens), urls).where(f"agreeing >= {least}"),
+        _counted_premises(urls, least, longest),
         *("premise", "verdict"),
         support=f"agreeing / {total}",
         confidence="agreeing / fitting",
     )
     confident = store(rules.where(f"confidence >= {literal(float(min_confidence))}"))
-    return store(_spelt_in_tokens(_without_redundant(confident), frequent, max_rule_tokens))
+    places = summarize(confident, [], places="max(size(premise))").first().places or 1
+    return store(_spelt_in_tokens(_without_redundant(confident), frequent, places))
 
 
 def filter_urls(
@@ -131,6 +137,41 @@ def filter_urls(
     return join_uneven(rows, judged.select("url", *_OUTPUTS), ["url"]).select("row.*", *_OUTPUTS)
 
 
+def _counted_premises(urls: DataFrame, least: float, longest: float) -> DataFrame:
+    """At least every frequent premise of up to ``longest`` items that no part makes redundant, with its counts.
+
+    A premise is extended only if it has counter-examples, and fewer than each of its parts. Otherwise one
+    item of any extension rules out no counter-example, and the rule without it is just as confident.
+    """
+    size = min(longest, _SEED_ITEMS)
+    found = store(_count_fitting(_frequent_premises(urls, least, size), urls).where(f"agreeing >= {least}"))
+    newest = _with_parts(found.where(f"size(premise) = {size}"), found).where("fitting - agreeing < fewest_against")
+    while size < longest and not (candidates := store(_extended(newest.where("fitting > agreeing"), size))).isEmpty():
+        counted = _count_fitting(candidates, urls)
+        newest = store(counted.where(f"agreeing >= {least} AND fitting - agreeing < fewest_against"))
+        found, size = found.unionByName(newest.drop("fewest_against")), size + 1
+    return found
+
+
+def _extended(premises: DataFrame, size: int) -> DataFrame:
+    """The premises of one more item whose parts of ``size`` items are all among ``premises``, with the same verdict."""
+    stems = project(premises, "verdict", stem=f"slice(premise, 1, {size - 1})", last=f"get(premise, {size - 1})")
+    pairs = join_uneven(stems, stems.withColumnRenamed("last", "added"), ["verdict", "stem"]).where("last < added")
+    return _with_parts(project(pairs, "verdict", premise="concat(stem, array(last, added))"), premises)
+
+
+def _with_parts(premises: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The premises that are in ``shorter`` whichever item is left out.
+
+    ``fewest_against`` is the least number of counter-examples that any of those parts has.
+    """
+    parts = derive(premises, part="explode(transform(premise, item -> array_remove(premise, item)))")
+    known = project(shorter, "verdict", part="premise", against="fitting - agreeing")
+    matched = join_uneven(parts, known, ["part", "verdict"])
+    counted = summarize(matched, premises.columns, parts="count(*)", fewest_against="min(against)")
+    return counted.where("parts = size(premise)").drop("parts")
+
+
 def _frequent_premises(urls: DataFrame, least: float, longest: int) -> DataFrame:
     """By FP-growth, at least every ``premise`` of up to ``longest`` items that has a ``verdict`` in ``least`` URLs.
 
