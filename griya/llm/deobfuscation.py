@@ -3,9 +3,10 @@
 A disguised stretch such as ``s.t.u.u.p.1.d`` becomes a lattice, in which each character stands for
 itself, for a letter that it resembles, or for nothing, each at a cost. The Viterbi algorithm finds
 the reading that is cheapest under these costs and a character language model of the corpus. Plain
-words have only one reading and are passed over.
+words without a repeated letter have only one reading and are passed over.
 """
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,10 @@ LOOKALIKES = {
 _PUNCTUATION = "!|+*"
 # Signs that are slipped between letters: dots, dashes, and characters without width.
 _SEPARATORS = "._-~*·\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+# White space within a line.
+_BLANKS = "\t" + "".join(char for char in map(chr, range(0x3001)) if unicodedata.category(char) == "Zs")
+_GAP = re.compile(f"[{_BLANKS}]+")
+_TRIPLED = re.compile(r"(.)\1\1")
 
 # The costs of the channel, in nats.
 _LOOKALIKE_COST = 0.5
@@ -35,6 +40,8 @@ _KEPT_SIGN_COST = 3.0
 _KEPT_GAP_COST = 3.0
 _DROPPED_GAP_COST = 0.5
 _DROPPED_DOUBLE_COST = 1.0
+# Without another sign of disguise, a doubled letter is nearly always the word's own spelling.
+_DROPPED_PLAIN_DOUBLE_COST = 7.0
 
 # The model reads 32 symbols: 0 for a word boundary, a to z, and five classes of other letters.
 _SYMBOLS = 32
@@ -51,6 +58,9 @@ def _symbol(char: str) -> int:
     return code - ord("a") + 1 if ord("a") <= code <= ord("z") else 27 + code % 5
 
 
+_LATIN_SYMBOLS = {char: _symbol(char) for char in map(chr, range(256))}
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """``costs[context * 32 + symbol]`` is the surprise at a symbol after the last three of its word."""
@@ -118,7 +128,7 @@ class Decoder:
 
 
 def _disguised_stretches(texts: Texts) -> Iterator[tuple[int, int, int]]:
-    """The text, start and end of each word with a lookalike, a tripled letter, separators or spaced letters."""
+    """The text, start and end of each word with a lookalike, a repeated letter, separators or spaced letters."""
     letter = texts.map(str.isalpha)
     before_word = np.roll(texts.map(str.isalnum), -1)
     sign = texts.map(LOOKALIKES.__contains__) & (before_word | ~texts.map(_PUNCTUATION.__contains__))
@@ -128,13 +138,15 @@ def _disguised_stretches(texts: Texts) -> Iterator[tuple[int, int, int]]:
         return iter(())
 
     single = pieces.ends - pieces.starts == 1
-    separated = texts.map(_SEPARATORS.__contains__)[pieces.ends]
-    spaced = (texts.codes[pieces.ends] == ord(" ")) & single & np.roll(single, -1)
-    joins_next = (separated | spaced) & (np.roll(pieces.starts, -1) == pieces.ends + 1)
+    next_starts, blanks_before = np.roll(pieces.starts, -1), bounds_of(texts.map(_BLANKS.__contains__))
+    gap = next_starts - pieces.ends
+    separated = texts.map(_SEPARATORS.__contains__)[pieces.ends] & (gap == 1)
+    blank_gap = (gap > 0) & (blanks_before[next_starts] - blanks_before[pieces.ends] == gap)
+    joins_next = separated | blank_gap & single & np.roll(single, -1)
     firsts, lasts = np.flatnonzero(~np.roll(joins_next, 1)), np.flatnonzero(~joins_next)
     starts, ends = pieces.starts[firsts], pieces.ends[lasts]
 
-    marks = np.flatnonzero(sign | doubled & np.roll(doubled, 1))
+    marks = np.flatnonzero(sign | doubled)
     suspect = (lasts - firsts >= 2) | (lasts > firsts) & separated[firsts]
     suspect[np.searchsorted(starts, marks, "right") - 1] = True
     letters_before = bounds_of(letter)
@@ -143,13 +155,24 @@ def _disguised_stretches(texts: Texts) -> Iterator[tuple[int, int, int]]:
 
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, what it may stand for and at what cost. The literal reading comes first."""
+    """For each character or run of blanks, what it may stand for and at what cost. The literal reading comes first.
+
+    Spaced-out words are parted by wider gaps than their letters, so a wider gap costs nothing to keep.
+    """
+    gaps = {gap.start(): gap.group() for gap in _GAP.finditer(stretch)}
+    narrowest = min(map(len, gaps.values()), default=0)
+    is_plain = stretch.isalpha() and not _TRIPLED.search(stretch)
+    double_cost = _DROPPED_PLAIN_DOUBLE_COST if is_plain else _DROPPED_DOUBLE_COST
     for i, char in enumerate(stretch):
         if char.isalpha():
             arcs = [(char, 0.0)]
             if i > 0 and stretch[i - 1] == char:
-                arcs.append(("", 0.0 if i > 1 and stretch[i - 2] == char else _DROPPED_DOUBLE_COST))
-        elif char == " " or char in _SEPARATORS:
+                arcs.append(("", 0.0 if i > 1 and stretch[i - 2] == char else double_cost))
+        elif i in gaps:
+            arcs = [(gaps[i], _KEPT_GAP_COST if len(gaps[i]) == narrowest else 0.0), ("", _DROPPED_GAP_COST)]
+        elif char in _BLANKS:
+            continue
+        elif char in _SEPARATORS:
             arcs = [(char, _KEPT_GAP_COST), ("", _DROPPED_GAP_COST)]
         else:
             arcs = [(char, _KEPT_SIGN_COST if stretch[i - 1 : i] != char else 0.0)]
@@ -164,7 +187,7 @@ def cheapest_reading(arcs_per_char: Iterator[list[tuple[str, float]]], costs: Se
     for arcs in arcs_per_char:
         reached: dict[int, tuple[float, tuple]] = {}
         for written, channel_cost in arcs:
-            symbol = _symbol(written)
+            symbol = _LATIN_SYMBOLS.get(written) or _symbol(written)
             for context, (cost, path) in best.items():
                 following, total = context, cost + channel_cost
                 if written and (gram := context * _SYMBOLS + symbol):

@@ -56,6 +56,21 @@ def test_disguised_words_are_restored_and_plain_text_is_kept(spark, model):
     assert column(restored, "restored", "doc_id") == [*(f"kalo {word}, mi" for word in DISGUISES.values()), *plain, ""]
 
 
+def test_doubled_letters_and_wide_gaps_are_restored(spark, model):
+    # Made-up disguises.
+    readings = {
+        "stuupid": "stupid",
+        "iddiot": "idiot",
+        "s  t  u  p  i  d": "stupid",
+        "i d   i\to \N{NO-BREAK SPACE}t": "idiot",
+        "s t u p i d  l o s e r": "stupid  loser",
+        "worthless  loser": "worthless  loser",
+    }
+    restored = model.characters.restore(corpus(spark, enumerate(readings)))
+    assert column(restored, "restored", "doc_id") == list(readings.values())
+    assert model.score(corpus(spark, [(0, f"{prose(random.Random(19), 30)} stuupid kalo iddiot")])).first().score >= 0.7
+
+
 def test_unseen_documents_are_classified_right(spark, model):
     scored = model.score(corpus(spark, labelled_rows(random.Random(16), 200), ", label int"), keep=["label", "score"])
     assert all((row.score >= 0.7) == row.label for row in scored.collect())
@@ -72,7 +87,7 @@ def test_disguises_and_odd_rows(spark, model):
     assert 0 <= scores[len(toxic)] == scores[len(toxic) + 1] == scores[-1]
 
 
-@pytest.mark.parametrize("stretch", ["1d!0t", "a a.b", "l0ooo$$", "*x*", "é1-é"])
+@pytest.mark.parametrize("stretch", ["1d!0t", "a a.b", "l0ooo$$", "*x*", "é1-é", "a  b c\t d"])
 def test_viterbi_finds_the_cheapest_of_all_readings(stretch):
     costs = np.random.default_rng(18).uniform(0, 6, 32**4)
 
