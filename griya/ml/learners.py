@@ -35,7 +35,7 @@ _SHALLOW_TREE = 10
 # A forest grows many nodes at once, so its memory per task is capped; boosting can afford finer bins.
 _SPLIT_STATISTICS_MB = 64
 _FOREST_BINS = 32
-_BOOSTED_BINS = 64
+_BOOSTED_BINS = 128
 
 _COMMON = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION, "seed": SEED}
 

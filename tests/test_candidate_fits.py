@@ -7,8 +7,9 @@ import pytest
 
 from griya.ml.budget import Budget
 from griya.ml.comparison import Comparison
-from griya.ml.encoding import Features
+from griya.ml.encoding import Encoding, Features
 from griya.ml.learners import Boosted, Forest
+from griya.ml.model import PriceModel
 from griya.ml.study import Study, Trial
 from griya.operators.frames import derive
 from griya.sources.tables import read_as_stored
@@ -110,6 +111,13 @@ def test_a_search_fits_and_scores_every_training_row(spark):
     assert comparison.effort == "2 folds instead of 5"
 
 
+def test_boosting_can_split_between_any_two_of_a_hundred_values(spark):
+    for border in (49, 50, 51):
+        houses = spark.range(500).selectExpr("id % 100 AS luas_tanah", f"if(id % 100 < {border}, 1e9, 2e9) AS harga")
+        model = PriceModel.fit(Boosted(1, 1), Encoding({"luas_tanah": 50.0}, {}, {}), houses)
+        assert all(row.predicted_harga == pytest.approx(row.harga) for row in model.predict(houses).collect())
+
+
 def test_stored_scores_are_reused_only_for_the_same_fit_on_the_same_data(dataset, study, tmp_path, monkeypatch):
     fitted, fit = [], Comparison._fit
 
