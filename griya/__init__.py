@@ -1,3 +1,3 @@
 """House-listing analytics on Spark: collect adverts, clean them, and learn asking prices."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,12 +1,18 @@
 """Jobs that keep a stored table up to date. Running one twice gives the same table as running it once."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 
 from griya.ml.metrics import upsert_version
 from griya.operators.current_listings import merge_states, states_of
+from griya.sources.batches import BatchStore
+from griya.sources.store import Expiry, TableStore
 from griya.sources.workspace import HISTORY, Workspace
 
 CURRENT_LISTINGS = "listings"
+MAX_FILE_ROWS = 1_000_000
+VERSIONS_KEPT = 2
 
 # Deltas are folded into the base once they hold this many times its rows.
 _COMPACT_FROM = 2
@@ -39,3 +45,27 @@ def record_version(runs: DataFrame, version: str | None, dataset: DataFrame, out
     store = Workspace(runs.sparkSession, output_dir).results
     store.publish({HISTORY: upsert_version(store.read_if_present(HISTORY), version, runs, dataset)})
     return store.read(HISTORY)
+
+
+class Upkeep(NamedTuple):
+    """The partition folders whose files were ``merged``, and the folders that have ``expired``."""
+
+    merged: list[str]
+    expired: Expiry
+
+
+def upkeep(
+    spark: SparkSession, store_dir: str, max_file_rows: int = MAX_FILE_ROWS, keep_versions: int = VERSIONS_KEPT
+) -> Upkeep:
+    """Merge the small files of a store and expire its superseded versions. No current row changes.
+
+    In a store that grows by appends, a date of n rows ends in at most 2n / ``max_file_rows`` files,
+    rounded up, and dates within that bound are not rewritten. A store of named tables keeps every table
+    as last published. Upkeep is a writer of the store, so run it between the jobs that write there.
+    """
+    if min(max_file_rows, keep_versions) < 1:
+        raise ValueError("max_file_rows and keep_versions must be positive.")
+    appended = BatchStore(spark, store_dir)
+    if appended.contents().tables:
+        return Upkeep(appended.compact(max_file_rows), appended.expire(keep_versions))
+    return Upkeep([], TableStore(spark, store_dir).expire(keep_versions))

@@ -1,5 +1,7 @@
 """Queries that fill a store and return what it then holds."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.functions.sql import literal
@@ -11,7 +13,7 @@ from griya.plans import maintain
 from griya.queries.inputs import cleaned, scratch_workspace
 from griya.schema import DATASET_COLUMNS
 from griya.sources.scratch import scratch_folder
-from griya.sources.snapshots import ROW_KEYS, SnapshotStore
+from griya.sources.snapshots import LISTINGS, ROW_KEYS, SnapshotStore
 from griya.sources.tables import read_as_stored, read_table
 from griya.sources.workspace import HISTORY, MODEL, read_datasets
 
@@ -37,6 +39,23 @@ def sink_append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def compact_listing_store(
+    spark: SparkSession,
+    data_dir: str,
+    max_file_rows: int = maintain.MAX_FILE_ROWS,
+    keep_versions: int = maintain.VERSIONS_KEPT,
+) -> DataFrame:
+    """The portal archive after eight appends, with upkeep after every fourth: each row beside its data file."""
+    archive = read_table(spark, data_dir, "portal_listings")
+    store = SnapshotStore(spark, scratch_folder(spark, "snapshots"), ROW_KEYS)
+    for loads in batched(range(8), 4):
+        for load in loads:
+            store.append(archive.where(f"pmod(row_id, 8) = {load}"))
+        maintain.upkeep(spark, store.root, max_file_rows, keep_versions)
+    stored = store.batches.rows_of(LISTINGS, store.batches.contents().tables[LISTINGS])
+    return derive(stored.drop("place"), versions_kept=str(len(list(store.batches.log.versions()))))
+
+
 def merge_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state and the first sighting of every advert, after merging the archive load by load."""
     output_dir = scratch_workspace(spark).root

@@ -1,16 +1,43 @@
 """Small file operations on whichever file system Spark is configured for."""
 
 import re
+import uuid
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+_NAME_LENGTH = 32
+_names_given: set[str] = set()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_uri(uri: str) -> str:
+    """A full URI of Spark's as pyarrow spells it, for tasks that open files themselves."""
+    return quote(uri.replace("s3a://", "s3://", 1), safe=":/@")
+
+
+def _literally(location: JavaObject) -> str:
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", location.toString())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, and no folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _resolve(spark, path)
@@ -31,10 +58,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below ``folder`` that match a glob, without the folder in front."""
+    file_system, location = _resolve(spark, folder)
+    found = file_system.globStatus(_resolve(spark, f"{_literally(location)}/{pattern}")[1]) or ()
+    levels = pattern.count("/") + 1
+    return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in found)
+
+
 def find_hidden(spark: SparkSession, folder: str, ending: str) -> str | None:
     """A file below ``folder`` that Spark's readers pass over for its leading _ or dot; ``ending`` is a glob."""
     file_system, location = _resolve(spark, folder)
-    level = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", location.toString())
+    level = _literally(location)
     while len(file_system.globStatus(_resolve(spark, f"{level}/*")[1]) or ()):
         for status in file_system.globStatus(_resolve(spark, f"{level}/[_.]*{ending}")[1]) or ():
             return status.getPath().toString()
@@ -52,6 +87,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file under a hidden name first, so that no reader meets a part of it."""
+    folder, _, name = path.rpartition("/")
+    write_text(spark, f"{folder}/_{name}", text)
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(_resolve(spark, f"{folder}/_{name}")[1], location):
+        raise OSError(f"{path} could not be created.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _resolve(spark, path)
@@ -76,3 +120,27 @@ def make_transient_folder(spark: SparkSession, path: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return file_system.makeQualified(location).toString()
+
+
+def move_in(spark: SparkSession, source: str, target: str, modified_ms: int) -> None:
+    """Give a file its time of modification, where the file system allows that, and then its final name."""
+    file_system, location = _resolve(spark, source)
+    file_system.setTimes(location, modified_ms, -1)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+def new_name() -> str:
+    """A name that nothing has yet. Whatever ends in it was made by this application, which may remove it again."""
+    name = uuid.uuid4().hex
+    _names_given.add(name)
+    return name
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove ``path`` if it is, or lies in, a folder with a ``new_name``. Anything else stays, and gives False."""
+    if _names_given.isdisjoint(part[-_NAME_LENGTH:] for part in path.split("/")[-2:]):
+        return False
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+    return True

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import os
 import tempfile
 import threading
 import uuid
@@ -47,6 +48,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, shared_folder(spark), label)
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """A place in the shared folder that later applications find again under the same ``label``.
+
+    On a single machine without the setting, it is the user's own among the temporary folders.
+    """
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return f"{folder}/griya-{label}"
+    if spark.sparkContext.master.startswith("local"):
+        return f"{Path(tempfile.gettempdir()).as_uri()}/griya-{label}-{os.getuid()}"
+    return f"{shared_folder(spark)}/griya-{label}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that several passes read."""
     shared_folder(rows.sparkSession)

@@ -1,25 +1,32 @@
 """The append-only store of collected listings, with one folder per snapshot date."""
 
 import datetime
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.operators.frames import small_table, stack
-from griya.schema import LISTING_TYPES, DataError, ddl
+from griya.schema import LISTING_TYPES, DataError
 from griya.sources import files
+from griya.sources.batches import BatchStore, partition_of
 
 # What identifies a listing that was collected from pages, and one taken over from a table.
 PAGE_KEYS = {"snapshot_id": "bigint", "fetch_id": "bigint", "position": "int"}
 ROW_KEYS = {"row_id": "bigint", "snapshot_id": "bigint"}
 
+# The listings lie in the store's own folder.
+LISTINGS = ""
+_INDEX = "_index/dates"
+_INDEX_TYPES = {"snapshot_id": "bigint", "snapshot_date": "date"}
+
 
 @dataclass(frozen=True)
 class SnapshotStore:
     """Parquet files with the ``keys`` and then the listing columns in their standard order.
 
     An index beside them lists the dates of each snapshot, so that one can be read without the others.
+    Read the store through this class: its folders may also hold files of older or unfinished versions.
     """
 
     spark: SparkSession
@@ -27,71 +34,52 @@ class SnapshotStore:
     keys: dict[str, str] = field(default_factory=PAGE_KEYS.copy)
 
     @property
-    def _file_types(self) -> dict[str, str]:
-        return {**self.keys, **LISTING_TYPES}
+    def batches(self) -> BatchStore:
+        """The files and versions of the store."""
+        return BatchStore(self.spark, self.root)
 
     @property
-    def _index(self) -> str:
-        return f"{self.root}/_index/dates"
+    def _types(self) -> dict[str, str]:
+        return {**self.keys, "snapshot_date": "date", **LISTING_TYPES}
 
     def folder_of(self, date: datetime.date | str) -> str:
         """Where the rows of one date are kept."""
         return f"{self.root}/snapshot_date={date}"
 
-    def _date_folders(self) -> list[str]:
-        names = files.list_names(self.spark, self.root)
-        return [f"{self.root}/{name}" for name in names if name.startswith("snapshot_date=")]
-
     def check_columns(self) -> None:
-        """Refuse a store whose files have other columns, another order or other types."""
-        if all(name.startswith(("_", ".")) for name in files.list_names(self.spark, self.root)):
-            return
-        newest = max(self._date_folders(), default=None)
-        if newest is None:
-            raise DataError(f"{self.root} holds other data than dated snapshots.")
-        found = self.spark.read.parquet(newest).dtypes
-        if found != list(self._file_types.items()):
-            raise DataError(f"{self.root} has the columns {ddl(dict(found))}, not {ddl(self._file_types)}.")
+        """Refuse a folder with other data, and a store with other columns, another order or other types."""
+        self.batches.check_columns(LISTINGS, self._types)
+        if self.batches.log.latest_number() < 0:
+            entries = [*files.list_names(self.spark, self.root), *files.matching(self.spark, self.root, "snapshot_*/*")]
+            if not all(re.fullmatch("[_.].*|snapshot_date=[^/]+(/batch=.+)?", entry) for entry in entries):
+                raise DataError(f"{self.root} holds data that was not appended to it as a store; use a new folder.")
 
     def append(self, listings: DataFrame) -> None:
-        """Add rows under their own dates, leaving those already stored untouched.
+        """Add rows under their own dates, all or none, leaving those already stored untouched.
 
-        Rebalancing gives each date few, well-sized files, and splits a crowded date among tasks.
-        ``listings`` is read twice: the index comes first, so it never lacks a stored row's date.
+        ``listings`` is read twice, once for the index.
         """
         self.check_columns()
-        indexed = [listings] if files.exists(self.spark, f"{self._index}/_SUCCESS") else [listings, self.read()]
-        entries = stack(rows.selectExpr("bigint(snapshot_id) AS snapshot_id", "snapshot_date") for rows in indexed)
-        entries.distinct().write.mode("append").parquet(self._index)
-        typed = [f"cast({name} AS {kind}) AS {name}" for name, kind in self._file_types.items()]
-        rows = listings.selectExpr(*typed, "snapshot_date").hint("rebalance", "snapshot_date")
-        rows.write.mode("append").partitionBy("snapshot_date").parquet(self.root)
+        typed = listings.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in self._types.items()))
+        tables = {LISTINGS: typed, _INDEX: typed.select(*_INDEX_TYPES).distinct()}
+        self.batches.append(tables, partition_by={LISTINGS: ["snapshot_date"]})
 
     def read(self) -> DataFrame:
         """All stored rows; none if nothing has been appended yet."""
-        return self._read_folders([self.root] if self._date_folders() else [])
+        return self.batches.read(LISTINGS, self._types)
 
     def read_dates(self, dates: Iterable[datetime.date]) -> DataFrame:
         """The rows of some dates. The other dates' folders are not even listed."""
-        return self._read_folders([folder for folder in map(self.folder_of, dates) if files.exists(self.spark, folder)])
+        return self.batches.read(LISTINGS, self._types, {f"snapshot_date={date}" for date in dates}.__contains__)
 
     def read_snapshots(self, condition: str) -> DataFrame:
         """The rows whose ``snapshot_id`` meets ``condition``, from the folders of just their dates."""
-        if not files.exists(self.spark, f"{self._index}/_SUCCESS"):
-            return self.read().where(condition)
-        index = self.spark.read.schema("snapshot_id bigint, snapshot_date date").parquet(self._index)
-        dates = index.where(condition).select("snapshot_date").distinct().collect()
+        dates = self.batches.read(_INDEX, _INDEX_TYPES).where(condition).select("snapshot_date").distinct().collect()
         return self.read_dates(date for (date,) in dates).where(condition)
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest snapshot date."""
-        newest = max(self._date_folders(), default=None)
-        if newest is None:
+        stored = self.batches.contents().tables.get(LISTINGS)
+        if not (stored and stored.batches):
             raise FileNotFoundError(f"{self.root} holds no snapshot; collect listings first.")
-        return self._read_folders([newest])
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        types = {**self.keys, "snapshot_date": "date", **LISTING_TYPES}
-        if not folders:
-            return small_table(self.spark, [], ddl(types))
-        return self.spark.read.schema(ddl(types)).option("basePath", self.root).parquet(*folders).select(*types)
+        return self.batches.read(LISTINGS, self._types, partition_of(max(stored.batches)).__eq__)

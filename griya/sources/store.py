@@ -2,16 +2,17 @@
 
 Each update goes to a new numbered folder and counts only once its commit mark is there. A job that
 stops half way leaves nothing that readers see, a table can be rebuilt from its own old rows, and
-no file is ever replaced, renamed or removed, so object stores work too. A store has one writer at
-a time. Superseded versions stay until their owner clears them away.
+no update replaces, renames or removes a file, so object stores work too. A store has one writer at
+a time. Superseded versions stay until they are expired.
 """
 
 import json
-import uuid
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,6 +24,27 @@ _COMMIT_MARK = "_COMMITTED"
 _SCHEMAS = "_schemas.json"
 
 
+@dataclass(frozen=True)
+class Expiry:
+    """The folders that a store no longer needs.
+
+    This library deletes only what the running application has written itself. Those folders were
+    ``removed``; the ones from earlier applications are ``left`` for the store's owner to delete.
+    """
+
+    removed: tuple[str, ...] = ()
+    left: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, spark: SparkSession, folders: Iterable[str]) -> "Expiry":
+        """Give up ``folders``."""
+        gone = {folder: files.remove_own(spark, folder) for folder in folders}
+        return cls(tuple(filter(gone.get, gone)), tuple(folder for folder in gone if not gone[folder]))
+
+    def __add__(self, other: "Expiry") -> "Expiry":
+        return Expiry(self.removed + other.removed, self.left + other.left)
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """Numbered subfolders, each of which becomes visible in one step."""
@@ -30,17 +52,14 @@ class VersionedFolder:
     spark: SparkSession
     root: str
 
-    def committed_folder(self, number: int) -> str | None:
-        """Of the attempts to write a version, the folder of the one that was committed."""
-        parent = f"{self.root}/{number:010d}"
-        attempts = (f"{parent}/{name}" for name in files.list_names(self.spark, parent))
-        return next((folder for folder in attempts if files.exists(self.spark, f"{folder}/{_COMMIT_MARK}")), None)
+    def _attempts(self) -> Iterator[tuple[int, str]]:
+        for name in reversed(files.list_names(self.spark, self.root)):
+            if found := re.fullmatch("([0-9]+)-[0-9a-f]+", name):
+                yield int(found[1]), f"{self.root}/{name}"
 
     def versions(self) -> Iterator[tuple[int, str]]:
         """The number and folder of each committed version, newest first."""
-        for name in reversed(files.list_names(self.spark, self.root)):
-            if name.isdecimal() and (folder := self.committed_folder(int(name))):
-                yield int(name), folder
+        return (attempt for attempt in self._attempts() if files.exists(self.spark, f"{attempt[1]}/{_COMMIT_MARK}"))
 
     def latest_number(self) -> int:
         """The number of the newest committed version; -1 if there is none."""
@@ -55,10 +74,27 @@ class VersionedFolder:
     @contextmanager
     def new_version(self) -> Iterator[str]:
         """A folder to fill, which is committed if the block ends without an error."""
-        folder = f"{self.root}/{self.latest_number() + 1:010d}/{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{self.latest_number() + 1:010d}-{files.new_name()}"
         yield folder
         files.write_text(self.spark, f"{folder}/{_COMMIT_MARK}", "")
 
+    def needed(self, keep_versions: int) -> list[str]:
+        """The folders of the newest versions. Keeping more than one lets readers finish what they have begun."""
+        if keep_versions < 1:
+            raise ValueError("At least one version must be kept.")
+        return [folder for _, folder in islice(self.versions(), keep_versions)]
+
+    def expire(self, keep_versions: int) -> Expiry:
+        """Give up the versions that are not ``needed``, and the attempts that were never committed.
+
+        A version loses its commit mark first, so a stop leaves none that is visible but incomplete.
+        """
+        needed = self.needed(keep_versions)
+        expired = [folder for _, folder in self._attempts() if folder not in needed]
+        for folder in reversed(expired):
+            files.remove_own(self.spark, f"{folder}/{_COMMIT_MARK}")
+        return Expiry.of(self.spark, expired)
+
 
 class TableStore(VersionedFolder):
     """Named Parquet tables; an update replaces those it names and keeps the others."""
@@ -85,6 +121,11 @@ class TableStore(VersionedFolder):
             return [self._read(schemas[name], f"{folder}/{name}") for name in names]
         raise FileNotFoundError(f"{self.root} holds no table {' and '.join(names)}.")
 
+    def needed(self, keep_versions: int) -> list[str]:
+        """The newest versions, and however old they are, those that hold a table as last published."""
+        current = {name: folder for folder, schemas in reversed(list(self._updates_with())) for name in schemas}
+        return sorted({*super().needed(keep_versions), *current.values()}, reverse=True)
+
     def _updates_with(self, *names: str) -> Iterator[tuple[str, dict]]:
         for _, folder in self.versions():
             schemas = json.loads(files.read_text(self.spark, f"{folder}/{_SCHEMAS}"))
