@@ -45,6 +45,11 @@ def lowered(text: str) -> str:
     return f"coalesce(lower({text}), '')"
 
 
+def percent_decoded(name: str) -> str:
+    """A file name with its %XX escapes resolved, or as it is if they are malformed. A plus sign stays one."""
+    return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+
+
 def contains_any(text: str, fragments: Iterable[str]) -> str:
     """True if ``text`` holds one of ``fragments`` anywhere, even inside a word."""
     return any_of(f"contains({text}, {literal(fragment)})" for fragment in fragments)

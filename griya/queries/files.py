@@ -2,21 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.functions.sql import literal
+from griya.functions.sql import array, literal
 from griya.operators import csv_records
 from griya.operators.ranking import number_rows
+from griya.plans.land import LandingStore, land_files
 from griya.queries.inputs import scratch_workspace
 from griya.schema import SOURCE_COLUMNS
-from griya.sources import csv_folders
+from griya.sources import csv_folders, deliveries, files
 from griya.sources.scratch import materialize, scratch_folder
 from griya.sources.tables import read_table
 
 
 def restored_deliveries(spark: SparkSession, data_dir: str, condition: str = "true") -> str:
     """A scratch folder that holds the archived files which meet ``condition``, as they were delivered."""
-    deliveries = scratch_folder(spark, "deliveries")
-    csv_folders.unpack(read_table(spark, data_dir, "listing_files").where(condition), deliveries)
-    return deliveries
+    folder = scratch_folder(spark, "deliveries")
+    files.make_folder(spark, f"{folder}/{csv_folders.BROKER_SOURCE}")
+    deliveries.restore(read_table(spark, data_dir, "listing_files").where(condition), folder)
+    return folder
 
 
 def restored_latest(spark: SparkSession, data_dir: str, *other_sources: str) -> str:
@@ -45,3 +47,14 @@ def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_table_contract(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """For each file: the required columns it lacks, whether it can be resumed, and its record counts."""
     return csv_records.check_files(read_table(spark, data_dir, "listing_files"), strict)
+
+
+def ingest_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed store after landing all archived files: in two deliveries, and by turns plain, gzip and bzip2."""
+    inbox, store_dir = scratch_folder(spark, "deliveries"), scratch_folder(spark, "landed")
+    compression = f"{array(map(literal, deliveries.ENDINGS))}[pmod(file_id, {len(deliveries.ENDINGS)})]"
+    for side in ("<", ">="):
+        delivery = read_table(spark, data_dir, "listing_files").where(f"xxhash64(file_id) {side} 0")
+        deliveries.restore(delivery, inbox, compression)
+        land_files(spark, inbox, store_dir)
+    return LandingStore(spark, store_dir).records().drop("file_name")

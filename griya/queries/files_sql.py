@@ -1,6 +1,6 @@
 """The results of ``griya.queries.files``, stated in DuckDB SQL."""
 
-from griya.queries.inputs_sql import ADVERT_COLUMNS, each
+from griya.queries.inputs_sql import ADVERT_COLUMNS, NUMBERS, READ_TEXT, each
 
 _STANDARD = (*(name.strip() for name in ADVERT_COLUMNS.split(",")), "wilayah_scraping")
 _COLUMNS = (*_STANDARD, "kondisi_properti")
@@ -47,3 +47,13 @@ SELECT file_id, source_name,
        count(*) FILTER (len(cells) > len(header)) AS overlong_records
 FROM listing_files LEFT JOIN headers USING (file_id) LEFT JOIN lines USING (file_id)
 GROUP BY file_id, source_name, header"""
+
+INGEST_LISTING_FILES = f"""WITH {CSV_RECORDS},
+parsed AS (SELECT * REPLACE ({each(READ_TEXT, NUMBERS)}) FROM records),
+typed AS (SELECT * REPLACE ({each("if(isfinite(@), @, NULL) AS @", NUMBERS)}) FROM parsed)
+SELECT file_id, record_no, if(source_name = 'broker', 'broker', 'portal') AS feed,
+       TRY_CAST(regexp_extract(source_name, '^portal_raw_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE)
+           AS snapshot_date,
+       ['none', 'gzip', 'bzip2'][(file_id % 3 + 3) % 3 + 1] AS compression, {", ".join(_COLUMNS)}
+FROM typed JOIN listing_files USING (file_id)
+WHERE source_name = 'broker' OR starts_with(source_name, 'portal_raw_')"""

@@ -29,7 +29,7 @@ def each(template: str, columns: tuple[str, ...], separator: str = ", ") -> str:
     return separator.join(template.replace("@", column) for column in columns)
 
 
-_READ_TEXT = rf"""CASE WHEN regexp_full_match({trimmed("@")}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+READ_TEXT = rf"""CASE WHEN regexp_full_match({trimmed("@")}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
     THEN TRY_CAST({trimmed("@")} AS DOUBLE) END AS @"""
 
 
@@ -44,7 +44,7 @@ both_feeds AS (
            [{each("if(NOT isnan(@::DOUBLE), '@', NULL)", NUMBERS)}, if(furnished <> '', 'furnished', NULL)] AS present
     FROM {portal}
     UNION ALL BY NAME
-    SELECT 'broker' AS feed, * REPLACE ({each(_READ_TEXT, NUMBERS)}), 'Broker (bukan scraping)' AS wilayah_scraping,
+    SELECT 'broker' AS feed, * REPLACE ({each(READ_TEXT, NUMBERS)}), 'Broker (bukan scraping)' AS wilayah_scraping,
            [{each("if(@ <> '', '@', NULL)", (*NUMBERS, "furnished"))}] AS present
     FROM broker_listings),
 listings AS (
@@ -62,4 +62,4 @@ def listings_from_text(records: str) -> str:
 listings AS (
     SELECT * REPLACE ({each("if(isfinite(@), @, NULL) AS @", NUMBERS)}),
            row_number() OVER (ORDER BY feed DESC, file_id, record_no) AS arrival_no
-    FROM (SELECT * REPLACE ({each(_READ_TEXT, NUMBERS)}) FROM {records}))"""
+    FROM (SELECT * REPLACE ({each(READ_TEXT, NUMBERS)}) FROM {records}))"""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.operators.datasets import DatasetPair
-from griya.sources import csv_folders, files
+from griya.sources import csv_folders, deliveries, files
 from griya.sources.snapshots import SnapshotStore
 from griya.sources.store import TableStore
 from griya.sources.tables import read_as_stored, table_path
@@ -79,15 +79,16 @@ class Workspace:
         return f"{self.root}/model"
 
 
-def read_datasets(spark: SparkSession, folder: str) -> DatasetPair:
+def read_datasets(spark: SparkSession, folder: str, quarantine: Quarantine | None = None) -> DatasetPair:
     """The pair in ``folder``: two ``*_dataset`` tables, CSV, or what was last published to a dataset store.
 
-    A CSV pair is two folders named ``baseline`` and ``engineered``, or two ``.csv`` files named so.
+    A CSV pair is two folders named ``baseline`` and ``engineered``, or two plain or compressed files
+    named so. Their overlong records go to the ``quarantine``, or else stop the job.
     """
-    for ending in ("", ".csv"):
+    for ending in ("", *deliveries.ENDINGS.values()):
         if files.exists(spark, f"{folder}/baseline{ending}"):
             paths = (f"{folder}/{name}{ending}" for name in DatasetPair._fields)
-            return DatasetPair(*(csv_folders.read_dataset(spark, path) for path in paths))
+            return DatasetPair(*(csv_folders.read_dataset(spark, path, quarantine) for path in paths))
     if files.exists(spark, table_path(folder, "baseline_dataset")):
         return DatasetPair(*(read_as_stored(spark, folder, f"{name}_dataset") for name in DatasetPair._fields))
     return DatasetPair(*TableStore(spark, folder).read_together(*DatasetPair._fields))
