@@ -1,4 +1,4 @@
-"""The command line: collect listings, prepare datasets, train models, price houses, export results."""
+"""The command line: collect or land listings, prepare datasets, train models, price houses, export and tidy up."""
 
 import argparse
 import logging
@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from griya import surabaya
 from griya.market import City, CrawlDefaults
-from griya.ml.budget import FULL, TRIAL, Budget
+from griya.ml.budget import BRIEF, FULL, TRIAL, Budget
 from griya.ml.model import PriceModel
 from griya.operators import csv_records
 from griya.operators.datasets import DatasetPair
 from griya.operators.feeds import as_feed
-from griya.operators.frames import small_table
-from griya.plans import stages
+from griya.operators.frames import small_table, summarize
+from griya.plans import maintain, stages
 from griya.plans.collect import collect
+from griya.plans.land import land_files
 from griya.plans.score import price_listings
 from griya.plans.train import select_and_train, train
 from griya.session import ready_for_adverts, start_session
 from griya.sources import csv_folders, tables
+from griya.sources.scratch import store
 from griya.sources.workspace import MODEL, RESULT_TABLES, Workspace
 
-_BUDGETS = {"full": FULL, "trial": TRIAL}
+_BUDGETS = {"full": FULL, "brief": BRIEF, "trial": TRIAL}
 _SOURCE_HELP = "a *.parquet table with a row_id, or a CSV file or folder"
 
 
@@ -85,10 +87,12 @@ def _run_stage(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    listings = _table_or_csv_path(spark, options.listings)
+    listings, workspace = _table_or_csv_path(spark, options.listings), Workspace(spark, options.output)
     if isinstance(listings, str):
-        listings = csv_records.well_formed(csv_folders.read_records(spark, listings))
-    model = PriceModel.load(spark, Workspace(spark, options.output).model_folder)
+        records = store(csv_folders.read_records(spark, listings))
+        workspace.quarantine.publish({"unpriced_records": csv_records.overlong(records)})
+        listings = csv_records.well_formed(records)
+    model = PriceModel.load(spark, workspace.model_folder)
     price_listings(as_feed(listings, "portal"), model, _city(spark, options)).drop("feed").write.parquet(options.to)
 
 
@@ -102,6 +106,19 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
                 csv_folders.export(rows, f"{options.to}/{name}")
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> None:
+    entries = land_files(spark, options.deliveries, options.store)
+    totals = {"files": "count(*)", "loaded": "sum(n_loaded)", "overlong": "sum(n_overlong)"}
+    summarize(entries, ["status"], **totals).orderBy("status").show()
+
+
+def _upkeep(spark: SparkSession, options: argparse.Namespace) -> None:
+    merged, expired = maintain.upkeep(spark, options.store, options.max_file_rows, options.keep_versions)
+    print(f"Merged the files of {len(merged)} folders. No kept version needs these {len(expired.left)}:")
+    for folder in expired.left:
+        print(folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser; each command sets ``run`` to the function that carries it out."""
     common = argparse.ArgumentParser(add_help=False)
@@ -148,6 +165,17 @@ def build_parser() -> argparse.ArgumentParser:
     command = commands.add_parser("export", parents=[common], help="copy snapshots, datasets and results to CSV")
     command.add_argument("--to", required=True, help="new folder that gets one subfolder per table")
     command.set_defaults(run=_export)
+
+    command = commands.add_parser("land", help="load new CSV files, plain or compressed, into a typed store")
+    command.add_argument("--deliveries", required=True, help="folder with portal_raw_* snapshots and a broker folder")
+    command.add_argument("--store", required=True, help="folder of the records, the ledger and the quarantine")
+    command.set_defaults(run=_land)
+
+    command = commands.add_parser("upkeep", help="merge a store's small files, and list what may be deleted")
+    command.add_argument("--store", required=True, help="a snapshot, landing, dataset or result store")
+    command.add_argument("--max-file-rows", type=int, default=maintain.MAX_FILE_ROWS, help="rows per data file")
+    command.add_argument("--keep-versions", type=int, default=maintain.VERSIONS_KEPT, help="versions that stay")
+    command.set_defaults(run=_upkeep)
     return parser
 
 

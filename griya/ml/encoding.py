@@ -8,8 +8,9 @@ from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from griya.functions.numbers import finite
@@ -112,6 +113,13 @@ def mode_filled(column: str, modes: Mapping[str, str]) -> str:
     return f"coalesce({column}, {literal(modes[column])})" if column in modes else "string(NULL)"
 
 
+def projection(*kept: str, **expressions: str) -> SQLTransformer:
+    """A stage that selects the ``kept`` columns and the named expressions, whatever text their literals hold."""
+    selected = ", ".join([*kept, *(f"{expression} AS {name}" for name, expression in expressions.items())])
+    escaped = selected.replace("__THIS__", "\\u005f_THIS__")
+    return SQLTransformer(statement=f"SELECT {escaped} FROM __THIS__")
+
+
 @dataclass(frozen=True)
 class Encoding:
     """What was learned from one training set. A column that had no values there is left out."""
@@ -134,23 +142,41 @@ class Encoding:
         indicators = [f"{name}={category}" for name, known in self.categories.items() for category in known]
         return [*self.medians, *indicators]
 
+    def stages(self, spark: SparkSession, name: str) -> list[Transformer]:
+        """Stock MLlib stages that add the matrix row as the vector ``name``, and leave ``work_columns`` behind."""
+        numbers, indices, indicators = self._number_columns, self._index_columns, self._indicator_columns
+        filled = {number: median_filled(column, self.medians) for number, column in zip(numbers, self.medians)}
+        # An unseen category gets the last index, which the encoder drops.
+        sizes = {index: len(known) + 1 for index, known in zip(indices, self.categories.values())}
+        for index, column in zip(indices, self.categories):
+            filled[index] = f"double(pmod({self._position(column)} - 1, {sizes[index]}))"
+        stages: list[Transformer] = [projection("*", **filled)]
+        if indices:
+            nominal = ({"ml_attr": {"type": "nominal", "num_vals": size}} for size in sizes.values())
+            declared = spark.range(0).select(*(F.lit(0.0).alias(i, metadata=m) for i, m in zip(indices, nominal)))
+            stages.append(OneHotEncoder(inputCols=indices, outputCols=indicators).fit(declared))
+        return [*stages, VectorAssembler(inputCols=[*numbers, *indicators], outputCol=name)]
+
+    @property
+    def work_columns(self) -> list[str]:
+        """The columns that ``stages`` adds on the way to the vector."""
+        return [*self._number_columns, *self._index_columns, *self._indicator_columns]
+
+    @property
+    def _number_columns(self) -> list[str]:
+        return [f"_number_{i}" for i in range(len(self.medians))]
+
+    @property
+    def _index_columns(self) -> list[str]:
+        return [f"_index_{column}" for column in self.categories]
+
+    @property
+    def _indicator_columns(self) -> list[str]:
+        return [f"_indicators_{column}" for column in self.categories]
+
     def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the matrix row as a sparse MLlib vector. A category not seen in training gives all zeros."""
-        numbers = {f"_number_{i}": median_filled(column, self.medians) for i, column in enumerate(self.medians)}
-        indices = {f"_index_{column}": self._index(column) for column in self.categories}
-        indicators = [f"_indicators_{column}" for column in self.categories]
-        encoded = project(rows, "*", **numbers)
-        if indices:
-            indexed = encoded.withColumns(indices)
-            encoded = OneHotEncoder(inputCols=list(indices), outputCols=indicators).fit(indexed).transform(indexed)
-        assembled = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=name).transform(encoded)
-        return assembled.drop(*numbers, *indices, *indicators)
-
-    def _index(self, column: str) -> Column:
-        """A category's number. Unseen ones get the last, which the encoder drops; the metadata spares it a scan."""
-        size = len(self.categories[column]) + 1
-        index = F.expr(f"double(pmod({self._position(column)} - 1, {size}))")
-        return index.alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+        return PipelineModel(self.stages(rows.sparkSession, name)).transform(rows).drop(*self.work_columns)
 
     def _position(self, column: str) -> str:
         """An expression for a category's place among those seen in training, from 1; 0 if it is not there."""

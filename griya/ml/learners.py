@@ -10,11 +10,10 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from griya.ml.pruning import Cut, errors_of_cuts, without_small_splits
 from griya.ml.split import SEED
-from griya.sources.scratch import scratch_folder
 
 VECTOR = "_features"
 LABEL = "_label"
@@ -37,6 +36,10 @@ _SPLIT_STATISTICS_MB = 64
 _FOREST_BINS = 32
 _BOOSTED_BINS = 128
 
+# The passes in which MLlib counts the rows and bins the features, and the trees between its checkpoints.
+_SETUP_JOBS = 4
+_TREES_PER_CHECKPOINT = 10
+
 _COMMON = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION, "seed": SEED}
 
 
@@ -57,7 +60,21 @@ class Recipe:
     @property
     def family(self) -> "Recipe":
         """What the candidates that can share a fit have in common. A forest's bags depend on its size."""
-        return replace(self, n_trees=0) if self.learning_rate else replace(self, min_split_rows=0)
+        return replace(self, n_trees=0) if self.learning_rate else replace(self, max_depth=0, min_split_rows=0)
+
+    @property
+    def spark_jobs(self) -> int:
+        """About how many jobs the fit takes: one per level, of each boosted tree or of all bagged trees together.
+
+        A forest takes more where a level has more nodes than one pass has memory for.
+        """
+        if self.learning_rate:
+            return _SETUP_JOBS + self.n_trees * self.max_depth + self.n_trees // _TREES_PER_CHECKPOINT
+        return _SETUP_JOBS + self.max_depth
+
+    def most_nodes(self, n_rows: int) -> int:
+        """A bound on the nodes of all trees."""
+        return 2 * self.n_trees * min(2**self.max_depth, n_rows)
 
 
 @dataclass(frozen=True)
@@ -98,18 +115,19 @@ class Forest:
             cacheNodeIds=depth > _SHALLOW_TREE,
             **_COMMON,
         ).fit(matrix)
-        return self._cut_from(matrix.sparkSession, forest)
+        needs_pruning = self.min_split_rows > 2 * self.min_leaf_rows
+        return without_small_splits(matrix.sparkSession, forest, self.min_split_rows) if needs_pruning else forest
 
     @staticmethod
-    def validation_errors(family: Sequence["Forest"], matrix: DataFrame, left_out: DataFrame) -> list[float]:
-        """Each member's mean squared error on ``left_out``. All are cut from the forest with the smallest splits."""
-        fullest = replace(family[0], min_split_rows=2).fit(matrix)
-        scored = (member._cut_from(matrix.sparkSession, fullest).transform(left_out) for member in family)
-        return [rows.selectExpr(f"avg(pow({PREDICTION} - {LABEL}, 2))").first()[0] for rows in scored]
+    def covering(family: Sequence["Forest"]) -> "Forest":
+        """The forest that has every member inside it: the deepest, with the smallest splits."""
+        return replace(family[0], max_depth=max(member.recipe().max_depth for member in family), min_split_rows=2)
 
-    def _cut_from(self, spark: SparkSession, forest: RandomForestRegressionModel) -> RandomForestRegressionModel:
-        needs_pruning = self.min_split_rows > 2 * self.min_leaf_rows
-        return _pruned(spark, forest, self.min_split_rows) if needs_pruning else forest
+    @staticmethod
+    def validation_errors(family: Sequence["Forest"], matrix: DataFrame, left_out: DataFrame) -> list[float]:
+        """Each member's mean squared error on ``left_out``. All are cut from the covering forest."""
+        cuts = [Cut(member.recipe().max_depth, member.min_split_rows) for member in family]
+        return errors_of_cuts(Forest.covering(family).fit(matrix), cuts, left_out)
 
 
 @dataclass(frozen=True)
@@ -147,30 +165,21 @@ class Boosted:
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             lossType="squared",
             maxBins=_BOOSTED_BINS,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             **_COMMON,
         ).fit(matrix)
 
+    @staticmethod
+    def covering(family: Sequence["Boosted"]) -> "Boosted":
+        """The ensemble that begins with every member: the longest."""
+        return max(family, key=lambda member: member.n_trees)
+
     @staticmethod
     def validation_errors(family: Sequence["Boosted"], matrix: DataFrame, left_out: DataFrame) -> list[float]:
-        """Each member's mean squared error on ``left_out``. All are prefixes of the longest ensemble."""
-        longest = max(family, key=lambda member: member.n_trees).fit(matrix)
-        errors = longest.evaluateEachIteration(left_out, "squared")
+        """Each member's mean squared error on ``left_out``. All are prefixes of the covering ensemble."""
+        errors = Boosted.covering(family).fit(matrix).evaluateEachIteration(left_out, "squared")
         return [errors[member.n_trees - 1] for member in family]
 
 
 Learner = Forest | Boosted
 LEARNERS = (Forest, Boosted)
-
-
-def _pruned(spark: SparkSession, forest: RandomForestRegressionModel, min_rows: int) -> RandomForestRegressionModel:
-    """The forest with every node of fewer than ``min_rows`` made a leaf, by way of its saved node table."""
-    folder = scratch_folder(spark, "forest")
-    grown, pruned = f"{folder}/grown", f"{folder}/pruned"
-    forest.save(grown)
-    spark.read.text(f"{grown}/metadata").write.text(f"{pruned}/metadata")
-    spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{pruned}/treesMetadata")
-    node = F.col("nodeData")
-    leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
-    nodes = spark.read.parquet(f"{grown}/data")
-    nodes.withColumn("nodeData", F.when(node.rawCount < min_rows, leaf).otherwise(node)).write.parquet(f"{pruned}/data")
-    return RandomForestRegressionModel.load(pruned)

@@ -1,24 +1,37 @@
 """A fitted price model: imputation, encoding and trees in one object."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.ml.encoding import LOG_TARGET, Encoding
-from griya.ml.learners import LABEL, PREDICTION, VECTOR, Boosted, Forest, Learner
-from griya.operators.frames import derive, small_table
+from griya.ml.encoding import LOG_TARGET, Encoding, projection
+from griya.ml.learners import LABEL, LEARNERS, PREDICTION, VECTOR, Learner
+from griya.operators.frames import small_table
 from griya.operators.outliers import Fences
 from griya.sources import files
+from griya.sources.scratch import materialize
 from griya.sources.store import VersionedFolder
 
-_KINDS = {Forest.name: (Forest, RandomForestRegressionModel), Boosted.name: (Boosted, GBTRegressionModel)}
+LEARNER_NAMED = {kind.name: kind for kind in LEARNERS}
 
 
 def training_matrix(rows: DataFrame, encoding: Encoding, *kept: str) -> DataFrame:
-    """The ``kept`` columns with feature vectors and log prices, as the estimators read them."""
-    return encoding.with_vector(rows, VECTOR).selectExpr(*kept, VECTOR, f"{LOG_TARGET} AS {LABEL}")
+    """The ``kept`` columns with feature vectors and log prices, as the estimators read them.
+
+    A fit is hundreds of Spark jobs, and each would ship the plan behind its rows to every task, even
+    if they were cached. A reliable checkpoint cuts that plan off.
+    """
+    return materialize(encoding.with_vector(rows, VECTOR).selectExpr(*kept, VECTOR, f"{LOG_TARGET} AS {LABEL}"))
+
+
+def to_rupiah(work_columns: Sequence[str] = ()) -> Transformer:
+    """The stage after the trees: it adds ``predicted_harga`` and removes what the earlier stages added."""
+    added = ", ".join([*work_columns, VECTOR, PREDICTION])
+    return projection(f"* EXCEPT ({added})", predicted_harga=f"expm1({PREDICTION})")
 
 
 @dataclass(frozen=True)
@@ -38,10 +51,13 @@ class PriceModel:
         """Fit ``learner`` on the rows from which ``encoding`` was learned."""
         return cls(learner, encoding, learner.fit(training_matrix(rows, encoding)))
 
+    def pipeline(self, spark: SparkSession) -> PipelineModel:
+        """The model as stock MLlib stages, which run in any Spark application, also one without this library."""
+        return PipelineModel([*self.encoding.stages(spark, VECTOR), self.trees, to_rupiah(self.encoding.work_columns)])
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_harga``. Only the model's features are read; a price is not needed."""
-        scored = self.trees.transform(self.encoding.with_vector(rows, VECTOR))
-        return derive(scored, predicted_harga=f"expm1({PREDICTION})").drop(VECTOR, PREDICTION)
+        return self.pipeline(rows.sparkSession).transform(rows.drop("predicted_harga"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each matrix column's share of the error reduction achieved by the splits, ranked."""
@@ -54,7 +70,10 @@ class PriceModel:
         return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Add the model to ``folder`` as its newest version; a half-written one is never loaded."""
+        """Add the model to ``folder`` as its newest version; a half-written one is never loaded.
+
+        ``PipelineModel.load`` reads the version's ``pipeline`` folder, which ``pipeline_folder`` finds.
+        """
         description = {
             "model": self.learner.name,
             "learner": asdict(self.learner),
@@ -62,7 +81,7 @@ class PriceModel:
             "fences": self.fences and asdict(self.fences),
         }
         with VersionedFolder(spark, folder).new_version() as version:
-            self.trees.save(f"{version}/trees")
+            self.pipeline(spark).save(f"{version}/pipeline")
             files.write_text(spark, f"{version}/model.json", json.dumps(description, indent=2))
 
     @classmethod
@@ -70,7 +89,12 @@ class PriceModel:
         """The model last saved to ``folder``. The training data is not needed."""
         version = VersionedFolder(spark, folder).latest_folder()
         description = json.loads(files.read_text(spark, f"{version}/model.json"))
-        learner_class, trees_class = _KINDS[description["model"]]
-        trees = trees_class.load(f"{version}/trees")
+        learner = LEARNER_NAMED[description["model"]](**description["learner"])
+        *_, trees, _ = PipelineModel.load(f"{version}/pipeline").stages
         fences = Fences(**description["fences"]) if description.get("fences") else None
-        return cls(learner_class(**description["learner"]), Encoding(**description["encoding"]), trees, fences)
+        return cls(learner, Encoding(**description["encoding"]), trees, fences)
+
+
+def pipeline_folder(spark: SparkSession, folder: str) -> str:
+    """Where the model last saved to ``folder`` lies as an MLlib ``PipelineModel``."""
+    return f"{VersionedFolder(spark, folder).latest_folder()}/pipeline"

@@ -9,7 +9,7 @@ from griya.market import City
 from griya.operators.cleaning import clean
 from griya.operators.feeds import merge_feeds
 from griya.session import concurrently
-from griya.sources.scratch import scratch_folder
+from griya.sources.scratch import lasting_folder, scratch_folder
 from griya.sources.tables import read_as_stored, read_city, read_table
 from griya.sources.workspace import Workspace
 
@@ -21,6 +21,11 @@ def scratch_workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark, scratch_folder(spark, "output"))
 
 
+def kept_scores(spark: SparkSession) -> str:
+    """The score folder of all searching queries. It outlives them, so a query that is run again resumes."""
+    return lasting_folder(spark, "scores")
+
+
 def both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All portal and broker listings in their common form."""
     return merge_feeds(*(read_table(spark, data_dir, name) for name in _SOURCES))

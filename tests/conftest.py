@@ -13,8 +13,10 @@ from tests.planted_data import write_planted_datasets
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A session with a shared folder of its own, so that no search finds the scores of an earlier test run."""
+    shared = {"spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri()}
+    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", **shared})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

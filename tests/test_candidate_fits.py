@@ -9,11 +9,11 @@ from griya.ml.budget import Budget
 from griya.ml.comparison import Comparison
 from griya.ml.encoding import Encoding, Features
 from griya.ml.learners import Boosted, Forest
-from griya.ml.model import PriceModel
+from griya.ml.model import PriceModel, training_matrix
 from griya.ml.study import Study, Trial
 from griya.operators.frames import derive
 from griya.sources.tables import read_as_stored
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +71,8 @@ def test_forests_that_share_a_fit_score_as_if_fitted_alone_and_all_differ(steppe
     shared = searched_errors(stepped, family)
     assert shared == [pytest.approx(stepped.cross_validate(forest).by_fold, rel=1e-9) for forest in family]
     assert len(set(shared)) == len(family)
+    trials = [Trial(forest, stepped.features) for forest in family]
+    assert Comparison(stepped, Budget(folds=2)).workload(trials).fits == 2 * 2
 
 
 def test_sampled_boosting_that_shares_a_fit_scores_as_if_fitted_alone(stepped):
@@ -121,9 +123,10 @@ def test_boosting_can_split_between_any_two_of_a_hundred_values(spark):
 def test_stored_scores_are_reused_only_for_the_same_fit_on_the_same_data(dataset, study, tmp_path, monkeypatch):
     fitted, fit = [], Comparison._fit
 
-    def noting(comparison, families):
-        fitted.extend(recipe.max_depth for _, family in families for recipe in family)
-        return fit(comparison, families)
+    def noting(comparison, shared, matrix):
+        if shared.fold == 0:
+            fitted.append(shared.recipe.max_depth)
+        fit(comparison, shared, matrix)
 
     def errors(on, *depths):
         comparison = Comparison(on, Budget(folds=2), str(tmp_path))
@@ -132,7 +135,35 @@ def test_stored_scores_are_reused_only_for_the_same_fit_on_the_same_data(dataset
     monkeypatch.setattr(Comparison, "_fit", noting)
     before_the_stop = errors(study, 1, 2)
     assert errors(study, 1, 2, 3)[:2] == before_the_stop
-    assert fitted == [1, 2, 3]
+    assert sorted(fitted) == [1, 2, 3]
     assert errors(Study(dataset.where("pmod(row_id, 4) = 0"), folds=2), 1) != before_the_stop[:1]
     assert errors(Study(derive(dataset, harga="harga * harga"), folds=2), 1) != before_the_stop[:1]
-    assert fitted == [1, 2, 3, 1, 1]
+    assert fitted[2:] == [3, 1, 1]
+
+
+def test_a_stop_loses_no_fit_that_had_finished(stepped, tmp_path, monkeypatch):
+    trials, fit = [Trial(Boosted(2, depth), stepped.features) for depth in (3, 2, 1)], Comparison._fit
+
+    def stopping(comparison, shared, matrix):
+        if (shared.recipe.max_depth, shared.fold) == (1, 1):
+            raise RuntimeError("stopped on purpose")
+        fit(comparison, shared, matrix)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="on purpose"):
+        patched.setattr(Comparison, "_fit", stopping)
+        Comparison(stepped, Budget(folds=2), str(tmp_path)).errors(trials)
+    resumed = Comparison(stepped, Budget(folds=2), str(tmp_path))
+    assert resumed.workload(trials).fits == 1
+    assert resumed.errors(trials) == Comparison(stepped, Budget(folds=2)).errors(trials)
+    assert resumed.workload(trials) == (0, 0)
+
+
+def test_the_workload_foretells_the_spark_jobs_of_a_fit_whose_plan_is_cut_off(spark, stepped):
+    learner, context = Boosted(12, 3), spark.sparkContext
+    matrix = training_matrix(stepped.training_rows, stepped.fold_encodings()[0])
+    assert len(plan_of(matrix).strip().splitlines()) == 1
+    context.setLocalProperty("spark.jobGroup.id", "one fit")
+    learner.fit(matrix)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = context.statusTracker().getJobIdsForGroup("one fit")
+    assert len(jobs) == pytest.approx(learner.recipe().spark_jobs, abs=4)

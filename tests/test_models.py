@@ -7,11 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
+from pyspark.ml import Pipeline, PipelineModel
 
 from griya.ml import metrics
-from griya.ml.encoding import learn_encoding
+from griya.ml.encoding import Features, learn_encoding
+from griya.ml.estimators import price_pipeline
 from griya.ml.learners import Boosted, Forest
-from griya.ml.model import PriceModel
+from griya.ml.model import PriceModel, pipeline_folder
 from griya.ml.study import Study
 from griya.operators.feeds import as_feed
 from griya.operators.frames import derive
@@ -113,6 +115,30 @@ def test_a_reloaded_model_prices_like_the_original(spark, study, tmp_path, learn
     assert_same_rows(reloaded.predict(study.test_rows), original.predict(study.test_rows))
 
 
+def test_the_saved_pipeline_prices_like_the_model_with_stock_stages_alone(spark, study, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded = PipelineModel.load(pipeline_folder(spark, str(tmp_path)))
+    assert all(type(stage).__module__.startswith("pyspark.ml.") for stage in loaded.stages)
+    odd = derive(study.test_rows, kecamatan="if(row_id % 2 = 0, 'unseen', NULL)", luas_tanah="double('nan')")
+    for rows in (study.test_rows, odd):
+        assert_same_rows(loaded.transform(rows), model.predict(rows))
+    assert loaded.transform(odd).columns == [*odd.columns, "predicted_harga"]
+
+
+def test_the_estimators_survive_saving_before_and_after_the_fit(study, model, tmp_path):
+    price_pipeline(study.features, LEARNER).save(str(tmp_path / "unfitted"))
+    Pipeline.load(str(tmp_path / "unfitted")).fit(study.training_rows).save(str(tmp_path / "fitted"))
+    loaded = PipelineModel.load(str(tmp_path / "fitted"))
+    assert_same_rows(loaded.transform(study.test_rows), model.predict(study.test_rows))
+
+
+def test_a_category_may_be_any_text(spark):
+    names = ["__THIS__", "it's", "${x}", "\\"]
+    houses = tuples(spark, ((name, 10.0**i) for i, name in enumerate(names, 8)), "kecamatan string, harga double")
+    priced = price_pipeline(Features((), ("kecamatan",)), Boosted(1, 3)).fit(houses).transform(houses)
+    assert all(row.predicted_harga == pytest.approx(row.harga) for row in priced.collect())
+
+
 def test_pricing_needs_no_price_and_ignores_extra_columns(spark, hostile_dir, model):
     raw, city = read_table(spark, hostile_dir, "broker_listings"), read_city(spark, hostile_dir)
     priced = price_listings(as_feed(raw, "broker"), model, city)
