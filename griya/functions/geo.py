@@ -24,6 +24,11 @@ def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """The great-circle distance between two points given in degrees, to two decimals."""
     haversine = f"""pow(sin(radians({lat2} - {lat1}) / 2), 2)
         + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"""
+    return arc_km(haversine)
+
+
+def arc_km(haversine: str) -> str:
+    """The length, to two decimals, of the great-circle arc whose angle has the given haversine."""
     return f"rint({literal(2 * EARTH_RADIUS_KM)} * asin(sqrt({haversine})) * 100) / 100"
 
 

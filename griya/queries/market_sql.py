@@ -26,6 +26,20 @@ SELECT feed, row_id, (row_number() OVER (
        harga, comparable_feed, comparable_row_id, comparable_harga, distance_km
 FROM pairs QUALIFY comparable_no <= 5"""
 
+ADVERTS_BY_HOUSE = f"""{CLEANED},
+adverts AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY feed DESC, row_id) AS node FROM final),
+matches AS MATERIALIZED (
+    SELECT a.node, b.node AS other FROM adverts a JOIN adverts b USING (luas_tanah, luas_bangunan)
+    WHERE (a.kamar_tidur <> b.kamar_tidur OR a.kamar_mandi <> b.kamar_mandi) IS NOT TRUE
+      AND coalesce({km_between("a.latitude", "a.longitude", "b.latitude", "b.longitude")} <= 0.05,
+                   a.judul_listing = b.judul_listing AND {trimmed("a.judul_listing")} <> '')),
+houses AS (
+    WITH RECURSIVE reached(start, node) AS (
+        SELECT node, node FROM adverts UNION SELECT start, other FROM reached JOIN matches USING (node))
+    SELECT start AS node, min(node) AS house, count(*) AS n_listings FROM reached GROUP BY start)
+SELECT own.feed, own.row_id, own.harga, head.feed AS house_feed, head.row_id AS house_row_id, n_listings
+FROM houses JOIN adverts own ON own.node = houses.node JOIN adverts head ON head.node = house"""
+
 SEARCH_REGION_AGREEMENT = f"""{LOCATED_ARCHIVE}
 SELECT wilayah_scraping AS searched_region, coalesce(search_region, 'Tidak diketahui') AS located_region,
        count(*) AS listings, count(*) FILTER (asal_kecamatan = 'perkiraan_centroid_GPS') AS from_pin,
