@@ -9,6 +9,7 @@ from griya.functions.numbers import is_finite, is_positive
 from griya.functions.sql import literal, struct
 from griya.operators.feeds import arrival_order
 from griya.operators.frames import derive, join_uneven, project, stack, summarize
+from griya.operators.ranking import number_rows
 from griya.schema import id_columns
 from griya.sources.scratch import store
 
@@ -23,8 +24,15 @@ _KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 _ROUNDING_KM = 0.01
 _RADIUS_GROWTH = 4
 
+_MARGIN = 1.001 / SIZE_PARTS
+_IS_SIMILAR = " AND ".join(f"{SIZE_PARTS} * abs({area} - offer.{area}) <= {area}" for area in _AREAS)
 
-def comparables(houses: DataFrame, count: int = COMPARABLES) -> DataFrame:
+# Every spot nearby meets the front of a queue. The batches behind it grow by the same factor each.
+QUEUE_FRONT = 12
+_BATCH_GROWTH = 8
+
+
+def comparables(houses: DataFrame, count: int = COMPARABLES, queue_front: int = QUEUE_FRONT) -> DataFrame:
     """Per house with a pin, its ``count`` nearest others whose two areas are within a fifth of its own.
 
     The columns are the house's ids, ``comparable_no`` from 1, ``harga``, the comparable's ids and price,
@@ -32,6 +40,7 @@ def comparables(houses: DataFrame, count: int = COMPARABLES) -> DataFrame:
 
     Houses with the same pin and areas are one spot, which is searched once and offers only its first
     few houses. So a development with thousands of equal units costs no more than a single house.
+    Unequal houses on one pin queue by size class, and are offered in arrival order only as far as needed.
     """
     ids = id_columns(houses.columns)
     usable = " AND ".join([*map(is_finite, _SPOT[:2]), *map(is_positive, _AREAS)])
@@ -39,7 +48,7 @@ def comparables(houses: DataFrame, count: int = COMPARABLES) -> DataFrame:
     pinned = store(project(houses.where(usable), *ids, "harga", *_SPOT, arrival=arrival))
     placed = derive(pinned, place=f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY arrival)")
     # One more than is wanted, because a house finds itself as well.
-    nearest = _nearest_offers(store(placed.where(f"place <= {count + 1}")), count + 1)
+    nearest = _nearest_offers(store(placed.where(f"place <= {count + 1}")), count + 1, queue_front)
     others = f"slice(filter(nearest, other -> other.arrival <> arrival), 1, {count})"
     listed = join_uneven(pinned, nearest, _SPOT).selectExpr(*ids, "harga", f"posexplode({others}) AS (i, other)")
     return project(
@@ -52,9 +61,44 @@ def comparables(houses: DataFrame, count: int = COMPARABLES) -> DataFrame:
     )
 
 
-def _nearest_offers(offers: DataFrame, count: int) -> DataFrame:
+def _size_class(area: str, share: float = 1.0) -> str:
+    return f"floor(log({1 + _MARGIN}D, {area} * {share}D))"
+
+
+def _nearest_offers(offers: DataFrame, count: int, queue_front: int) -> DataFrame:
     """Each spot with its ``nearest`` fitting offers.
 
+    The fronts of the queues give each spot a list. A batch behind a front is opened for a spot only if
+    the batch's pin, first arrival and range of areas could improve that list, and earlier batches first.
+    """
+    queue = struct(**{name: _size_class(name) if name in _AREAS else name for name in _SPOT})
+    order = [f"arrival.{name}" for name in offers.schema["arrival"].dataType.names]
+    queued = number_rows(derive(offers, queue=queue), "turn", order, ["xxhash64(queue)"])
+    queued = store(derive(queued, batch=f"greatest(0, ceil(log({_BATCH_GROWTH}, turn / {queue_front})))"))
+    spots = offers.where("place = 1").select(*_SPOT)
+    by_grid = _search_grids(spots, queued.where("batch = 0"), count)
+    nearest, behind = stack(by_grid.values()), queued.where("batch > 0")
+    if behind.isEmpty():
+        return nearest
+
+    ranges = {name: f"min({name})" for name in (*_SPOT, "arrival")} | {f"most_{a}": f"max({a})" for a in _AREAS}
+    batches = store(summarize(behind, ["queue", "batch"], **ranges))
+    may_fit = " AND ".join(f"{SIZE_PARTS} * greatest(offer.{a} - {a}, {a} - offer.most_{a}) <= {a}" for a in _AREAS)
+    last = f"get(nearest, {count - 1})"
+    may_improve = f"{last} IS NULL OR struct(km, first) < struct({last}.km AS km, {last}.arrival AS first)"
+    met = stack(_meet(own, batches, degrees) for degrees, own in by_grid.items()).where(may_fit)
+    waiting = project(met, *_SPOT, "km", "nearest", "offer.queue", "offer.batch", first="offer.arrival")
+    waiting = store(waiting.where(may_improve).drop("nearest"))
+    for (batch,) in sorted(waiting.select("batch").distinct().collect()):
+        opening = waiting.where(f"batch = {batch}").join(nearest, _SPOT, "left").where(may_improve).drop("nearest")
+        opened = join_uneven(opening, project(behind, "queue", "batch", offer="struct(*)"), ["queue", "batch"])
+        nearest = store(_best(stack([nearest.selectExpr(*_SPOT, "inline(nearest)"), opened.where(_IS_SIMILAR)]), count))
+    return nearest
+
+
+def _search_grids(spots: DataFrame, offers: DataFrame, count: int) -> dict[float, DataFrame]:
+    """The spots with their ``nearest`` offers, by the width of the grid cells within which these lie.
+
     Spots meet offers on a grid over place and size. A spot is settled once it has enough of them
     within one cell's width, and only the others go on to the next, coarser grid.
     """
@@ -65,32 +109,35 @@ def _nearest_offers(offers: DataFrame, count: int) -> DataFrame:
         degrees="coalesce(greatest(max(latitude) - min(latitude), max(longitude) - min(longitude)), 0)",
         narrowing="coalesce(cos(radians(max(abs(latitude)))), 1)",
     ).first()
-    cell_degrees = max(extent.degrees * math.sqrt(count / max(1, extent.n)), 3 * _ROUNDING_KM / _KM_PER_DEGREE)
-    spots, settled = offers.where("place = 1").select(*_SPOT), []
-    while cell_degrees < extent.degrees:
+    degrees = max(extent.degrees * math.sqrt(count / max(1, extent.n)), 3 * _ROUNDING_KM / _KM_PER_DEGREE)
+    settled = {}
+    while True:
+        found = _best(_meet(spots, offers, degrees).where(_IS_SIMILAR), count)
+        if degrees >= extent.degrees:
+            return settled | {degrees: store(spots.join(found, _SPOT, "left"))}
         # No arc is shorter than its chord along the narrowest parallel.
-        covered_km = 2 * EARTH_RADIUS_KM * extent.narrowing * math.sin(math.radians(cell_degrees) / 2)
-        is_settled = f"get(nearest, {count - 1}).km < {literal(covered_km - _ROUNDING_KM)}"
-        settled.append(store(_search_grid(spots, offers, count, cell_degrees).where(is_settled)))
-        spots = store(spots.join(settled[-1], _SPOT, "left_anti"))
-        cell_degrees *= _RADIUS_GROWTH
-    return stack([*settled, _search_grid(spots, offers, count, cell_degrees)])
+        covered_km = 2 * EARTH_RADIUS_KM * extent.narrowing * math.sin(math.radians(degrees) / 2)
+        settled[degrees] = store(found.where(f"get(nearest, {count - 1}).km < {literal(covered_km - _ROUNDING_KM)}"))
+        spots = store(spots.join(settled[degrees], _SPOT, "left_anti"))
+        degrees *= _RADIUS_GROWTH
 
 
-def _search_grid(spots: DataFrame, offers: DataFrame, count: int, cell_degrees: float) -> DataFrame:
-    """The best offers in each spot's own and neighbouring cells; tasks keep only their best before the shuffle."""
-    margin = 1.001 / SIZE_PARTS
+def _meet(spots: DataFrame, offers: DataFrame, cell_degrees: float) -> DataFrame:
+    """Each spot with each ``offer`` in its own and the neighbouring cells, and the ``km`` between them."""
     cells = {f"{name}_cell": f"floor({name} / {literal(cell_degrees)})" for name in _SPOT[:2]}
     reach = {cell: (f"{own} - 1", f"{own} + 1") for cell, own in cells.items()}
     for area in _AREAS:
-        low, own, high = (f"floor(log({1 + margin}D, {area} * {share}D))" for share in (1 - margin, 1.0, 1 + margin))
-        cells[f"{area}_cell"], reach[f"{area}_cell"] = own, (low, high)
+        cells[f"{area}_cell"] = _size_class(area)
+        reach[f"{area}_cell"] = _size_class(area, 1 - _MARGIN), _size_class(area, 1 + _MARGIN)
     for cell, (low, high) in reach.items():
         spots = derive(spots, **{cell: f"explode(sequence({low}, {high}))"})
+    met = spots.join(project(offers, offer="struct(*)", **cells), list(cells))
+    return derive(met, km=distance_km("latitude", "longitude", "offer.latitude", "offer.longitude"))
+
 
-    similar = " AND ".join(f"{SIZE_PARTS} * abs({area} - offer.{area}) <= {area}" for area in _AREAS)
-    met = spots.join(project(offers, offer="struct(*)", **cells), list(cells)).where(similar)
-    measured = derive(met, km=distance_km("latitude", "longitude", "offer.latitude", "offer.longitude"))
-    ranked = derive(measured, rank=f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY km, offer.arrival)")
+def _best(measured: DataFrame, count: int) -> DataFrame:
+    """Each spot's ``nearest`` offers among those measured; tasks keep only their best before the shuffle."""
+    narrow = measured.select(*_SPOT, "km", "offer")
+    ranked = derive(narrow, rank=f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY km, offer.arrival)")
     nearest = "sort_array(collect_list(struct(km, offer.arrival, offer)))"
     return summarize(ranked.where(f"rank <= {count}"), _SPOT, nearest=nearest)

@@ -67,6 +67,12 @@ def running_total(
     return derive(blocked, **{name: total}).drop("_block")
 
 
+def even_block_rows(rows: DataFrame, row_count: int) -> int:
+    """A ``block_rows`` that gives every shuffle partition several blocks, also where the rows are few."""
+    blocks = _BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(BLOCK_ROWS, max(_SAMPLES_PER_BLOCK, row_count // blocks))
+
+
 def _sample_cuts(keys: DataFrame, row_count: int, block_rows: int) -> list[tuple]:
     """Ascending keys at which new blocks begin. Any cuts give the same result; even ones are faster."""
     spark = keys.sparkSession

@@ -2,8 +2,11 @@
 
 import math
 import random
+from itertools import islice
 
-from griya.operators.comparables import comparables
+import pytest
+
+from griya.operators.comparables import QUEUE_FRONT, comparables
 from tests.support import tuples
 
 SCHEMA = (
@@ -25,7 +28,8 @@ def every_pair(houses):
         yield from ((*own[:2], no, own[2], *h[:3], km(own, h)) for no, h in enumerate(nearest, start=1))
 
 
-def test_comparables_equal_measuring_every_pair(spark):
+@pytest.mark.parametrize("queue_front", [QUEUE_FRONT, 1])
+def test_comparables_equal_measuring_every_pair(spark, queue_front):
     dice = random.Random(1)
     houses = [("portal", -1, 1.0, None, None, 100.0, 100.0), ("portal", -2, 1.0, -7.3, 112.7, 9e3, 9e3)]
     houses += [("portal", -3, 1.0, -7.5, 112.5, 1e3, 1e3), ("broker", -3, 1.0, -7.1, 112.9, 800.0, 1200.0)]
@@ -34,7 +38,19 @@ def test_comparables_equal_measuring_every_pair(spark):
         pin = (-7.3 + dice.uniform(-scatter, scatter), 112.7 + dice.uniform(-scatter, scatter))
         areas = dice.choices([80.0, 100.0, 100.0, 120.0, 125.0, dice.uniform(60, 400)], k=2)
         houses.append((("portal", "broker")[i % 2], i // 2, float(i), *pin, *areas))
-    assert sorted(map(tuple, comparables(tuples(spark, houses, SCHEMA)).collect())) == sorted(every_pair(houses))
+    found = comparables(tuples(spark, houses, SCHEMA), queue_front=queue_front)
+    assert sorted(map(tuple, found.collect())) == sorted(every_pair(houses))
+
+
+def test_thousands_of_unequal_houses_on_one_pin_take_the_first_that_fit(spark):
+    dice = random.Random(2)
+    houses = [("portal", i, 1.0, -7.3, 112.7, dice.uniform(90, 150), dice.uniform(90, 150)) for i in range(8_000)]
+    found = comparables(tuples(spark, houses, SCHEMA)).orderBy("row_id", "comparable_no").toArrow()
+    expected = []
+    for own in houses:
+        fitting = (h[1] for h in houses if h != own and all(5 * abs(h[i] - own[i]) <= own[i] for i in (5, 6)))
+        expected += islice(fitting, 5)
+    assert found["comparable_row_id"].to_pylist() == expected
 
 
 def test_no_houses_have_no_comparables(spark):
