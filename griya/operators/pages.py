@@ -1,7 +1,7 @@
 """Stored search pages: what each one is, what it holds, and whether a crawl may use it.
 
 A page that was delivered twice has the same ``fetch_id`` and equal values. ``without_copies``
-shuffles just those pages, so the HTML of a large archive stays where it lies.
+shuffles hardly any other pages, so the HTML of a large archive stays where it lies.
 """
 
 import re
@@ -15,7 +15,8 @@ from griya.functions.sql import first_label, let, literal, lookup
 from griya.functions.text import contains_any, lowered
 from griya.market import CrawlDefaults, Portal
 from griya.operators.adverts import listing_of
-from griya.operators.frames import broadcast_if_few, derive, keep_where, look_up, project, spread, summarize
+from griya.operators.bloom import BloomFilter
+from griya.operators.frames import derive, keep_where, look_up, project, spread, summarize
 from griya.operators.ranking import BLOCK_ROWS, number_rows, running_total
 
 # How the portal shows that it has shut the collector out: HTTP statuses and words in the title.
@@ -30,10 +31,10 @@ _CRAWL_POSITION = f"struct({', '.join(CRAWL_ORDER)})"
 
 
 def without_copies(pages: DataFrame) -> DataFrame:
-    """Each page once. The repeated ones are found by their ids alone."""
-    repeated = broadcast_if_few(summarize(pages, ["fetch_id"], n="count(*)").where("n > 1").select("fetch_id"))
-    copies = pages.join(repeated, "fetch_id", "left_semi")
-    return pages.join(repeated, "fetch_id", "left_anti").unionByName(copies.dropDuplicates(["fetch_id"]))
+    """Each page once. The repeated ones are found by their ids alone, and told from the rest by a Bloom filter."""
+    repeated = summarize(pages, ["fetch_id"], n="count(*)").where("n > 1").select("fetch_id")
+    single, suspect = BloomFilter.of(repeated, expected=pages.count() // 2).split(pages)
+    return single.unionByName(suspect.dropDuplicates(["fetch_id"]))
 
 
 def describe(pages: DataFrame, portal: Portal) -> DataFrame:

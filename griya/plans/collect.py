@@ -48,8 +48,8 @@ def plan_collection(
 ) -> Collection:
     """Work out what the pages add to the ``stored`` listings, without storing anything.
 
-    The HTML is read once, where it lies; all later steps work on the extracted listings, and on
-    the stored URLs of just those snapshots that have pages.
+    The HTML is scanned twice, to set repeated pages apart, and parsed once, where it lies. All later
+    steps work on the extracted listings, and on the stored URLs of just those snapshots that have pages.
     """
     distinct = materialize(pages.read_listings(pages.without_copies(page_log), portal))
     states = quotas.snapshot_states(settings, stored, portal, page_log, defaults)

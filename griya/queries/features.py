@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from griya.market import City
-from griya.operators import features
+from griya.operators import features, gazetteer
 from griya.queries.inputs import both_feeds
 from griya.schema import CONDITION, RATIOS
-from griya.sources.tables import read_city, read_table
+from griya.sources.tables import MAX_DISTRICTS, read_city, read_table
 
 
 def _listings_and_city(spark: SparkSession, data_dir: str) -> tuple[DataFrame, City]:
@@ -24,10 +24,18 @@ def derive_size_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_district_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The district that each address names outright, or null."""
+    """The district that each address names outright, or null. A gazetteer too large for a plan is joined."""
+    if len(read_table(spark, data_dir, "districts").take(MAX_DISTRICTS + 1)) > MAX_DISTRICTS:
+        return join_district_spellings(spark, data_dir)
     return features.with_labelled_district(*_listings_and_city(spark, data_dir)).select("row_id", "kecamatan")
 
 
+def join_district_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district that each address names outright, by a join that takes a gazetteer of any size."""
+    listings, districts = (read_table(spark, data_dir, name) for name in ("portal_listings", "districts"))
+    return gazetteer.join_labelled_district(listings, districts).select("row_id", "kecamatan")
+
+
 def join_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district whose centroid is nearest to each valid map pin, and the distance to it."""
     located = features.with_nearest_district(*_listings_and_city(spark, data_dir))

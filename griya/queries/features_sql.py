@@ -107,3 +107,5 @@ RESOLVE_DISTRICT = f"{LOCATED_ARCHIVE} SELECT row_id, kecamatan, asal_kecamatan
 DISTANCE_TO_CENTER = f"{LOCATED_ARCHIVE} SELECT row_id, jarak_ke_pusat_kota, measured_from FROM located"
 
 HAVERSINE_DISTANCE = f"{LOCATED_ARCHIVE} SELECT row_id, labelled AS kecamatan, offset_km FROM located"
+
+JOIN_DISTRICT_SPELLINGS = MATCH_DISTRICT_LABEL

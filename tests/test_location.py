@@ -2,12 +2,14 @@
 
 import math
 import random
+import re
 from dataclasses import replace
 
 from griya.market import District
 from griya.operators import features
+from griya.queries.features import match_district_label
 from griya.surabaya import CITY, PORTAL
-from tests.support import tuples
+from tests.support import column, table, tuples
 
 
 def pinned(spark, places):
@@ -65,3 +67,31 @@ def test_spellings_are_literal_and_the_earlier_of_equal_ones_counts(spark):
 def test_an_empty_gazetteer_leaves_every_district_unknown(spark):
     located = features.with_location(pinned(spark, [("kec. , ", -7.28, 112.76)]), replace(CITY, districts=())).first()
     assert (located.kecamatan, located.jarak_ke_pusat_kota) == ("Tidak diketahui", 2.65)
+
+
+def test_fifty_thousand_districts_equal_a_plain_lookup(spark, tmp_path):
+    dice = random.Random(8)
+    names = [f"Desa{i // 2}{' Timur' * (i % 2)}" for i in dice.sample(range(50_000), 50_000)]
+    alternatives = [dice.choice(names).upper() if i % 9 else f"St. é{i}" for i in range(300)]
+    district_of = {}
+    for spelling, name in (*zip(names, names), *zip(alternatives, names)):
+        district_of.setdefault(spelling.lower(), (len(district_of), name))
+
+    def looked_up(address):
+        for part in re.split("[,;]", address):
+            if found := district_of.get(re.sub(r"^kec(amatan)?\.?\s+", "", part.strip())):
+                return found[1]
+        starts = [prefix.end() for prefix in re.finditer(r"\bkec(amatan)?\.?\s+", address)]
+        phrases = {address[start : word.end()] for start in starts for word in re.finditer(r"\w+", address)}
+        return min((district_of[phrase] for phrase in phrases & district_of.keys()), default=(0, None))[1]
+
+    shapes = ["Jl. {}, {}", "Jl. A kec. {} dekat Kecamatan\xa0{} 5", " KEC {} ; {}", "kec.{} sekec {}", "di kec {}x{}"]
+    addresses = [dice.choice(shapes).format(*dice.choices(names[:300] + alternatives, k=2)) for _ in range(600)]
+    entries = zip(names, [*alternatives, *[None] * len(names)])
+    districts = ({"ord": i, "district": name, "alt_spelling": other} for i, (name, other) in enumerate(entries))
+    listings = ({"row_id": i, "alamat_teks": address} for i, address in enumerate([*addresses, "", None]))
+    for name, rows in (("districts", districts), ("portal_listings", listings)):
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = [looked_up(address.lower()) for address in addresses]
+    assert column(match_district_label(spark, str(tmp_path)), "kecamatan") == [*expected, None, None]
+    assert 100 < expected.count(None) < 300

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from griya.operators import admission, duplicates, pages
+from griya.operators.bloom import BloomFilter
 from griya.operators.feeds import as_feed
 from griya.operators.frames import broadcast_if_few, derive, join_uneven, look_up, summarize
 from griya.queries import adverts, audits, cleaning, crawl, features
 from griya.sources.tables import read_portal, read_table
-from tests.support import plan_of
+from tests.support import column, plan_of
 
 # Makes a few thousand rows behave like a table too large to broadcast, with a partition too large for one task.
 AS_IF_LARGE = {
@@ -124,3 +125,19 @@ def test_only_repeated_pages_are_shuffled(spark, small_dir):
     single_pages, copies = plan_of(once).split("Exchange hashpartitioning")
     assert "LeftAnti" in single_pages and "LeftSemi" in copies
     assert once.count() == page_log.distinct().count() < page_log.count()
+
+
+def test_a_bloom_filter_of_over_a_million_keys_splits_a_table_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    absent, _ = BloomFilter.of(spark.range(1_100_000), expected=1_100_000).split(spark.range(1_000_000, 1_200_000))
+    assert "hashpartitioning" not in plan_of(absent)
+    least, count = absent.selectExpr("min(id)", "count(*)").first()
+    assert least >= 1_100_000 and count > 99_500
+
+
+def test_an_overfull_bloom_filter_stays_small_and_loses_no_key(spark):
+    overfull = BloomFilter.of(spark.range(30_000), expected=30_000, max_bitmaps=2)
+    absent, possible = (set(column(part, "id", "id")) for part in overfull.split(spark.range(25_000, 35_000)))
+    assert overfull.bitmaps.count() == 2
+    assert absent and min(absent) >= 30_000
+    assert possible == set(range(25_000, 35_000)) - absent
