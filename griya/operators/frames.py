@@ -62,10 +62,18 @@ def spread(rows: DataFrame, *ids: str) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks, *ids) if tasks > max(1, size // _OWN_TASK_BYTES) else rows
+    tasks = worthwhile_tasks(rows)
+    return rows.repartition(tasks, *ids) if tasks > max(1, stored_bytes(rows) // _OWN_TASK_BYTES) else rows
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size; for a scan, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def worthwhile_tasks(rows: DataFrame) -> int:
+    """How many of the cluster's cores costly row work on a table can keep busy."""
+    return min(rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows) // _WORTH_A_TASK_BYTES)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:

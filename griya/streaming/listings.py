@@ -1,6 +1,7 @@
 """Streams of listings: first sightings, cleaning and pricing."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +14,15 @@ from griya.operators.feeds import arrival_order, as_feed
 from griya.operators.outliers import Fences
 from griya.plans.score import price_listings
 from griya.schema import id_columns
-from griya.streaming.runner import Stream, append_to_files
-from griya.streaming.state import first_arrivals
+from griya.streaming.runner import Stream, append_batches, append_to_files
+from griya.streaming.state import first_arrivals, with_new_keys
 
 
 def deduplicate(listings: DataFrame, output_dir: str, columns: Sequence[str]) -> Stream:
     """Pass on the ids and ``columns`` of each advert's first sighting among typed listings."""
     keyed = with_advert_key(listings).select(*ADVERT_KEY, *id_columns(listings.columns), *columns)
-    firsts = first_arrivals(keyed, ADVERT_KEY, arrival_order(listings.columns))
-    return append_to_files(firsts.drop(*ADVERT_KEY), output_dir)
+    firsts = partial(first_arrivals, order=arrival_order(listings.columns))
+    return append_batches(with_new_keys(keyed, ADVERT_KEY), firsts, dict(keyed.drop(*ADVERT_KEY).dtypes), output_dir)
 
 
 def clean(listings: DataFrame, feed: str, fences: Fences, output_dir: str, city: City = surabaya.CITY) -> Stream:

@@ -1,35 +1,49 @@
 """Backfilling: running an archived table through a stream in the order in which it was stored."""
 
+import math
+import time
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from griya.functions.sql import array, literal
-from griya.operators.frames import spread
+from griya.operators.frames import stored_bytes, worthwhile_tasks
+from griya.sources import files
 from griya.sources.scratch import scratch_folder
 from griya.streaming.runner import Stream, watch
 
 DELIVERIES = 3
+BATCH_BYTES = 16 << 30
 
+_FILE_BYTES = 128 << 20
 
-def in_key_order(table: DataFrame, key: str, parts: int) -> list[DataFrame]:
-    """All rows of ``table`` as consecutive ranges, of similar size, of an integer key that is never null."""
-    fractions = array(literal(part / parts) for part in range(1, parts + 1))
-    cuts = sorted(set(table.selectExpr(f"percentile_approx({key}, {fractions}, 100)").first()[0] or []))[:-1]
-    above = ["true", *(f"{key} > {cut}" for cut in cuts)]
-    up_to = [*(f"{key} <= {cut}" for cut in cuts), "true"]
-    return [table.where(f"{lower} AND {upper}") for lower, upper in zip(above, up_to)]
 
-
-def replay(table: DataFrame, key: str, job: Callable[[DataFrame], Stream], deliveries: int = DELIVERIES) -> DataFrame:
+def replay(
+    table: DataFrame,
+    key: str,
+    job: Callable[[DataFrame], Stream],
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Deliver the whole table in ascending ``key`` to the stream that ``job`` builds, and return its result.
 
-    The stream catches up after each delivery and is restarted from its checkpoint for the next, so
-    no batch can overtake an earlier one.
+    The table is written once, as files of consecutive key ranges, and these are delivered with ascending
+    times. So the stream can cut a delivery into batches of at most ``batch_bytes``, or else of one file,
+    and no batch overtakes an earlier one. It is restarted from its checkpoint for each delivery.
+    ``table`` must be read from files, since its size decides their number.
     """
-    inbox = scratch_folder(table.sparkSession, "inbox")
-    stream = job(watch(table.sparkSession, inbox, table.schema))
-    for delivery in in_key_order(table, key, deliveries):
-        spread(delivery).write.mode("append").parquet(inbox)
+    spark, folder = table.sparkSession, scratch_folder(table.sparkSession, "replay")
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    by_size = math.ceil(stored_bytes(table) / min(_FILE_BYTES, batch_bytes / 2))
+    table.repartitionByRange(max(deliveries, by_size, worthwhile_tasks(table)), key).write.parquet(waiting)
+    ranges = files.matching(spark, waiting, "part-*")
+    # Part numbers have five digits or more.
+    timed = enumerate(sorted(ranges, key=lambda name: (len(name), name)), start=int(time.time() * 1000) - len(ranges))
+
+    files.make_folder(spark, inbox)
+    stream = job(watch(spark, inbox, table.schema, bytes_per_batch=batch_bytes))
+    for delivery in batched(timed, math.ceil(len(ranges) / deliveries)):
+        for modified_ms, name in delivery:
+            files.move_in(spark, f"{waiting}/{name}", f"{inbox}/{name}", modified_ms)
         stream.catch_up()
     return stream.result()

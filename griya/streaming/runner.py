@@ -4,13 +4,14 @@ A stream keeps its checkpoint beside its output, so starting it again with the s
 resumes it, without losing or repeating a row.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from griya.sources.batches import BatchStore
 from griya.streaming.state import state_on_disk
 
 _ROWS = "rows"
@@ -36,10 +37,20 @@ class Stream:
         query.awaitTermination()
 
 
-def watch(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files delivered to ``folder``, as a stream with a declared schema."""
-    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**limits).parquet(folder)
+def watch(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """The Parquet files delivered to ``folder``, as a stream with a declared schema.
+
+    Either limit cuts a backlog into batches, which take the files in the order of their modification times.
+    """
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    chosen = {name: limit for name, limit in limits.items() if limit is not None}
+    return spark.readStream.schema(schema).options(**chosen).parquet(folder)
 
 
 def _resumable(rows: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -56,3 +67,21 @@ def append_to_files(rows: DataFrame, output_dir: str) -> Stream:
     spark, table = rows.sparkSession, f"{output_dir}/{_ROWS}"
     writer = _resumable(rows, output_dir).format("parquet").option("path", table)
     return Stream(spark, writer, lambda: spark.read.schema(rows.schema).parquet(table))
+
+
+def append_batches(
+    rows: DataFrame, finish: Callable[[DataFrame], DataFrame], types: Mapping[str, str], output_dir: str
+) -> Stream:
+    """Append what ``finish`` makes of each batch to a store, for steps that only a batch allows.
+
+    The store notes each batch's number with its rows, so a replayed batch only restores the stream's state.
+    """
+    output = BatchStore(rows.sparkSession, output_dir)
+
+    def append(batch: DataFrame, number: int) -> None:
+        if number > output.contents().last_append:
+            output.append({_ROWS: finish(batch).select(*types)}, number=number)
+        else:
+            batch.write.format("noop").mode("append").save()
+
+    return Stream(output.spark, for_each_batch(rows, output_dir, append), lambda: output.read(_ROWS, types))

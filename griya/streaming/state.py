@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from griya.operators.frames import derive
+from griya.operators.frames import derive, first_per_key, stack
 from griya.session import lending
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -25,25 +25,22 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return lending(spark, {} if spark.conf.get(STATE_STORE_SETTING, None) else STATE_ON_DISK)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in ``order`` within the batch that first has the key. No key is ever forgotten.
+def with_new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stream, and among them one mark for each key in the batch that first has it.
 
-    The state holds a digest per key and nothing else. ``dropDuplicates`` alone would keep an arbitrary
-    row of a batch and send every copy of a hot key to one task, so each batch is first reduced to one
-    row per key: within the tasks that read it, and then within buckets of keys.
+    The state holds a digest per key and nothing else, and no key is ever forgotten. Tasks pass on only
+    their distinct digests, so the copies of a hot key do not meet in one of them.
     """
-    terms = {f"_order_{i}": term for i, term in enumerate(order)}
-    keyed = derive(stream, _key=f"unhex(sha2(to_json(struct({', '.join(keys)})), 256))", **terms)
-    sort_keys = [(name, "ascending") for name in terms]
 
-    def firsts(rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by(sort_keys)
-        return ordered.take(pc.index_in(pc.unique(ordered["_key"]), ordered["_key"]))
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch({"_key": pc.unique(batch["_key"])}) for batch in batches)
 
-    def firsts_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(firsts, batches)
+    keyed = derive(stream, _key=f"unhex(sha2(to_json(struct({', '.join(keys)})), 256))").drop(*keys)
+    new_keys = keyed.select("_key").mapInArrow(distinct, "_key binary").dropDuplicates(["_key"])
+    return stack([derive(keyed, _is_mark="false"), derive(new_keys, _is_mark="true")])
 
-    buckets = 4 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    reduced = derive(keyed.mapInArrow(firsts_per_batch, keyed.schema), _bucket=f"pmod(xxhash64(_key), {buckets})")
-    one_per_key = reduced.groupBy("_bucket").applyInArrow(firsts, reduced.schema)
-    return one_per_key.dropDuplicates(["_key"]).select(*stream.columns)
+
+def first_arrivals(batch: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first row in ``order`` of each key that a batch of ``with_new_keys`` marks, by one aggregate."""
+    firsts = first_per_key(batch, ["_key"], ["_is_mark", *order], _is_new="bool_or(_is_mark)")
+    return firsts.where("_is_new").drop("_key", "_is_mark", "_is_new")

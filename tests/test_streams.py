@@ -16,11 +16,11 @@ from griya.schema import PRICE_AND_AREAS
 from griya.sources.snapshots import SnapshotStore
 from griya.sources.tables import read_city, read_portal, read_table
 from griya.streaming import crawl, listings
-from griya.streaming.replay import in_key_order, replay
-from griya.streaming.runner import watch
+from griya.streaming.replay import replay
+from griya.streaming.runner import Stream, for_each_batch, watch
 from griya.streaming.state import STATE_ON_DISK, STATE_STORE_SETTING, state_on_disk
 from griya.surabaya import CITY
-from tests.support import assert_same_rows, column, crawl_tables, duckdb_over
+from tests.support import assert_same_rows, column, crawl_tables, duckdb_over, in_key_order
 
 LEARNER = Boosted(n_trees=3, max_depth=4)
 STATE_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -84,6 +84,30 @@ def test_deliveries_hold_every_row_once_in_key_order(spark, hostile_dir):
     assert sum(parts, []) == column(page_log, "fetch_id", "fetch_id")
 
 
+def test_a_backlog_is_cut_into_bounded_batches_in_key_order(spark, tiny_dir, tmp_path):
+    archive, limit, batches = read_table(spark, tiny_dir, "portal_listings"), 30_000, []
+
+    def noting(arrivals):
+        located = arrivals.select("row_id", "_metadata.file_path", "_metadata.file_size")
+        writer = for_each_batch(located, str(tmp_path), lambda batch, _: batches.append(sorted(batch.collect())))
+        return Stream(spark, writer, lambda: archive)
+
+    replay(archive, "row_id", noting, deliveries=1, batch_bytes=limit)
+    assert len(batches) > 1
+    assert [row.row_id for batch in batches for row in batch] == column(archive, "row_id")
+    assert all(sum(dict(row[1:] for row in batch).values()) <= limit for batch in batches)
+
+
+def test_ingesting_a_backlog_in_bounded_batches_gives_the_same_rows(spark, small_dir, tmp_path):
+    page_log, settings, stored = crawl_tables(spark, small_dir)
+    expected = duckdb_over(small_dir).sql(streams_sql.STREAM_INCREMENTAL_INGEST).to_arrow_table()
+    portal = read_portal(spark, small_dir)
+    job = partial(crawl.ingest, settings=settings, output_dir=str(tmp_path), earlier=stored, portal=portal)
+    ingested = replay(page_log, "fetch_id", job, deliveries=1, batch_bytes=150_000)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) > 1
+    assert_same_rows(ingested.select(*expected.column_names), expected)
+
+
 @pytest.mark.parametrize("state_store", [{STATE_STORE_SETTING: STATE_IN_MEMORY}, {}], ids=["in_memory", "on_disk"])
 def test_deduplication_survives_a_stop_and_a_repeated_delivery(
     spark, hostile_dir, tmp_path, inbox, configure, state_store
