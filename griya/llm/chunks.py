@@ -22,13 +22,19 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").where("doc_id IS NOT NULL")
 
 
-def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str | StructType) -> DataFrame:
+def map_chunks(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    schema: str | StructType,
+    by: str = "text",
+    size: int = CHUNK_BYTES,
+) -> DataFrame:
     """Replace each chunk of ``rows`` by the columns that ``compute`` returns for it."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_of(batches):
+        for chunk in chunks_of(batches, by, size):
             yield pa.record_batch(list(compute(chunk)), schema=arrow_schema)
 
     return rows.mapInArrow(run, fields)
@@ -61,10 +67,10 @@ def annotate_whole(docs: DataFrame, compute: Callable[[Texts], Sequence], schema
     return packed.mapInArrow(run, fields)
 
 
-def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``CHUNK_BYTES`` in the column ``text``."""
+def chunks_of(batches: Iterator[pa.RecordBatch], by: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``size`` bytes in the column ``by``."""
     for batch in batches:
-        chunk_no = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // CHUNK_BYTES
+        chunk_no = np.cumsum(pc.binary_length(batch[by]).fill_null(0).to_numpy()) // size
         firsts = np.flatnonzero(np.diff(chunk_no, prepend=-1))
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)

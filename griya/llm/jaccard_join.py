@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from griya.llm.chunks import identified, map_chunks
-from griya.llm.components import connected_components, smallest_reachable
+from griya.operators.components import connected_components, smallest_reachable
 from griya.llm.count_tree import similar_pairs
 from griya.llm.texts import Texts, scramble, sequence_hashes
 from griya.operators.frames import derive, join_uneven, project, summarize

@@ -9,11 +9,15 @@ from griya.llm.language_id import fit_languages
 from griya.llm.licenses import scan_licenses
 from griya.llm.secret_scan import fit_scanner
 from griya.llm.substring_dedup import remove_repeated_passages
+from griya.llm.suffix_dedup import remove_repeated_bytes
+from griya.llm.token_alignment import align
+from griya.llm.tokenizing import read_tokenizer
 from griya.llm.toxicity import fit_toxicity
 from griya.operators.frames import derive, project
 from griya.sources.tables import read_as_stored
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 TOXIC_FROM = 0.7
 URL_RULES = (
     ("allow", "org", "/"),
@@ -112,3 +116,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by ``URL_RULES``, or else by rules mined from the URLs that the policy labels."""
     pages, listed = read_as_stored(spark, data_dir, "pages"), url_filter.rule_list(spark, URL_RULES)
     return url_filter.filter_urls(pages, listed, url_filter.mine_rules(url_filter.label_by_policy(pages, listed)))
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes in 200-byte strings that also occur elsewhere, and a digest of the rest."""
+    cut = remove_repeated_bytes(read_as_stored(spark, data_dir, "documents"), window_bytes=200)
+    return derive(cut, n_spans="bigint(size(removed))", kept_sha256="sha2(kept, 256)").drop("kept", "removed")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how a byte-level and a SentencePiece tokenizer line up, and how usual its links are."""
+    a, b = (read_tokenizer(name, tokenizer_dir) for name in TOKENIZER_FILES)
+    aligned = align(read_as_stored(spark, data_dir, "documents"), a, b).per_document()
+    return derive(aligned, groups_sha256="if(n_groups = 0, '', sha2(groups, 256))").drop("groups")
