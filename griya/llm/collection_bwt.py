@@ -1,33 +1,34 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, built column by column.
 
 This follows Bauer, Cox and Rosone (2013), and Cox, Garofalo, Rosone and Sciortino (2016). No suffixes
-are ever compared. Each round lengthens the newest suffix of every string by one byte. Its place among
+are ever compared. Each round lengthens the newest suffix of every string by one symbol. Its place among
 the sorted suffixes, and what it shares with both neighbours, follow from one sequential pass over the
 transform so far, which lies on a tape. A pass holds one block and a few numbers per string.
 
-Every string ends in a marker of its own that sorts before all bytes, so no common prefix reaches past
-the end of a string. An entry on the tape has the byte before its suffix in its low eight bits, and above
-them the length that the suffix shares with the one before it.
+Every string ends in a marker of its own that sorts before all symbols, so no common prefix reaches past
+the end of a string. An entry on the tape has the symbol before its suffix in its low bits, and above them
+the length that the suffix shares with the one before it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
 
 from griya.llm.tapes import Tape
 
-BLOCK_ENTRIES = 1 << 17
+BLOCK_ENTRIES = 1 << 18
 
-_BYTES = np.arange(256, dtype=np.uint8)
+_UNBOUNDED = np.iinfo(np.int32).max - 1
 
 
 @dataclass(frozen=True)
 class Transform:
-    """Per suffix in sorted order, the byte ``before`` it and the length ``shared`` with its predecessor.
+    """Per suffix in sorted order, the symbol ``before`` it and the length ``shared`` with its predecessor.
 
-    The empty suffixes come first. ``whole`` has the row of each whole string, before which no byte stands.
+    The empty suffixes come first. ``whole`` has the row of each whole string, before which no symbol stands.
     """
 
     before: np.ndarray
@@ -37,116 +38,127 @@ class Transform:
     def rows_of_suffixes(self, count: int) -> np.ndarray:
         """The inverse suffix array, as far as the first ``count`` offsets of each string; void beyond its end."""
         preceded = np.delete(np.arange(len(self.before)), self.whole)
-        shorter = np.concatenate([self.whole, preceded[np.argsort(self.before[preceded], kind="stable")]])
-        rows = [self.whole]
+        shorter, rows = np.concatenate([self.whole, preceded[_stable_order(self.before[preceded])]]), [self.whole]
         while len(rows) < count:
             rows.append(shorter[rows[-1]])
         return np.stack(rows, axis=1)
 
 
-def transform(strings: Sequence[bytes], longest_prefix: int, tape: Tape, block: int = BLOCK_ENTRIES) -> Transform:
-    """The transform of ``strings``, with common prefixes counted up to ``longest_prefix``.
+def transform(
+    strings: np.ndarray, lengths: np.ndarray, longest_prefix: int, tape: Tape, block: int = BLOCK_ENTRIES
+) -> Transform:
+    """The transform of the first ``lengths`` symbols in each row of ``strings``, which are numbers from 0.
 
-    Columns are taken from the last to the first. A string joins when its own end is reached, so all
-    end in the same round, and short ones do not weigh on the passes before.
+    Common prefixes are counted up to ``longest_prefix``. Columns are taken from the last to the first.
+    A string joins when its own end is reached, so short ones do not weigh on the passes before.
     """
-    lengths = np.array([len(string) for string in strings], np.int64)
-    by_length, width = np.argsort(-lengths, kind="stable"), int(lengths.max(initial=0)) + 1
-    padded = b"".join(b"\0" + strings[number].ljust(width - 1) for number in by_length)
-    bytes_before = np.frombuffer(padded, np.uint8).reshape(-1, width).T.copy()
-    entry_type = np.min_scalar_type(longest_prefix << 8 | 255)
-
-    totals, scan = np.zeros(256, np.int64), _Scan(_BYTES[:0], entry_type)
-    for offset in reversed(range(width)):
-        column = bytes_before[offset, : np.count_nonzero(lengths >= offset)]
-        joining = np.arange(len(scan.symbols), len(column))
-        firsts = len(column) + np.cumsum(totals) - totals
-        rows = np.concatenate([firsts[scan.symbols] + scan.ranks, joining])
-        above, below = np.minimum(np.pad(scan.shared, ((0, 0), (0, len(joining)))), longest_prefix) << 8
-        scan = _Scan(column, entry_type)
+    symbols_before, bits = np.pad(strings.T, ((1, 0), (0, 0))), int(strings.max(initial=0)).bit_length()
+    entry_type = np.min_scalar_type(longest_prefix + 1 << bits)
+    owners = above = below = ranks = np.zeros(0, np.int64)
+    whole = np.zeros(len(strings), np.int64)
+    for offset in reversed(range(lengths.max(initial=0) + 1)):
+        joining = np.flatnonzero(lengths == offset)
+        markers, nothing = len(owners) + len(joining), np.zeros_like(joining)
+        rows = np.concatenate([np.arange(len(owners), markers), markers + ranks])
+        owners = np.concatenate([joining, owners])
+        above, below = (np.minimum(np.concatenate([nothing, side]), longest_prefix) << bits for side in (above, below))
+        column = symbols_before[offset, owners]
+        by_symbol = _stable_order(column)
+        scan = _Scan(rows[by_symbol], column[by_symbol])
         with tape.rewrite() as (old, new):
-            for entries, places, owners in _merged(old, rows, above | column, below, entry_type, block):
+            for entries in _merged(_blocks(old, entry_type, block), rows, above | column, below, bits):
                 new.write(entries.view(np.uint8))
-                scan.visit(entries, places, owners)
-        totals += np.bincount(column, minlength=256)
+                scan.visit(entries & (1 << bits) - 1, entries >> bits)
+        whole[owners] = rows
+        owners, ranks, (above, below) = owners[by_symbol], scan.ranks, scan.common_prefixes()
     entries = np.frombuffer(tape.take(), entry_type)
-    return Transform(entries.astype(np.uint8), entries >> 8, rows[np.argsort(by_length)])
+    return Transform(entries & (1 << bits) - 1, entries >> bits, whole)
+
+
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 31-bit numbers, by way of the much faster plain sort."""
+    return np.sort(values.astype(np.int64) << 32 | np.arange(len(values))) & 0xFFFFFFFF
+
+
+def _blocks(stream: BinaryIO, entry_type: np.dtype, size: int) -> Iterator[tuple[np.ndarray, bool]]:
+    """The entries of a stream, ``size`` at a time, and whether they are the last."""
+    is_last = False
+    while not is_last:
+        entries = np.frombuffer(stream.read(size * entry_type.itemsize), entry_type)
+        yield entries, (is_last := len(entries) < size)
 
 
 def _merged(
-    old: BinaryIO, rows: np.ndarray, inserted: np.ndarray, below: np.ndarray, entry_type: np.dtype, block: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of ``old`` with each string's entry ``inserted`` at its row, the places of these, and their strings.
+    blocks: Iterator[tuple[np.ndarray, bool]], rows: np.ndarray, inserted: np.ndarray, below: np.ndarray, bits: int
+) -> Iterator[np.ndarray]:
+    """The blocks with the entries ``inserted`` at the ascending ``rows``.
 
     The entry after an inserted one has a new predecessor, and takes its common prefix from ``below``.
     """
-    by_row = np.argsort(rows)
-    old_before = rows[by_row] - np.arange(len(rows))
-    read = done = 0
-    while True:
-        kept = np.frombuffer(old.read(block * entry_type.itemsize), entry_type)
-        is_last = len(kept) < block
-        owners = by_row[done : len(rows) if is_last else np.searchsorted(old_before, read + block)]
-        places = rows[owners] - read - done
-        entries, is_kept = np.empty(len(kept) + len(owners) + 1, entry_type), np.ones(len(kept) + len(owners), bool)
+    old_before, read, done = rows - np.arange(len(rows)), 0, 0
+    for kept, is_last in blocks:
+        own = slice(done, len(rows) if is_last else np.searchsorted(old_before, read + len(kept)))
+        places = rows[own] - read - done
+        entries, is_kept = np.empty(len(kept) + len(places) + 1, kept.dtype), np.ones(len(kept) + len(places), bool)
         is_kept[places] = False
         entries[:-1][is_kept] = kept
-        entries[places + 1] = entries[places + 1] & 255 | below[owners]
-        entries[places] = inserted[owners]
-        yield entries[:-1], places, owners
-        if is_last:
-            return
-        read, done = read + block, done + len(owners)
+        entries[places + 1] = entries[places + 1] & (1 << bits) - 1 | below[own].astype(kept.dtype)
+        entries[places] = inserted[own]
+        yield entries[:-1]
+        read, done = read + len(kept), own.stop
 
 
 class _Scan:
-    """What one pass learns of each string's newest entry, whose byte is in ``symbols``.
+    """What one pass learns of each string's newest entry, which has one of the ``rows`` and ``symbols``.
 
-    ``ranks`` counts the equal bytes before that entry. ``shared`` has what the suffix, once it begins with
-    that byte, shares with its two neighbours: these come from the nearest equal byte on either side.
-    Of the blocks behind it, the scan remembers only the last entry of each byte.
+    Once the suffix begins with that symbol, it comes after the suffixes of all smaller symbols, and of the
+    equal ones in earlier rows: ``ranks`` counts both. Its neighbours then stem from the nearest equal
+    symbol on either side, and it shares with each one more than the least common prefix on the way there.
     """
 
-    def __init__(self, symbols: np.ndarray, entry_type: np.dtype) -> None:
-        self.symbols = symbols
-        self.ranks = np.zeros(len(symbols), np.int64)
-        self.shared = np.zeros((2, len(symbols)), np.int64)
-        self._remembered = np.zeros(0, entry_type)
-        self._forgotten = np.zeros(256, np.int64)
-        self._waiting_places = self._waiting_owners = np.zeros(0, np.int64)
-
-    def visit(self, block: np.ndarray, places: np.ndarray, owners: np.ndarray) -> None:
-        """Take in the next block, in which the newest entries of the strings ``owners`` are at ``places``."""
-        if not len(block):
-            return
-        entries = np.concatenate([self._remembered, block, block[:1]])
-        symbols = entries[:-1].astype(np.uint8)
-        by_symbol = np.argsort(symbols, kind="stable")
-        firsts = np.searchsorted(symbols, _BYTES, sorter=by_symbol)
-        ends = np.append(firsts[1:], len(symbols))
-
-        fresh = slice(len(places))
-        places = np.concatenate([self._waiting_places, places + len(self._remembered)])[::-1]
-        owners = np.concatenate([self._waiting_owners, owners])[::-1]
-        slots, own = _places_in(by_symbol, places), symbols[places]
-        has_earlier, has_later = slots > firsts[own], slots + 1 < ends[own]
-        # With the places descending, every third of these stretches is empty.
-        borders = np.stack([by_symbol[slots - has_earlier], places, by_symbol[slots + has_later]], axis=1) + 1
-        least = (np.minimum.reduceat(entries, borders.ravel()) >> 8) + 1
-        self.ranks[owners[fresh]] = (self._forgotten[own] + slots - firsts[own])[fresh]
-        self.shared[0, owners[fresh]] = (least[0::3] * has_earlier)[fresh]
-        self.shared[1, owners] = least[1::3] * has_later
-
-        lasts = np.sort(by_symbol[ends[ends > firsts] - 1])
-        self._remembered = np.minimum.reduceat(entries[:-1], np.append(0, lasts[:-1] + 1)) >> 8 << 8 | symbols[lasts]
-        self._forgotten += np.maximum(ends - firsts - 1, 0)
-        self._waiting_places = np.searchsorted(lasts, places[~has_later])[::-1]
-        self._waiting_owners = owners[~has_later][::-1]
-
-
-def _places_in(permutation: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where a few descending ``values`` stand in a permutation, without inverting all of it."""
-    is_wanted = np.zeros(len(permutation), bool)
-    is_wanted[values] = True
-    found = np.flatnonzero(is_wanted.take(permutation, mode="clip"))
-    return found[np.argsort(permutation[found])[::-1]]
+    def __init__(self, rows: np.ndarray, symbols: np.ndarray) -> None:
+        self.symbols, self.ranks = symbols, np.zeros_like(rows)
+        self._rows_ahead = rows + 1
+        self._least_above, self._least_below = np.full_like(rows, -1), np.full_like(rows, _UNBOUNDED)
+        self._has_later = np.zeros(len(rows), bool)
+
+    def visit(self, symbols: np.ndarray, shared: np.ndarray) -> None:
+        """Take in the next block. Its places count from 1; place 0 and the one past its end stand for other blocks."""
+        beyond = len(symbols) + 1
+        bits = beyond.bit_length()
+        key_type = np.min_scalar_type(int(max(symbols.max(initial=0), self.symbols.max(initial=0))) + 1 << bits)
+        keys = np.arange(beyond + 1, dtype=key_type)
+        keys[1:-1] |= symbols.astype(key_type, copy=False) << bits
+        keys[1:-1].sort()
+
+        places, own = np.minimum(np.maximum(self._rows_ahead, 0), beyond), self.symbols << bits
+        smaller = np.searchsorted(keys[1:-1], (own | places).astype(key_type))
+        following = smaller + 1 + (places % beyond > 0)
+        earlier, later = keys[smaller].astype(np.int64) - own, keys[following].astype(np.int64) - own
+        has_earlier, has_later = earlier > 0, (later < beyond) & (following < beyond)
+        above, below = _least_between(shared, np.maximum(earlier, 0), places, np.where(has_later, later, beyond))
+
+        self.ranks += smaller
+        self._least_above = np.where(has_earlier, above, np.minimum(self._least_above, above))
+        self._least_below = np.where(self._has_later, self._least_below, np.minimum(self._least_below, below))
+        self._has_later |= has_later
+        self._rows_ahead -= len(symbols)
+
+    def common_prefixes(self) -> tuple[np.ndarray, np.ndarray]:
+        """After the last block, what each lengthened suffix shares with its predecessor and with its successor."""
+        return self._least_above + 1, (self._least_below + 1) * self._has_later
+
+
+def _least_between(values: np.ndarray, *borders: np.ndarray) -> Iterator[np.ndarray]:
+    """The least of the ``values``, counted from 1, after each border up to the next. Most stretches hold a zero."""
+    padded = np.full(len(values) + 3, _UNBOUNDED, np.int32)
+    padded[1:-2] = values
+    zeros = np.cumsum(padded == 0, dtype=np.int32)
+    for after, up_to in pairwise(borders):
+        least = (after == up_to) * _UNBOUNDED
+        positive = np.flatnonzero((zeros[after] == zeros[up_to]) & (after < up_to))
+        # The gaps between the stretches are reduced as well, and in this order they do not overlap.
+        positive = positive[_stable_order(after[positive])]
+        stretches = np.stack([after[positive], up_to[positive]], axis=1) + 1
+        least[positive] = np.minimum.reduceat(padded, stretches.ravel())[::2]
+        yield least

@@ -1,6 +1,6 @@
 """Removal of every byte string of a given length that occurs twice, found by suffix sorting.
 
-The column-wise construction in ``collection_bwt`` takes one pass per byte of its longest string, so it
+The column-wise construction in ``collection_bwt`` takes one pass per symbol of its longest string, so it
 suits many short strings. Texts are therefore cut into overlapping pieces. A window's anchor is the
 least hash among the shorter seeds inside it, and a piece is a run of windows with one anchor. Equal
 windows have equal anchors, so the pieces of an anchor can be sorted without any others.
@@ -29,12 +29,15 @@ from griya.sources import files
 from griya.sources.scratch import scratch_folder, store
 
 # The bytes of pieces that a task sorts at a time, and the most unlike pieces of one anchor among them.
-COLLECTION_BYTES = 1 << 20
+COLLECTION_BYTES = 200_000
 CROWD = 1_000
 
 # Per level of cutting, the share of a window that its seeds cover.
 _SEED_SHARES = (1 / 6, 7 / 8, 1)
 
+# An odd number near 2 ** 64 over the golden ratio.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 # 128 bits that stand for a text or a piece.
 _KEY = ["high", "low"]
 
@@ -58,7 +61,7 @@ def remove_repeated_bytes(
     other. A null text is empty, a long one is only more pieces, other columns are not read, and an empty
     table gives an empty result.
 
-    The transforms are rewritten in sequential files of the shared folder, some hundred times over. Where
+    The transforms are rewritten in sequential files of the shared folder, some twenty times over. Where
     that folder is slow, pass ``in_memory``. That, ``collection_bytes`` and ``crowd`` change the cost only.
     """
     if window_bytes < 1:
@@ -129,17 +132,26 @@ class _Search:
 
 
 def repeated_ranges(
-    strings: Sequence[bytes], copies: np.ndarray, window: int, tape: Tape
+    pieces: Sequence[bytes], copies: np.ndarray, window: int, tape: Tape
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The string number, start and end of each run of windows that occur twice among ``strings`` and their copies.
+    """The piece number, start and end of each run of windows that occur twice among ``pieces`` and their copies.
 
-    Sorted suffixes begin with the same window for as long as each shares that much with the one before.
+    A symbol is a machine word of several bytes, which saves as many rounds, and a piece is one string from
+    each byte of its first word, so that every offset has its suffix. Sorted suffixes begin with the same
+    window for as long as each shares that much with the one before.
     """
-    sorted_suffixes = collection_bwt.transform(strings, window, tape)
-    n_windows = np.array([len(string) - window + 1 for string in strings])
-    has_window = np.arange(max(1, n_windows.max())) < n_windows[:, None]
-    rows = sorted_suffixes.rows_of_suffixes(has_window.shape[1])[has_window]
-    window_no = np.cumsum(sorted_suffixes.shared < window)[rows]
+    word = max(size for size in range(1, 9) if window % size == 0)
+    lengths, phases = np.array([[len(piece)] for piece in pieces]), np.arange(word)
+    _, symbols = np.unique(_words(b"".join(pieces), word), return_inverse=True)
+    starts, n_symbols = bounds_of(lengths[:, 0])[:-1, None] + phases, (lengths - phases) // word
+    strings = symbols.take(starts.reshape(-1, 1) + word * np.arange(n_symbols.max()), mode="clip")
+    span = window // word
+    sorted_suffixes = collection_bwt.transform(strings, (n_symbols * (n_symbols >= span)).ravel(), span, tape)
+
+    by_phase = sorted_suffixes.rows_of_suffixes(n_symbols.max() - span + 1).reshape(len(pieces), word, -1)
+    by_offset = by_phase.transpose(0, 2, 1).reshape(len(pieces), -1)
+    has_window = np.arange(by_offset.shape[1]) + window <= lengths
+    window_no = np.cumsum(sorted_suffixes.shared < span)[by_offset[has_window]]
     occurrences = np.bincount(window_no, weights=np.repeat(copies, has_window.sum(axis=1)))
     repeated = np.zeros_like(has_window)
     repeated[has_window] = occurrences[window_no] > 1
@@ -147,14 +159,19 @@ def repeated_ranges(
     return number[::2], offsets[::2], offsets[1::2] + window - 1
 
 
+def _words(data: bytes, size: int) -> np.ndarray:
+    """The up to eight bytes from each offset, as numbers that sort as the bytes do."""
+    return np.ndarray(len(data), ">u8", data + bytes(8), strides=(1,)) >> 8 * (8 - size)
+
+
 def _seed_hashes(data: bytes, seed: int) -> np.ndarray:
     """A hash of the ``seed`` bytes from each offset. It starts from eight bytes, and each step doubles them."""
     covered = min(8, seed)
-    hashes = scramble(np.ndarray(len(data), "<i8", data + bytes(8), strides=(1,)) << 8 * (8 - covered))
+    hashes = _words(data, covered) * _MULTIPLIER
     while covered < seed:
         step = min(covered, seed - covered)
-        hashes, covered = scramble(3 * hashes[:-step] + hashes[step:]), covered + step
-    return hashes
+        hashes, covered = (hashes ^ hashes >> 32)[:-step] * _MULTIPLIER + hashes[step:], covered + step
+    return hashes.view(np.int64)
 
 
 def _pieces(texts: Sequence[bytes], window: int, seed: int) -> tuple[np.ndarray, ...]:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from itertools import compress
 
+import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
@@ -32,6 +33,12 @@ def by_counting(rows, window):
         yield doc_id, bytes(compress(text, stays)), len(text), stays.count(0), spans
 
 
+def as_matrix(strings):
+    width = max(map(len, strings), default=0)
+    padded = np.array([list(string.ljust(width)) for string in strings], np.int64).reshape(len(strings), width)
+    return padded, np.array([len(string) for string in strings], np.int64)
+
+
 def removal(spark, rows, window, **tuning):
     found = remove_repeated_bytes(corpus(spark, rows), window, **tuning).collect()
     return sorted(((row[0], bytes(row.kept), *row[2:4], list(map(tuple, row.removed))) for row in found), key=repr)
@@ -40,7 +47,7 @@ def removal(spark, rows, window, **tuning):
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(FEW_BYTES, max_size=7), st.sampled_from([1, 3, 300]), st.sampled_from([1, 4, 1000]))
 def test_the_transform_equals_sorting_all_suffixes(strings, longest, block):
-    built = collection_bwt.transform(strings, longest, MemoryTape(), block)
+    built = collection_bwt.transform(*as_matrix(strings), longest, MemoryTape(), block)
     suffixes = sorted((s[i:], -len(s), number, i) for number, s in enumerate(strings) for i in range(len(s) + 1))
     rows = built.rows_of_suffixes(15)
     assert [rows[number, i] for *_, number, i in suffixes] == list(range(len(built.before)))
@@ -51,8 +58,8 @@ def test_the_transform_equals_sorting_all_suffixes(strings, longest, block):
 
 def test_files_hold_what_memory_holds_and_none_is_left(tmp_path):
     strings = [prose(random.Random(seed % 9), 20).encode() for seed in range(12)]
-    in_memory = collection_bwt.transform(strings, 50, MemoryTape())
-    on_files = collection_bwt.transform(strings, 50, FileTape(tmp_path.as_uri()), block=100)
+    in_memory = collection_bwt.transform(*as_matrix(strings), 50, MemoryTape())
+    on_files = collection_bwt.transform(*as_matrix(strings), 50, FileTape(tmp_path.as_uri()), block=100)
     assert all((got == wanted).all() for got, wanted in zip(vars(on_files).values(), vars(in_memory).values()))
     assert not list(tmp_path.iterdir())
 
