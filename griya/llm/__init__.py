@@ -7,7 +7,8 @@ They share these conventions:
 - A null text counts as an empty one, and an empty table gives an empty result.
 - Operators that judge each row alone return every row. Those that relate rows to each other leave
   out a row without an id, since nothing could refer to it, and take rows that share an id for
-  deliveries of the same document.
+  deliveries of the same document; where just one is kept, it is that with the longest text. Manifests,
+  suffix-array deduplication and tokenizer alignment instead count every row by itself.
 - Texts are processed whole, so a task's memory follows its longest document.
 """
 

@@ -12,16 +12,25 @@ from pyspark.sql.types import StructType
 
 from griya.functions.sql import quoted
 from griya.llm.texts import Texts
+from griya.operators.frames import project, summarize
 
 # Small enough for the arrays of a chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 16
 
+_LONGEST_TEXT = "struct(octet_length(text), xxhash64(text))"
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of the rows that have an id."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").where("doc_id IS NOT NULL")
 
 
+def one_per_id(rows: DataFrame, id_column: str = "doc_id", preferring: str = _LONGEST_TEXT) -> DataFrame:
+    """One row for each id, with columns of any type: that with the greatest value of ``preferring``."""
+    packed = project(rows, id=id_column, row="struct(*)", merit=preferring)
+    return summarize(packed, ["id"], row="max_by(row, merit)").select("row.*")
+
+
 def map_chunks(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],

@@ -4,7 +4,8 @@ One tree over a whole corpus would neither fit a task nor prune well, so the joi
 in ways that cannot part two similar sets:
 
 1. Documents with the same set form a class, and only one of them is compared.
-2. Classes that share a pigeonhole signature form a cell. Similar sets always share one.
+2. Classes that share a pigeonhole signature form a cell. Similar sets always share one. Since
+   boilerplate can chain unlike sets too, a large cell is cut again by its sets' rarest shingles.
 3. In a large cell, the sets very close to its consensus form a core. They are all similar to each
    other, so a flood of near copies needs no comparisons among itself.
 4. Core and rest are sorted by set size and cut into pages of bounded volume. Two pages of a cell
@@ -24,12 +25,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from griya.llm.chunks import identified, map_chunks
-from griya.operators.components import connected_components, smallest_reachable
+from griya.llm.chunks import identified, map_chunks, one_per_id
 from griya.llm.count_tree import similar_pairs
 from griya.llm.texts import Texts, scramble, sequence_hashes
+from griya.operators.components import connected_components, smallest_reachable
 from griya.operators.frames import derive, join_uneven, project, summarize
-from griya.operators.ranking import running_total
+from griya.operators.ranking import even_block_rows, running_total
 from griya.sources.scratch import store
 
 PAGE_VOLUME = 1 << 19
@@ -39,6 +40,8 @@ _SET_WEIGHT = 256
 # Sets are cut into a number of parts that is a power of this, with some parts to spare.
 _PARTS_GROWTH = 1.5
 _SPARE_PARTS = 1.25
+# A shingle with more holders in a cell is boilerplate there.
+_RARE_HOLDERS = 64
 _CLASS_KEY = ["set_hash", "set_check"]
 _MEMBER = ["cell", "class_id", "size", "copies"]
 
@@ -60,17 +63,20 @@ def jaccard_components(
     count vectors; like ``page_volume`` it changes the cost only.
 
     A null or blank text has no shingles and no links. Repeated rows are copies of each other, and
-    each is returned. Rows without an id are left out. Shingles are compared by 64-bit hashes.
+    each is returned. Rows without an id are left out. Of different texts under one id, all find
+    their copies, but only one, chosen by hash, its near copies. Shingles are compared by 64-bit hashes.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent between 1 and 100.")
     docs = identified(docs)
     sets = store(_describe_sets(docs, shingle_words, min_percent))
+    first = "min(struct(doc_id AS class_id, text_hash))"
     classes = summarize(
-        sets.where("n_shingles > 0"), _CLASS_KEY, size="min(n_shingles)", class_id="min(doc_id)", copies="count(*)"
-    )
+        sets.where("n_shingles > 0"), _CLASS_KEY, size="min(n_shingles)", first=first, copies="count(*)"
+    ).select(*_CLASS_KEY, "size", "copies", "first.*")
     in_cells = classes.join(_cells(sets), "set_hash").join(docs.toDF("class_id", "text"), "class_id")
     members = store(_with_shingles(in_cells, shingle_words))
+    members = _split_by_rarest_shingles(members, min_percent, page_volume)
     marked = store(_mark_cores(members, min_percent, page_volume))
     paged = _with_pages(marked, min_percent, page_volume).join(members.select("class_id", "shingles"), "class_id")
     found = store(_search_tiles(paged, min_percent, groups).unionByName(_links_within_cores(marked)))
@@ -90,7 +96,7 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """One row of each group of ``jaccard_components``, that with the smallest id, with all its columns."""
     firsts = jaccard_components(docs, shingle_words, min_percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return one_per_id(docs.join(firsts, "doc_id", "left_semi"))
 
 
 def _shingle_sets(chunk: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarray]:
@@ -139,10 +145,10 @@ def _describe_sets(docs: DataFrame, shingle_words: int, min_percent: int) -> Dat
         sets = list(_shingle_sets(chunk, shingle_words))
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
         signed = [signatures(shingles, min_percent) for shingles in sets]
-        return [chunk["doc_id"], [len(shingles) for shingles in sets], digests[::2], digests[1::2], signed]
+        return [*chunk.columns[:2], [len(shingles) for shingles in sets], digests[::2], digests[1::2], signed]
 
-    schema = "doc_id bigint, n_shingles bigint, set_hash bigint, set_check bigint, signatures array<bigint>"
-    return map_chunks(docs, describe, schema)
+    schema = "doc_id long, text_hash long, n_shingles long, set_hash long, set_check long, signatures array<long>"
+    return map_chunks(project(docs, "doc_id", text_hash="xxhash64(text)", text="text"), describe, schema)
 
 
 def _cells(sets: DataFrame) -> DataFrame:
@@ -172,7 +178,38 @@ def _with_shingles(classes: DataFrame, shingle_words: int) -> DataFrame:
         return [*chunk.columns[:-1], list(_shingle_sets(chunk, shingle_words))]
 
     schema = ", ".join([*(f"{name} bigint" for name in _MEMBER), "shingles array<bigint>"])
-    return map_chunks(classes.select(*_MEMBER, "text").dropDuplicates(["class_id"]), attach, schema)
+    own_texts = one_per_id(classes, "class_id", preferring="struct(xxhash64(text) = text_hash, text_hash)")
+    return map_chunks(own_texts.select(*_MEMBER, "text"), attach, schema)
+
+
+def _crowded_cells(members: DataFrame, page_volume: int) -> DataFrame:
+    cells = summarize(members, ["cell"], classes="count(*)", hub="min(class_id)", volume=f"sum(size + {_SET_WEIGHT})")
+    return cells.where(f"volume > {page_volume}")
+
+
+def _split_by_rarest_shingles(members: DataFrame, min_percent: int, page_volume: int) -> DataFrame:
+    """Cut the cells that fill more than a page by a prefix filter, and leave out the sets that it isolates.
+
+    With a cell's shingles ordered from the rarest, two similar sets share one of their first few: one more
+    than either may have to itself. A set is linked to a holder of each, and if it has too few rare
+    shingles, to a hub that stands for all the boilerplate. Texts that share only a footer thus fall apart.
+    """
+    cells = store(_crowded_cells(members, page_volume))
+    if cells.isEmpty():
+        return members
+    placed = join_uneven(members, cells, ["cell"], "left")
+    crowded, key = placed.where("hub IS NOT NULL"), ["cell", "shingle"]
+    held = store(project(crowded, "cell", "class_id", shingle="explode(shingles)"))
+    boilerplate = summarize(held, key, holders="count(*)").where(f"holders > {_RARE_HOLDERS}")
+    rare = summarize(join_uneven(held, boilerplate, key, "left_anti"), key, holders="collect_list(class_id)")
+    entry = "struct(size(holders), if(size(holders) > 1, shingle, 0), array_min(holders) AS holder)"
+    postings = project(rare, entry=entry, class_id="explode(holders)")
+    rarest = summarize(postings, ["class_id"], holders="sort_array(collect_list(entry)).holder")
+    prefix = f"slice(coalesce(holders, array()) || array(hub), 1, int(size * {100 - min_percent} div 100) + 1)"
+    edges = project(crowded.join(rarest, "class_id", "left"), "class_id", other=f"explode(array_distinct({prefix}))")
+    parted = placed.join(connected_components(edges).toDF("class_id", "part"), "class_id", "left")
+    remaining = parted.where("hub IS NULL OR part IS NOT NULL")
+    return store(derive(remaining, cell="xxhash64(cell, part)").select(*members.columns))
 
 
 def _mark_cores(members: DataFrame, min_percent: int, page_volume: int) -> DataFrame:
@@ -181,8 +218,7 @@ def _mark_cores(members: DataFrame, min_percent: int, page_volume: int) -> DataF
     Two sets overlap in at least the consensus less what either lacks of it, and their union is at most
     the consensus plus what either adds. So they link if each uses up at most half of the slack.
     """
-    cells = summarize(members, ["cell"], classes="count(*)", volume=f"sum(size + {_SET_WEIGHT})")
-    crowded = store(join_uneven(members, cells.where(f"volume > {page_volume}"), ["cell"]))
+    crowded = store(join_uneven(members, _crowded_cells(members, page_volume), ["cell"]))
     held = project(crowded, "cell", "classes", shingle="explode(shingles)")
     agreed = summarize(held, ["cell", "classes", "shingle"], holders="count(*)").where("2 * holders > classes")
     consensus = summarize(agreed, ["cell"], consensus="collect_list(shingle)")
@@ -201,7 +237,9 @@ def _links_within_cores(marked: DataFrame) -> DataFrame:
 
 def _with_pages(marked: DataFrame, min_percent: int, page_volume: int) -> DataFrame:
     """Add each class's ``page`` in its cell, odd for the core, and the ``partners`` of that page."""
-    filled = running_total(marked, "volume", f"size + {_SET_WEIGHT}", order=["size", "class_id"], by=["cell", "core"])
+    count = marked.count()
+    blocks = {"row_count": count, "block_rows": even_block_rows(marked, count)}
+    filled = running_total(marked, "volume", f"size + {_SET_WEIGHT}", ["size", "class_id"], ["cell", "core"], **blocks)
     paged = derive(filled, page=f"(volume - 1) div {page_volume} * 2 + int(core)")
     pages = summarize(paged, ["cell", "page"], least="min(size)", most="max(size)")
     tiles = pages.join(pages.toDF("cell", "other", "other_least", "other_most"), "cell").where(

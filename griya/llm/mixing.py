@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from griya.functions.sql import array, literal, quoted
+from griya.llm.chunks import one_per_id
 from griya.operators.frames import derive, join_uneven, project, summarize
 from griya.operators.ranking import number_rows, running_total
 from griya.sources.scratch import store
@@ -67,11 +68,11 @@ def plan_mix(
 def emit_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as ``plan`` takes it, with all its columns and a ``copy_no`` from 1.
 
-    An input column named ``copy_no`` is replaced.
+    An input column named ``copy_no`` is replaced. Rows that share an id add up their copies, all of the longest text.
     """
     counts = summarize(plan.where("copies > 0"), ["doc_id"], copy_no="sum(copies)")
     docs = docs.drop("copy_no")
-    taken = docs.join(counts, "doc_id").dropDuplicates(["doc_id"])
+    taken = one_per_id(docs.join(counts, "doc_id"))
     return project(taken, *map(quoted, docs.columns), copy_no="explode(sequence(1, int(copy_no)))")
 
 

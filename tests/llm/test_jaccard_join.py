@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from griya.llm import jaccard_join
-from griya.operators.components import connected_components
 from griya.llm.count_tree import CountTree, count_vectors, reaches
 from griya.llm.jaccard_join import jaccard_components, signatures
+from griya.operators.components import connected_components
 from tests.llm.corpora import corpus, prose, sorted_rows, words
 from tests.support import tuples
 
@@ -68,6 +68,24 @@ def test_a_flood_of_near_copies_is_linked_without_comparing_them(spark, monkeypa
     assert sorted(map(tuple, joined.collect())) == [(i, 59, 0, 599) for i in range(600)]
 
 
+@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
+def test_texts_that_share_only_a_footer_never_meet_in_a_tile(spark, monkeypatch, length, percent):
+    dice = random.Random(4)
+    footer = prose(dice, 140, "bb")
+    rows = [(i, f"{prose(dice, 60)} {footer}") for i in range(400)]
+    rows += [(1_000 + i, f"{prose(dice, 1)} {text}") for i, text in rows[:30]] + [(-1, footer), (-2, f"so {footer}")]
+    cell_sizes, with_pages = [], jaccard_join._with_pages
+
+    def noting(marked, *settings):
+        cell_sizes.extend(row["count"] for row in marked.groupBy("cell").count().collect())
+        return with_pages(marked, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_with_pages", noting)
+    joined = jaccard_components(corpus(spark, rows), length, percent, page_volume=20_000)
+    assert sorted_rows(joined) == all_pairs(rows, length, percent)
+    assert cell_sizes == [2] * 31
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
 def test_sets_exactly_at_the_threshold_share_a_signature(percent):
     dice = np.random.default_rng(percent)

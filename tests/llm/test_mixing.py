@@ -53,6 +53,22 @@ def test_copies_round_the_expectation_and_totals_miss_by_less_than_a_document(sp
     assert {row.copies for row in emitted} == {"clutter"}
 
 
+def test_the_plan_equals_walking_through_each_source(spark):
+    dice, unit = random.Random(7), 1 << 24
+    rows = [(i, "w " * dice.randrange(9), dice.choice(["a", "a", "b", None])) for i in range(1_500)]
+    sizes = measure(corpus(spark, rows, ", source string"))
+    plan = plan_mix(sizes, cycled_weights(sizes, [1, 2, 3]), seed=5)
+    draws = "xxhash64(5, doc_id) AS lot", f"pmod(xxhash64(5, coalesce('0' || source, '1')), {unit}) AS offset"
+    drawn, expected = sizes.selectExpr("*", *draws).collect(), {}
+    for source, weight in (("a", 1), ("b", 2), (None, 3)):
+        own = sorted((row for row in drawn if row.source == source), key=lambda row: (row.size, row.lot))
+        rate = sum(row.size for row in drawn) * weight / 6 / sum(row.size for row in own)
+        reached = own[0].offset
+        for row in own:
+            expected[row.doc_id], reached = divmod(reached + round(rate * unit) * (row.size > 0), unit)
+    assert {row.doc_id: row.copies for row in plan.collect()} == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, "", None)]], ids=["empty", "no_words"])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     measured = measure(corpus(spark, rows, ", source string"))
