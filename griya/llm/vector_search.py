@@ -4,25 +4,30 @@ Scores are accumulated one block of dimensions at a time. By Cauchy-Schwarz, the
 come can add no more than the product of the two vectors' remaining norms. A candidate that cannot
 reach its query's k-th best score even so is dropped, and the survivors are compacted.
 
-Spark cuts the corpus into stripes and the queries into blocks, both of bounded size. Each task
-searches one stripe for one block, and the best of all stripes are merged per query.
+The corpus stays where it lies, and the queries are broadcast in waves of bounded size. A wave meets
+the corpus in parts that grow geometrically, and takes each query's k-th best so far along to the next
+part. Few vectors beat that, so what is shuffled follows the number of queries and not of tasks.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
-from griya.operators.frames import derive, project, summarize
+from griya.llm.chunks import one_per_id
+from griya.operators.frames import derive, project, small_table, stack, summarize
 from griya.sources.scratch import store
 
-# Vector components per stripe and per block of queries.
+# The vector components that a task searches at a time, and those of a wave of queries (64 MB).
 STRIPE_VOLUME = 1 << 21
-QUERY_VOLUME = 1 << 19
+QUERY_VOLUME = 1 << 23
 
+_PART_GROWTH = 8
 _DIMENSION_BLOCKS = 8
 _PAIRS_AT_ONCE = 1 << 18
 _QUERIES_AT_ONCE = 128
@@ -54,30 +59,45 @@ def top_k(
     With ``exclude_self``, a query does not find the row with its own id.
 
     Rows without an id, null vectors and vectors with a null or non-finite component take no part.
-    Shorter vectors count as padded with zeros, and repeated rows count once.
+    Shorter vectors count as padded with zeros, and of rows with one id, one counts, chosen by hash.
     """
     if k < 1:
         raise ValueError("k must be positive.")
     element_types = [rows.schema["embedding"].dataType.elementType for rows in (queries, corpus)]
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in element_types) else "double"
-    queries, corpus = (
-        store(derive(_usable(rows), embedding=f"cast(embedding AS array<{number}>)").dropDuplicates(["vec_id"]))
-        for rows in (queries, corpus)
-    )
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    stripes = max(1, math.ceil(_volume(corpus) / stripe_volume))
-    blocks = max(math.ceil(cores / stripes), math.ceil(_volume(queries) / query_volume))
-
-    def search(block: pa.Table, stripe: pa.Table) -> pa.Table:
-        return _search_stripe(block, stripe.sort_by("vec_id"), k, exclude_self)
-
-    asking = derive(queries, block=f"pmod(xxhash64(vec_id), {blocks})", stripe=f"explode(sequence(0L, {stripes - 1}))")
-    offered = derive(corpus, stripe=f"pmod(xxhash64(vec_id), {stripes})", block=f"explode(sequence(0L, {blocks - 1}))")
-    tile = ["block", "stripe"]
-    asking, offered = (rows.repartition(blocks * stripes, *tile).groupBy(*tile) for rows in (asking, offered))
-    found = asking.cogroup(offered).applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
-    ranked = derive(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-    return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
+    typed = (derive(_usable(rows), embedding=f"cast(embedding AS array<{number}>)") for rows in (queries, corpus))
+    queries, corpus = (store(one_per_id(rows, "vec_id", preferring="xxhash64(embedding)")) for rows in typed)
+    spark, schema = corpus.sparkSession, f"query_id bigint, vec_id bigint, score {number}"
+    waves = max(1, math.ceil(_volume(queries) / query_volume))
+    stripes = math.ceil(_volume(corpus) / stripe_volume)
+
+    def search(part: DataFrame, asking: Broadcast) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stripe in _stripes(batches, stripe_volume):
+                yield from _search_stripe(asking.value, stripe.sort_by("vec_id"), k, exclude_self).to_batches()
+
+        return part.mapInArrow(run, schema)
+
+    def answer(wave: DataFrame) -> DataFrame:
+        best, searched = small_table(spark, [], f"{schema}, rank int"), 0
+        while searched < stripes:
+            up_to = max(1, searched * _PART_GROWTH)
+            part = corpus.where(f"pmod(xxhash64(vec_id), {stripes}) BETWEEN {searched} AND {up_to - 1}")
+            last = project(best.where(f"rank = {k}"), vec_id="query_id", last_id="vec_id", last_score="score")
+            asking = spark.sparkContext.broadcast(wave.join(last, "vec_id", "left").toArrow())
+            rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
+            best, searched = store(derive(stack([best, search(part, asking)]), rank=rank).where(f"rank <= {k}")), up_to
+            asking.destroy()
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    return stack(answer(queries.where(f"pmod(xxhash64(vec_id, 1), {waves}) = {wave}")) for wave in range(waves))
+
+
+def _stripes(batches: Iterator[pa.RecordBatch], volume: int) -> Iterator[pa.Table]:
+    """A task's vectors in tables of at most about ``volume`` components, padding included."""
+    for batch in batches:
+        rows = max(1, volume // max(1, pc.max(pc.list_value_length(batch["embedding"])).as_py() or 0))
+        yield from (pa.table(batch.slice(first, rows)) for first in range(0, batch.num_rows, rows))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -96,17 +116,20 @@ def _by_dimension(vectors: pa.Table, width: int) -> np.ndarray:
 
 
 def _search_stripe(block: pa.Table, stripe: pa.Table, k: int, exclude_self: bool) -> pa.Table:
-    """The best ``k`` vectors of a stripe, which is sorted by id, for each query of a block."""
+    """The best ``k`` vectors of a stripe, which is sorted by id, for each query whose last so far they beat."""
     width = max(1, min(pc.max(pc.list_value_length(rows["embedding"])).as_py() or 0 for rows in (block, stripe)))
     queries, vectors = _by_dimension(block, width), _by_dimension(stripe, width)
     query_ids, ids = block["vec_id"].to_numpy(), stripe["vec_id"].to_numpy()
+    has_last = block["last_id"].is_valid().to_numpy()
+    last_id, last_score = (block[name].fill_null(0).to_numpy() for name in ("last_id", "last_score"))
     columns = _Columns(vectors)
     found = [pa.table({"query_id": query_ids[:0], "vec_id": ids[:0], "score": vectors[0, :0]})]
     for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
-        asked, asking_ids = queries[:, first : first + _QUERIES_AT_ONCE], query_ids[first : first + _QUERIES_AT_ONCE]
+        some = slice(first, first + _QUERIES_AT_ONCE)
+        asked, asking_ids = queries[:, some], query_ids[some]
         asking = _Columns(asked)
         query, place, score = np.zeros(0, np.int64), np.zeros(0, np.int64), vectors[0, :0]
-        to_beat, done = np.full(len(asking_ids), -np.inf), 0
+        to_beat, done = np.where(has_last[some], last_score[some], -np.inf), 0
         while done < len(ids):
             # Slabs start small, so that the scores to beat are high before most of the stripe is met.
             slab = slice(done, done + min(max(done, 2 * k), _PAIRS_AT_ONCE // len(asking_ids)))
@@ -120,7 +143,9 @@ def _search_stripe(block: pa.Table, stripe: pa.Table, k: int, exclude_self: bool
             to_beat[query[order[rank == k - 1]]] = score[order[rank == k - 1]]
             query, place, score = (values[order[rank < k]] for values in (query, place, score))
             done = slab.stop
-        found.append(pa.table({"query_id": asking_ids[query], "vec_id": ids[place], "score": score}))
+        own = first + query
+        beats = ~has_last[own] | (score > last_score[own]) | (score == last_score[own]) & (ids[place] < last_id[own])
+        found.append(pa.table({"query_id": asking_ids[query], "vec_id": ids[place], "score": score}).filter(beats))
     return pa.concat_tables(found)
 
 

@@ -59,3 +59,18 @@ def test_the_bound_keeps_just_the_pairs_that_reach_the_score():
     columns = vector_search._Columns(vectors[:, :20]), vector_search._Columns(vectors)
     survivors = vector_search._survivors(*columns, slice(0, 500), to_beat.astype(float))
     assert np.array_equal(survivors, np.nonzero(scores >= to_beat[:, None]))
+
+
+def test_later_parts_send_on_only_what_beats_the_best_so_far(spark, monkeypatch):
+    sent, search_stripe = spark.sparkContext.accumulator(0), vector_search._search_stripe
+
+    def counting(*arguments):
+        found = search_stripe(*arguments)
+        sent.add(found.num_rows)
+        return found
+
+    monkeypatch.setattr(vector_search, "_search_stripe", counting)
+    embedding = "transform(sequence(1, 8), i -> if(id % 3 = 0, 50, xxhash64(id, i) % 99)) AS embedding"
+    vectors = spark.range(6_400, numPartitions=4).selectExpr("id AS vec_id", embedding)
+    assert top_k(vectors.where("vec_id < 50"), vectors, 5, stripe_volume=800).count() == 250
+    assert sent.value < 250 * 64 / 4
