@@ -1,9 +1,12 @@
 """Licence notices to scan for. A licence may have several wordings."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 # Kinds of licence, from the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
 
 
 class Template(NamedTuple):
@@ -14,6 +17,16 @@ class Template(NamedTuple):
     text: str
 
 
+class Preamble(NamedTuple):
+    """A notice that only opens another, if that follows ``within`` some words. None stands for any other licence."""
+
+    license: str
+    opens: str | None
+    within: int
+
+
+PREAMBLES = (Preamble(RIGHTS_RESERVED, None, 60), Preamble("BSD-2-Clause", "BSD-3-Clause", 100))
+
 # The licences' own names, and sentences from their standard notices.
 _WORDINGS = {
     ("CC0-1.0", "public_domain"): ["CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"],
@@ -40,31 +53,66 @@ _WORDINGS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
         "is hereby granted",
     ],
-    ("CC-BY-4.0", "permissive"): ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
-    ("CC-BY-SA-4.0", "copyleft"): ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
-    ("MPL-2.0", "copyleft"): ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
-    ("LGPL-2.1", "copyleft"): ["GNU Lesser General Public License, version 2.1"],
-    ("LGPL-3.0", "copyleft"): ["GNU Lesser General Public License, version 3"],
-    ("GPL-2.0", "copyleft"): [
-        "GNU General Public License, version 2",
-        "GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
-    ],
-    ("GPL-3.0", "copyleft"): [
-        "GNU General Public License, version 3",
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ("BSL-1.0", "permissive"): ["Boost Software License, Version 1.0"],
+    ("Zlib", "permissive"): [
+        "Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely"
     ],
-    ("AGPL-3.0", "copyleft"): [
-        "GNU Affero General Public License, version 3",
-        "GNU Affero General Public License as published by the Free Software Foundation, either version 3",
-    ],
-    ("CC-BY-NC-4.0", "restricted"): ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
-    ("CC-BY-NC-SA-4.0", "restricted"): ["CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0 International"],
-    ("CC-BY-ND-4.0", "restricted"): ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"],
-    ("LicenseRef-Proprietary", "proprietary"): ["All rights reserved."],
+    ("MPL-1.1", "copyleft"): ["Mozilla Public License Version 1.1"],
+    ("MPL-2.0", "copyleft"): ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    ("EPL-2.0", "copyleft"): ["Eclipse Public License 2.0", "Eclipse Public License - v 2.0"],
+    (RIGHTS_RESERVED, "proprietary"): ["All rights reserved."],
 }
 
+# The GNU licences by id, with their names and versions, and the phrasings of their notices.
+_GNU_LICENSES = {
+    "GPL-1.0": ("General Public", "1"),
+    "GPL-2.0": ("General Public", "2"),
+    "GPL-3.0": ("General Public", "3"),
+    "LGPL-2.0": ("Library General Public", "2"),
+    "LGPL-2.1": ("Lesser General Public", "2.1"),
+    "LGPL-3.0": ("Lesser General Public", "3"),
+    "AGPL-3.0": ("Affero General Public", "3"),
+    "GFDL-1.2": ("Free Documentation", "1.2"),
+    "GFDL-1.3": ("Free Documentation", "1.3"),
+}
+_GNU_PHRASINGS = (
+    "GNU {} License, version {}",
+    "GNU {} License as published by the Free Software Foundation; either version {}",
+    "GNU {} License as published by the Free Software Foundation; version {}",
+)
+
+# The Creative Commons licences by their elements, the spellings of each element, and the versions.
+_COMMONS_CATEGORIES = {
+    "BY": "permissive",
+    "BY-SA": "copyleft",
+    "BY-NC": "restricted",
+    "BY-ND": "restricted",
+    "BY-NC-SA": "restricted",
+    "BY-NC-ND": "restricted",
+}
+_COMMONS_ELEMENTS = {
+    "BY": ["Attribution"],
+    "SA": ["ShareAlike", "Share Alike"],
+    "NC": ["NonCommercial"],
+    "ND": ["NoDerivatives", "NoDerivs"],
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _all_wordings() -> Iterator[tuple[str, str, list[str]]]:
+    for (name, category), wordings in _WORDINGS.items():
+        yield name, category, wordings
+    for name, title_and_version in _GNU_LICENSES.items():
+        yield name, "copyleft", [phrasing.format(*title_and_version) for phrasing in _GNU_PHRASINGS]
+    for (code, category), version in product(_COMMONS_CATEGORIES.items(), _COMMONS_VERSIONS):
+        titles = map("-".join, product(*(_COMMONS_ELEMENTS[element] for element in code.split("-"))))
+        short = [f"CC {code} {version}", f"creativecommons.org/licenses/{code.lower()}/{version}"]
+        yield f"CC-{code}-{version}", category, [*short, *(f"Creative Commons {title} {version}" for title in titles)]
+
+
 TEMPLATES = tuple(
     Template(name, category, text)
-    for (name, category), wordings in _WORDINGS.items()
+    for name, category, wordings in _all_wordings()
     for text in [*wordings, f"SPDX-License-Identifier: {name}"]
 )

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,48 @@ from griya.llm.licenses import ROWS_PER_BAND, band_count, find_notices, scan_lic
 from tests.llm.corpora import corpus, prose, words
 from tests.support import plan_of
 
+# Standard notices, under the made-up name of a copyright holder.
+OWNER = "Copyright (c) 2026 Example Works. All rights reserved."
+GNU_HEADER = """This library is free software; you can redistribute it and/or modify it under the terms of the
+ * GNU {}General Public License as published by the Free Software Foundation; either
+ * version {} of the License, or (at your option) any later version."""
+BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution."""
+THIRD_CLAUSE = """3. Neither the name of Example Works nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+COMMONS = "This work is licensed under a Creative Commons Attribution-{} License."
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without"""
+NOTICES = {
+    GNU_HEADER.format("Lesser ", "2.1"): ("LGPL-2.1", "copyleft"),
+    GNU_HEADER.format("Lesser ", "3"): ("LGPL-3.0", "copyleft"),
+    GNU_HEADER.format("Affero ", "3"): ("AGPL-3.0", "copyleft"),
+    f"{OWNER} {GNU_HEADER.format('', '2')}": ("GPL-2.0", "copyleft"),
+    f"{OWNER} {BSD_CLAUSES}": ("BSD-2-Clause", "permissive"),
+    f"{OWNER} {BSD_CLAUSES} {THIRD_CLAUSE}": ("BSD-3-Clause", "permissive"),
+    f"MIT License {OWNER} {MIT_GRANT}": ("MIT", "permissive"),
+    COMMONS.format("NonCommercial-NoDerivatives 4.0 International"): ("CC-BY-NC-ND-4.0", "restricted"),
+    COMMONS.format("ShareAlike 3.0 Unported"): ("CC-BY-SA-3.0", "copyleft"),
+    OWNER: ("LicenseRef-Proprietary", "proprietary"),
+}
+# Whole licence texts that many systems ship, by file name. The older LGPL texts also offer the GPL, version 2.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    "Apache-2.0": ("Apache-2.0", "permissive"),
+    "BSD": ("BSD-3-Clause", "permissive"),
+    "CC0-1.0": ("CC0-1.0", "public_domain"),
+    "GFDL-1.2": ("GFDL-1.2", "copyleft"),
+    "GPL-2": ("GPL-2.0", "copyleft"),
+    "GPL-3": ("GPL-3.0", "copyleft"),
+    "LGPL-2": ("GPL-2.0", "LGPL-2.0", "copyleft"),
+    "LGPL-2.1": ("GPL-2.0", "LGPL-2.1", "copyleft"),
+    "LGPL-3": ("LGPL-3.0", "copyleft"),
+    "MPL-1.1": ("MPL-1.1", "copyleft"),
+}
+
 
 def shingles(text):
     split = re.findall(r"[^\W_]+", text.lower())
@@ -60,6 +103,20 @@ def test_each_wording_gives_its_own_licence_and_odd_rows_none(spark):
     assert [row.licenses for row in result[6:]] == [[template.license] for template in TEMPLATES]
 
 
+def assert_named(spark, cases):
+    scanned = scan_licenses(corpus(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert [(*row.licenses, row.category) for row in scanned] == list(cases.values())
+
+
+def test_standard_notices_give_their_licence_and_no_other(spark):
+    assert_named(spark, NOTICES)
+
+
+@pytest.mark.skipif(not all((SYSTEM_TEXTS / name).exists() for name in WHOLE_TEXTS), reason="no licence texts here")
+def test_whole_licence_texts_give_their_licence_and_no_other(spark):
+    assert_named(spark, {(SYSTEM_TEXTS / name).read_text(): named for name, named in WHOLE_TEXTS.items()})
+
+
 def test_an_empty_corpus_or_catalogue_finds_nothing(spark):
     assert scan_licenses(corpus(spark, [])).collect() == []
     assert find_notices(corpus(spark, [(1, "All rights reserved.")]), templates=[]).collect() == []
