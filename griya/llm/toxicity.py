@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from griya.llm.chunks import annotate, identified, map_chunks
 from griya.llm.deobfuscation import CharacterModel, Decoder, fit_characters
 from griya.llm.sampling import bounded_sample
-from griya.llm.texts import Texts, Tokens, bounds_of, lower_code, sequence_hashes
-from griya.operators.frames import derive, project, summarize
+from griya.llm.texts import Texts, Tokens, bounds_of, lower_code, scramble, sequence_hashes
+from griya.operators.frames import join_uneven, project, summarize
+from griya.schema import DataError
 from griya.sources.scratch import store
 
-MAX_LEXICON_TERMS = 200_000
+# The lexicon goes to every task, at 16 bytes a term.
+MAX_LEXICON_TERMS = 5_000_000
 
 _STEM_LENGTHS = (4, 5, 6)
 # Beliefs about toxic terms: how rare they are, and how many of the documents with one are toxic.
@@ -33,7 +35,8 @@ _MIN_TERM_LOG_ODDS = -3.0
 _STRONGEST_TERMS = 3
 _FEATURES = _STRONGEST_TERMS + 3
 _RIDGE = 0.1
-_LIKENESS_KEYS = 3
+# Two examples are near copies if they agree in a band of their MinHashes, and in this share of all.
+_LIKENESS_BANDS, _BAND_HASHES, _LIKENESS = 16, 4, 2 / 3
 _SLOT_MASK = (1 << 20) - 1
 
 
@@ -98,6 +101,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = 30
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; other values and unknown ids are ignored, and of
     conflicting labels 1 wins. The classifier sees a sample of at most ``max_training_rows``, and of near
     copies only one. With labels of one class it leans to that class, and with none every score is 0.5.
+    The lexicon keeps every likely term; a sample that yields more than ``MAX_LEXICON_TERMS`` is an error.
     """
     characters = fit_characters(docs)
     marked = summarize(labels.where("int(toxic) IN (0, 1)"), ["doc_id"], toxic="max(int(toxic))")
@@ -138,38 +142,45 @@ def _terms(texts: Texts) -> tuple[Tokens, np.ndarray]:
     return words, np.stack([whole, *stems])
 
 
-def _per_example(examples: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """One row for each ``key`` that ``keys_of`` derives from the terms of an example."""
+def _with_keys(examples: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Each example with the ``keys`` that ``keys_of`` derives from its terms."""
 
     def find(texts: Texts) -> list:
         words, terms = _terms(texts)
         return [[keys_of(terms[:, first:end]) for first, end in pairwise(words.bounds)]]
 
-    listed = annotate(examples, find, "keys array<bigint>", keep=["doc_id", "toxic"])
-    return project(listed, "doc_id", "toxic", key="explode(keys)")
+    return annotate(examples, find, "keys array<bigint>", keep=["doc_id", "toxic"])
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Drop the examples that share a MinHash with an earlier one; else a much-copied text's words look toxic."""
+    """Drop the near copies of an earlier example with the same label; else a much-copied text's words look toxic."""
+    factors = scramble(np.arange(_LIKENESS_BANDS * _BAND_HASHES)) | 1
 
     def min_hashes(terms: np.ndarray) -> np.ndarray:
-        shingles = (sequence_hashes(terms[0], 5, seed) for seed in range(_LIKENESS_KEYS))
-        return np.array([hashes.min() for hashes in shingles if len(hashes)], np.int64)
-
-    keyed = derive(_per_example(examples, min_hashes), first="min(doc_id) OVER (PARTITION BY key, toxic)")
-    later = store(keyed.where("first < doc_id").select("doc_id"))
+        shingles = sequence_hashes(terms[0], 5)
+        parts = [np.outer(factors, shingles[at : at + 4096]).min(axis=1) for at in range(0, len(shingles), 4096)]
+        return np.min(parts, axis=0) if parts else shingles
+
+    signed = store(_with_keys(examples, min_hashes).where("size(keys) > 0"))
+    bands = f"transform(sequence(1, size(keys), {_BAND_HASHES}), at -> xxhash64(slice(keys, at, {_BAND_HASHES})))"
+    banded = project(signed, "doc_id", "toxic", band=f"explode({bands})")
+    met = project(banded, "doc_id", first="min(doc_id) OVER (PARTITION BY band, toxic)").where("first < doc_id")
+    firsts = project(signed, first="doc_id", others="keys")
+    pairs = join_uneven(met.distinct().join(signed, "doc_id"), firsts, ["first"])
+    later = store(pairs.where(f"size(array_intersect(keys, others)) >= {_LIKENESS} * size(keys)").select("doc_id"))
     return examples.join(F.broadcast(later), "doc_id", "left_anti")
 
 
 def _fit_lexicon(examples: DataFrame, evidence: np.ndarray) -> Lexicon:
     """Weigh each term by the documents that hold it: ``evidence`` is what a clean and a toxic one add."""
     weighed = summarize(
-        _per_example(examples, np.unique),
+        project(_with_keys(examples, np.unique), "toxic", key="explode(keys)"),
         ["key"],
         log_odds=f"{_TERM_PRIOR_LOG_ODDS}D + sum(1 - toxic) * {evidence[0]}D + sum(toxic) * {evidence[1]}D",
     )
-    likely = weighed.where(f"log_odds > {_MIN_TERM_LOG_ODDS}").orderBy(F.desc("log_odds"), "key")
-    terms = likely.limit(MAX_LEXICON_TERMS).toArrow().sort_by("key")
+    terms = weighed.where(f"log_odds > {_MIN_TERM_LOG_ODDS}").limit(MAX_LEXICON_TERMS + 1).toArrow().sort_by("key")
+    if len(terms) > MAX_LEXICON_TERMS:
+        raise DataError(f"The labelled rows yield over {MAX_LEXICON_TERMS} likely terms; lower max_training_rows.")
     return Lexicon(terms["key"].to_numpy(), terms["log_odds"].to_numpy())
 
 

@@ -1,13 +1,16 @@
 """Toxicity by held-out accuracy. The insults and their disguises are made up for the tests."""
 
 import itertools
+import math
 import random
 
 import numpy as np
 import pytest
 
-from griya.llm import deobfuscation
+from griya.llm import deobfuscation, toxicity
+from griya.llm.texts import Texts
 from griya.llm.toxicity import fit_toxicity
+from griya.schema import DataError
 from tests.llm.corpora import cluttered, corpus, prose, words
 from tests.support import column, tuples
 
@@ -106,3 +109,38 @@ def test_without_documents_or_labels_nothing_is_learned(spark):
     untaught = fit_toxicity(corpus(spark, []), labels_of(spark, []))
     assert untaught.score(corpus(spark, [])).collect() == []
     assert untaught.score(corpus(spark, [(None, "1diot")])).first().score == 0.5
+
+
+def test_scores_equal_looking_up_one_word_at_a_time(spark, model):
+    log_odds = dict(zip(model.lexicon.terms.tolist(), model.lexicon.log_odds))
+
+    def chance(word):
+        terms = toxicity._terms(Texts([word]))[1].ravel().tolist()
+        return max((1 / (1 + math.exp(-log_odds[term])) for term in terms if term in log_odds), default=0.0)
+
+    def score(text):
+        split = text.split()
+        strongest = sorted([*map(chance, set(split)), 0, 0, 0], reverse=True)[:3]
+        density = math.tanh(50 * sum(map(chance, split)) / (len(split) + 50))
+        return 1 / (1 + math.exp(-model.weights @ [1, math.log1p(len(split)) / 10, density, *strongest]))
+
+    dice = random.Random(20)
+    texts = ["", *(with_terms(dice, dice.choices([*INSULTS, "stupidity"], k=count % 6)) for count in range(30))]
+    scored = model.score(corpus(spark, enumerate(texts)))
+    assert column(scored, "score", "doc_id") == pytest.approx(list(map(score, texts)))
+
+
+def test_a_shared_footer_does_not_make_examples_near_copies(spark):
+    dice = random.Random(21)
+    footer = prose(dice, 60)
+    rows = [(i, f"{prose(dice, 60)} {footer}", 0) for i in range(1_000)]
+    rows += [(1_000, f"{rows[5][1]} kalo", 0), (1_001, rows[5][1], 1)]
+    kept = toxicity._without_near_copies(tuples(spark, rows, "doc_id long, text string, toxic int"))
+    assert column(kept, "doc_id", "doc_id") == [*range(1_000), 1_001]
+
+
+def test_a_lexicon_too_large_for_the_tasks_is_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_TERMS", 3)
+    examples = tuples(spark, labelled_rows(random.Random(22), 200), "doc_id long, text string, toxic int")
+    with pytest.raises(DataError, match="over 3 likely terms"):
+        toxicity._fit_lexicon(examples, np.array([-2.0, 1.3]))
