@@ -2,6 +2,8 @@
 
 Real secrets must not be gathered into a training set, so the tagger learns from random values in
 the formats and settings in which credentials usually leak, and from harmless values that look alike.
+Half of the examples are small files of made-up code or settings, so that the tagger knows such files
+as a whole and learns to leave their identifiers alone.
 """
 
 import random
@@ -24,6 +26,14 @@ _ALPHABETS = {
     "U": string.ascii_uppercase + string.digits,
     "X": "0123456789ABCDEF",
 }
+# <w2> stands for two capitalised words of an identifier, and <i1> for an identifier in one of the usual styles.
+_COMPOUNDS = {
+    "w": (*["<L1><l2-8>"] * 5, "<L1><l2-6><d1-3>", "<L2-4>"),
+    "i": (
+        *["<l1-9>"] * 3, *["<l2-6><w1-4>"] * 2, "<l3-5><d1-3><w1-3>", "<w2-6>", "<l2-8>_<l2-8>", "_<l3-8>",
+        "<l2-7>_<l2-7><d0-2>_<l2-8>", "<L2-8>_<L2-8><d0-2>", "<L3-9>_<L2-8><d0-3>_<L2-8>_<L2-6><d0-3>",
+    ),
+}
 _PLACEHOLDER = re.compile(r"<(\w)(\d+)(?:-(\d+))?>")
 
 # Formats that are secret wherever they stand.
@@ -41,19 +51,20 @@ HARMLESS_FORMATS = (
     "<l3-6><L1><l3-8><L1><l3-8>", "<L3-8>_<L3-8>", "<l3-8>_<l3-8>_<d1>", "<l12-30>", "<L8-24>", "<l2-6><d1-3>", "#<x6>",
     "<L1><l4-8><d2-4>", "<l3-8>-<l3-8>", "/<l3-5>/<l3-8>/<l3-8>.<l2-3>", "<e3-20>", "<h3-20>", "<s3-9>",
     "<L1><l3-8><L1><l3-8>", "<L1><l3-8><L1><l3-8><L1><l3-8>", "<L1><l3-12>", "<l3-12>", "<l3-8>.<l3-8>(<l1-6>)",
+    *["<i1>"] * 6, "<i1>(<i1>, <i1>)", "<i1>.<i1>", "0x<X2-16>", "https://<l3-8>.example.com/<i1>/<i1>?<l1-5>=<d1-4>",
 )
 
 # In a setting, {} is the place of the value and NAME a name for it.
 _ASSIGNMENTS = ("NAME={}", "NAME = {}", 'NAME = "{}"', "NAME: {}", "NAME: '{}'", '"NAME": "{}",', "export NAME={};")
 SECRET_SETTINGS = (
-    *_ASSIGNMENTS, "the NAME is {}", "my NAME is {}.", "--NAME {}",
+    *_ASSIGNMENTS, "the NAME is {}", "my NAME is {}.", "<l2-5> NAME is {}", "--NAME {}", "--NAME={}",
     "Authorization: Bearer {}", "Authorization: Basic {}",
     "<l5-8>://<l3-8>:{}@<l2-8>.example.com/<l3-6>", "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----",
 )
-PLAIN_SETTINGS = ("{}", "{}", "{}", "{},", "{}.", "({})", '"{}"', *_ASSIGNMENTS[:4], "the NAME is {}")
+PLAIN_SETTINGS = ("{}", "{}", "{}", "{},", "{}.", "({})", '"{}"', '<i1>("{}");', *_ASSIGNMENTS[:4], "the NAME is {}")
 SECRET_NAMES = (
     "password", "passwd", "pwd", "passphrase", "secret", "token", "api_key", "apikey", "access_key", "private_key",
-    "client_secret", "auth_token", "credential", "db_pass",
+    "client_secret", "auth_token", "credential", "db_pass", "<l2-8>_token", "<l2-8>_credential", "<l2-8>_password",
 )
 HARMLESS_NAMES = (
     "id", "name", "version", "host", "path", "user", "request_id", "title", *["<l3-8>", "<l3-8>_<l3-8>"] * 4,
@@ -62,6 +73,17 @@ HARMLESS_NAMES = (
 HARMLESS_TALK = (
     "the NAME is required", "the NAME is <l3-9>", "reset your NAME <l2-8>", "NAME = None", "NAME: ${<L5-9>}",
     'NAME = os.environ["<L5-9>"]', "NAME: ********", "a NAME of <d1-2> characters",
+    "NAME = <l3-6><w1-2>(<i1>)", "NAME = <l3-8>.<l3-8>()", "self.NAME = NAME", "if NAME is None:", "NAME: str",
+    "<i1>(<l3-8>, NAME)", "NAME_<l3-8> = <d1-4>",
+)
+# Lines of code and of settings.
+HARMLESS_LINES = (
+    "<i1> = <i1>(<i1>, <i1>)", "def <i1>(self, <i1>=None):", "return <i1>.<i1>[<d1-2>]", "import <l2-8>.<l2-8>.<w1-4>",
+    "class <w2-5>(<w1-4>):", "const <i1> = new <w2-4>();", "if (<i1> != null) {", "}", "self.<i1> = <i1>", "@<w1-4>",
+    '<i1>.<i1>("<l3-8> <l3-8>", <i1>);', "# <l2-8> <i1> <l2-8>", "[<l3-8>]", '"<i1>": "<i1>",', "<i1>: <d1-5>",
+    "<i1>=true", "- <i1>", "<i1>(<i1>=<i1>, <i1>=<d1-3>)", "'<i1>', '<i1>',", "<i1> += <i1> * <d1-3>.<d1-9>",
+    "GITHUB_<L3-10>=<l3-8>", "https://github.com/<l3-8>/<i1>", "npm install <l3-8>", "<L3-8>_<L3-8>: <w1-3> = <i1>",
+    "'(?P<<i1>>%<L1>:%<L1>)'",
 )
 
 
@@ -81,12 +103,22 @@ def plant(passage: str, chance: random.Random) -> tuple[str, tuple[int, int] | N
     value = _fill(chance.choice(formats), chance)
     words = passage.split(" ")
     cut = chance.randint(0, len(words))
-    head = " ".join([*words[:cut], before])
-    return " ".join([head + value + after, *words[cut:]]), (len(head), len(head) + len(value)) if is_secret else None
+    above, below = (_lines(chance), _lines(chance)) if chance.random() < 0.5 else ([], [])
+    gap = "\n" if above else " "
+    head = gap.join([" ".join(words[:cut]), *above, before])
+    example = gap.join([head + value + after, *below, " ".join(words[cut:])])
+    return example, (len(head), len(head) + len(value)) if is_secret else None
+
+
+def _lines(chance: random.Random) -> list[str]:
+    return [_fill(line, chance) for line in chance.choices(HARMLESS_LINES, k=chance.randint(1, 2))]
 
 
 def _fill(pattern: str, chance: random.Random) -> str:
     def draw(match: re.Match) -> str:
-        return "".join(chance.choices(_ALPHABETS[match[1]], k=chance.randint(int(match[2]), int(match[3] or match[2]))))
+        count = chance.randint(int(match[2]), int(match[3] or match[2]))
+        if match[1] in _COMPOUNDS:
+            return _fill("".join(chance.choices(_COMPOUNDS[match[1]], k=count)), chance)
+        return "".join(chance.choices(_ALPHABETS[match[1]], k=count))
 
     return _PLACEHOLDER.sub(draw, pattern)

@@ -35,10 +35,11 @@ _PATTERNS = {
 # A passage with a long run of letters and digits may hold a secret, so it cannot serve as harmless text.
 _DOUBTFUL = re.compile(r"(?=[0-9]*[A-Za-z])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{10}")
 _PASSAGE_CHARS = 60
-_EXAMPLES = 4000
+_FEWEST_EXAMPLES = 4000
 _KNOWN_WORD_COUNT = 20
 
 _FEATURE_BITS = 18
+_JUMBLED_SWITCHES = 3
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 9, 12, 13, 16, 20, 24, 32)
 # Which of these signs a file holds tells prose, settings and code apart.
 _SYNTAX_BITS = {"=": 1, ":": 2, '"': 4, "'": 4, "{": 8, "}": 8, ";": 8}
@@ -70,7 +71,8 @@ class SecretScanner:
         """Per row: the ``keep`` columns and its ``spans``, by start and then in the order of ``KINDS``.
 
         Each pattern gives its leftmost matches that do not overlap each other. The tagger's spans are
-        added as ``tagged``, unless one of those covers them. A null or empty text has no spans.
+        added as ``tagged``, unless one of those covers them. Where taggings tie, a token is rather
+        outside a secret than in one. A null or empty text has no spans, and a long one is scanned whole.
         """
         tagger, schema = self.tagger, "spans array<struct<kind: string, start: int, end: int>>"
         return annotate(docs, lambda texts: [_find_spans(tagger, texts)], schema, keep)
@@ -101,10 +103,14 @@ def fit_scanner(docs: DataFrame, max_passages: int = 3000, seed: int = 0) -> Sec
     """
     passages = project(docs.where("text IS NOT NULL"), passage=f"binary({passage('string(text)', _PASSAGE_CHARS)})")
     drawn = bounded_sample(passages, max_passages, "passage").collect()
-    sample = sorted(row.passage.decode(errors="replace") for row in drawn)
-    harmless = [text for text in sample if not pattern_spans(text) and not _DOUBTFUL.search(text)]
-    chance = random.Random(seed)
-    examples, secrets = zip(*(plant(text, chance) for text in islice(cycle([*harmless, ""]), _EXAMPLES)))
+    return SecretScanner(fit_tagger(sorted(row.passage.decode(errors="replace") for row in drawn), seed))
+
+
+def fit_tagger(passages: Sequence[str], seed: int = 0) -> Tagger:
+    """The tagger for small made-up files around ``passages``. All harmless ones are used, and few ones repeatedly."""
+    harmless = [*(text for text in passages if not pattern_spans(text) and not _DOUBTFUL.search(text)), ""]
+    chance, count = random.Random(seed), max(_FEWEST_EXAMPLES, len(harmless))
+    examples, secrets = zip(*(plant(text, chance) for text in islice(cycle(harmless), count)))
 
     texts = Texts(examples)
     words, counts = np.unique(_tokenize(texts)[2], return_counts=True)
@@ -115,7 +121,7 @@ def fit_scanner(docs: DataFrame, max_passages: int = 3000, seed: int = 0) -> Sec
         if secret:
             first, end = np.searchsorted(tokens.starts, origin + np.array(secret))
             tags[first], tags[first + 1 : end] = BEGIN, INSIDE
-    return SecretScanner(Tagger(fit_crf(features, tags, tokens.bounds, 1 << _FEATURE_BITS, seed), vocabulary))
+    return Tagger(fit_crf(features, tags, tokens.bounds, 1 << _FEATURE_BITS, seed), vocabulary)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -168,12 +174,20 @@ def _char_class(char: str) -> int:
     return (_HEX_LOWER if char <= "f" else _LOWER) if char.islower() else (_HEX_UPPER if char <= "F" else _UPPER)
 
 
-def _shapes(tokens: Tokens, classes: np.ndarray, changes: np.ndarray) -> np.ndarray:
-    """Per token, a code for its classes of characters, its length, and how often it switches case or to digits."""
+def _shapes(tokens: Tokens, classes: np.ndarray, changes: np.ndarray, wordlike: np.ndarray) -> np.ndarray:
+    """Per token, a code for its classes of characters, its length, and how much of it is switches and is words.
+
+    A random key switches case or to digits all the time, while an identifier has runs of small letters.
+    """
     lengths = tokens.ends - tokens.starts
     present = np.bitwise_or.reduceat(classes, tokens.starts).astype(np.int64)
     switching = np.minimum(3, 6 * tokens.totals(changes) // lengths)
-    return present << 6 | np.searchsorted(_LENGTH_STEPS, lengths, "right") << 2 | switching
+    length_step = np.searchsorted(_LENGTH_STEPS, lengths, "right")
+    return present << 7 | length_step << 3 | switching << 1 | _has_words(tokens, wordlike)
+
+
+def _has_words(tokens: Tokens, wordlike: np.ndarray) -> np.ndarray:
+    return 4 * tokens.totals(wordlike) >= tokens.ends - tokens.starts
 
 
 def _tokenize(texts: Texts) -> tuple[np.ndarray, Tokens, np.ndarray]:
@@ -189,6 +203,7 @@ def _features(texts: Texts, vocabulary: np.ndarray) -> tuple[Tokens, np.ndarray]
     word *= vocabulary.take(np.searchsorted(vocabulary, word), mode="clip") == word
     case = texts.map(lambda char: char.isalnum() * (1 + char.isupper() + 2 * char.isdigit()), np.uint8)
     changes = (case != np.roll(case, 1)) & (case * np.roll(case, 1) > 0)
+    wordlike = (case == 1) & np.roll(case == 1, 1) & np.roll(case == 1, 2)
     runs = texts.tokens(classes != _SPACE)
     number = np.arange(len(tokens.starts))
     first, end = tokens.bounds[tokens.text_no], tokens.bounds[tokens.text_no + 1]
@@ -198,17 +213,18 @@ def _features(texts: Texts, vocabulary: np.ndarray) -> tuple[Tokens, np.ndarray]
 
     is_sign = classes[tokens.starts] == _SIGN
     glued = (classes[tokens.starts - 1] != _SPACE).astype(np.int64)
-    shape = np.where(is_sign, word, _shapes(tokens, classes, changes)) * 2 + glued
-    run_shape = _shapes(runs, classes, changes)[np.cumsum(1 - glued) - 1]
+    shape = np.where(is_sign, word, _shapes(tokens, classes, changes, wordlike)) * 2 + glued
+    run_shape = _shapes(runs, classes, changes, wordlike)[np.cumsum(1 - glued) - 1]
     run_start = np.maximum.accumulate(number * (1 - glued))
     last_word = at(np.maximum.accumulate((number + 1) * ~is_sign), number - 1) - 1
     word_before_last = at(last_word + 1, last_word) - 1
     syntax = texts.map(lambda char: _SYNTAX_BITS.get(char, 0), np.uint8)
     file_kind = np.bitwise_or.reduceat(syntax, texts.bounds[:-1]).astype(np.int64)[tokens.text_no]
 
+    jumbled = (tokens.totals(changes) >= _JUMBLED_SWITCHES) & ~_has_words(tokens, wordlike)
     previous_shape, next_shape = at(shape, number - 1), at(shape, number + 1)
     templates = [
-        (glued, is_sign),
+        (glued, is_sign + 2 * jumbled),
         (shape, is_sign),
         (word, glued),
         (shape, previous_shape),
@@ -218,11 +234,11 @@ def _features(texts: Texts, vocabulary: np.ndarray) -> tuple[Tokens, np.ndarray]
         (run_shape, glued),
         (word[run_start], glued),
         (at(word, run_start - 1), glued),
-        (at(word, last_word), is_sign),
-        (at(word, word_before_last), is_sign),
+        (at(word, last_word), is_sign + 2 * jumbled),
+        (at(word, word_before_last), is_sign + 2 * jumbled),
         (at(word, last_word), at(word, number - 1) * 2 + is_sign),
         (at(word, number + 1), glued),
-        (file_kind, run_shape >> 6),
+        (file_kind, run_shape >> 7),
     ]
     features = np.empty((len(templates), len(number)), np.int64)
     for row, (main, detail), (one, other) in zip(features, templates, scramble(np.arange(64)).reshape(-1, 2) | 1):

@@ -1,6 +1,7 @@
 """The ready-made corpus queries on the sample tables."""
 
 import hashlib
+import re
 
 import pandas as pd
 import pytest
@@ -59,11 +60,22 @@ def test_licences_are_found_just_where_a_text_names_one(spark, small_dir, docume
     assert (scanned.licenses != "").equals(scanned.text.str.contains("license|rights reserved", case=False))
 
 
+def plain_secret_spans(text):
+    patterns = [
+        ("assign", r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("access", "(AKIA[A-Z0-9]+)", 20),
+        ("hex", "([0-9a-f]+)", 24),
+    ]
+    found = [(kind, own) for kind, rule, least in patterns for own in re.finditer(rule, text) if len(own[1]) >= least]
+    return [f"{kind}:{own.start(1)}:{own.end(1)}" for kind, own in sorted(found, key=lambda pair: pair[1].start(1))]
+
+
 def test_the_secret_digest_covers_the_spans_of_the_patterns(spark, small_dir, documents):
     scanned = queries.secret_spans(spark, small_dir).toPandas().merge(documents)
     assert scanned.n_hex.tolist() == scanned.text.str.count("[0-9a-f]{24,}").tolist()
     for row in scanned.itertuples():
         base = [span for span in row.spans.split(",") if span and not span.startswith("tagged")]
+        assert base == plain_secret_spans(row.text)
         assert len(base) == row.n_assign + row.n_access + row.n_hex
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
 

@@ -7,9 +7,11 @@ import string
 import numpy as np
 import pytest
 
+from griya.llm import secret_scan
 from griya.llm.crf import OUTSIDE, TAGS, Crf
 from griya.llm.secret_scan import fit_scanner, pattern_spans
 from tests.llm.corpora import corpus, prose
+from tests.llm.sample_files import FILES
 from tests.support import column
 
 HEX = "0123456789abcdef01234567"
@@ -65,10 +67,31 @@ def test_the_tagger_finds_what_the_patterns_miss(spark, scanner):
     assert np.mean([own == [("tagged", secret)] for own, secret in zip(found, secrets)]) >= 0.95
 
 
+def test_precision_and_recall_on_files_that_the_generator_did_not_make(spark, scanner):
+    spans = column(scanner.scan(corpus(spark, enumerate(text for text, _ in FILES))), "spans", "doc_id")
+    found = {text[span.start : span.end] for (text, _), own in zip(FILES, spans) for span in own}
+    secrets = {text[start:end] for text, own in FILES for start, end in own}
+    assert not any(pattern_spans(text) for text, _ in FILES)
+    assert len(found & secrets) >= 0.9 * max(len(found), len(secrets)), (found - secrets, secrets - found)
+
+
+def test_a_tie_leaves_tokens_outside():
+    indifferent = Crf(np.zeros((1, TAGS)), np.zeros((TAGS, TAGS)))
+    assert indifferent.decode(np.zeros((1, 4), int), np.array([0, 4])).tolist() == [OUTSIDE] * 4
+
+
+def test_every_passage_of_a_large_sample_is_learned_from(monkeypatch):
+    passages, used = [f"passage {number}" for number in range(4_500)], []
+    monkeypatch.setattr(secret_scan, "plant", lambda text, _: used.append(text) or (text, None))
+    secret_scan.fit_tagger(passages)
+    assert used == [*passages, ""]
+
+
 def test_harmless_and_odd_texts_have_no_spans(spark, scanner):
     dice = random.Random(22)
     texts = [None, "", " ", "🏠", "=" * 3_000, *(prose(dice, 200, lang) for lang in ("aa", "bb", "cc"))]
     texts.append("request 123e4567-e89b-12d3-a456-426614174000 from 10.0.0.1")
+    texts.append("x = getHttpResponse2Json(utf8Decoder64, base64EncodedValue)")
     texts.append("The password is required since 2026-01-05.")
     rows = [*enumerate(texts), (None, "kalo"), (None, "kalo")]
     scanned = scanner.scan(corpus(spark, rows), keep=["doc_id", "spans"])
