@@ -14,6 +14,7 @@ from griya.llm.token_alignment import align
 from griya.llm.tokenizing import read_tokenizer
 from griya.llm.toxicity import fit_toxicity
 from griya.operators.frames import derive, project
+from griya.sources.scratch import store
 from griya.sources.tables import read_as_stored
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
@@ -115,7 +116,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by ``URL_RULES``, or else by rules mined from the URLs that the policy labels."""
     pages, listed = read_as_stored(spark, data_dir, "pages"), url_filter.rule_list(spark, URL_RULES)
-    return url_filter.filter_urls(pages, listed, url_filter.mine_rules(url_filter.label_by_policy(pages, listed)))
+    labelled = store(url_filter.label_by_policy(pages, listed))
+    return url_filter.filter_urls(pages, listed, url_filter.narrow_blocking(url_filter.mine_rules(labelled), labelled))
 
 
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:

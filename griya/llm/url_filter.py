@@ -109,7 +109,24 @@ def mine_rules(
     )
     confident = store(rules.where(f"confidence >= {literal(float(min_confidence))}"))
     places = summarize(confident, [], places="max(size(premise))").first().places or 1
-    return store(_spelt_in_tokens(_without_redundant(confident), frequent, places))
+    return store(_spelt_in_tokens(_without_redundant(confident, places), frequent, places))
+
+
+def narrow_blocking(mined: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The ``mined`` rules, each blocking one extended by the tokens that all its blocked examples have besides.
+
+    A word that was only ever seen beside a telling one, as "free" in "free-bets", then blocks nothing by
+    itself. A rule still fits the same blocked examples, so its support stands and its confidence can only rise.
+    """
+    examples = _parse(project(labelled.where(f"verdict = '{BLOCK}'"), url="coalesce(string(url), '')").distinct())
+    blocking = derive(mined.where(f"verdict = '{BLOCK}'"), token="tokens[0]")
+    postings = join_uneven(project(examples, held="tokens", token="explode(tokens)"), blocking, ["token"])
+    beside = derive(postings.where("size(array_except(tokens, held)) = 0"), token="explode(held)")
+    counted = summarize(beside, [*mined.columns, "token"], n="count(*)")
+    always = derive(counted, place="rank() OVER (PARTITION BY tokens ORDER BY n DESC)").where("place = 1")
+    closed = summarize(always, mined.columns, closure="array_union(tokens, sort_array(collect_list(token)))")
+    narrowed = derive(closed, tokens="closure").drop("closure")
+    return store(mined.where(f"verdict <> '{BLOCK}'").unionByName(narrowed))
 
 
 def filter_urls(
@@ -207,11 +224,13 @@ def _count_fitting(candidates: DataFrame, urls: DataFrame) -> DataFrame:
     return summarize(fitting, candidates.columns, fitting="sum(n)", agreeing="sum(if(label = verdict, n, 0))")
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
+def _without_redundant(rules: DataFrame, longest: int) -> DataFrame:
     """The rules that are more confident than every rule which draws their verdict from a part of their premise."""
-    longer = rules.where("size(premise) > 1")
-    subsets = derive(longer, subset="explode(sequence(1, shiftleft(1, size(premise)) - 2))")
-    parts = derive(subsets, part="filter(premise, (item, i) -> getbit(subset, i) = 1)")
+    parts = derive(rules, part="premise")
+    for place in range(longest):
+        without = f"array_except(part, slice(premise, {place + 1}, 1))"
+        parts = derive(parts, part=f"explode(array_distinct(array(part, {without})))")
+    parts = parts.where("size(part) BETWEEN 1 AND size(premise) - 1")
     general = project(rules, "verdict", part="premise", part_confidence="confidence")
     redundant = parts.join(general, ["part", "verdict"]).where("part_confidence >= confidence")
     return rules.join(redundant.select("premise", "verdict"), ["premise", "verdict"], "left_anti")
