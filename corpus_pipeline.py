@@ -2,8 +2,8 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``. It works on all that the stage before it kept,
 and reads any other table from the data folder ``sf_dir``. All but the last return the columns that
-they were given. An empty input gives an empty output, and each operator's docstring says what
-becomes of nulls, ties and repeated rows.
+they were given. An empty input gives an empty output, texts of any length are judged whole, and
+further columns pass through whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +19,46 @@ from griya.sources.tables import read_as_stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those whose language is too close to call."""
-    return fit_languages(docs).drop_rejected(docs)
+    """Drop the documents without letters, and those whose language is too close to call or tied.
+
+    Each row is judged alone, whatever its id. If no row has a ``lang`` to learn from, no language can be
+    called at all, and only the documents without letters go; a null text is one of those.
+    """
+    model = fit_languages(docs)
+    return model.drop_rejected(docs) if model.dictionaries else docs.where(r"text RLIKE '\\p{L}'")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% Jaccard similarity of 5-word shingles, keep the one with the smallest id."""
+    """Of documents linked by 80% Jaccard similarity of 5-word shingles, keep the one with the smallest id.
+
+    Rows without an id go, and of rows that share one, that with the longest text stays. A null or blank
+    text is linked with nothing.
+    """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of an item of the table ``benchmark``."""
+    """Drop the documents that hold at least half of an item of the table ``benchmark``.
+
+    Rows that share an id go or stay together. A row without an id or without text stays.
+    """
     return drop_contaminated(docs, read_as_stored(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and correct ``n_chars`` where a text changes."""
+    """Replace credentials by a placeholder, and correct ``n_chars`` where a text changes.
+
+    Every row stays and is scanned alone, whatever its id. A null text stays null.
+    """
     return fit_scanner(docs).redact(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample to the sources' target weights: one row per copy taken, numbered by ``copy_no``."""
+    """Resample to the sources' target weights: one row per copy taken, numbered by ``copy_no``.
+
+    Null is a source like any other. Rows without an id or without words are not taken, and rows that
+    share an id add up their copies, all of the longest text.
+    """
     sizes = mixing.measure(docs)
     return mixing.emit_mix(docs, mixing.plan_mix(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHT_CYCLE)))
 
