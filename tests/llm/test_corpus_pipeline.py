@@ -49,6 +49,14 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path):
     assert max(row.copy_no for row in kept[5]) == 3
 
 
+def test_a_corpus_without_languages_passes_and_an_id_keeps_its_longest_text(spark, tmp_path):
+    dice = random.Random(26)
+    texts = {i: prose(dice, 40) for i in range(12)}
+    rows = [*texts.items(), (3, prose(dice, 9)), (20, None), (21, "12")]
+    write_tables(spark, tmp_path, [(*row, None, "x", 0) for row in rows], [])
+    assert sorted(row[:2] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(texts.items())
+
+
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
