@@ -24,8 +24,8 @@ from griya.sources.scratch import store
 # Up to this many linked pairs of ids, at 17 bytes each, are sent to every task.
 BROADCAST_PAIRS = 2_000_000
 
-# Much text at a time repeats its words often, while few ids at a time stay in the processor's cache.
-_TEXT_BYTES = 1 << 24
+# The text that a task encodes at a time, and the ids that it aligns; these stay in the processor's cache.
+_TEXT_BYTES = 1 << 20
 _ID_BYTES = 1 << 18
 
 _GROUP_SCHEMA = "n_a long, n_b long, n_groups long, n_links long, groups string"
@@ -115,11 +115,12 @@ def align(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> Alignment:
     """
     sides = _Side("a", a.lengths, a.id_type), _Side("b", b.lengths, b.id_type)
     width = len(b.lengths)
+    # A worker keeps a broadcast value from task to task, and so what its first task has put into this one.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = per_worker.value.setdefault("encoder", Encoder(a, b))
         for chunk in chunks_of(batches, size=_TEXT_BYTES):
-            encoder = encoder or Encoder(a, b)
             encoded = encoder.encode(chunk["text"].to_pylist())
             packed = (pa.array([ids.tobytes() for ids in own], pa.binary()) for own in encoded)
             yield pa.record_batch([chunk["doc_id"], *packed], ["doc_id", "a", "b"])

@@ -8,7 +8,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,7 @@ import tokenizers
 from griya.llm.texts import bounds_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+REMEMBERED_BYTES = 1 << 23
 
 Encode = Callable[[Sequence[str]], list[list[int]]]
 
@@ -106,31 +107,53 @@ def _load_sentence_pieces(content: bytes) -> Encode:
 
 
 class Encoder:
-    """Several loaded tokenizers that encode the same texts. Where all allow it, a distinct word is encoded once."""
+    """Several tokenizers that encode the same texts. They are loaded on first use.
 
-    def __init__(self, *members: Tokenizer) -> None:
-        self._loaded = [(member, member.load(member.content)) for member in members]
-        self._word_by_word = all(member.word_by_word for member in members)
+    Where all allow it, texts are encoded word by word, and the first ``remembered_bytes`` of distinct words,
+    which soon hold all the frequent ones, are never encoded again.
+    """
+
+    def __init__(self, *members: Tokenizer, remembered_bytes: int = REMEMBERED_BYTES) -> None:
+        self._members, self._remembered_bytes = members, remembered_bytes
+        self._known: pa.RecordBatch | None = None
+
+    @cached_property
+    def _loaded(self) -> list[Encode]:
+        return [member.load(member.content) for member in self._members]
 
     def encode(self, texts: Sequence[bytes | None]) -> list[list[np.ndarray]]:
         """Per tokenizer, the ids of a space and each text.
 
         No tokenizer has ids for a text that is null or empty, or that the tokens of any one do not spell exactly.
         """
-        words, first_words = _words([b" " + text if text else b"" for text in texts], self._word_by_word)
+        word_by_word = all(member.word_by_word for member in self._members)
+        words, first_words = _words([b" " + text if text else b"" for text in texts], word_by_word)
         numbered = words.dictionary_encode()
-        distinct, word_no = numbered.dictionary, numbered.indices.to_numpy()
-        strings = [word.decode(errors="replace") for word in distinct.to_pylist()]
-        misspelt, encoded = np.zeros(len(distinct), bool), []
-        for member, encode in self._loaded:
-            listed = (ids for some in batched(strings, _WORDS_AT_ONCE) for ids in encode(list(some)))
-            ids = pa.array(listed, pa.list_(pa.from_numpy_dtype(member.id_type)))
+        misspelt, *encoded = self._entries(numbered.dictionary).drop_columns("word").take(numbered.indices).columns
+        spoilt = np.diff(np.searchsorted(np.flatnonzero(misspelt), first_words)) > 0
+        by_text = (np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:-1]]) for ids in encoded)
+        return [[ids[:0] if is_spoilt else ids for ids, is_spoilt in zip(own, spoilt)] for own in by_text]
+
+    def _entries(self, words: pa.BinaryArray) -> pa.RecordBatch:
+        """For each of the distinct ``words``: the word, whether any tokenizer misspells it, and the ids of each."""
+        known = self._encoded(words[:0]) if self._known is None else self._known
+        recalled = known.filter(pc.is_in(known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, recalled["word"])))
+        learned = [self._encoded(new[at : at + _WORDS_AT_ONCE]) for at in range(0, len(new), _WORDS_AT_ONCE)]
+        if known["word"].nbytes < self._remembered_bytes:
+            self._known = pa.concat_batches([known, *learned])
+        entries = pa.concat_batches([recalled, *learned])
+        return entries.take(pc.index_in(words, entries["word"]))
+
+    def _encoded(self, words: pa.BinaryArray) -> pa.RecordBatch:
+        strings = [word.decode(errors="replace") for word in words.to_pylist()]
+        columns = {"word": words, "misspelt": np.zeros(len(words), bool)}
+        for number, (member, encode) in enumerate(zip(self._members, self._loaded)):
+            ids = pa.array(encode(strings), pa.list_(pa.from_numpy_dtype(member.id_type)))
             spelt = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, member.spellings.take(ids.values)), b"")
-            misspelt |= pc.not_equal(spelt, distinct).to_numpy(zero_copy_only=False)
-            in_order = ids.take(word_no)
-            encoded.append(np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[first_words[1:-1]]))
-        spoilt = np.diff(np.searchsorted(np.flatnonzero(misspelt[word_no]), first_words)) > 0
-        return [[ids[:0] if is_spoilt else ids for ids, is_spoilt in zip(own, spoilt)] for own in encoded]
+            columns["misspelt"] |= np.asarray(pc.not_equal(spelt, words))
+            columns[f"ids_{number}"] = ids
+        return pa.record_batch(columns)
 
 
 def _words(texts: Sequence[bytes], cut: bool) -> tuple[pa.BinaryArray, np.ndarray]:

@@ -79,7 +79,8 @@ def pair():
 
 @pytest.fixture(scope="module")
 def encoders(pair):
-    return Encoder(*pair), Encoder(*(replace(member, word_by_word=False) for member in pair))
+    whole_texts = [replace(member, word_by_word=False) for member in pair]
+    return Encoder(*pair), Encoder(*pair, remembered_bytes=200), Encoder(*whole_texts)
 
 
 @settings(max_examples=300, deadline=None, database=None)
