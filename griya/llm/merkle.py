@@ -10,20 +10,23 @@ levels, so that one join descends all of these, and requests travel as one row f
 digits agree, so that the root is asked once and not by every leaf. All of it is built-in functions.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from griya.functions.sql import array, let, literal, quoted, struct
-from griya.operators.frames import derive, join_uneven, project, stack, summarize
+from griya.operators.frames import derive, join_uneven, project, small_table, stack, summarize
 from griya.operators.ranking import even_block_rows, number_rows
 from griya.sources.scratch import store
+from griya.sources.store import TableStore
 
 # A pack has as many levels as it takes to span this many nodes.
 PACK_WIDTH = 64
 
+_TABLES = ("settings", "leaves", "shards", "shard_packs", "top", "top_packs")
 _PROOF = "array<struct<earlier: array<string>, later: array<string>>>"
 _RECORDS = "array<struct<digest: string, children: array<string>>>"
 
@@ -133,6 +136,22 @@ class Manifest:
         """The whole graph: every inner node's ``digest`` with its ``children``. Equal subtrees occur once."""
         return stack([self._upper.packs, self._lower.packs]).selectExpr("inline(records)").distinct()
 
+    def save(self, folder: str) -> None:
+        """Publish the manifest, all or nothing, so that it outlives the application."""
+        spark, lower, upper = self.leaves.sparkSession, self._lower, self._upper
+        shapes = [(trees.fan_out, trees.pack_levels, trees.tiers) for trees in (lower, upper)]
+        settings = [{"json": json.dumps([self.fields, self.id_column, self.root, *shapes])}]
+        tables = small_table(spark, settings, "json string"), self.leaves, self._shards
+        TableStore(spark, folder).publish(dict(zip(_TABLES, (*tables, lower.packs, upper.tops, upper.packs))))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Manifest":
+        """The manifest last saved to ``folder``. The table that it describes is not needed."""
+        settings, leaves, shards, shard_packs, top, top_packs = TableStore(spark, folder).read_together(*_TABLES)
+        fields, id_column, root, lower, upper = json.loads(settings.first().json)
+        trees = _Trees(shards, shard_packs, *lower), _Trees(top, top_packs, *upper)
+        return cls(tuple(fields), id_column, root, leaves, shards, *trees)
+
     def prove(self, requests: DataFrame) -> DataFrame:
         """Add ``leaf``, ``subroot``, ``root`` and ``proof`` to rows that name a ``shard`` and ``rank`` of ``leaves``.
 

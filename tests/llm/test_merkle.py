@@ -7,7 +7,7 @@ from itertools import batched
 
 import pytest
 
-from griya.llm.merkle import build_manifest, folded, siblings
+from griya.llm.merkle import Manifest, build_manifest, folded, siblings
 from griya.operators.frames import project
 from tests.llm.corpora import corpus, prose, sorted_rows
 from tests.support import plan_of
@@ -93,10 +93,11 @@ def test_records_are_addressed_by_their_content(manifest):
     assert below - set(records) == {row.leaf for row in manifest.leaves.collect()}
 
 
-def test_only_changed_and_foreign_rows_fail_to_verify(spark, manifest, rows):
+def test_only_changed_and_foreign_rows_fail_against_a_saved_manifest(spark, manifest, rows, tmp_path):
+    manifest.save(str(tmp_path))
     # Altered on purpose: a text, a null made empty, a moved row, and an id that was never there.
     altered = [(rows[0][0], "changed", "hot"), (1000, "", "z"), (*rows[1][:2], "z"), (7777, "new", "hot")]
-    checked = manifest.verify(corpus(spark, [*rows[2:], *altered], LANG)).collect()
+    checked = Manifest.load(spark, str(tmp_path)).verify(corpus(spark, [*rows[2:], *altered], LANG)).collect()
     assert len(checked) == len(rows) + 2
     assert {row.received_leaf for row in checked if not row.verified} == set(map(leaf_of, altered))
     assert all(row.verified == (row.leaf == row.received_leaf) for row in checked)
