@@ -15,7 +15,7 @@ from griya.sources.batches import BatchStore
 from griya.sources.workspace import Workspace, read_datasets
 from tests.support import column
 
-BODY = '﻿judul_listing,harga\r\n"Rumah, ""baru""\nasri",1.5E9\n\nRuko,nego\nToo,many,cells\n'.encode()
+BODY = '\ufeffjudul_listing,harga\r\n"Rumah, ""baru""\nasri",1.5E9\n\nRuko,nego\nToo,many,cells\n'.encode()
 LONG_BODY = b"harga\n" + b"".join(b"%d\n" % (number * 7919 % 10007) for number in range(40_000))
 
 
