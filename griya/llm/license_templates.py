@@ -17,15 +17,15 @@ class Template(NamedTuple):
     text: str
 
 
-class Preamble(NamedTuple):
-    """A notice that only opens another, if that follows ``within`` some words. None stands for any other licence."""
+class Fragment(NamedTuple):
+    """A notice that is only a part ``of`` another that stands ``within`` some words. None is any other licence."""
 
     license: str
-    opens: str | None
+    of: str | None
     within: int
 
 
-PREAMBLES = (Preamble(RIGHTS_RESERVED, None, 60), Preamble("BSD-2-Clause", "BSD-3-Clause", 100))
+FRAGMENTS = (Fragment(RIGHTS_RESERVED, None, 120), Fragment("BSD-2-Clause", "BSD-3-Clause", 100))
 
 # The licences' own names, and sentences from their standard notices.
 _WORDINGS = {

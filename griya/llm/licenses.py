@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from griya.functions.sql import any_of, array, literal
 from griya.llm.chunks import identified
-from griya.llm.license_templates import CATEGORIES, PREAMBLES, TEMPLATES, Preamble, Template
+from griya.llm.license_templates import CATEGORIES, FRAGMENTS, TEMPLATES, Fragment, Template
 from griya.operators.frames import derive, project, summarize
 from griya.sources.scratch import store
 
@@ -86,8 +86,8 @@ def scan_licenses(
     """Per row with an id: ``doc_id``, its sorted ``licenses``, their strictest ``category``, and the ``notices``.
 
     Licences are often worded alike, so a match of ``find_notices`` gives way to an overlapping one with
-    a higher containment, or else more matched shingles; equal ones both stay. One of the ``PREAMBLES``
-    gives way to the grant that follows it, as "All rights reserved" does in a copyright line. A document
+    a higher containment, or else more matched shingles; equal ones both stay. One of the ``FRAGMENTS``
+    gives way to the grant beside it, as "All rights reserved" does in a copyright line. A document
     without a notice has empty lists and a null category.
     """
     found = find_notices(docs, templates, min_containment, collision_chance)
@@ -95,7 +95,7 @@ def scan_licenses(
     rivalled = derive(per_word.repartition("doc_id"), best="max(merit) OVER (PARTITION BY doc_id, word)")
     standing = summarize(rivalled, found.columns, stands="bool_and(merit = best)").where("stands")
     per_doc = summarize(
-        derive(standing, is_preamble=any_of(map(_is_preamble, PREAMBLES))).where("is_preamble IS NOT TRUE"),
+        derive(standing, is_fragment=any_of(map(_is_fragment, FRAGMENTS))).where("is_fragment IS NOT TRUE"),
         ["doc_id"],
         licenses="sort_array(collect_set(license))",
         category=f"max(struct(array_position({array(map(literal, CATEGORIES))}, category), category)).category",
@@ -110,11 +110,12 @@ def scan_licenses(
     )
 
 
-def _is_preamble(preamble: Preamble) -> str:
-    own = literal(preamble.license)
-    is_opened = f"license = {literal(preamble.opens)}" if preamble.opens else f"license <> {own}"
-    next_start = f"min(if({is_opened}, start, NULL)) OVER (PARTITION BY doc_id ORDER BY start DESC)"
-    return f"license = {own} AND {next_start} - end <= {preamble.within}"
+def _is_fragment(fragment: Fragment) -> str:
+    own = literal(fragment.license)
+    is_whole = f"license = {literal(fragment.of)}" if fragment.of else f"license <> {own}"
+    next_start = f"min(if({is_whole}, start, NULL)) OVER (PARTITION BY doc_id ORDER BY start DESC)"
+    last_end = f"max(if({is_whole}, end, NULL)) OVER (PARTITION BY doc_id ORDER BY start)"
+    return f"license = {own} AND least({next_start} - end, start - {last_end}) <= {fragment.within}"
 
 
 def _with_shingles(rows: DataFrame) -> DataFrame:
