@@ -198,10 +198,13 @@ def _split_by_rarest_shingles(members: DataFrame, min_percent: int, page_volume:
     if cells.isEmpty():
         return members
     placed = join_uneven(members, cells, ["cell"], "left")
-    crowded, key = placed.where("hub IS NOT NULL"), ["cell", "shingle"]
-    held = store(project(crowded, "cell", "class_id", shingle="explode(shingles)"))
-    boilerplate = summarize(held, key, holders="count(*)").where(f"holders > {_RARE_HOLDERS}")
-    rare = summarize(join_uneven(held, boilerplate, key, "left_anti"), key, holders="collect_list(class_id)")
+    crowded = placed.where("hub IS NOT NULL")
+    held = project(crowded, "cell", "class_id", shingle="explode(shingles)")
+    # One holder too many proves a shingle to be boilerplate, so tasks send on no more than that.
+    numbered = derive(held, turn="row_number() OVER (PARTITION BY cell, shingle ORDER BY class_id)")
+    telling = numbered.where(f"turn <= {_RARE_HOLDERS + 1}")
+    listed = summarize(telling, ["cell", "shingle"], holders="collect_list(class_id)")
+    rare = listed.where(f"size(holders) <= {_RARE_HOLDERS}")
     entry = "struct(size(holders), if(size(holders) > 1, shingle, 0), array_min(holders) AS holder)"
     postings = project(rare, entry=entry, class_id="explode(holders)")
     rarest = summarize(postings, ["class_id"], holders="sort_array(collect_list(entry)).holder")
