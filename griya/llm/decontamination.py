@@ -29,8 +29,9 @@ _FILTER_SHIFTS = (40, 46, 52)
 _FIRST_IDEOGRAPH = "⺀"
 # Stands for the tokens that an excerpt leaves out.
 _GAP = 0
+_EXCERPT = ["doc_id", "variant"]
 _LEAK_SCHEMA = (
-    "doc_id bigint, item_id bigint, coverage double, "
+    "doc_id bigint, item bigint, item_id bigint, coverage double, "
     "tiles array<struct<start: int, end: int, item_token: int, n_tokens: int>>"
 )
 
@@ -43,18 +44,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_co
     tokens under tiles. A tile gives its characters in the document and its first token in the item.
 
     Null texts, and items shorter than ``min_match``, match nothing. Repeated rows of either table count
-    once. An item without an id is reported with a null one; a document without one is left out.
+    once. An item without an id is reported with a null one; a document without one is left out. Different
+    texts under one id are tiled each alone, and for each item the one that covers most of it is reported.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
     items = store(_tokenize_items(benchmark, min_match))
     item_seeds = items.selectExpr("item", "size(item_tokens) AS size", "posexplode(seeds) AS (place, seed)")
-    excerpts = store(_excerpts(identified(docs), _seed_filter(item_seeds), min_match).dropDuplicates(["doc_id"]))
-    doc_seeds = project(excerpts, "doc_id", seed="explode(array_distinct(seeds))")
+    excerpts = _excerpts(identified(docs), _seed_filter(item_seeds), min_match)
+    excerpts = store(derive(excerpts, variant="xxhash64(tokens, starts, ends)").dropDuplicates(_EXCERPT))
+    doc_seeds = project(excerpts, *_EXCERPT, seed="explode(array_distinct(seeds))")
     probes = _telling_seeds(item_seeds, doc_seeds, min_match, min_coverage)
-    candidates = join_uneven(doc_seeds, probes, ["seed"]).select("doc_id", "item").distinct()
-    pairs = join_uneven(join_uneven(candidates, items.drop("seeds"), ["item"]), excerpts.drop("seeds"), ["doc_id"])
-    return _tile(pairs, min_match, min_coverage)
+    candidates = join_uneven(doc_seeds, probes, ["seed"]).select(*_EXCERPT, "item").distinct()
+    pairs = join_uneven(join_uneven(candidates, items.drop("seeds"), ["item"]), excerpts.drop("seeds"), _EXCERPT)
+    leaks = _tile(pairs, min_match, min_coverage)
+    widest = summarize(leaks, ["doc_id", "item", "item_id"], leak="max(struct(coverage, tiles))")
+    return widest.select("doc_id", "item_id", "leak.*")
 
 
 def flag_contaminated(
@@ -163,7 +168,8 @@ def _tile(pairs: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
             coverage = sum(tile.length for tile in tiles) / len(pair["item_tokens"])
             if coverage >= min_coverage:
                 placed = sorted((pair["starts"][t], pair["ends"][t + size - 1], p, size) for p, t, size in tiles)
-                yield {"doc_id": pair["doc_id"], "item_id": pair["item_id"], "coverage": coverage, "tiles": placed}
+                ids = {name: pair[name] for name in ("doc_id", "item", "item_id")}
+                yield {**ids, "coverage": coverage, "tiles": placed}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

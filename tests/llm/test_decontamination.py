@@ -79,6 +79,15 @@ def test_planted_leaks_are_flagged_and_odd_rows_are_not(spark):
     assert [re.sub(r"\W+", " ", reordered[tile.start : tile.end].lower()) for tile in flagged[0].tiles] == [d, b, a, c]
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["forwards", "backwards"])
+def test_every_text_under_one_id_is_tiled_alone(spark, step):
+    dice = random.Random(6)
+    a, b, c, other = (prose(dice, 8) for _ in range(4))
+    rows = [(1, f"{a} {b}"), (1, f"{c} {a} {b}"), (1, other), (2, a), (2, b), (2, c)]
+    leaks = find_leaks(corpus(spark, rows[::step]), benchmark_of(spark, [(7, f"{a} {b} {c}"), (8, other)]))
+    assert sorted_rows(leaks.drop("tiles")) == [(1, 7, 1.0), (1, 8, 1.0)]
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c d")]), ([(1, "a b c d")], [])], ids=["docs", "benchmark"])
 def test_nothing_leaks_if_a_table_is_empty(spark, rows, items):
     flagged = flag_contaminated(corpus(spark, rows), benchmark_of(spark, items)).collect()
