@@ -88,9 +88,13 @@ def _contenders_by_cell(city: City) -> str:
     return constant([np.flatnonzero(cell).tolist() for cell in km <= reach], "array<array<int>>")
 
 
-def _grid_step(coordinate: str, bounds: tuple[float, float]) -> str:
-    low, high = bounds
-    return f"least(int(({coordinate} - {literal(low)}) / {literal((high - low) / _GRID_SIZE)}), {_GRID_SIZE - 1})"
+def grid_cell(lat: str, lon: str, city: City, size: int) -> str:
+    """The number of a valid pin's cell, in a grid of ``size`` rows and columns over the city's box."""
+    row, column = (
+        f"least(bigint(({coordinate} - {literal(low)}) / {literal((high - low) / size)}), {size - 1})"
+        for coordinate, (low, high) in ((lat, city.lat_range), (lon, city.lon_range))
+    )
+    return f"{row} * {size} + {column}"
 
 
 def nearest_centroid(lat: str, lon: str, city: City) -> str:
@@ -99,7 +103,7 @@ def nearest_centroid(lat: str, lon: str, city: City) -> str:
     Ties after rounding go to gazetteer order, and an invalid pin gives null. Only the few
     contenders of the pin's grid cell are measured, not the whole gazetteer.
     """
-    cell = f"{_grid_step(lat, city.lat_range)} * {_GRID_SIZE} + {_grid_step(lon, city.lon_range)}"
+    cell = f"int({grid_cell(lat, lon, city, _GRID_SIZE)})"
     measured = struct(km=distance_km(lat, lon, *district_centroid("contender", city)), district="contender")
     nearest = f"array_min(transform(get({_contenders_by_cell(city)}, {cell}), contender -> {measured}))"
     return f"if({is_valid_pin(lat, lon, city)}, {nearest}, NULL)"

@@ -50,23 +50,31 @@ def with_location(listings: DataFrame, city: City) -> DataFrame:
     The district trusts the address before the pin, because pins often mark only an estate. The
     distance trusts the pin before the district's centroid. There is no default for either.
     """
-    has_pin = geo.is_valid_pin(*COORDINATES, city)
     nearest = f"if(_labelled IS NULL, {geo.nearest_centroid(*COORDINATES, city)}.district, NULL)"
-    centroid_lat, centroid_lon = geo.district_centroid("_labelled", city)
-    located = derive(
-        _with_label_index(listings, city),
-        _nearest=nearest,
-        _lat=f"if({has_pin}, latitude, {centroid_lat})",
-        _lon=f"if({has_pin}, longitude, {centroid_lon})",
-    )
-    origins = {FROM_ADDRESS: "_labelled IS NOT NULL", FROM_PIN: "_nearest IS NOT NULL"}
-    return derive(
+    located = derive(_with_label_index(listings, city), _nearest=nearest)
+    return with_resolved_location(
         located,
-        kecamatan=f"coalesce({geo.district_name('coalesce(_labelled, _nearest)', city)}, {literal(UNKNOWN)})",
+        city,
+        labelled=geo.district_name("_labelled", city),
+        centroid=geo.district_centroid("_labelled", city),
+        nearest=geo.district_name("_nearest", city),
+    ).drop("_labelled", "_nearest")
+
+
+def with_resolved_location(
+    listings: DataFrame, city: City, *, labelled: str, centroid: tuple[str, str], nearest: str
+) -> DataFrame:
+    """The columns of ``with_location``, given expressions for the named district, its centroid and the nearest one."""
+    has_pin, has_label = geo.is_valid_pin(*COORDINATES, city), f"{labelled} IS NOT NULL"
+    lat, lon = (f"if({has_pin}, {pinned}, {central})" for pinned, central in zip(COORDINATES, centroid))
+    origins = {FROM_ADDRESS: has_label, FROM_PIN: f"{nearest} IS NOT NULL"}
+    return derive(
+        derive(listings, _lat=lat, _lon=lon),
+        kecamatan=f"coalesce({labelled}, {nearest}, {literal(UNKNOWN)})",
         asal_kecamatan=first_label(origins, otherwise=FROM_NOWHERE),
         jarak_ke_pusat_kota=geo.distance_km("_lat", "_lon", *map(literal, city.center)),
-        measured_from=first_label({"pin": has_pin, "centroid": "_labelled IS NOT NULL"}, otherwise="none"),
-    ).drop("_labelled", "_nearest", "_lat", "_lon")
+        measured_from=first_label({"pin": has_pin, "centroid": has_label}, otherwise="none"),
+    ).drop("_lat", "_lon")
 
 
 def with_size_ratios(listings: DataFrame) -> DataFrame:

@@ -1,26 +1,32 @@
-"""Finding the district that an address names, in a gazetteer of any size.
+"""Locating listings in a gazetteer of any size.
 
 A city's few districts travel inside the query plan (``griya.functions.geo``). Those of a whole country
 do not fit there. Here each distinct address lists the few phrases that could be a name, and these are
-joined to the table of spellings, so the cost does not depend on the number of districts.
+joined to the table of spellings, so the cost does not depend on the number of districts. Map pins
+are placed by ``griya.operators.centroids``.
 """
 
 from pyspark.sql import DataFrame
 
-from griya.functions.geo import DISTRICT_PREFIX
+from griya.functions.geo import DISTRICT_PREFIX, distance_km, is_valid_pin
 from griya.functions.sql import constant, struct
 from griya.functions.text import WORD_CHARACTER, WORD_START, lowered, regex, strip
+from griya.market import City
+from griya.operators.centroids import join_nearest_district
+from griya.operators.features import with_resolved_location
 from griya.operators.frames import derive, join_uneven, summarize
+from griya.schema import COORDINATES
 
 # A name in the running text counts only after every comma-separated part.
 _AFTER_ALL_PARTS = 2**31 - 1
+_LABELLED_CENTROID = ("_labelled.lat", "_labelled.lon")
 
 
 def spellings(districts: DataFrame) -> DataFrame:
     """Each lower-cased ``spelling`` with its first ``entry``: names come before second spellings, each by ``ord``."""
-    written = districts.selectExpr("ord", "district", "posexplode(array(district, alt_spelling)) AS (kind, written)")
+    written = districts.selectExpr("*", "posexplode(array(district, alt_spelling)) AS (kind, written)")
     named = derive(written.where("written <> ''"), spelling="lower(written)")
-    return summarize(named, ["spelling"], entry="min(struct(kind, ord, district))")
+    return summarize(named, ["spelling"], entry="min(struct(kind, ord, district, lat, lon))")
 
 
 def join_labelled_district(listings: DataFrame, districts: DataFrame) -> DataFrame:
@@ -29,12 +35,35 @@ def join_labelled_district(listings: DataFrame, districts: DataFrame) -> DataFra
     The leftmost comma-separated part that is a spelling wins. Failing that, a spelling counts anywhere
     behind the district prefix, in gazetteer order. ``listings`` is read twice, once for the address only.
     """
+    return derive(_with_entry(listings.drop("kecamatan"), districts), kecamatan="_labelled.district").drop("_labelled")
+
+
+def join_pin_offset(listings: DataFrame, districts: DataFrame, city: City) -> DataFrame:
+    """What ``features.with_pin_offset`` adds, with the table ``districts`` as the gazetteer of ``city``."""
+    offset = f"if({is_valid_pin(*COORDINATES, city)}, {distance_km(*COORDINATES, *_LABELLED_CENTROID)}, NULL)"
+    return derive(_with_entry(listings, districts), kecamatan="_labelled.district", offset_km=offset).drop("_labelled")
+
+
+def join_location(listings: DataFrame, districts: DataFrame, city: City) -> DataFrame:
+    """What ``features.with_location`` adds, with the table ``districts`` as the gazetteer of ``city``."""
+    located = join_nearest_district(listings, districts, city).withColumnRenamed("kecamatan", "_nearest")
+    return with_resolved_location(
+        _with_entry(located, districts),
+        city,
+        labelled="_labelled.district",
+        centroid=_LABELLED_CENTROID,
+        nearest="_nearest",
+    ).drop("_labelled", "_nearest", "centroid_km")
+
+
+def _with_entry(listings: DataFrame, districts: DataFrame) -> DataFrame:
+    """Add ``_labelled``, the gazetteer entry that the address names."""
     known = spellings(districts)
     (lengths,) = known.selectExpr("sort_array(collect_set(length(spelling)))").first()
-    addressed = derive(listings.drop("kecamatan"), _address=lowered("alamat_teks"))
+    addressed = derive(listings, _address=lowered("alamat_teks"))
     phrases = addressed.select("_address").distinct().selectExpr("*", f"inline({_phrases('_address', lengths)})")
     matches = join_uneven(phrases, known, ["spelling"])
-    named = summarize(matches, ["_address"], kecamatan="min(struct(place, entry)).entry.district")
+    named = summarize(matches, ["_address"], _labelled="min(struct(place, entry)).entry")
     return join_uneven(addressed, named, ["_address"], "left").drop("_address")
 
 

@@ -109,3 +109,6 @@ DISTANCE_TO_CENTER = f"{LOCATED_ARCHIVE} SELECT row_id, jarak_ke_pusat_kota, mea
 HAVERSINE_DISTANCE = f"{LOCATED_ARCHIVE} SELECT row_id, labelled AS kecamatan, offset_km FROM located"
 
 JOIN_DISTRICT_SPELLINGS = MATCH_DISTRICT_LABEL
+
+JOIN_DISTRICT_LOCATIONS = f"""{LOCATED_ARCHIVE}
+SELECT row_id, kecamatan, asal_kecamatan, jarak_ke_pusat_kota, measured_from FROM located"""
