@@ -34,6 +34,7 @@ _OUTPUTS = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
 _GROUP_ITEMS = 3
 # FP-growth finds the premises of up to this many items; longer ones are grown from them.
 _SEED_ITEMS = 3
+_FEWEST_URLS = 2
 
 
 def rule_list(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -88,28 +89,36 @@ def mine_rules(
     longest = math.inf if max_rule_tokens is None else max_rule_tokens
     if not 0 < min_support <= 1 or longest < 1:
         raise ValueError("min_support must lie in (0, 1], and max_rule_tokens be positive.")
-    known = labelled.where(f"array_contains({_VERDICTS}, verdict)")
-    examples = project(known, "verdict", url="coalesce(string(url), '')")
-    examples = store(_parse(examples.distinct()).select("url", "verdict", "tokens"))
+    examples = _examples(labelled)
     total = examples.count()
-    least = max(2.0, min_support * total)
-    if total < least:
+    if total < _FEWEST_URLS:
         return project(examples.limit(0), "tokens", "verdict", support="0D", confidence="0D")
+    return _mine(examples, "true", max(_FEWEST_URLS, min_support * total), total, min_confidence, longest)
 
-    tokens = project(examples, "url", "verdict", token="explode(tokens)")
-    counted = summarize(tokens, ["token"], n="count(*)", holders="bit_xor(xxhash64(url, verdict))")
-    frequent = store(derive(counted.where(f"n >= {least}"), item="format_string('%019d/%x', n, holders)"))
-    held = join_uneven(tokens, frequent, ["token"])
-    urls = store(summarize(held, ["url", "verdict"], items="sort_array(collect_set(item))").drop("url"))
-    rules = project(
-        _counted_premises(urls, least, longest),
-        *("premise", "verdict"),
-        support=f"agreeing / {total}",
-        confidence="agreeing / fitting",
-    )
-    confident = store(rules.where(f"confidence >= {literal(float(min_confidence))}"))
-    places = summarize(confident, [], places="max(size(premise))").first().places or 1
-    return store(_spelt_in_tokens(_without_redundant(confident, places), frequent, places))
+
+def cover_rare_categories(
+    mined: DataFrame, labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9
+) -> DataFrame:
+    """The ``mined`` rules, and blocking ones for categories that are too rare among all URLs to have any.
+
+    This is sequential covering. The blocked URLs that no blocking rule fits are mined again, with
+    ``min_support`` as a share of just these, until a pass finds no rule. Every allowed URL still counts
+    against a rule, and a rule still needs two URLs. The figures of an added rule leave out the blocked
+    URLs that earlier rules fit, so they are lower bounds. ``labelled`` is read as by ``mine_rules``.
+    """
+    examples = _examples(labelled)
+    total = examples.count()
+    allowed, missed = (examples.where(f"verdict = '{verdict}'") for verdict in (ALLOW, BLOCK))
+    newest = mined
+    while True:
+        missed = store(missed.join(_blocked_by(newest, missed).select("url"), "url", "left_anti"))
+        if (n_missed := missed.count()) < _FEWEST_URLS:
+            return mined
+        least = max(_FEWEST_URLS, min_support * n_missed)
+        newest = _mine(allowed.unionByName(missed), f"verdict = '{BLOCK}'", least, total, min_confidence, math.inf)
+        if newest.isEmpty():
+            return mined
+        mined = mined.unionByName(newest)
 
 
 def narrow_blocking(mined: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -119,9 +128,7 @@ def narrow_blocking(mined: DataFrame, labelled: DataFrame) -> DataFrame:
     itself. A rule still fits the same blocked examples, so its support stands and its confidence can only rise.
     """
     examples = _parse(project(labelled.where(f"verdict = '{BLOCK}'"), url="coalesce(string(url), '')").distinct())
-    blocking = derive(mined.where(f"verdict = '{BLOCK}'"), token="tokens[0]")
-    postings = join_uneven(project(examples, held="tokens", token="explode(tokens)"), blocking, ["token"])
-    beside = derive(postings.where("size(array_except(tokens, held)) = 0"), token="explode(held)")
+    beside = derive(_blocked_by(mined, examples), token="explode(held)")
     counted = summarize(beside, [*mined.columns, "token"], n="count(*)")
     always = derive(counted, place="rank() OVER (PARTITION BY tokens ORDER BY n DESC)").where("place = 1")
     closed = summarize(always, mined.columns, closure="array_union(tokens, sort_array(collect_list(token)))")
@@ -154,14 +161,53 @@ def filter_urls(
     return join_uneven(rows, judged.select("url", *_OUTPUTS), ["url"]).select("row.*", *_OUTPUTS)
 
 
-def _counted_premises(urls: DataFrame, least: float, longest: float) -> DataFrame:
+def _examples(labelled: DataFrame) -> DataFrame:
+    """Each distinct ``url`` and known ``verdict``, with its ``tokens``."""
+    known = labelled.where(f"array_contains({_VERDICTS}, verdict)")
+    examples = project(known, "verdict", url="coalesce(string(url), '')")
+    return store(_parse(examples.distinct()).select("url", "verdict", "tokens"))
+
+
+def _blocked_by(rules: DataFrame, urls: DataFrame) -> DataFrame:
+    """Each blocking rule beside every ``url`` that it fits, whose own tokens are ``held``."""
+    blocking = derive(rules.where(f"verdict = '{BLOCK}'"), token="tokens[0]")
+    postings = join_uneven(project(urls, "url", held="tokens", token="explode(tokens)"), blocking, ["token"])
+    return postings.where("size(array_except(tokens, held)) = 0")
+
+
+def _mine(
+    examples: DataFrame, sought: str, least: float, total: int, min_confidence: float, longest: float
+) -> DataFrame:
+    """The pruned rules with ``least`` agreeing examples, for the verdicts that meet the condition ``sought``."""
+    tokens = project(examples, "url", "verdict", token="explode(tokens)")
+    counted = summarize(
+        tokens, ["token"], n="count(*)", n_sought=f"count_if({sought})", holders="bit_xor(xxhash64(url, verdict))"
+    )
+    frequent = store(derive(counted.where(f"n_sought >= {least}"), item="format_string('%019d/%x', n, holders)"))
+    held = join_uneven(tokens, frequent, ["token"])
+    urls = store(summarize(held, ["url", "verdict"], items="sort_array(collect_set(item))").drop("url"))
+    rules = project(
+        _counted_premises(urls, sought, least, longest),
+        *("premise", "verdict"),
+        support=f"agreeing / {total}",
+        confidence="agreeing / fitting",
+    )
+    confident = store(rules.where(f"confidence >= {literal(float(min_confidence))}"))
+    places = summarize(confident, [], places="max(size(premise))").first().places
+    if places is None:
+        return confident.withColumnRenamed("premise", "tokens")
+    return store(_spelt_in_tokens(_without_redundant(confident, places), frequent, places))
+
+
+def _counted_premises(urls: DataFrame, sought: str, least: float, longest: float) -> DataFrame:
     """At least every frequent premise of up to ``longest`` items that no part makes redundant, with its counts.
 
     A premise is extended only if it has counter-examples, and fewer than each of its parts. Otherwise one
     item of any extension rules out no counter-example, and the rule without it is just as confident.
     """
     size = min(longest, _SEED_ITEMS)
-    found = store(_count_fitting(_frequent_premises(urls, least, size), urls).where(f"agreeing >= {least}"))
+    seeds = _frequent_premises(urls.where(sought), least, size)
+    found = store(_count_fitting(seeds, urls).where(f"agreeing >= {least}"))
     newest = _with_parts(found.where(f"size(premise) = {size}"), found).where("fitting - agreeing < fewest_against")
     while size < longest and not (candidates := store(_extended(newest.where("fitting > agreeing"), size))).isEmpty():
         counted = _count_fitting(candidates, urls)
