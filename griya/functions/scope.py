@@ -26,11 +26,24 @@ NONRESIDENTIAL_PATTERNS = (
 _PROPERTY_KINDS = ("kos", "homestay", "gudang", "penginapan", "hotel", "apartemen", "ruko", "gedung")
 
 
-def is_out_of_area(title: str, address: str, city: City) -> str:
-    """True if the address names a neighbouring town, or the title does and the address is not local."""
-    towns = [town.lower() for town in city.neighbours]
-    local = whole(rf"(?:{alternatives(city.spellings)})\s*,\s*(?:kota\s+)?{re.escape(city.name.lower())}")
-    return f"({has_word(address, towns)} OR ({has_word(title, towns)} AND {address} NOT RLIKE {regex(local)}))"
+def city_suffix(city: City) -> str:
+    """The pattern of what follows the district in a local address, as in "rungkut, kota surabaya"."""
+    return rf"\s*,\s*(?:kota\s+)?{re.escape(city.name.lower())}"
+
+
+def is_local(address: str, city: City) -> str:
+    """True if the address has one of ``city.districts`` directly before the city's name."""
+    return f"{address} RLIKE {regex(whole(f'(?:{alternatives(city.spellings)}){city_suffix(city)}'))}"
+
+
+def names_neighbour(text: str, city: City) -> str:
+    """True if the text names a neighbouring town."""
+    return has_word(text, (town.lower() for town in city.neighbours))
+
+
+def is_out_of_area(title: str, address: str, local: str, city: City) -> str:
+    """True if the address names a neighbouring town, or the title does and the address is not ``local``."""
+    return f"({names_neighbour(address, city)} OR ({names_neighbour(title, city)} AND NOT ({local})))"
 
 
 def is_auction(title: str) -> str:

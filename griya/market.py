@@ -1,8 +1,10 @@
 """What the jobs need to know about a city and about the portal that advertises its houses."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 
 class District(NamedTuple):
     """A gazetteer entry: a district's name, its centroid and perhaps a second spelling."""
@@ -17,7 +19,8 @@ class District(NamedTuple):
 class City:
     """A city's centre, the box in which map pins are believed, its neighbours and its districts.
 
-    The order of ``districts`` breaks ties between equally good matches.
+    The order of ``districts`` breaks ties between equally good matches. Where they are too many to travel
+    inside a query plan, ``districts`` is empty and the table ``gazetteer`` is joined instead, with equal results.
     """
 
     name: str
@@ -26,6 +29,7 @@ class City:
     lon_range: tuple[float, float]
     neighbours: tuple[str, ...]
     districts: tuple[District, ...]
+    gazetteer: DataFrame | None = field(default=None, repr=False)
 
     @property
     def spellings(self) -> dict[str, int]:

@@ -28,9 +28,9 @@ def screen(listings: DataFrame, city: City) -> DataFrame:
     """
     rules = {**scope.text_rules(city), "minimum_bounds": f"({outliers.MEETS_MINIMUMS}) IS NOT TRUE"}
     nulls = " + ".join(f"if({name} IS NULL, {1 << i}, 0)" for i, name in enumerate(CHECKED_COLUMNS))
-    normalised = scope.with_lowered_text(normalize(listings, city))
+    normalised = scope.with_rule_inputs(normalize(listings, city), city)
     tagged = derive(normalised, dropped_at=first_label(rules), blanked=f"given & ({nulls})")
-    return with_features(tagged.drop(*scope.LOWERED), city)
+    return with_features(tagged.drop(*scope.RULE_INPUTS), city)
 
 
 def clean(listings: DataFrame, city: City, columns: Sequence[str] = DATASET_COLUMNS) -> DataFrame:

@@ -1,20 +1,15 @@
-"""Location, size and condition features. None of them looks at the price, and none shuffles."""
+"""Location, size and condition features. None looks at the price, and only a gazetteer table causes shuffles."""
 
 from pyspark.sql import DataFrame
 
 from griya.functions import geo
 from griya.functions.condition import condition
 from griya.functions.numbers import ratio
-from griya.functions.sql import first_label, literal
 from griya.functions.text import lowered
 from griya.market import City
+from griya.operators import centroids, gazetteer
 from griya.operators.frames import derive
-from griya.schema import CONDITION, COORDINATES, UNKNOWN
-
-# Where a listing's district came from: its address, the centroid nearest to its pin, or nowhere.
-FROM_ADDRESS = "label_alamat"
-FROM_PIN = "perkiraan_centroid_GPS"
-FROM_NOWHERE = "tidak_diketahui"
+from griya.schema import CONDITION, COORDINATES
 
 
 def _with_label_index(listings: DataFrame, city: City) -> DataFrame:
@@ -24,11 +19,15 @@ def _with_label_index(listings: DataFrame, city: City) -> DataFrame:
 
 def with_labelled_district(listings: DataFrame, city: City) -> DataFrame:
     """Add ``kecamatan``, the district that the address names outright; null if it names none."""
+    if city.gazetteer is not None:
+        return gazetteer.join_labelled_district(listings, city.gazetteer)
     return derive(_with_label_index(listings, city), kecamatan=geo.district_name("_labelled", city)).drop("_labelled")
 
 
 def with_nearest_district(listings: DataFrame, city: City) -> DataFrame:
     """Add the ``kecamatan`` whose centroid is nearest to a valid pin, and ``centroid_km`` to it."""
+    if city.gazetteer is not None:
+        return centroids.join_nearest_district(listings, city.gazetteer, city)
     located = derive(listings, _nearest=geo.nearest_centroid(*COORDINATES, city))
     named = derive(located, kecamatan=geo.district_name("_nearest.district", city), centroid_km="_nearest.km")
     return named.drop("_nearest")
@@ -36,6 +35,8 @@ def with_nearest_district(listings: DataFrame, city: City) -> DataFrame:
 
 def with_pin_offset(listings: DataFrame, city: City) -> DataFrame:
     """Add the ``kecamatan`` named by the address and ``offset_km``, from its centroid to a valid pin."""
+    if city.gazetteer is not None:
+        return gazetteer.join_pin_offset(listings, city.gazetteer, city)
     offset = geo.distance_km(*COORDINATES, *geo.district_centroid("_labelled", city))
     return derive(
         _with_label_index(listings, city),
@@ -50,9 +51,11 @@ def with_location(listings: DataFrame, city: City) -> DataFrame:
     The district trusts the address before the pin, because pins often mark only an estate. The
     distance trusts the pin before the district's centroid. There is no default for either.
     """
+    if city.gazetteer is not None:
+        return gazetteer.join_location(listings, city.gazetteer, city)
     nearest = f"if(_labelled IS NULL, {geo.nearest_centroid(*COORDINATES, city)}.district, NULL)"
     located = derive(_with_label_index(listings, city), _nearest=nearest)
-    return with_resolved_location(
+    return gazetteer.with_resolved_location(
         located,
         city,
         labelled=geo.district_name("_labelled", city),
@@ -61,22 +64,6 @@ def with_location(listings: DataFrame, city: City) -> DataFrame:
     ).drop("_labelled", "_nearest")
 
 
-def with_resolved_location(
-    listings: DataFrame, city: City, *, labelled: str, centroid: tuple[str, str], nearest: str
-) -> DataFrame:
-    """The columns of ``with_location``, given expressions for the named district, its centroid and the nearest one."""
-    has_pin, has_label = geo.is_valid_pin(*COORDINATES, city), f"{labelled} IS NOT NULL"
-    lat, lon = (f"if({has_pin}, {pinned}, {central})" for pinned, central in zip(COORDINATES, centroid))
-    origins = {FROM_ADDRESS: has_label, FROM_PIN: f"{nearest} IS NOT NULL"}
-    return derive(
-        derive(listings, _lat=lat, _lon=lon),
-        kecamatan=f"coalesce({labelled}, {nearest}, {literal(UNKNOWN)})",
-        asal_kecamatan=first_label(origins, otherwise=FROM_NOWHERE),
-        jarak_ke_pusat_kota=geo.distance_km("_lat", "_lon", *map(literal, city.center)),
-        measured_from=first_label({"pin": has_pin, "centroid": has_label}, otherwise="none"),
-    ).drop("_lat", "_lon")
-
-
 def with_size_ratios(listings: DataFrame) -> DataFrame:
     """Add building area over land area, and building area per floor."""
     return derive(

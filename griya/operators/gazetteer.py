@@ -9,13 +9,18 @@ are placed by ``griya.operators.centroids``.
 from pyspark.sql import DataFrame
 
 from griya.functions.geo import DISTRICT_PREFIX, distance_km, is_valid_pin
-from griya.functions.sql import constant, struct
-from griya.functions.text import WORD_CHARACTER, WORD_START, lowered, regex, strip
+from griya.functions.scope import city_suffix
+from griya.functions.sql import array, constant, first_label, literal, struct
+from griya.functions.text import WORD_CHARACTER, WORD_END, WORD_START, lowered, regex, strip
 from griya.market import City
 from griya.operators.centroids import join_nearest_district
-from griya.operators.features import with_resolved_location
 from griya.operators.frames import derive, join_uneven, summarize
-from griya.schema import COORDINATES
+from griya.schema import COORDINATES, UNKNOWN
+
+# Where a listing's district came from: its address, the centroid nearest to its pin, or nowhere.
+FROM_ADDRESS = "label_alamat"
+FROM_PIN = "perkiraan_centroid_GPS"
+FROM_NOWHERE = "tidak_diketahui"
 
 # A name in the running text counts only after every comma-separated part.
 _AFTER_ALL_PARTS = 2**31 - 1
@@ -56,10 +61,44 @@ def join_location(listings: DataFrame, districts: DataFrame, city: City) -> Data
     ).drop("_labelled", "_nearest", "centroid_km")
 
 
+def with_resolved_location(
+    listings: DataFrame, city: City, *, labelled: str, centroid: tuple[str, str], nearest: str
+) -> DataFrame:
+    """The columns of ``join_location``, given expressions for the named district, its centroid and the nearest one."""
+    has_pin, has_label = is_valid_pin(*COORDINATES, city), f"{labelled} IS NOT NULL"
+    lat, lon = (f"if({has_pin}, {pinned}, {central})" for pinned, central in zip(COORDINATES, centroid))
+    origins = {FROM_ADDRESS: has_label, FROM_PIN: f"{nearest} IS NOT NULL"}
+    return derive(
+        derive(listings, _lat=lat, _lon=lon),
+        kecamatan=f"coalesce({labelled}, {nearest}, {literal(UNKNOWN)})",
+        asal_kecamatan=first_label(origins, otherwise=FROM_NOWHERE),
+        jarak_ke_pusat_kota=distance_km("_lat", "_lon", *map(literal, city.center)),
+        measured_from=first_label({"pin": has_pin, "centroid": has_label}, otherwise="none"),
+    ).drop("_lat", "_lon")
+
+
+def join_local_proof(listings: DataFrame, districts: DataFrame, city: City, *, address: str, doubted: str) -> DataFrame:
+    """Add ``_local``: true if the lower-cased column ``address`` has a district directly before the city's name.
+
+    Only the addresses of rows that meet ``doubted`` are examined, each once. It is null without such proof.
+    """
+    known = spellings(districts)
+    before_city = (f"(?s){WORD_START}(?=(.{{{n}}}){city_suffix(city)}{WORD_END})" for n in _lengths(known) or [0])
+    found = array(f"regexp_extract_all({address}, {regex(pattern)})" for pattern in before_city)
+    phrases = derive(listings.where(doubted).select(address).distinct(), spelling=f"explode(flatten({found}))")
+    proven = summarize(join_uneven(phrases, known, ["spelling"]), [address], _local="count(*) > 0")
+    return join_uneven(listings, proven, [address], "left")
+
+
+def _lengths(known: DataFrame) -> list[int]:
+    """The lengths that spellings have; there are no more of them than the longest has characters."""
+    return known.selectExpr("sort_array(collect_set(length(spelling)))").first()[0]
+
+
 def _with_entry(listings: DataFrame, districts: DataFrame) -> DataFrame:
     """Add ``_labelled``, the gazetteer entry that the address names."""
     known = spellings(districts)
-    (lengths,) = known.selectExpr("sort_array(collect_set(length(spelling)))").first()
+    lengths = _lengths(known)
     addressed = derive(listings, _address=lowered("alamat_teks"))
     phrases = addressed.select("_address").distinct().selectExpr("*", f"inline({_phrases('_address', lengths)})")
     matches = join_uneven(phrases, known, ["spelling"])

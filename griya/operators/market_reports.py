@@ -7,8 +7,9 @@ from griya.functions.sql import literal, lookup
 from griya.functions.text import strip
 from griya.market import City, Portal
 from griya.operators import scope
-from griya.operators.features import FROM_PIN, with_location
+from griya.operators.features import with_location
 from griya.operators.frames import derive, project, stack, summarize
+from griya.operators.gazetteer import FROM_PIN
 from griya.operators.outliers import MINIMUMS
 from griya.operators.quantiles import exact_quantiles_by
 from griya.schema import COORDINATES, PRICE_AND_AREAS, UNKNOWN, UNRECORDED_REGION
@@ -101,7 +102,7 @@ def quality_trend(archive: DataFrame, city: City) -> DataFrame:
         "nonresidential": rules["nonresidential"],
         "without_pin": f"NOT {is_valid_pin(*COORDINATES, city)}",
     }
-    flagged = project(scope.with_lowered_text(archive), "snapshot_date", **hits)
+    flagged = project(scope.with_rule_inputs(archive, city), "snapshot_date", **hits)
     row_counts = summarize(flagged, ["snapshot_date"], n_rows="count(*)", **{c: f"count_if({c})" for c in hits})
     adverts = summarize(sightings(archive), ["url_listing"], dates="sort_array(collect_set(snapshot_date))")
     appearances = adverts.selectExpr("posexplode(dates) AS (earlier_dates, snapshot_date)")

@@ -6,39 +6,49 @@ from griya.functions import scope
 from griya.functions.text import lowered
 from griya.market import City
 from griya.operators.frames import derive, keep_where
+from griya.operators.gazetteer import join_local_proof
 
-LOWERED = ("_title", "_address")
+RULE_INPUTS = ("_title", "_address", "_local")
 
 
-def with_lowered_text(listings: DataFrame) -> DataFrame:
-    """Add the ``LOWERED`` columns, which all text rules share."""
+def _with_lowered_text(listings: DataFrame) -> DataFrame:
     sources = {"_title": "judul_listing", "_address": "alamat_teks"}
     return derive(listings, **{name: lowered(text) for name, text in sources.items() if text in listings.columns})
 
 
+def with_rule_inputs(listings: DataFrame, city: City) -> DataFrame:
+    """Add the ``RULE_INPUTS``: the lower-cased texts and, from a gazetteer table, whether an address is local."""
+    texts = _with_lowered_text(listings)
+    if city.gazetteer is None:
+        return texts
+    doubted = scope.names_neighbour("_title", city)
+    return join_local_proof(texts, city.gazetteer, city, address="_address", doubted=doubted)
+
+
 def text_rules(city: City) -> dict[str, str]:
-    """The three grounds for dropping a listing, in cleaning order, over the ``LOWERED`` columns."""
+    """The three grounds for dropping a listing, in cleaning order, over the ``RULE_INPUTS``."""
+    local = scope.is_local("_address", city) if city.gazetteer is None else "_local IS TRUE"
     return {
-        "out_of_area": scope.is_out_of_area("_title", "_address", city),
+        "out_of_area": scope.is_out_of_area("_title", "_address", local, city),
         "auction": scope.is_auction("_title"),
         "nonresidential": scope.is_nonresidential("_title"),
     }
 
 
-def _drop_where(listings: DataFrame, rule: str) -> DataFrame:
-    return keep_where(with_lowered_text(listings), f"NOT {rule}").drop(*LOWERED)
+def _drop_where(texts: DataFrame, rule: str) -> DataFrame:
+    return keep_where(texts, f"NOT {rule}").drop(*RULE_INPUTS)
 
 
 def drop_out_of_area(listings: DataFrame, city: City) -> DataFrame:
     """Drop listings that name a neighbouring town, unless only the title does and the address is local."""
-    return _drop_where(listings, scope.is_out_of_area("_title", "_address", city))
+    return _drop_where(with_rule_inputs(listings, city), text_rules(city)["out_of_area"])
 
 
 def drop_auctions(listings: DataFrame) -> DataFrame:
     """Drop auctions and seizures, whose prices are not asking prices."""
-    return _drop_where(listings, scope.is_auction("_title"))
+    return _drop_where(_with_lowered_text(listings), scope.is_auction("_title"))
 
 
 def drop_nonresidential(listings: DataFrame) -> DataFrame:
     """Drop boarding houses, shops, hotels and the like."""
-    return _drop_where(listings, scope.is_nonresidential("_title"))
+    return _drop_where(_with_lowered_text(listings), scope.is_nonresidential("_title"))

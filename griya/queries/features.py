@@ -1,36 +1,21 @@
 """Queries that each derive one group of features from the listings as they are stored."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from griya import surabaya
 from griya.market import City
-from griya.operators import centroids, features, gazetteer
+from griya.operators import features, gazetteer
 from griya.queries.inputs import both_feeds
 from griya.schema import CONDITION, RATIOS
-from griya.sources.tables import MAX_DISTRICTS, read_city, read_table
+from griya.sources.tables import read_city, read_table
 
 
 def _listings_and_districts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "portal_listings"), read_table(spark, data_dir, "districts")
 
 
-def _fits_a_plan(districts: DataFrame) -> bool:
-    return len(districts.take(MAX_DISTRICTS + 1)) <= MAX_DISTRICTS
-
-
-def _located(
-    spark: SparkSession,
-    data_dir: str,
-    in_plan: Callable[[DataFrame, City], DataFrame],
-    by_join: Callable[[DataFrame, DataFrame, City], DataFrame],
-) -> DataFrame:
-    """The listings after one of two steps with equal results: the join, if the gazetteer is too large for a plan."""
-    listings, districts = _listings_and_districts(spark, data_dir)
-    if _fits_a_plan(districts):
-        return in_plan(listings, read_city(spark, data_dir))
-    return by_join(listings, districts, surabaya.CITY)
+def _listings_and_city(spark: SparkSession, data_dir: str) -> tuple[DataFrame, City]:
+    return read_table(spark, data_dir, "portal_listings"), read_city(spark, data_dir)
 
 
 def classify_condition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +30,7 @@ def derive_size_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_district_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district that each address names outright, or null. A gazetteer too large for a plan is joined."""
-    listings, districts = _listings_and_districts(spark, data_dir)
-    if not _fits_a_plan(districts):
-        return join_district_spellings(spark, data_dir)
-    return features.with_labelled_district(listings, read_city(spark, data_dir)).select("row_id", "kecamatan")
+    return features.with_labelled_district(*_listings_and_city(spark, data_dir)).select("row_id", "kecamatan")
 
 
 def join_district_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,23 +46,23 @@ def join_district_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district whose centroid is nearest to each valid map pin, and the distance to it."""
-    located = _located(spark, data_dir, features.with_nearest_district, centroids.join_nearest_district)
+    located = features.with_nearest_district(*_listings_and_city(spark, data_dir))
     return located.select("row_id", "kecamatan", "centroid_km")
 
 
 def resolve_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's district from its address or else its pin, and which of the two was used."""
-    located = _located(spark, data_dir, features.with_location, gazetteer.join_location)
+    located = features.with_location(*_listings_and_city(spark, data_dir))
     return located.select("row_id", "kecamatan", "asal_kecamatan")
 
 
 def distance_to_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilometres to the city centre, from the pin or else from the centroid of the named district."""
-    located = _located(spark, data_dir, features.with_location, gazetteer.join_location)
+    located = features.with_location(*_listings_and_city(spark, data_dir))
     return located.select("row_id", "jarak_ke_pusat_kota", "measured_from")
 
 
 def haversine_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilometres between each pin and the centroid of the district that the address names, to spot misplaced pins."""
-    located = _located(spark, data_dir, features.with_pin_offset, gazetteer.join_pin_offset)
+    located = features.with_pin_offset(*_listings_and_city(spark, data_dir))
     return located.select("row_id", "kecamatan", "offset_km")

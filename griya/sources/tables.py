@@ -29,7 +29,7 @@ SCHEMAS = {
     "search_districts": "slug string, district string, search_region string, region_ord int, slot int",
 }
 
-# A city's districts are settings that travel inside query plans, so their number is bounded.
+# The most districts, or district searches, that travel inside query plans.
 MAX_DISTRICTS = 2_000
 
 
@@ -48,20 +48,25 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _district_rows(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
-    rows = read_table(spark, data_dir, name).take(MAX_DISTRICTS + 1)
-    if len(rows) > MAX_DISTRICTS:
-        raise DataError(f"Table {name} lists more than {MAX_DISTRICTS} districts for one city.")
-    return sorted(rows, key=lambda row: row[0])
+def _district_rows(districts: DataFrame) -> list[Row] | None:
+    """The rows in the order of their first column, or None if they are too many for a plan."""
+    rows = districts.take(MAX_DISTRICTS + 1)
+    return sorted(rows, key=lambda row: row[0]) if len(rows) <= MAX_DISTRICTS else None
 
 
 def read_city(spark: SparkSession, data_dir: str, city: City = surabaya.CITY) -> City:
-    """``city`` with the gazetteer of the ``districts`` table."""
-    rows = _district_rows(spark, data_dir, "districts")
-    return replace(city, districts=tuple(District(r.district, r.lat, r.lon, r.alt_spelling) for r in rows))
+    """``city`` with the gazetteer of the ``districts`` table, which may be of any size."""
+    districts = read_table(spark, data_dir, "districts")
+    rows = _district_rows(districts)
+    if rows is None:
+        return replace(city, districts=(), gazetteer=districts)
+    entries = tuple(District(r.district, r.lat, r.lon, r.alt_spelling) for r in rows)
+    return replace(city, districts=entries, gazetteer=None)
 
 
 def read_portal(spark: SparkSession, data_dir: str, portal: Portal = surabaya.PORTAL) -> Portal:
     """``portal`` with the searches of the ``search_districts`` table."""
-    rows = _district_rows(spark, data_dir, "search_districts")
+    rows = _district_rows(read_table(spark, data_dir, "search_districts"))
+    if rows is None:
+        raise DataError(f"Table search_districts lists more than {MAX_DISTRICTS} searches for one city.")
     return replace(portal, searches=tuple(Search(**row.asDict()) for row in rows))

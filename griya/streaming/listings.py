@@ -1,6 +1,6 @@
 """Streams of listings: first sightings, cleaning and pricing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,10 +27,18 @@ def deduplicate(listings: DataFrame, output_dir: str, columns: Sequence[str]) ->
 
 def clean(listings: DataFrame, feed: str, fences: Fences, output_dir: str, city: City = surabaya.CITY) -> Stream:
     """Clean and enrich each listing on its own, against fences that were fitted beforehand."""
-    return append_to_files(clean_against(as_feed(listings, feed), city, fences), output_dir)
+    return _append_located(as_feed(listings, feed), partial(clean_against, fences=fences), city, output_dir)
 
 
 def price(listings: DataFrame, feed: str, model_folder: str, output_dir: str, city: City = surabaya.CITY) -> Stream:
     """Price each listing with a saved model, exactly as a batch would. The model is never refitted."""
     model = PriceModel.load(listings.sparkSession, model_folder)
-    return append_to_files(price_listings(as_feed(listings, feed), model, city), output_dir)
+    return _append_located(as_feed(listings, feed), partial(price_listings, model=model), city, output_dir)
+
+
+def _append_located(listings: DataFrame, step: Callable[..., DataFrame], city: City, output_dir: str) -> Stream:
+    """Append the rows of a stateless ``step`` that takes a ``city``. A gazetteer table is joined batch by batch."""
+    if city.gazetteer is None:
+        return append_to_files(step(listings, city=city), output_dir)
+    types_in_any_city = dict(step(listings, city=surabaya.CITY).dtypes)
+    return append_batches(listings, partial(step, city=city), types_in_any_city, output_dir)
