@@ -117,7 +117,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by ``URL_RULES``, or else by rules mined from the URLs that the policy labels."""
     pages, listed = read_as_stored(spark, data_dir, "pages"), url_filter.rule_list(spark, URL_RULES)
     labelled = store(url_filter.label_by_policy(pages, listed))
-    mined = url_filter.cover_rare_categories(url_filter.mine_rules(labelled), labelled)
+    # A blocked URL that the list decides needs no mined rule, but every allowed one counts against a rule.
+    to_cover = labelled.where(f"rule IS NULL OR verdict = '{url_filter.ALLOW}'")
+    mined = url_filter.cover_rare_categories(url_filter.mine_rules(labelled), to_cover)
     return url_filter.filter_urls(pages, listed, url_filter.narrow_blocking(mined, labelled))
 
 

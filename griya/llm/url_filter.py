@@ -68,10 +68,11 @@ def label_by_policy(pages: DataFrame, listed: DataFrame, blocked_words: Sequence
     """A weak label for every distinct ``url``, to learn from where nobody has labelled any.
 
     The ``verdict`` is ``block`` if the host has one of the ``blocked_words``, else the list's, else ``allow``.
+    ``rule`` is the listed rule that fits, or null.
     """
     words = f"cast({array(literal(f'host:{word}') for word in blocked_words)} AS array<string>)"
     verdict = f"if(arrays_overlap(tokens, {words}), '{BLOCK}', coalesce(verdict, '{ALLOW}'))"
-    return project(apply_list(pages, listed), "url", verdict=verdict)
+    return project(apply_list(pages, listed), "url", verdict=verdict, rule="rule")
 
 
 def mine_rules(
