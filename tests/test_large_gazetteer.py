@@ -6,9 +6,10 @@ from itertools import product
 import pytest
 
 from griya.market import District
+from griya.ml.learners import Boosted
 from griya.operators import audit, cleaning, scope
 from griya.operators.feeds import as_feed
-from griya.queries import audits, audits_sql, market, market_sql, streams, streams_sql
+from griya.queries import audits, audits_sql, market, market_sql, models, streams, streams_sql
 from griya.schema import UNKNOWN
 from griya.sources import tables
 from griya.surabaya import CITY
@@ -32,6 +33,15 @@ def test_a_joined_gazetteer_gives_the_stated_rows(spark, hostile_dir, monkeypatc
     assert_same_rows(query(spark, hostile_dir), duckdb_over(hostile_dir).sql(statement).to_arrow_table())
 
 
+@pytest.mark.parametrize("query", [models.batch_predict, streams.stream_price_scoring])
+def test_prices_do_not_depend_on_where_the_gazetteer_lies(spark, tiny_dir, monkeypatch, query):
+    learner = Boosted(n_trees=3, max_depth=5)
+    in_plan = query(spark, tiny_dir, learner=learner).toArrow()
+    monkeypatch.setattr(tables, "MAX_DISTRICTS", 5)
+    assert in_plan.num_rows > 0
+    assert_same_rows(query(spark, tiny_dir, learner=learner), in_plan)
+
+
 @pytest.mark.parametrize("names", [ODD_NAMES, []], ids=["odd", "none"])
 def test_a_join_proves_the_same_addresses_local_as_the_pattern(spark, names):
     fronts = ["", "Jl. Mawar, ", "x", "\N{HOUSE BUILDING}", "lain, surabaya; "]
