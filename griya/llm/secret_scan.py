@@ -67,15 +67,17 @@ class SecretScanner:
 
     tagger: Tagger
 
-    def scan(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    def scan(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), whole_matches: bool = False) -> DataFrame:
         """Per row: the ``keep`` columns and its ``spans``, by start and then in the order of ``KINDS``.
 
         Each pattern gives its leftmost matches that do not overlap each other. The tagger's spans are
         added as ``tagged``, unless one of those covers them. Where taggings tie, a token is rather
         outside a secret than in one. A null or empty text has no spans, and a long one is scanned whole.
+
+        An ``assign`` span is the assigned value; with ``whole_matches`` it begins at the key, such as ``token``.
         """
         tagger, schema = self.tagger, "spans array<struct<kind: string, start: int, end: int>>"
-        return annotate(docs, lambda texts: [_find_spans(tagger, texts)], schema, keep)
+        return annotate(docs, lambda texts: [_find_spans(tagger, texts, whole_matches)], schema, keep)
 
     def redact(self, docs: DataFrame, placeholder: str = PLACEHOLDER, length_column: str | None = None) -> DataFrame:
         """All rows and columns, with ``placeholder`` for each span in ``text``; overlapping spans share one.
@@ -124,19 +126,19 @@ def fit_tagger(passages: Sequence[str], seed: int = 0) -> Tagger:
     return Tagger(fit_crf(features, tags, tokens.bounds, 1 << _FEATURE_BITS, seed), vocabulary)
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """The secrets that the patterns find, kind by kind. Only ``assign`` ignores the case of A-Z."""
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    """The secrets that the patterns find, or their whole matches, kind by kind. Only ``assign`` ignores the case of A-Z."""
     byte_per_char = text.encode("ascii", errors="replace")
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, min_length) in _PATTERNS.items()
         for match in pattern.finditer(byte_per_char.lower() if kind == "assign" else byte_per_char)
         if len(match[1]) >= min_length
     ]
 
 
-def _find_spans(tagger: Tagger, texts: Texts) -> list[list[Span]]:
-    spans = [pattern_spans(text) for text in texts.strings]
+def _find_spans(tagger: Tagger, texts: Texts, whole_matches: bool = False) -> list[list[Span]]:
+    spans = [pattern_spans(text, whole_matches) for text in texts.strings]
     # For each character, how far the pattern spans that begin at or before it reach.
     reach = np.zeros(len(texts.codes), np.int64)
     for origin, own in zip(texts.bounds.tolist(), spans):

@@ -67,7 +67,7 @@ def plain_secret_spans(text):
         ("hex", "([0-9a-f]+)", 24),
     ]
     found = [(kind, own) for kind, rule, least in patterns for own in re.finditer(rule, text) if len(own[1]) >= least]
-    return [f"{kind}:{own.start(1)}:{own.end(1)}" for kind, own in sorted(found, key=lambda pair: pair[1].start(1))]
+    return [f"{kind}:{own.start()}:{own.end()}" for kind, own in sorted(found, key=lambda pair: pair[1].start())]
 
 
 def test_the_secret_digest_covers_the_spans_of_the_patterns(spark, small_dir, documents):
@@ -80,6 +80,15 @@ def test_the_secret_digest_covers_the_spans_of_the_patterns(spark, small_dir, do
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
 
 
+def test_an_assignment_is_reported_from_its_key_on(spark, tmp_path):
+    # The credential is made up for the test.
+    texts = ['🏠 Token = "0123456789abcdef01234567"', None]
+    pd.DataFrame({"doc_id": [1, 2], "text": texts}).to_parquet(tmp_path / "documents.parquet")
+    digests = [hashlib.sha256(spans).hexdigest() for spans in (b"assign:2:35,hex:11:35", b"")]
+    scanned = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row[1:5] for row in scanned] == [(1, 0, 1, digests[0]), (0, 0, 0, digests[1])]
+
+
 def test_the_mix_keeps_the_corpus_size(spark, small_dir):
     plan = queries.source_mix(spark, small_dir).toPandas()
     assert plan.groupby("source").target.first().sum() == pytest.approx(plan["size"].sum())
