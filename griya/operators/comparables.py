@@ -8,7 +8,7 @@ from griya.functions.geo import EARTH_RADIUS_KM, distance_km
 from griya.functions.numbers import is_finite, is_positive
 from griya.functions.sql import literal, struct
 from griya.operators.feeds import arrival_order
-from griya.operators.frames import derive, join_uneven, project, stack, summarize
+from griya.operators.frames import derive, join_uneven, keep_where, project, stack, summarize
 from griya.operators.ranking import number_rows
 from griya.schema import id_columns
 from griya.sources.scratch import store
@@ -18,19 +18,26 @@ COMPARABLES = 5
 SIZE_PARTS = 5
 
 _AREAS = ("luas_tanah", "luas_bangunan")
-_SPOT = ["latitude", "longitude", *_AREAS]
+_PIN = ("latitude", "longitude")
+_SPOT = [*_PIN, *_AREAS]
 _KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 # Distances are rounded to this, so houses that much farther can still tie.
 _ROUNDING_KM = 0.01
 _RADIUS_GROWTH = 4
 
-_MARGIN = 1.001 / SIZE_PARTS
+# Searches reach this much farther than they must, so that rounding loses nothing.
+_SLACK = 1.001
+_MARGIN = _SLACK / SIZE_PARTS
 _IS_SIMILAR = " AND ".join(f"{SIZE_PARTS} * abs({area} - offer.{area}) <= {area}" for area in _AREAS)
 
 # Every spot nearby meets the front of a queue. The batches behind it grow by the same factor each.
 QUEUE_FRONT = 12
 _BATCH_GROWTH = 8
 
+# The most rows that a meeting on the grid broadcasts, and about how many cells a spot looks into.
+_BROADCAST_ROWS = 200_000
+_CELLS_PER_SPOT = 18
+
 
 def comparables(houses: DataFrame, count: int = COMPARABLES, queue_front: int = QUEUE_FRONT) -> DataFrame:
     """Per house with a pin, its ``count`` nearest others whose two areas are within a fifth of its own.
@@ -43,12 +50,14 @@ def comparables(houses: DataFrame, count: int = COMPARABLES, queue_front: int =
     Unequal houses on one pin queue by size class, and are offered in arrival order only as far as needed.
     """
     ids = id_columns(houses.columns)
-    usable = " AND ".join([*map(is_finite, _SPOT[:2]), *map(is_positive, _AREAS)])
+    usable = " AND ".join([*map(is_finite, _PIN), *map(is_positive, _AREAS)])
     arrival = struct(**{f"by_{i}": term for i, term in enumerate(arrival_order(ids))})
     pinned = store(project(houses.where(usable), *ids, "harga", *_SPOT, arrival=arrival))
     placed = derive(pinned, place=f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY arrival)")
     # One more than is wanted, because a house finds itself as well.
-    nearest = _nearest_offers(store(placed.where(f"place <= {count + 1}")), count + 1, queue_front)
+    firsts = placed.where(f"place <= {count + 1}")
+    offers = store(project(firsts, *_SPOT, "arrival", "place", listing=f"struct({', '.join(ids)}, harga)"))
+    nearest = _nearest_offers(offers, count + 1, queue_front)
     others = f"slice(filter(nearest, other -> other.arrival <> arrival), 1, {count})"
     listed = join_uneven(pinned, nearest, _SPOT).selectExpr(*ids, "harga", f"posexplode({others}) AS (i, other)")
     return project(
@@ -56,7 +65,7 @@ def comparables(houses: DataFrame, count: int = COMPARABLES, queue_front: int =
         *ids,
         comparable_no="i + 1",
         harga="harga",
-        **{f"comparable_{name}": f"other.offer.{name}" for name in (*ids, "harga")},
+        **{f"comparable_{name}": f"other.listing.{name}" for name in (*ids, "harga")},
         distance_km="other.km",
     )
 
@@ -76,7 +85,7 @@ def _nearest_offers(offers: DataFrame, count: int, queue_front: int) -> DataFram
     queued = number_rows(derive(offers, queue=queue), "turn", order, ["xxhash64(queue)"])
     queued = store(derive(queued, batch=f"greatest(0, ceil(log({_BATCH_GROWTH}, turn / {queue_front})))"))
     spots = offers.where("place = 1").select(*_SPOT)
-    by_grid = _search_grids(spots, queued.where("batch = 0"), count)
+    by_grid = _search_grids(spots, queued.where("batch = 0").select(*_SPOT, "arrival", "listing"), count)
     nearest, behind = stack(by_grid.values()), queued.where("batch > 0")
     if behind.isEmpty():
         return nearest
@@ -85,22 +94,27 @@ def _nearest_offers(offers: DataFrame, count: int, queue_front: int) -> DataFram
     batches = store(summarize(behind, ["queue", "batch"], **ranges))
     may_fit = " AND ".join(f"{SIZE_PARTS} * greatest(offer.{a} - {a}, {a} - offer.most_{a}) <= {a}" for a in _AREAS)
     last = f"get(nearest, {count - 1})"
-    may_improve = f"{last} IS NULL OR struct(km, first) < struct({last}.km AS km, {last}.arrival AS first)"
-    met = stack(_meet(own, batches, degrees) for degrees, own in by_grid.items()).where(may_fit)
-    waiting = project(met, *_SPOT, "km", "nearest", "offer.queue", "offer.batch", first="offer.arrival")
-    waiting = store(waiting.where(may_improve).drop("nearest"))
+    to_beat = f"if({last} IS NULL, NULL, struct({last}.km AS km, {last}.arrival AS first))"
+    may_improve = "to_beat IS NULL OR struct(km, first) < to_beat"
+    met = stack(_meet(project(own, *_SPOT, to_beat=to_beat), batches, degrees) for degrees, own in by_grid.items())
+    waiting = project(met.where(may_fit), *_SPOT, "km", "to_beat", "offer.queue", "offer.batch", first="offer.arrival")
+    waiting = store(waiting.where(may_improve).drop("to_beat"))
     for (batch,) in sorted(waiting.select("batch").distinct().collect()):
-        opening = waiting.where(f"batch = {batch}").join(nearest, _SPOT, "left").where(may_improve).drop("nearest")
+        lists = project(nearest, *_SPOT, to_beat=to_beat)
+        opening = waiting.where(f"batch = {batch}").join(lists, _SPOT, "left").where(may_improve).drop("to_beat")
         opened = join_uneven(opening, project(behind, "queue", "batch", offer="struct(*)"), ["queue", "batch"])
-        nearest = store(_best(stack([nearest.selectExpr(*_SPOT, "inline(nearest)"), opened.where(_IS_SIMILAR)]), count))
+        concerned = store(opening.select(*_SPOT).distinct())
+        changing, staying = (nearest.join(concerned, _SPOT, how) for how in ("left_semi", "left_anti"))
+        improved = _best(stack([changing.selectExpr(*_SPOT, "inline(nearest)"), _fitting(opened)]), count)
+        nearest = store(stack([staying, improved]))
     return nearest
 
 
 def _search_grids(spots: DataFrame, offers: DataFrame, count: int) -> dict[float, DataFrame]:
-    """The spots with their ``nearest`` offers, by the width of the grid cells within which these lie.
+    """The spots with their ``nearest`` offers, by the reach in degrees within which these lie.
 
     Spots meet offers on a grid over place and size. A spot is settled once it has enough of them
-    within one cell's width, and only the others go on to the next, coarser grid.
+    within the grid's reach, and only the others go on to the next, coarser grid.
     """
     extent = summarize(
         offers,
@@ -112,32 +126,55 @@ def _search_grids(spots: DataFrame, offers: DataFrame, count: int) -> dict[float
     degrees = max(extent.degrees * math.sqrt(count / max(1, extent.n)), 3 * _ROUNDING_KM / _KM_PER_DEGREE)
     settled = {}
     while True:
-        found = _best(_meet(spots, offers, degrees).where(_IS_SIMILAR), count)
+        fitting = _fitting(_meet(spots, offers, degrees))
         if degrees >= extent.degrees:
-            return settled | {degrees: store(spots.join(found, _SPOT, "left"))}
+            return settled | {degrees: store(spots.join(_best(fitting, count), _SPOT, "left"))}
         # No arc is shorter than its chord along the narrowest parallel.
         covered_km = 2 * EARTH_RADIUS_KM * extent.narrowing * math.sin(math.radians(degrees) / 2)
-        settled[degrees] = store(found.where(f"get(nearest, {count - 1}).km < {literal(covered_km - _ROUNDING_KM)}"))
+        covered = keep_where(fitting, f"km < {literal(covered_km - _ROUNDING_KM)}")
+        settled[degrees] = store(_best(covered, count).where(f"size(nearest) = {count}"))
         spots = store(spots.join(settled[degrees], _SPOT, "left_anti"))
+        if spots.isEmpty():
+            return settled
         degrees *= _RADIUS_GROWTH
 
 
-def _meet(spots: DataFrame, offers: DataFrame, cell_degrees: float) -> DataFrame:
-    """Each spot with each ``offer`` in its own and the neighbouring cells, and the ``km`` between them."""
-    cells = {f"{name}_cell": f"floor({name} / {literal(cell_degrees)})" for name in _SPOT[:2]}
-    reach = {cell: (f"{own} - 1", f"{own} + 1") for cell, own in cells.items()}
-    for area in _AREAS:
-        cells[f"{area}_cell"] = _size_class(area)
-        reach[f"{area}_cell"] = _size_class(area, 1 - _MARGIN), _size_class(area, 1 + _MARGIN)
-    for cell, (low, high) in reach.items():
-        spots = derive(spots, **{cell: f"explode(sequence({low}, {high}))"})
-    met = spots.join(project(offers, offer="struct(*)", **cells), list(cells))
-    return derive(met, km=distance_km("latitude", "longitude", "offer.latitude", "offer.longitude"))
-
-
-def _best(measured: DataFrame, count: int) -> DataFrame:
-    """Each spot's ``nearest`` offers among those measured; tasks keep only their best before the shuffle."""
-    narrow = measured.select(*_SPOT, "km", "offer")
-    ranked = derive(narrow, rank=f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY km, offer.arrival)")
-    nearest = "sort_array(collect_list(struct(km, offer.arrival, offer)))"
+def _meet(spots: DataFrame, offers: DataFrame, degrees: float) -> DataFrame:
+    """Each spot with the ``km`` to each ``offer`` within ``degrees`` on both axes whose size classes could fit.
+
+    A cell is about as wide as a spot's range, so a spot looks into two cells on each of the four axes.
+    The planner sizes these copies as if they were the spots alone, so counts decide what is broadcast.
+    """
+    reach = _SLACK * degrees
+
+    def place_cell(axis: str, shift: float = 0.0) -> str:
+        return f"floor(({axis} + {literal(shift)}) / {literal(2 * reach)})"
+
+    def size_cell(area: str, share: float = 1.0) -> str:
+        return f"floor({_size_class(area, share)} / 2)"
+
+    cells = {f"{axis}_cell": place_cell(axis) for axis in _PIN} | {f"{area}_cell": size_cell(area) for area in _AREAS}
+    ranges = [(place_cell(axis, -reach), place_cell(axis, reach)) for axis in _PIN]
+    ranges += [(size_cell(area, 1 - _MARGIN), size_cell(area, 1 + _MARGIN)) for area in _AREAS]
+    seeking, sought = spots, project(offers, offer="struct(*)", **cells)
+    for cell, (low, high) in zip(cells, ranges):
+        seeking = derive(seeking, **{cell: f"explode(sequence({low}, {high}))"})
+    if offers.count() <= _BROADCAST_ROWS:
+        sought = sought.hint("broadcast")
+    else:
+        seeking = seeking.hint("broadcast" if spots.count() * _CELLS_PER_SPOT <= _BROADCAST_ROWS else "merge")
+    met = seeking.join(sought, list(cells))
+    near = met.where(" AND ".join(f"abs({axis} - offer.{axis}) <= {literal(reach)}" for axis in _PIN))
+    return derive(near, km=distance_km(*_PIN, "offer.latitude", "offer.longitude"))
+
+
+def _fitting(measured: DataFrame) -> DataFrame:
+    """The offers that are similar to their spot, with just what ranks and names them."""
+    return measured.where(_IS_SIMILAR).select(*_SPOT, "km", "offer.arrival", "offer.listing")
+
+
+def _best(fitting: DataFrame, count: int) -> DataFrame:
+    """Each spot's ``nearest`` offers among those that fit; tasks keep only their best before the shuffle."""
+    ranked = derive(fitting, rank=f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY km, arrival)")
+    nearest = "sort_array(collect_list(struct(km, arrival, listing)))"
     return summarize(ranked.where(f"rank <= {count}"), _SPOT, nearest=nearest)

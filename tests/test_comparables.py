@@ -6,8 +6,9 @@ from itertools import islice
 
 import pytest
 
+from griya.operators import comparables as operator
 from griya.operators.comparables import QUEUE_FRONT, comparables
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 SCHEMA = (
     "feed string, row_id long, harga double, latitude double, longitude double, luas_tanah double, luas_bangunan double"
@@ -55,3 +56,16 @@ def test_thousands_of_unequal_houses_on_one_pin_take_the_first_that_fit(spark):
 
 def test_no_houses_have_no_comparables(spark):
     assert comparables(tuples(spark, [], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize("limit", [0, 59])
+def test_spots_that_were_copied_into_their_cells_are_broadcast_only_if_the_copies_are_few(spark, monkeypatch, limit):
+    dice, plans, store = random.Random(4), [], operator.store
+    monkeypatch.setattr(operator, "_BROADCAST_ROWS", limit, raising=False)
+    monkeypatch.setattr(operator, "store", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    houses = [("portal", i, 1.0, -7.3 + dice.random() / 9, 112.7, 100.0, dice.uniform(90, 110)) for i in range(59)]
+    houses.append(("portal", 59, 1.0, -7.3, 112.7, 100.0, 900.0))
+    assert sorted(map(tuple, comparables(tuples(spark, houses, SCHEMA)).collect())) == sorted(every_pair(houses))
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "latitude_cell" in line]
+    assert "SortMergeJoin" in joins[0]
+    assert ("BuildLeft" in joins[-1]) == (limit > 0)
