@@ -54,6 +54,22 @@ def test_the_archive_keeps_its_rows_in_few_files_of_one_date_each(spark, hostile
         assert sum(own == date for own, _ in sizes) <= math.ceil(2 * n_rows / limit)
 
 
+def test_a_merging_task_streams_one_share_of_one_partition(spark, store, monkeypatch):
+    for first in (0, 60):
+        append(store, range(first, first + 60), "id % 12")
+    shares, write = [], BatchStore._write
+
+    def noting(batches, name, table, rows, max_file_rows):
+        shares.extend(rows.selectExpr("spark_partition_id()", "day").distinct().collect())
+        assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+        return write(batches, name, table, rows, max_file_rows)
+
+    monkeypatch.setattr(BatchStore, "_write", noting)
+    assert len(store.compact(max_file_rows=100)) == 12
+    assert len(shares) == len({task for task, _ in shares}) == 12
+    assert sorted(stored_ids(store)) == list(range(120))
+
+
 def test_only_untidy_partitions_are_rewritten_and_a_reader_finishes_its_version(spark, store):
     append(store, range(6), "if(id < 3, 'tidy', NULL)")
     append(store, range(6, 9), "if(id < 8, '50% a/b', NULL)")
