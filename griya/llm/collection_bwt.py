@@ -3,7 +3,7 @@
 This follows Bauer, Cox and Rosone (2013), and Cox, Garofalo, Rosone and Sciortino (2016). No suffixes
 are ever compared. Each round lengthens the newest suffix of every string by one symbol. Its place among
 the sorted suffixes, and what it shares with both neighbours, follow from one sequential pass over the
-transform so far, which lies on a tape. A pass holds one block and a few numbers per string.
+transform so far, which lies on a tape. A pass holds one block and a few numbers per string and symbol.
 
 Every string ends in a marker of its own that sorts before all symbols, so no common prefix reaches past
 the end of a string. An entry on the tape has the symbol before its suffix in its low bits, and above them
@@ -55,7 +55,7 @@ def transform(
     symbols_before, bits = np.pad(strings.T, ((1, 0), (0, 0))), int(strings.max(initial=0)).bit_length()
     entry_type = np.min_scalar_type(longest_prefix + 1 << bits)
     owners = above = below = ranks = np.zeros(0, np.int64)
-    whole = np.zeros(len(strings), np.int64)
+    whole, counts = np.zeros(len(strings), np.int64), np.zeros(int(strings.max(initial=0)) + 1, np.int64)
     for offset in reversed(range(lengths.max(initial=0) + 1)):
         joining = np.flatnonzero(lengths == offset)
         markers, nothing = len(owners) + len(joining), np.zeros_like(joining)
@@ -64,11 +64,12 @@ def transform(
         above, below = (np.minimum(np.concatenate([nothing, side]), longest_prefix) << bits for side in (above, below))
         column = symbols_before[offset, owners]
         by_symbol = _stable_order(column)
-        scan = _Scan(rows[by_symbol], column[by_symbol])
+        np.add.at(counts, column, 1)
+        scan = _Scan(rows[by_symbol], column[by_symbol], counts)
         with tape.rewrite() as (old, new):
             for entries in _merged(_blocks(old, entry_type, block), rows, above | column, below, bits):
                 new.write(entries.view(np.uint8))
-                scan.visit(entries & (1 << bits) - 1, entries >> bits)
+                scan.visit(entries, bits)
         whole[owners] = rows
         owners, ranks, (above, below) = owners[by_symbol], scan.ranks, scan.common_prefixes()
     entries = np.frombuffer(tape.take(), entry_type)
@@ -114,31 +115,38 @@ class _Scan:
     Once the suffix begins with that symbol, it comes after the suffixes of all smaller symbols, and of the
     equal ones in earlier rows: ``ranks`` counts both. Its neighbours then stem from the nearest equal
     symbol on either side, and it shares with each one more than the least common prefix on the way there.
+
+    The ``counts`` of all symbols on the tape give the smaller ones, so only entries with one of the
+    ascending ``symbols`` are looked at further.
     """
 
-    def __init__(self, rows: np.ndarray, symbols: np.ndarray) -> None:
-        self.symbols, self.ranks = symbols, np.zeros_like(rows)
+    def __init__(self, rows: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> None:
+        is_first = np.diff(symbols, prepend=-1) > 0
+        self.symbols, self._symbol_no = symbols.astype(np.int64), np.cumsum(is_first) - 1
+        self._distinct = self.symbols[is_first]
+        self.ranks = np.cumsum(counts)[symbols] - counts[symbols]
+        self._is_sought = np.zeros(len(counts), bool)
+        self._is_sought[symbols] = True
         self._rows_ahead = rows + 1
         self._least_above, self._least_below = np.full_like(rows, -1), np.full_like(rows, _UNBOUNDED)
         self._has_later = np.zeros(len(rows), bool)
 
-    def visit(self, symbols: np.ndarray, shared: np.ndarray) -> None:
+    def visit(self, entries: np.ndarray, symbol_bits: int) -> None:
         """Take in the next block. Its places count from 1; place 0 and the one past its end stand for other blocks."""
-        beyond = len(symbols) + 1
+        symbols, beyond = entries & (1 << symbol_bits) - 1, len(entries) + 1
         bits = beyond.bit_length()
-        key_type = np.min_scalar_type(int(max(symbols.max(initial=0), self.symbols.max(initial=0))) + 1 << bits)
-        keys = np.arange(beyond + 1, dtype=key_type)
-        keys[1:-1] |= symbols.astype(key_type, copy=False) << bits
-        keys[1:-1].sort()
+        sought = np.flatnonzero(self._is_sought.take(symbols))
+        keys = np.concatenate([[0], np.sort(symbols[sought].astype(np.int64) << bits | sought + 1), [beyond]])
 
         places, own = np.minimum(np.maximum(self._rows_ahead, 0), beyond), self.symbols << bits
-        smaller = np.searchsorted(keys[1:-1], (own | places).astype(key_type))
+        smaller = np.searchsorted(keys[1:-1], own | places)
         following = smaller + 1 + (places % beyond > 0)
-        earlier, later = keys[smaller].astype(np.int64) - own, keys[following].astype(np.int64) - own
-        has_earlier, has_later = earlier > 0, (later < beyond) & (following < beyond)
-        above, below = _least_between(shared, np.maximum(earlier, 0), places, np.where(has_later, later, beyond))
+        earlier, later = keys[smaller] - own, keys[following] - own
+        has_earlier, has_later = earlier > 0, (later < beyond) & (following <= len(sought))
+        borders = np.maximum(earlier, 0), places, np.where(has_later, later, beyond)
+        above, below = _least_between(entries >> symbol_bits, *borders)
 
-        self.ranks += smaller
+        self.ranks += smaller - np.searchsorted(keys[1:-1], self._distinct << bits)[self._symbol_no]
         self._least_above = np.where(has_earlier, above, np.minimum(self._least_above, above))
         self._least_below = np.where(self._has_later, self._least_below, np.minimum(self._least_below, below))
         self._has_later |= has_later

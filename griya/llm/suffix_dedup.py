@@ -138,11 +138,11 @@ def repeated_ranges(
 
     A symbol is a machine word of several bytes, which saves as many rounds, and a piece is one string from
     each byte of its first word, so that every offset has its suffix. Sorted suffixes begin with the same
-    window for as long as each shares that much with the one before.
+    window for as long as each shares that much with the one before, in whatever order the words are numbered.
     """
     word = max(size for size in range(1, 9) if window % size == 0)
     lengths, phases = np.array([[len(piece)] for piece in pieces]), np.arange(word)
-    _, symbols = np.unique(_words(b"".join(pieces), word), return_inverse=True)
+    symbols = pc.dictionary_encode(_words(b"".join(pieces), word)).indices.to_numpy()
     starts, n_symbols = bounds_of(lengths[:, 0])[:-1, None] + phases, (lengths - phases) // word
     strings = symbols.take(starts.reshape(-1, 1) + word * np.arange(n_symbols.max()), mode="clip")
     span = window // word

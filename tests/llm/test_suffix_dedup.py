@@ -56,6 +56,14 @@ def test_the_transform_equals_sorting_all_suffixes(strings, longest, block):
         assert built.shared[row] == (row and min(longest, len(os.path.commonprefix([suffix, suffixes[row - 1][0]]))))
 
 
+def test_a_pass_sorts_only_the_entries_whose_symbol_is_in_its_column(monkeypatch):
+    strings, searched, search = np.arange(2_000).reshape(20, 100), [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda keys, sought: searched.append(len(keys)) or search(keys, sought))
+    built = collection_bwt.transform(strings + 1, np.full(20, 100), 5, MemoryTape())
+    assert built.rows_of_suffixes(100).tolist() == (strings + 20).tolist()
+    assert max(searched) == 20
+
+
 def test_files_hold_what_memory_holds_and_none_is_left(tmp_path):
     strings = [prose(random.Random(seed % 9), 20).encode() for seed in range(12)]
     in_memory = collection_bwt.transform(*as_matrix(strings), 50, MemoryTape())
