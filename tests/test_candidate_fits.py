@@ -1,5 +1,8 @@
 """The fits of a search against trying every split, against fitting each candidate alone, and against MLlib."""
 
+import threading
+import time
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
@@ -158,6 +161,21 @@ def test_a_stop_loses_no_fit_that_had_finished(stepped, tmp_path, monkeypatch):
     assert resumed.workload(trials) == (0, 0)
 
 
+@pytest.mark.parametrize(("n_train", "at_once"), [(720, 6), (10**9, 2)])
+def test_large_fits_take_turns(stepped, monkeypatch, n_train, at_once):
+    threads = set()
+
+    def waiting(*_):
+        threads.add(threading.get_ident())
+        time.sleep(1)
+
+    comparison = Comparison(stepped, Budget(folds=2))
+    monkeypatch.setattr(Comparison, "_fit", waiting)
+    monkeypatch.setattr(stepped, "split", replace(stepped.split, n_train=n_train))
+    comparison.errors([Trial(Boosted(2, depth), stepped.features) for depth in (1, 2, 3)])
+    assert len(threads) == at_once
+
+
 def test_the_workload_foretells_the_spark_jobs_of_a_fit_whose_plan_is_cut_off(spark, stepped):
     learner, context = Boosted(12, 3), spark.sparkContext
     matrix = training_matrix(stepped.training_rows, stepped.fold_encodings()[0])
