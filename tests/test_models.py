@@ -9,7 +9,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 
-from griya.ml import metrics
+from griya.ml import learners, metrics
 from griya.ml.encoding import Features, learn_encoding
 from griya.ml.estimators import price_pipeline
 from griya.ml.learners import Boosted, Forest
@@ -89,6 +89,17 @@ def test_a_fit_on_many_partitions_does_not_depend_on_the_cluster(dataset, monkey
     assert_same_rows(*predictions)
 
 
+def test_a_shallow_forest_on_many_rows_grows_in_small_passes_to_the_same_trees(dataset, study, monkeypatch):
+    halved = Study(dataset, partition_rows=600)
+    small = halved.fit_on_all_features(Forest(10, 8)).trees
+    assert small.getMaxMemoryInMB() == 2
+    assert learners._statistics_mb(9, halved.training_rows) == learners._statistics_mb(8, study.training_rows) == 64
+    monkeypatch.setattr(learners, "_CACHED_STATISTICS_MB", 64)
+    large = halved.fit_on_all_features(Forest(10, 8)).trees
+    assert large.getMaxMemoryInMB() == 64
+    assert small.toDebugString.splitlines()[1:] == large.toDebugString.splitlines()[1:]
+
+
 def test_neither_test_rows_nor_layout_influence_a_model(dataset, study, model):
     is_test = f"row_id IN {tuple(row.row_id for row in study.test_rows.collect())}"
     spoiled = derive(
