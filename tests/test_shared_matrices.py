@@ -3,6 +3,8 @@
 import pytest
 
 from griya.ml import model
+from griya.ml.budget import Budget
+from griya.ml.comparison import Comparison
 from griya.ml.encoding import Features
 from griya.ml.learners import Boosted, Forest
 from griya.ml.model import PriceModel
@@ -38,3 +40,14 @@ def test_learners_with_the_same_features_share_a_matrix(study, written):
         assert (fitted.learner, tuple(fitted.encoding.names)) == (trial.learner, trial.features.numeric)
         alone = PriceModel.fit(trial.learner, fitted.encoding, study.training_rows)
         assert_same_rows(fitted.predict(study.test_rows), alone.predict(study.test_rows))
+
+
+def test_a_comparison_keeps_its_matrices_for_the_next_but_no_longer(study, written):
+    comparison = Comparison(study, Budget(folds=2))
+    comparison.errors([Trial(Boosted(1, 1), study.features)])
+    [errors] = comparison.errors([Trial(Boosted(2, 2), study.features)])
+    assert len(written) == 2
+    comparison.errors([Trial(Boosted(1, 1), FLOORS)])
+    comparison.errors([Trial(Boosted(1, 3), study.features)])
+    assert len(written) == 6
+    assert errors.by_fold == pytest.approx(study.cross_validate(Boosted(2, 2)).by_fold, rel=1e-9)
