@@ -33,6 +33,17 @@ def test_large_and_small_files_are_read_alike(spark, hostile_dir):
     assert_same_rows(mixed, csv_folders.read_records(spark, deliveries))
 
 
+def test_tiny_files_share_tasks_and_lose_no_record(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    cores = spark.sparkContext.defaultParallelism
+    prices = [str(number) for number in range(5 * cores)] + ["9" * 200_000]
+    for number, price in enumerate(prices):
+        (tmp_path / f"{number}.csv").write_text(f"harga\n{price}\n")
+    records = csv_folders.read_records(spark, str(tmp_path))
+    assert records.rdd.getNumPartitions() <= cores + 1
+    assert column(records, "harga", "file_id") == prices
+
+
 def test_an_overlong_record_keeps_its_number_and_is_set_aside(spark, tmp_path):
     (tmp_path / "17.csv").write_text("harga,taman\n1\n\n2,3,\nNA,4")
     records = csv_folders.read_records(spark, str(tmp_path / "17.csv"))
