@@ -139,3 +139,11 @@ def test_an_exported_dataset_comes_back_with_its_columns_and_types(spark, tmp_pa
     csv_folders.export(tuples(spark, [*kept, (2, "", math.nan, 0, "NA")], schema).repartition(2), str(tmp_path / "out"))
     read_back = csv_folders.read_dataset(spark, str(tmp_path / "out"))
     assert_same_rows(read_back, tuples(spark, [*kept, (2, None, None, 0, None)], schema))
+
+
+def test_a_large_partition_is_exported_in_files_that_can_be_read_whole(spark, tmp_path):
+    houses = spark.range(0, 60_000, 1, 1).selectExpr("id AS row_id", "lpad(id, 600, 'x') AS judul_listing")
+    csv_folders.export(houses, str(tmp_path / "out"))
+    sizes = [path.stat().st_size for path in (tmp_path / "out").glob("*.csv")]
+    assert max(sizes) <= csv_folders.WHOLE_FILE_BYTES < sum(sizes)
+    assert_same_rows(csv_folders.read_dataset(spark, str(tmp_path / "out")), houses)
